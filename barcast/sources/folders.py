@@ -1,0 +1,60 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+# What Spark writes in the name of a partition folder for an empty value.
+EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Folder:
+    """A folder on whichever file system its path names. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
+        return self._files.exists(self._child(name))
+
+    def size_of(self, name: str) -> int:
+        """The bytes stored under an entry."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all; fail if it exists."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(self._child(name).toString())
+
+    def create_temporary_folder(self, prefix: str) -> str:
+        """Create a subfolder with a new name that lasts until the application exits."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        self._files.deleteOnExit(self._child(name))
+        return name
+
+    def _child(self, name: str):
+        return self._path_class(self._path, name)

@@ -1,0 +1,42 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barcast.sources.folders import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where all tasks share one machine and one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that every executor can reach. It is removed when the application ends."""
+    root = _shared_root(spark)
+    return f"{root}/{Folder(spark, root).create_temporary_folder('barcast')}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and read them back from shared storage.
+
+    This cuts the lineage, survives the loss of any executor, and tells the planner the true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="barcast-"))
+    return context.getCheckpointDir()
