@@ -1,0 +1,26 @@
+"""The parts that all streams share."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from barcast.schemas import INPUT_SCHEMAS
+from barcast.sources.tables import Warehouse
+
+
+def read_arrivals(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet files that land in `folder`, as a stream with the schema of input table `name`."""
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(folder)
+
+
+def for_each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """A writer that hands each batch to `apply`, and saves its progress in the warehouse.
+
+    The caller picks the trigger and starts it. After a stop the last batch may be applied again.
+    """
+    progress = warehouse.path_of(f"_progress/{name}")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
+    return writer.foreachBatch(lambda batch, _: apply(batch))
