@@ -1,36 +1,29 @@
-"""Between the Arrow columns that a task receives and the arrays of a `Network`."""
+"""Between the Arrow values that a task receives and the arrays of a `Network`."""
 
 import numpy as np
 import pyarrow as pa
 
-from barcast.forecasting.network import Network
+from barcast.forecasting.network import Network, Shape
 
 
-def windows_of(x: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def windows_of(x: pa.Array) -> np.ndarray:
     """A non-empty `x` column as sample x step x feature, with NaN for null."""
-    x = x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x
     values = x.flatten().flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(x), len(x[0]), -1)
 
 
-def forecasts(network: Network, x: pa.Array | pa.ChunkedArray) -> pa.Array:
+def forecasts(network: Network, windows: np.ndarray) -> pa.Array:
     """The network's output for each window, or null where the window is incomplete."""
-    windows = windows_of(x)
     complete = np.isfinite(windows).all(axis=(1, 2))
     output = np.full(len(windows), np.nan)
     output[complete] = network.predict(windows[complete])
     return pa.array(output, mask=~np.isfinite(output))
 
 
-def network_of(model: pa.Table) -> Network:
-    """The network in the first row's `lstm` and `dense` columns, in double precision."""
-    lstm, dense = model["lstm"][0], model["dense"][0]
-    network = Network(
-        len(lstm[0]["w"]),
-        [len(layer["u"]) for layer in lstm],
-        [(len(layer["b"]), layer["activation"].as_py()) for layer in dense],
-        np.float64,
-    )
+def network_of(lstm: pa.ListScalar, dense: pa.ListScalar) -> Network:
+    """The network that a model's `lstm` and `dense` values hold, in double precision."""
+    head = tuple((len(layer["b"]), layer["activation"].as_py()) for layer in dense)
+    network = Network(Shape(len(lstm[0]["w"]), tuple(len(layer["u"]) for layer in lstm), head))
     for w, layer in zip([w for w, _ in network.lstm] + network.dense, [*lstm, *dense]):
         w[:-1], w[-1] = _matrix(layer["w"]), layer["b"].values.to_numpy()
     for (_, u), layer in zip(network.lstm, lstm):
@@ -40,11 +33,12 @@ def network_of(model: pa.Table) -> Network:
 
 def weight_columns(network: Network) -> dict[str, list[dict]]:
     """The values of the `lstm` and `dense` columns that store the network."""
+    stored = network.astype(np.float32)
     return {
-        "lstm": [{"w": list(w[:-1]), "u": list(u), "b": w[-1]} for w, u in network.lstm],
+        "lstm": [{"w": list(w[:-1]), "u": list(u), "b": w[-1]} for w, u in stored.lstm],
         "dense": [
             {"w": list(w[:-1]), "b": w[-1], "activation": activation}
-            for w, activation in zip(network.dense, network.activations)
+            for w, activation in zip(stored.dense, stored.activations)
         ],
     }
 

@@ -6,7 +6,7 @@ missing value are skipped, and a group with nothing to fit gives no model.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barcast.forecasting.arrays import network_of, weight_columns, windows_of
-from barcast.forecasting.network import Network
+from barcast.forecasting.descent import Learner, train
+from barcast.forecasting.network import Network, Shape
 from barcast.forecasting.settings import Settings
-from barcast.operators.skew import cogroup, task_count
+from barcast.operators.samples import complete_samples
+from barcast.operators.skew import task_count
 from barcast.schemas import RUN, WEIGHTS_SCHEMA
 
 MODEL_SCHEMA = (
@@ -26,6 +28,8 @@ MODEL_SCHEMA = (
     "kept_epoch int, start_loss double, train_loss double, val_loss double, "
     f"history array<struct<epoch: int, loss: double, val_loss: double>>, {WEIGHTS_SCHEMA}"
 )
+# A task holds the weights of at most this many models at a time.
+_FITS_IN_MEMORY = 256
 
 
 def fit_forecasters(
@@ -35,21 +39,14 @@ def fit_forecasters(
     keep_best: bool = False,
     min_rows: int = 1,
 ) -> DataFrame:
-    """One model row per group with `min_rows` usable training samples: its keys and `MODEL_SCHEMA`.
+    """One model row, of keys and `MODEL_SCHEMA`, per group with `min_rows` samples to fit.
 
-    With several settings in `grid`, the key `experiment` chooses among them. The weights kept are
-    those of the last epoch, or with `keep_best` those of the least validation loss. Store the
-    result, or every action on it trains again.
+    With several settings in `grid`, the key `experiment` chooses among them. A model keeps the
+    weights of its last epoch, and an epoch's `loss` is the mean over its batches. With `keep_best`
+    both losses are measured after each epoch, and the weights of the least `val_loss` are kept.
+    Store the result, or every action on it trains again.
     """
-    schema = _model_schema(samples, keys)
-    fit = _Fit(grid, keys, to_arrow_schema(schema), keep_best, min_rows)
-
-    def fit_group(group: pa.Table) -> pa.Table:
-        return fit.model_of(group)
-
-    # Training time follows the number of samples, which ranges even out better than hashes do.
-    even = _visible(samples, keys).repartitionByRange(task_count(samples.sparkSession), *keys[::-1])
-    return even.groupBy(*keys).applyInArrow(fit_group, schema)
+    return _fit(_sample_sets(samples, keys, min_rows), grid, keys, keep_best)
 
 
 def continue_fitting(
@@ -63,23 +60,12 @@ def continue_fitting(
 
     The layers are those of the stored weights, and `start_loss` is their loss on the samples.
     """
-    schema = _model_schema(samples, keys)
-    fit = _Fit(grid, keys, to_arrow_schema(schema), keep_best, min_rows=1)
-
-    def fit_group(group: pa.Table, model: pa.Table) -> pa.Table:
-        if len(group) and len(model):
-            return fit.model_of(group, network_of(model))
-        return fit.schema.empty_table()
-
-    starts = models.select(*keys, "lstm", "dense")
-    return cogroup(_visible(samples, keys), starts, keys).applyInArrow(fit_group, schema)
+    starts = _sample_sets(samples, keys, 1).join(models.select(*keys, "lstm", "dense"), list(keys))
+    return _fit(starts, grid, keys, keep_best)
 
 
 def loss_history(models: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
-    """One row per model and epoch: its losses after that epoch, measured without dropout.
-
-    `is_best` marks a model's least validation loss, the earliest on ties.
-    """
+    """One row per model and epoch. `is_best` marks its least `val_loss`, the earliest on ties."""
     losses = F.col("history.val_loss")
     best_epoch = F.array_position(losses, F.array_min(losses)).alias("best_epoch")
     sizes = ["fitted_rows", "validation_rows"]
@@ -88,66 +74,90 @@ def loss_history(models: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     return epochs.select(*keys, "epoch", *sizes, "loss", "val_loss", is_best)
 
 
-def _visible(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sample_sets(samples: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """One row per group, holding its training samples in date order and then its validation ones."""
     held_back = (F.col("split") == "validation").alias("held_back")
-    return samples.where(F.col("split") != "test").select(*keys, "dt", "x", "label", held_back)
-
-
-def _model_schema(samples: DataFrame, keys: Sequence[str]) -> StructType:
-    key_fields = samples.select(*keys).schema.toNullable().fields
-    return StructType([*key_fields, *StructType.fromDDL(MODEL_SCHEMA)])
-
-
-class _Fit:
-    """What a task needs to turn one group of samples into one model row."""
-
-    def __init__(
-        self,
-        grid: Sequence[Settings],
-        keys: Sequence[str],
-        schema: pa.Schema,
-        keep_best: bool,
-        min_rows: int,
-    ):
-        self.grid = {settings.experiment: settings for settings in grid}
-        if len(self.grid) < len(grid):
-            raise ValueError("Two experiments share a name")
-        if len(grid) > 1 and "experiment" not in keys:
-            raise ValueError("Several experiments need 'experiment' among the keys")
-        self.keys, self.schema, self.keep_best, self.min_rows = keys, schema, keep_best, min_rows
-
-    def model_of(self, group: pa.Table, start: Network | None = None) -> pa.Table:
-        key = {name: group[name][0].as_py() for name in self.keys}
-        settings = self.grid[key.get("experiment", next(iter(self.grid)))]
-        group = group.sort_by("dt")
-        x, y = windows_of(group["x"]), group["label"].to_numpy().astype(np.float64)
-        complete = np.isfinite(x).all(axis=(1, 2)) & np.isfinite(y)
-        held_back = group["held_back"].to_numpy()
-        fitted, validation = [(x[rows], y[rows]) for rows in (complete & ~held_back, complete & held_back)]
-        if len(fitted[1]) < self.min_rows:
-            return self.schema.empty_table()
-
+    ordered = F.sort_array(F.collect_list(F.struct(held_back, "dt", "x", "label")))
+    return (
+        complete_samples(samples.where(F.col("split") != "test"))
+        .groupBy(*keys)
+        .agg(F.count_if(F.col("split") == "train").alias("fitted_rows"), ordered.alias("samples"))
+        .where(F.col("fitted_rows") >= min_rows)
+        .select(*keys, "fitted_rows", "samples.x", "samples.label")
+    )
+
+
+def _fit(sets: DataFrame, grid: Sequence[Settings], keys: Sequence[str], keep_best: bool) -> DataFrame:
+    by_name = {settings.experiment: settings for settings in grid}
+    if len(by_name) < len(grid):
+        raise ValueError("Two experiments share a name")
+    if len(grid) > 1 and "experiment" not in keys:
+        raise ValueError("Several experiments need 'experiment' among the keys")
+    schema = StructType([*sets.select(*keys).schema.toNullable(), *StructType.fromDDL(MODEL_SCHEMA)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def begin(group: pa.StructScalar) -> _Fit:
+        key = {name: group[name].as_py() for name in keys}
+        return _Fit(key, group, by_name[key["experiment"]] if len(grid) > 1 else grid[0], keep_best)
+
+    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _FITS_IN_MEMORY):
+                fits = [begin(group) for group in batch.slice(start, _FITS_IN_MEMORY).to_struct_array()]
+                for fit, batch_loss in train(fits):
+                    fit.end_epoch(batch_loss)
+                yield pa.RecordBatch.from_pylist([fit.model_row() for fit in fits], arrow_schema)
+
+    # Fits are dealt out evenly, and sorted so that those of one experiment are trained together.
+    dealt = sets.repartition(task_count(sets.sparkSession)).sortWithinPartitions(*keys)
+    return dealt.mapInArrow(fit_batches, schema)
+
+
+class _Fit(Learner):
+    """One group in training, with the losses so far and the weights worth keeping."""
+
+    def __init__(self, key: dict, group: pa.StructScalar, settings: Settings, keep_best: bool):
+        x, y = windows_of(group["x"].values), group["label"].values.to_numpy().astype(float)
+        fitted_rows = group["fitted_rows"].as_py()
         seed = hashlib.sha256(repr((settings.random_state, *key.values())).encode()).digest()
         rng = np.random.default_rng(int.from_bytes(seed))
-        network = start.astype(np.float32) if start else Network.untrained(x.shape[2], settings, rng)
-        history, kept = [], None
-        for epoch in network.train(*fitted, settings, rng):
-            val_loss = network.loss(*validation) if len(validation[1]) else None
-            history.append({"epoch": epoch, "loss": network.loss(*fitted), "val_loss": val_loss})
-            if not (self.keep_best and kept and val_loss is not None) or val_loss < kept["val_loss"]:
-                kept, kept_network = history[-1], network.astype(np.float32)
-        model = {
-            **key,
-            "settings": settings.to_json(),
-            "lookback": x.shape[1],
-            "fitted_rows": len(fitted[1]),
-            "validation_rows": len(validation[1]),
-            "parameters": len(network.weights),
-            "kept_epoch": kept["epoch"],
-            "start_loss": start.loss(*fitted) if start else None,
-            "train_loss": kept_network.astype(np.float64).loss(*fitted) if start else kept["loss"],
-            "val_loss": kept["val_loss"],
-            "history": history,
-            **weight_columns(kept_network),
+        resumed = "lstm" in group.type.names
+        if resumed:
+            network = network_of(group["lstm"], group["dense"])
+        else:
+            shape = Shape(x.shape[2], settings.lstm_units, settings.dense)
+            network = Network.untrained(shape, settings.dense_init, rng)
+        super().__init__(network, settings, x[:fitted_rows], y[:fitted_rows], rng)
+        self.key, self.keep_best = key, keep_best
+        self.validation = x[fitted_rows:], y[fitted_rows:]
+        self.start_loss = _loss(network, self.x, self.y) if resumed else None
+        self.history: list[dict] = []
+        self.kept, self.kept_network = {"val_loss": None}, network
+
+    def end_epoch(self, batch_loss: float) -> None:
+        loss = _loss(self.network, self.x, self.y) if self.keep_best else batch_loss
+        val_loss = _loss(self.network, *self.validation)
+        self.history.append({"epoch": len(self.history) + 1, "loss": loss, "val_loss": val_loss})
+        to_beat = self.kept["val_loss"] if self.keep_best else None
+        if to_beat is None or val_loss < to_beat:
+            self.kept, self.kept_network = self.history[-1], self.network.astype(np.float64)
+
+    def model_row(self) -> dict:
+        return {
+            **self.key,
+            "settings": self.settings.to_json(),
+            "lookback": self.x.shape[1],
+            "fitted_rows": len(self.y),
+            "validation_rows": len(self.validation[1]),
+            "parameters": len(self.network.weights),
+            "kept_epoch": self.kept["epoch"],
+            "start_loss": self.start_loss,
+            "train_loss": _loss(self.kept_network, self.x, self.y),
+            "val_loss": self.kept["val_loss"],
+            "history": self.history,
+            **weight_columns(self.kept_network),
         }
-        return pa.Table.from_pylist([model], self.schema)
+
+
+def _loss(network: Network, x: np.ndarray, y: np.ndarray) -> float | None:
+    return network.loss(network.predict(x), y) if len(y) else None

@@ -1,58 +1,57 @@
-"""The arithmetic that a task does for one forecaster: stacked LSTM layers, then dense layers.
+"""The arithmetic that a task does for a forecaster: stacked LSTM layers, then dense layers.
 
 The cell is that of Hochreiter and Schmidhuber (1997) with the forget gate of Gers et al. (2000).
 Its gates i, f, o use clip(0.2z + 0.5, 0, 1), its candidate g uses tanh, and the weights hold them
-in the order i, f, g, o. Training is Adam (Kingma and Ba, 2015) with inverted dropout.
+in the order i, f, g, o.
 
-Inside, arrays are laid out as step x unit x sample, and a layer's bias is the last row of its
-input weights.
+Signals are laid out as step x unit x sample, and a layer's bias is the last row of its input
+weights. A stack of networks has one more axis, between step and unit.
 """
 
-from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from barcast.forecasting.settings import Settings
-
-# Adam's step size, the decay of its two moments, and the guard on its divisor.
-LEARNING_RATE = 0.001
-MEAN_DECAY = 0.9
-SQUARE_DECAY = 0.999
-EPSILON = 1e-8
-
 GATE_SLOPE = 0.2
 UNIFORM_LIMIT = 0.05
-# Scoring goes through the samples in chunks of about this many activations, which stay in cache.
-_CHUNK_ACTIVATIONS = 32_768
+# About this many activations of one layer fit in a core's cache together with their gates.
+CACHED_ACTIVATIONS = 32_768
 
 
-class Network:
-    """A forecaster whose weights are all views into the one vector `weights`."""
+class Shape(NamedTuple):
+    """Inputs per step, units of each LSTM layer, and units and activation of each dense layer."""
 
-    def __init__(
-        self,
-        features: int,
-        lstm_units: Sequence[int],
-        dense: Sequence[tuple[int, str]],
-        dtype: type = np.float32,
-    ):
-        self.shape = (features, tuple(lstm_units), tuple(dense))
-        self.activations = [activation for _, activation in dense]
-        widths = [features, *lstm_units, *(units for units, _ in dense)]
-        outputs = [4 * units for units in lstm_units] + [units for units, _ in dense]
-        shapes = [(inputs + 1, size) for inputs, size in zip(widths, outputs)]
-        shapes += [(units, 4 * units) for units in lstm_units]
-        sizes = [rows * columns for rows, columns in shapes]
-        self.weights = np.zeros(sum(sizes), dtype)
-        parts = np.split(self.weights, np.cumsum(sizes)[:-1])
-        matrices = [part.reshape(shape) for part, shape in zip(parts, shapes)]
-        self.lstm = list(zip(matrices, matrices[len(outputs) :]))
-        self.dense = matrices[len(lstm_units) : len(outputs)]
+    features: int
+    lstm_units: tuple[int, ...]
+    dense: tuple[tuple[int, str], ...]
+
+    def matrices(self) -> list[tuple[int, int]]:
+        """The sizes of every layer's input weights, and then of the recurrent weights."""
+        dense_units = [units for units, _ in self.dense]
+        inputs = [self.features, *self.lstm_units, *dense_units]
+        outputs = [4 * units for units in self.lstm_units] + dense_units
+        recurrent = [(units, 4 * units) for units in self.lstm_units]
+        return [(rows + 1, columns) for rows, columns in zip(inputs, outputs)] + recurrent
+
+
+class Network:
+    """A forecaster whose layers are views into the vector `weights`, or a stack of them."""
+
+    def __init__(self, shape: Shape, weights: np.ndarray | None = None):
+        ends = np.cumsum([rows * columns for rows, columns in shape.matrices()])
+        self.shape = shape
+        self.weights = np.zeros(ends[-1]) if weights is None else weights
+        parts = np.split(self.weights, ends[:-1], axis=-1)
+        views = [part.reshape(part.shape[:-1] + size) for part, size in zip(parts, shape.matrices())]
+        depth = len(shape.lstm_units)
+        self.lstm = list(zip(views[:depth], views[-depth:]))
+        self.dense = views[depth:-depth]
+        self.activations = [activation for _, activation in shape.dense]
 
     @classmethod
-    def untrained(cls, features: int, settings: Settings, rng: np.random.Generator) -> "Network":
+    def untrained(cls, shape: Shape, dense_init: str, rng: np.random.Generator) -> "Network":
         """Glorot input weights, orthogonal recurrent weights and an open forget gate."""
-        network = cls(features, settings.lstm_units, settings.dense)
+        network = cls(shape)
         for w, u in network.lstm:
             units = len(u)
             limit = np.sqrt(6 / (len(w) - 1 + units))
@@ -61,180 +60,162 @@ class Network:
             q, r = np.linalg.qr(rng.standard_normal((4, units, units)))
             u[:] = np.hstack(q * np.sign(r.diagonal(axis1=1, axis2=2))[:, None])
         for w in network.dense:
-            glorot = np.sqrt(6 / sum(w[:-1].shape))
-            limit = UNIFORM_LIMIT if settings.dense_init == "uniform" else glorot
+            limit = UNIFORM_LIMIT if dense_init == "uniform" else np.sqrt(6 / sum(w[:-1].shape))
             w[:-1] = rng.uniform(-limit, limit, w[:-1].shape)
         return network
 
     def astype(self, dtype: type) -> "Network":
-        """A copy that computes in another precision."""
-        copy = Network(*self.shape, dtype)
-        copy.weights[:] = self.weights
-        return copy
+        """A copy that computes in the given precision."""
+        return Network(self.shape, self.weights.astype(dtype))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The output for each window of `x`, which is sample x step x feature."""
-        return _activate(self.last_inputs(x) @ self.dense[-1], self.activations[-1], axis=1)[:, 0]
+        return _activate(self.dense[-1].T @ self.last_inputs(x), self.activations[-1])[0]
 
     def last_inputs(self, x: np.ndarray) -> np.ndarray:
-        """Per window, what the output layer sees, followed by a 1 for its bias."""
-        rows = max(32, _CHUNK_ACTIVATIONS // (x.shape[1] * max(self.shape[1])))
-        chunks = [x[start : start + rows].transpose(1, 2, 0) for start in range(0, len(x) or 1, rows)]
-        return np.hstack([self._forward(chunk)[-1][0] for chunk in chunks]).T
-
-    def loss(self, x: np.ndarray, y: np.ndarray) -> float:
-        """The mean log loss under a sigmoid output, and otherwise the mean squared error."""
-        output = self.predict(x).astype(np.float64)
+        """What the output layer sees, with a column per window and a last row of ones."""
+        size = max(32, CACHED_ACTIVATIONS // (x.shape[1] * max(self.shape.lstm_units)))
+        chunks = np.split(x.transpose(1, 2, 0), range(size, len(x), size), axis=-1)
+        return np.hstack([self._forward(chunk)[-1][0] for chunk in chunks])
+
+    def loss(self, output: np.ndarray, y: np.ndarray) -> float:
+        """The mean log loss of sigmoid outputs, and otherwise their mean squared error."""
         if self.activations[-1] == "sigmoid":
             return float(-np.log(np.where(y > 0, output, 1 - output).clip(1e-7)).mean())
         return float(np.mean((output - y) ** 2))
 
-    def train(
-        self, x: np.ndarray, y: np.ndarray, settings: Settings, rng: np.random.Generator
-    ) -> Iterator[int]:
-        """Update the weights in shuffled batches, yielding the number of each finished epoch."""
-        x, y = x.transpose(1, 2, 0), y.astype(self.weights.dtype)
-        gradient = Network(*self.shape, self.weights.dtype)
-        mean, square, step = np.zeros((3, len(self.weights)), self.weights.dtype)
-        updates = 0
-        for epoch in range(1, settings.epochs + 1):
-            order = rng.permutation(len(y))
-            shuffled_x, shuffled_y = x[..., order], y[order]
-            for start in range(0, len(y), settings.batch_size):
-                batch = slice(start, start + settings.batch_size)
-                self.differentiate(shuffled_x[..., batch], shuffled_y[batch], gradient, settings.dropout, rng)
-                updates += 1
-                mean *= MEAN_DECAY
-                mean += np.multiply(gradient.weights, 1 - MEAN_DECAY, out=step)
-                square *= SQUARE_DECAY
-                square += np.multiply(np.square(gradient.weights, out=step), 1 - SQUARE_DECAY, out=step)
-                np.divide(mean, np.add(np.sqrt(square, out=step), EPSILON, out=step), out=step)
-                step *= LEARNING_RATE * (1 - SQUARE_DECAY**updates) ** 0.5 / (1 - MEAN_DECAY**updates)
-                self.weights -= step
-            yield epoch
-
     def differentiate(
         self,
         x: np.ndarray,
         y: np.ndarray,
+        share: np.ndarray,
         gradient: "Network",
-        dropout: float = 0.0,
-        rng: np.random.Generator | None = None,
-    ) -> None:
-        """Put the slope of a batch's loss into `gradient`. `x` is step x feature x sample."""
-        tape = self._forward(x, dropout, rng)
+        dropout: list[np.ndarray] | None = None,
+    ) -> np.ndarray:
+        """Put into `gradient` the slope of the samples' losses, each weighted by its `share`.
+
+        `dropout` holds a factor for every output that an LSTM layer passes on. Returns the outputs.
+        """
+        tape = self._forward(x, dropout)
+        output = tape[-1][1]
         # For a sigmoid under log loss, this is already the slope before the activation.
-        slope = (tape[-1][1] - y) * ((1 if self.activations[-1] == "sigmoid" else 2) / len(y))
+        slope = (output - y) * share * (1 if self.activations[-1] == "sigmoid" else 2)
         for layer in reversed(range(len(self.dense))):
             inputs, outputs = tape.pop()
             if self.activations[layer] == "relu":
                 slope *= outputs > 0
             elif self.activations[layer] == "softmax":
-                slope = outputs * (slope - (slope * outputs).sum(axis=0))
-            np.dot(inputs, slope.T, out=gradient.dense[layer])
-            slope = self.dense[layer][:-1].dot(slope)
+                slope = outputs * (slope - (slope * outputs).sum(axis=-2, keepdims=True))
+            np.matmul(inputs, slope.mT, out=gradient.dense[layer])
+            slope = self.dense[layer][..., :-1, :] @ slope
         slope = slope[None]
         for layer in reversed(range(len(self.lstm))):
-            inputs, trace, kept = tape.pop()
-            slope = _lstm_backward(self.lstm[layer], gradient.lstm[layer], inputs, trace, slope * kept)
+            if dropout:
+                slope *= dropout[layer]
+            slope = _lstm_backward(self.lstm[layer][1], gradient.lstm[layer], *tape.pop(), slope)
             if layer:
-                slope = self.lstm[layer][0][:-1] @ slope
-
-    def _forward(
-        self, signal: np.ndarray, dropout: float = 0.0, rng: np.random.Generator | None = None
-    ) -> list[tuple]:
-        """What each layer took in and gave out; the last entry holds the network's output."""
-        tape, number = [], self.weights.dtype.type
-        for layer, (w, u) in enumerate(self.lstm, start=1):
-            inputs = _with_ones(signal, number)
-            trace = _lstm_forward(w, u, inputs)
-            signal, kept = trace[-1] if layer < len(self.lstm) else trace[-1][-1:], 1
+                slope = self.lstm[layer][0][..., :-1, :] @ slope
+        return output
+
+    def _forward(self, signal: np.ndarray, dropout: list[np.ndarray] | None = None) -> list[tuple]:
+        """What each layer took in and worked out; the last entry ends with the network's output."""
+        tape = []
+        for layer, (w, u) in enumerate(self.lstm):
+            inputs = _with_ones(signal, w.dtype)
+            gates, states = _lstm_forward(w, u, inputs)
+            tape.append((inputs, gates, states))
+            signal = states[-1] if layer + 1 < len(self.lstm) else states[-1, -1:]
             if dropout:
-                kept = (rng.random(signal.shape, np.float32) >= dropout) * number(1 / (1 - dropout))
-                signal = signal * kept
-            tape.append((inputs, trace, kept))
+                signal = signal * dropout[layer]
         signal = signal[0]
         for w, activation in zip(self.dense, self.activations):
-            inputs = _with_ones(signal, number)
-            signal = _activate(w.T.dot(inputs), activation, axis=0)
+            inputs = _with_ones(signal, w.dtype)
+            signal = _activate(w.mT @ inputs, activation)
             tape.append((inputs, signal))
         return tape
 
 
-def _lstm_forward(w: np.ndarray, u: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    steps, units, samples = len(inputs), len(u), inputs.shape[-1]
-    sums = w.T @ inputs
-    gates = sums.reshape(steps, 4, units, samples)
-    cell, squashed, hidden = np.empty((3, steps, units, samples), w.dtype)
-    for t in range(steps):
-        z = sums[t]
+def _lstm_forward(w: np.ndarray, u: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every step's four gates, and its states: the cell, its tanh and the output."""
+    sums = w.mT @ inputs
+    i, f, g, o = _by_gate(sums)
+    cell, squashed, hidden = states = np.empty((3, *i.shape), w.dtype)
+    for t, z in enumerate(sums):
         if t:
-            z += u.T.dot(hidden[t - 1])
-        candidate = np.tanh(gates[t, 2])
+            z += u.mT @ hidden[t - 1]
+        candidate = np.tanh(g[t])
         z *= GATE_SLOPE
         z += 0.5
         z.clip(0, 1, out=z)
-        gates[t, 2] = candidate
-        state = np.multiply(gates[t, 0], candidate, out=cell[t])
+        g[t] = candidate
+        state = np.multiply(i[t], candidate, out=cell[t])
         if t:
-            state += gates[t, 1] * cell[t - 1]
-        np.multiply(gates[t, 3], np.tanh(state, out=squashed[t]), out=hidden[t])
-    return gates, cell, squashed, hidden
+            state += f[t] * cell[t - 1]
+        np.multiply(o[t], np.tanh(state, out=squashed[t]), out=hidden[t])
+    return sums, states
 
 
 def _lstm_backward(
-    layer: tuple, gradient: tuple, inputs: np.ndarray, trace: tuple, from_above: np.ndarray
+    u: np.ndarray,
+    gradient: tuple[np.ndarray, np.ndarray],
+    inputs: np.ndarray,
+    gates: np.ndarray,
+    states: np.ndarray,
+    from_above: np.ndarray,
 ) -> np.ndarray:
     """Fill in the layer's gradient, and return the slope of its gate sums.
 
     `from_above` is the slope of its last output, or of all of them.
     """
-    gates, cell, squashed, hidden = trace
-    steps, _, units, samples = gates.shape
-    candidate = gates[:, 2]
-    slopes = ((gates > 0) & (gates < 1)) * gates.dtype.type(GATE_SLOPE)
-    slopes[:, 0] *= candidate
-    slopes[0, 1] = 0
-    slopes[1:, 1] *= cell[:-1]
-    slopes[:, 2] = gates[:, 0] * (1 - candidate * candidate)
-    slopes[:, 3] *= squashed
-    sums = slopes.reshape(steps, 4 * units, samples)
-    cell_to_output = gates[:, 3] * (1 - squashed * squashed)
+    i, f, g, o = _by_gate(gates)
+    cell, squashed, hidden = states
+    sums = ((gates > 0) & (gates < 1)) * gates.dtype.type(GATE_SLOPE)
+    slopes = _by_gate(sums)
+    slopes[0] *= g
+    slopes[1, 0] = 0
+    slopes[1, 1:] *= cell[:-1]
+    slopes[2] = i * (1 - g * g)
+    slopes[3] *= squashed
+    cell_to_output = o * (1 - squashed * squashed)
     of_output, of_cell = from_above[-1], 0
-    for t in reversed(range(steps)):
+    for t in reversed(range(len(gates))):
         of_cell = of_cell + of_output * cell_to_output[t]
-        slopes[t, :3] *= of_cell
-        slopes[t, 3] *= of_output
+        slopes[:3, t] *= of_cell
+        slopes[3, t] *= of_output
         if t:
-            of_cell *= gates[t, 1]
-            of_output = layer[1].dot(sums[t])
+            of_cell *= f[t]
+            of_output = u @ sums[t]
             if len(from_above) > 1:
                 of_output += from_above[t - 1]
-    by_sample = _side_by_side(sums).T
-    np.dot(_side_by_side(inputs), by_sample, out=gradient[0])
-    if steps > 1:
-        np.matmul(_side_by_side(hidden[:-1]), by_sample[samples:], out=gradient[1])
+    by_sample = np.concatenate(sums, axis=-1).mT
+    np.matmul(np.concatenate(inputs, axis=-1), by_sample, out=gradient[0])
+    if len(gates) > 1:
+        later = by_sample[..., gates.shape[-1] :, :]
+        np.matmul(np.concatenate(hidden[:-1], axis=-1), later, out=gradient[1])
     return sums
 
 
-def _activate(z: np.ndarray, activation: str, axis: int) -> np.ndarray:
+def _by_gate(sums: np.ndarray) -> np.ndarray:
+    """A view whose first axis runs over the gates i, f, g, o."""
+    lead = sums.ndim - 2
+    blocks = sums.reshape(*sums.shape[:lead], 4, sums.shape[-2] // 4, sums.shape[-1])
+    return blocks.transpose(lead, *range(lead), lead + 1, lead + 2)
+
+
+def _activate(z: np.ndarray, activation: str) -> np.ndarray:
     if activation == "relu":
         return np.maximum(z, 0)
     if activation == "sigmoid":
         return 0.5 + 0.5 * np.tanh(0.5 * z)
     if activation == "softmax":
-        powers = np.exp(z - z.max(axis=axis, keepdims=True))
-        return powers / powers.sum(axis=axis, keepdims=True)
+        powers = np.exp(z - z.max(axis=-2, keepdims=True))
+        return powers / powers.sum(axis=-2, keepdims=True)
     return z
 
 
-def _with_ones(signal: np.ndarray, dtype: type) -> np.ndarray:
-    *steps, units, samples = signal.shape
-    extended = np.empty((*steps, units + 1, samples), dtype)
+def _with_ones(signal: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    *lead, units, samples = signal.shape
+    extended = np.empty((*lead, units + 1, samples), dtype)
     extended[..., :-1, :] = signal
     extended[..., -1, :] = 1
     return extended
-
-
-def _side_by_side(by_step: np.ndarray) -> np.ndarray:
-    return by_step.transpose(1, 0, 2).reshape(by_step.shape[1], -1)

@@ -16,9 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barcast.forecasting.arrays import weight_columns
-from barcast.forecasting.network import Network
+from barcast.forecasting.descent import Learner, train
+from barcast.forecasting.network import Network, Shape
 from barcast.forecasting.settings import Settings
-from barcast.functions.numbers import finite
+from barcast.operators.samples import complete_samples
 from barcast.operators.skew import spread
 from barcast.schemas import BAR_KEY, WEIGHTS_SCHEMA
 from barcast.sources.scratch import materialize
@@ -41,18 +42,16 @@ def fit_pooled(samples: DataFrame, settings: Settings, shard_rows: int = SHARD_R
         raise ValueError("A pooled forecaster needs a linear output")
     spark, schema = samples.sparkSession, StructType.fromDDL(POOLED_MODEL_SCHEMA)
     numbers = F.concat(F.flatten("x"), F.array(F.col("label").cast("float")))
-    usable = (
-        samples.where(F.col("split") == "train")
-        .select(F.xxhash64(*BAR_KEY).alias("draw"), numbers.alias("numbers"))
-        .where(F.forall("numbers", lambda number: finite(number).isNotNull()))
-    )
+    training = complete_samples(samples.where(F.col("split") == "train"))
+    usable = training.select(F.xxhash64(*BAR_KEY).alias("draw"), numbers.alias("numbers"))
     fitted_rows = usable.count()
     if not fitted_rows:
         return spark.createDataFrame([], schema)
     shards = _pack(usable, math.ceil(fitted_rows / shard_rows))
 
     seed = abs(settings.random_state or 0)
-    network = Network.untrained(1, settings, np.random.default_rng(seed))
+    shape = Shape(1, settings.lstm_units, settings.dense)
+    network = Network.untrained(shape, settings.dense_init, np.random.default_rng(seed)).astype(np.float32)
     for epoch in range(settings.epochs):
         network.weights[:] = _mean_over(shards, _trained_copy(network, settings, [seed, epoch]))
     moments = _mean_over(shards, _output_moments(network)).reshape(len(network.dense[-1]), -1)
@@ -74,18 +73,18 @@ def _pack(usable: DataFrame, shard_count: int) -> DataFrame:
 def _trained_copy(network: Network, settings: Settings, seed: list[int]) -> ShardFunction:
     one_epoch = settings.but(epochs=1)
 
-    def train(shard: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        copy = network.astype(np.float32)
-        next(copy.train(x, y, one_epoch, np.random.default_rng([*seed, shard])))
-        return copy.weights
+    def train_copy(shard: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        rng = np.random.default_rng([*seed, shard])
+        learner, _ = next(train([Learner(network, one_epoch, x, y, rng)]))
+        return learner.network.weights
 
-    return train
+    return train_copy
 
 
 def _output_moments(network: Network) -> ShardFunction:
     def measure(shard: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         inputs = network.astype(np.float64).last_inputs(x)
-        return (inputs.T @ np.column_stack([inputs, y])).ravel() / len(y)
+        return (inputs @ np.vstack([inputs, y]).T).ravel() / len(y)
 
     return measure
 

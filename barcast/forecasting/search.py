@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from barcast.forecasting.fit import continue_fitting, fit_forecasters
 from barcast.forecasting.settings import Settings
 from barcast.functions.literals import literal_map
-from barcast.functions.numbers import finite
 from barcast.operators.samples import (
     chronological_split,
+    complete_samples,
     lookback_windows,
     to_sequences,
     validation_tail,
@@ -42,8 +42,7 @@ def shared_windows(series: DataFrame, trials: Sequence[Settings]) -> DataFrame:
     """Complete windows of the longest lookback, so that all trials are judged on the same days."""
     longest = max((trial.lookback for trial in trials), default=1)
     windows = lookback_windows(to_sequences(series, ["ret"]), longest)
-    complete = F.forall(F.flatten("x"), lambda value: finite(value).isNotNull())
-    samples = validation_tail(chronological_split(windows)).where(complete).dropna(subset="label")
+    samples = complete_samples(validation_tail(chronological_split(windows)))
     return samples.select("ticker", "dt", "split", "x", "label")
 
 

@@ -64,6 +64,13 @@ def align_labels(samples: DataFrame, labels: DataFrame, on: Sequence[str] = BAR_
     return samples.join(labels.select(*on, F.col("ret").alias("label")), list(on))
 
 
+def complete_samples(samples: DataFrame) -> DataFrame:
+    """The samples whose features and label are all there and finite."""
+    # One null or non-finite term leaves its mark on the sum.
+    total = F.aggregate(F.flatten("x"), F.col("label").cast("double"), lambda sum_, x: sum_ + x)
+    return samples.where(F.abs(total) < float("inf"))
+
+
 def chronological_split(windows: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add `split`: `train` for a series' first floor(N * fraction) windows, then `test`.
 
