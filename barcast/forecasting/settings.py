@@ -48,6 +48,10 @@ class Settings:
         """A copy with some settings changed."""
         return dataclasses.replace(self, **changes)
 
+    def with_epochs(self, epochs: int | None) -> "Settings":
+        """A copy that trains for `epochs`, or for None, the full schedule as it is."""
+        return self if epochs is None else self.but(epochs=epochs)
+
     def to_json(self) -> str:
         """The form in which settings are stored beside a model."""
         return json.dumps(vars(self))

@@ -56,6 +56,11 @@ def fade_curves(
     return _curves(runs, keys, profits, signal_lag)
 
 
+def only_curves(curves: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
+    """The keys, the date and the cumulative columns that the operators above add."""
+    return curves.select(*keys, "dt", *[name for name in curves.columns if name.startswith("cum_")])
+
+
 def realigned_profit(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     """Trade each prediction on the day it forecasts, beside the usual one-row delay.
 
@@ -89,7 +94,9 @@ def realigned_profit(runs: DataFrame, experiments: DataFrame) -> DataFrame:
 def strategy_summary(runs: DataFrame) -> DataFrame:
     """Per run and rule (`follow`, `fade`, `sized`, `hold`): total, risk and winning days."""
     rules = rule_profits()
-    daily = with_stance(runs).withColumns(rules).unpivot(list(RUN), list(rules), "rule", "profit")
+    # Unlike unpivot, explode lets the aggregate reuse the window's partitioning.
+    by_rule = F.map_from_arrays(F.lit(list(rules)), F.array(*rules.values()))
+    daily = with_stance(runs).select(*RUN, F.explode(by_rule).alias("rule", "profit"))
     profit = F.col("profit")
     sharpe = TRADING_DAYS_PER_YEAR**0.5 * F.try_divide(F.avg(profit), F.stddev_samp(profit))
     summary = daily.groupBy(*RUN, "rule").agg(

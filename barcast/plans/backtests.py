@@ -119,6 +119,5 @@ def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_chart(curves: DataFrame, table: Table, run_id: str | None) -> DataFrame:
-    ids = [*RUN, "dt"]
-    lines = [name for name in curves.columns if name.startswith("cum_")]
-    return table.replace(melt_curves(curves.select(*ids, *lines), ids), ["experiment"], run_id)
+    points = melt_curves(backtest.only_curves(curves), [*RUN, "dt"])
+    return table.replace(points, ["experiment"], run_id)

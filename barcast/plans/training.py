@@ -23,8 +23,9 @@ from barcast.operators import panels
 from barcast.operators.samples import align_labels, to_sequences
 from barcast.operators.series import slice_dates
 from barcast.plans import common
-from barcast.plans.returns import store_fund_returns
+from barcast.plans.returns import fund_return_tables
 from barcast.schemas import BAR_KEY, TICKER
+from barcast.session import run_together
 from barcast.sources.inputs import read_input
 from barcast.sources.results import require_unpublished, write_predictions
 from barcast.sources.scratch import materialize
@@ -67,9 +68,12 @@ def train_experiment(
     )
     samples = experiments.experiment_samples(align_labels(inputs, labels), [settings])
     models = _store(warehouse, settings, "models", fit_forecasters(samples, [settings]))
-    _store(warehouse, settings, "history", loss_history(models))
     scored = experiments.as_results(predict(samples, models))
-    predictions = _store(warehouse, settings, "predictions", scored)
+    predictions, _ = run_together(
+        warehouse.spark,
+        lambda: _store(warehouse, settings, "predictions", scored),
+        lambda: _store(warehouse, settings, "history", loss_history(models)),
+    )
     write_predictions(predictions.where(F.col("split") != "test"), results)
     return predictions.drop("experiment")
 
@@ -195,9 +199,9 @@ def linear_lookback_baseline(spark: SparkSession, data_dir: str, lookback: int =
 def _train_preset(
     spark: SparkSession, data_dir: str, out_dir: str | None, preset: str, epochs: int | None
 ) -> DataFrame:
-    warehouse, settings = Warehouse(spark, out_dir), PRESETS[preset]
-    store_fund_returns(read_input(spark, data_dir, "fund_bars"), warehouse)
-    return train_experiment(warehouse, settings if epochs is None else settings.but(epochs=epochs))
+    warehouse = Warehouse(spark, out_dir)
+    warehouse.replace_tables(fund_return_tables(read_input(spark, data_dir, "fund_bars")))
+    return train_experiment(warehouse, PRESETS[preset].with_epochs(epochs))
 
 
 def _store(warehouse: Warehouse, settings: Settings, kind: str, rows: DataFrame) -> DataFrame:

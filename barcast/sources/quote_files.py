@@ -7,9 +7,13 @@ A ticker's quotes lie in a file `<ticker>.csv`, or in any number of files inside
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.operators.quotes import quote_bars
+from barcast.operators.skew import spread
+from barcast.schemas import LINE_KEY
 from barcast.sources.folders import EMPTY_PARTITION_VALUE
 
-LINES_PER_FILE = 1_000_000
+LINES_PER_FILE = 100_000
+_EXTENSION = r"\.(csv|txt)(\.gz)?\z"
 
 
 def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,18 +23,27 @@ def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_ticker_of(F.col("file")).alias("ticker"), "file", "line")
 
 
-def write_quote_files(lines: DataFrame, folder: str) -> None:
+def ingest_quotes(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
+    """One typed bar per quote in the files under `folder`, repeats included.
+
+    A line without seven fields fails the job unless `strict` is turned off.
+    """
+    return quote_bars(read_quote_files(spark, folder), strict)
+
+
+def write_quote_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Restore archived quote lines to text files named by ticker, in a new folder.
 
-    Repeated rows count once. Tasks share the work by download, so a ticker that is fetched
-    constantly does not end up in one of them.
+    Repeated rows count once. A ticker gets one file, or if it is fetched constantly, as many of
+    about `lines_per_file` lines as it needs, each written by its own task.
     """
-    piece = F.floor(F.col("line_no") / LINES_PER_FILE)
+    files = lines.groupBy("ticker").agg(F.ceil(F.count("*") / lines_per_file).alias("files"))
+    file = F.pmod(F.xxhash64(*LINE_KEY), F.coalesce("files", F.lit(1))).alias("file")
+    distinct = lines.select("ticker", *LINE_KEY, "line").distinct()
+    placed = distinct.join(files.where(F.col("files") > 1), "ticker", "left").select("*", file)
     (
-        lines.select("ticker", "fetch_id", "line_no", "line")
-        .distinct()
-        .repartition("fetch_id", piece)
-        .sortWithinPartitions("ticker", "fetch_id", "line_no")
+        spread(placed, ["ticker", "file"])
+        .sortWithinPartitions("ticker", *LINE_KEY)
         .select("ticker", "line")
         .write.partitionBy("ticker")
         .text(folder, lineSep="\n")
@@ -38,16 +51,20 @@ def write_quote_files(lines: DataFrame, folder: str) -> None:
 
 
 def _ticker_of(uri: Column) -> Column:
-    tail = F.substring_index(uri, "/", -2)
-    parent, file_name = F.substring_index(tail, "/", 1), F.substring_index(tail, "/", -1)
+    parent = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
     # A folder's name is escaped twice: once when it was written, and once more inside the URI.
-    from_folder = _unescape(_unescape(F.substr(parent, F.lit(len("ticker=") + 1))))
+    from_folder = _unescape(F.substr(parent, F.lit(len("ticker=") + 1)), times=2)
+    file_name = _unescape(F.substring_index(uri, "/", -1), times=1)
     return (
-        F.when(parent == f"ticker={EMPTY_PARTITION_VALUE}", "")
-        .when(parent.startswith("ticker="), from_folder)
-        .otherwise(F.regexp_replace(_unescape(file_name), r"\.(csv|txt)(\.gz)?\z", ""))
+        F.when(~parent.startswith("ticker="), F.regexp_replace(file_name, _EXTENSION, ""))
+        .when(parent == f"ticker={EMPTY_PARTITION_VALUE}", "")
+        .otherwise(from_folder)
     )
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _unescape(text: Column, times: int) -> Column:
+    """Undo percent escapes. This runs for every line, so text without any skips the decoder."""
+    decoded = text
+    for _ in range(times):
+        decoded = F.url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

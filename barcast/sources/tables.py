@@ -9,14 +9,15 @@ what a retention job may remove. A table has one writer at a time.
 import dataclasses
 import json
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.operators.series import latest_per_key
+from barcast.session import run_together
 from barcast.sources.folders import Folder
 from barcast.sources.scratch import scratch_folder
 
@@ -194,6 +195,13 @@ class Warehouse:
         """Store `rows` under a name, replacing any earlier table, and return them as stored."""
         return self.table(name).replace(rows, label=label)
 
+    def replace_tables(
+        self, tables: Mapping[str, DataFrame], label: str | None = None
+    ) -> list[DataFrame]:
+        """`replace_table` for several tables at the same time. Each one commits on its own."""
+        steps = [partial(self.replace_table, rows, name, label) for name, rows in tables.items()]
+        return run_together(self.spark, *steps)
+
     def read_query(self, sql: str, args: dict | None = None) -> DataFrame:
         """Answer SQL text over the stored tables, which become temporary views of the session."""
         for name in Folder(self.spark, self.path).names():

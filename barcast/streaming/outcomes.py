@@ -10,6 +10,8 @@ from barcast.functions.trading import stance
 from barcast.operators.backtest import running_totals
 from barcast.operators.scores import current_scores
 from barcast.schemas import BAR_KEY, RUN, SCORE_KEY
+from barcast.session import run_together
+from barcast.sources.scratch import materialize
 from barcast.sources.tables import Warehouse
 from barcast.streaming.bars import upsert_returns
 from barcast.streaming.sinks import for_each_batch
@@ -48,9 +50,13 @@ def maintain_outcomes(scores: DataFrame, loads: DataFrame, warehouse: Warehouse)
     def apply(batch: DataFrame) -> None:
         new_scores = batch.dropna(subset="score").select("score.*")
         new_bars = batch.dropna(subset="bar").select("bar.*")
-        current.upsert(current_scores(new_scores).drop("versions"), SCORE_KEY, ["score_id"])
-        upsert_returns(returns, new_bars)
-        touched = _touched_months(new_scores, new_bars, returns.read())
+        newest_scores = current_scores(new_scores).drop("versions")
+        run_together(
+            warehouse.spark,
+            lambda: current.upsert(newest_scores, SCORE_KEY, precedence=["score_id"]),
+            lambda: upsert_returns(returns, new_bars),
+        )
+        touched = materialize(_touched_months(new_scores, new_bars, returns.read()))
         by_ticker.upsert(_settle(current.read(), returns.read(), touched), [*RUN, "month_start"])
         months = by_ticker.read().join(touched.select("month_start").distinct(), "month_start", "left_semi")
         monthly.upsert(_add_up(months), ["experiment", "month_start"])

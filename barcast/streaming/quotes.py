@@ -8,6 +8,7 @@ from barcast.functions.quote_text import has_seven_fields
 from barcast.functions.times import utc_hour
 from barcast.operators import quotes
 from barcast.schemas import BAR_KEY, LINE_KEY
+from barcast.session import run_together
 from barcast.sources.scratch import materialize
 from barcast.sources.tables import Warehouse
 from barcast.streaming.sinks import for_each_batch
@@ -22,8 +23,11 @@ def maintain_bars(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     bars, quarantine = warehouse.table("live_bars"), warehouse.table("live_quarantine")
 
     def apply(batch: DataFrame) -> None:
-        quarantine.upsert(quotes.rejected_lines(batch), LINE_KEY)
-        bars.upsert(quotes.winning_quotes(batch), BAR_KEY, quotes.QUOTE_PRECEDENCE)
+        run_together(
+            warehouse.spark,
+            lambda: bars.upsert(quotes.winning_quotes(batch), BAR_KEY, quotes.QUOTE_PRECEDENCE),
+            lambda: quarantine.upsert(quotes.rejected_lines(batch), LINE_KEY),
+        )
 
     return for_each_batch(lines, warehouse, "live_bars", apply)
 
