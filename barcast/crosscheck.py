@@ -12,7 +12,10 @@ def crosscheck_sql(job: Callable) -> str | None:
     """The complete statement for a job with default arguments, or None if SQL cannot state it."""
     package = job.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    shared = (resources.files(__package__) / "cleaned_inputs.sql").read_text()
-    return f"{shared}SELECT * FROM (\n{statement.read_text()})"
+    return over_cleaned_inputs(statement.read_text()) if statement.is_file() else None
+
+
+def over_cleaned_inputs(statement: str) -> str:
+    """The statement, preceded by the definitions of the cleaned inputs."""
+    definitions = (resources.files(__package__) / "cleaned_inputs.sql").read_text()
+    return f"{definitions}SELECT * FROM (\n{statement})"

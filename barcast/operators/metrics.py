@@ -9,7 +9,7 @@ from barcast.functions.numbers import denoised_columns, significant
 from barcast.functions.statistics import pearson, squared_error, varies
 from barcast.functions.times import by_date, whole_series
 from barcast.operators.ranking import number_rows, with_mean_rank
-from barcast.operators.runs import scored_pairs
+from barcast.operators.runs import name_splits, scored_pairs
 from barcast.operators.skew import by_group_size, large_groups
 from barcast.schemas import CROSS_SECTION, RUN
 
@@ -25,7 +25,8 @@ def forecast_metrics(runs: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     `rounded_accuracy` compares `ret` with the prediction rounded to a whole number. It is what
     training tools report as accuracy for a regression, and says nothing about direction.
     """
-    return runs.groupBy(*keys, "split").agg(
+    splits = name_splits(runs).groupBy(*keys, "split")
+    return splits.agg(
         F.count("*").alias("n_rows"),
         F.count(squared_error()).alias("pairs"),
         F.avg(squared_error()).alias("mse"),
@@ -87,7 +88,7 @@ def direction_hit_rates(runs: DataFrame) -> DataFrame:
     called_up, went_up = F.col("prediction") > 0, F.col("ret") > 0
     pairs = F.count("*")
     return (
-        scored_pairs(runs)
+        name_splits(scored_pairs(runs))
         .groupBy("experiment", "split")
         .agg(
             F.count_if(called_up & went_up).alias("true_up"),

@@ -23,9 +23,13 @@ def distinct_predictions(stored: DataFrame) -> DataFrame:
 
 
 def clean_runs(stored: DataFrame) -> DataFrame:
-    """`distinct_predictions` ready for arithmetic: doubles, and `unknown` for a null split."""
-    runs = distinct_predictions(stored).withColumn("prediction", F.col("prediction").cast("double"))
-    return runs.fillna({"split": "unknown"}) if "split" in runs.columns else runs
+    """`distinct_predictions` with the prediction widened to a double, ready for arithmetic."""
+    return distinct_predictions(stored).withColumn("prediction", F.col("prediction").cast("double"))
+
+
+def name_splits(runs: DataFrame) -> DataFrame:
+    """Call a null split `unknown`, for reports that have a row per split."""
+    return runs.fillna({"split": "unknown"})
 
 
 def scored_pairs(runs: DataFrame, split: str | None = None) -> DataFrame:

@@ -49,10 +49,10 @@ def fan_out_join(
 
     own_salt = F.pmod(F.xxhash64(*uses.columns), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted_uses = uses.join(popular, key).withColumn("_salt", own_salt)
-    copies = spread(series.join(popular, key).withColumn("_salt", every_salt), [key, "_salt"])
-    salted = salted_uses.join(copies, [key, "_salt"]).drop("_salt", "_salts")
-    return plain.unionByName(salted)
+    slot = [key, "_salt"]
+    salted_uses = spread(uses.join(popular, key).withColumn("_salt", own_salt), slot)
+    copies = spread(series.join(popular, key).withColumn("_salt", every_salt), slot)
+    return plain.unionByName(salted_uses.join(copies, slot).drop("_salt", "_salts"))
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import audits, blending, metrics
 from barcast.operators.return_statistics import approximate_percentiles
-from barcast.operators.runs import distinct_predictions, in_stored_order
+from barcast.operators.runs import distinct_predictions, in_stored_order, name_splits
 from barcast.operators.skew import large_groups
 from barcast.plans.common import stored_runs
 from barcast.schemas import CROSS_SECTION
@@ -79,7 +79,7 @@ def daily_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate error bands for each experiment and split from its absolute forecast errors."""
     error = F.abs(F.col("prediction") - F.col("ret"))
-    errors = stored_runs(spark, data_dir).withColumn("error", error)
+    errors = name_splits(stored_runs(spark, data_dir)).withColumn("error", error)
     return approximate_percentiles(errors, ["experiment", "split"], "error", ERROR_PERCENTILES)
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from barcast.forecasting import experiments, fit, score
 from barcast.forecasting.presets import PRESETS, STANDARD_STUDY
-from barcast.functions.quote_text import is_quote
 from barcast.operators import backtest, reshape, returns, samples, series
 from barcast.operators.bars import current_bars
-from barcast.operators.quotes import tag_lines
+from barcast.operators.quotes import winning_quotes
 from barcast.operators.runs import distinct_predictions
 from barcast.plans import common, grids
 from barcast.plans.returns import fund_return_tables
@@ -42,10 +41,9 @@ def write_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def read_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Buffer the feed's valid quotes as they were written, and bulk-load that text as bars."""
-    buffer_path = Warehouse(spark, out_dir).path_of("valid_quote_buffer")
-    lines = read_input(spark, data_dir, "quote_lines").where(is_quote(F.col("line"))).distinct()
-    bar_csv.write_buffer_lines(tag_lines(lines), buffer_path)
+    """Buffer the feed's winning quotes as CSV, and bulk-load that buffer as typed bars."""
+    buffer_path = Warehouse(spark, out_dir).path_of("winning_quote_buffer")
+    bar_csv.write_bars_csv(winning_quotes(read_input(spark, data_dir, "quote_lines")), buffer_path)
     return bar_csv.read_bars_csv(spark, buffer_path)
 
 
@@ -67,7 +65,7 @@ def read_query(
 def write_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the stored predictions that are not test data, as a table per experiment."""
     folder = Warehouse(spark, out_dir).path_of("results")
-    in_sample = common.stored_runs(spark, data_dir).where(F.col("split") != "test")
+    in_sample = common.stored_runs(spark, data_dir).where(~F.col("split").eqNullSafe("test"))
     results.write_predictions(in_sample, folder)
     return results.read_predictions(spark, folder)
 

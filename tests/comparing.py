@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from barcast.crosscheck import over_cleaned_inputs
 from barcast.schemas import INPUT_SCHEMAS
 
 
@@ -16,6 +17,11 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(duck: duckdb.DuckDBPyConnection, statement: str) -> pa.Table:
+    """The result of SQL that may use the cleaned inputs."""
+    return pa.table(duck.sql(over_cleaned_inputs(statement)))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows. Floats may differ by the order in which they were summed."""
     assert actual.column_names == expected.column_names
