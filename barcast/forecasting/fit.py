@@ -29,7 +29,7 @@ MODEL_SCHEMA = (
     f"history array<struct<epoch: int, loss: double, val_loss: double>>, {WEIGHTS_SCHEMA}"
 )
 # A task holds the weights of at most this many models at a time.
-_FITS_IN_MEMORY = 256
+_FITS_IN_MEMORY = 64
 
 
 def fit_forecasters(

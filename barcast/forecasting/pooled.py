@@ -7,6 +7,8 @@ is then solved exactly over all samples. Only one set of weights ever leaves the
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,11 @@ POOLED_MODEL_SCHEMA = f"settings string, lookback int, fitted_rows bigint, {WEIG
 # Directions in which the last layer's inputs vary less than this, relatively, get no weight.
 _RANK_CUTOFF = 1e-10
 
-ShardFunction = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+
+class _Shard(NamedTuple):
+    number: int
+    x: np.ndarray
+    y: np.ndarray
 
 
 def fit_pooled(samples: DataFrame, settings: Settings, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -53,8 +59,10 @@ def fit_pooled(samples: DataFrame, settings: Settings, shard_rows: int = SHARD_R
     shape = Shape(1, settings.lstm_units, settings.dense)
     network = Network.untrained(shape, settings.dense_init, np.random.default_rng(seed)).astype(np.float32)
     for epoch in range(settings.epochs):
-        network.weights[:] = _mean_over(shards, _trained_copy(network, settings, [seed, epoch]))
-    moments = _mean_over(shards, _output_moments(network)).reshape(len(network.dense[-1]), -1)
+        one_epoch = partial(_trained_weights, network, settings.but(epochs=1), [seed, epoch])
+        network.weights[:] = _mean_over(shards, one_epoch)
+    moments = _mean_over(shards, partial(_output_moments, network.astype(np.float64)))
+    moments = moments.reshape(len(network.dense[-1]), -1)
     network.dense[-1][:] = np.linalg.lstsq(moments[:, :-1], moments[:, -1:], _RANK_CUTOFF)[0]
 
     model = {"settings": settings.to_json(), "lookback": settings.lookback, "fitted_rows": fitted_rows}
@@ -70,36 +78,45 @@ def _pack(usable: DataFrame, shard_count: int) -> DataFrame:
     return materialize(sharded.groupBy("shard").agg(*columns))
 
 
-def _trained_copy(network: Network, settings: Settings, seed: list[int]) -> ShardFunction:
-    one_epoch = settings.but(epochs=1)
-
-    def train_copy(shard: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        rng = np.random.default_rng([*seed, shard])
-        learner, _ = next(train([Learner(network, one_epoch, x, y, rng)]))
-        return learner.network.weights
+def _unpack(row: pa.StructScalar) -> _Shard:
+    table = row["numbers"].values.to_numpy().reshape(row["rows"].as_py(), -1)
+    return _Shard(row["shard"].as_py(), table[:, :-1, None], table[:, -1])
 
-    return train_copy
 
+def _trained_weights(
+    network: Network, settings: Settings, seed: list[int], shards: list[_Shard]
+) -> list[np.ndarray]:
+    learners = [
+        Learner(network, settings, shard.x, shard.y, np.random.default_rng([*seed, shard.number]))
+        for shard in shards
+    ]
+    for _ in train(learners):
+        pass
+    return [learner.network.weights for learner in learners]
 
-def _output_moments(network: Network) -> ShardFunction:
-    def measure(shard: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        inputs = network.astype(np.float64).last_inputs(x)
-        return (inputs @ np.vstack([inputs, y]).T).ravel() / len(y)
 
-    return measure
+def _output_moments(network: Network, shards: list[_Shard]) -> list[np.ndarray]:
+    """Per shard, the mean products of the output layer's inputs with themselves and the label."""
+    moments = []
+    for shard in shards:
+        inputs = network.last_inputs(shard.x)
+        moments.append((inputs @ np.vstack([inputs, shard.y]).T).ravel() / len(shard.y))
+    return moments
 
 
-def _mean_over(shards: DataFrame, compute: ShardFunction) -> np.ndarray:
+def _mean_over(shards: DataFrame, compute: Callable[[list[_Shard]], list[np.ndarray]]) -> np.ndarray:
     """The mean of a vector computed from each shard, weighted by the shards' sizes."""
 
     def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, rows, numbers in zip(*batch.columns):
-                table = numbers.values.to_numpy().reshape(rows.as_py(), -1)
-                vector = compute(shard.as_py(), table[:, :-1, None], table[:, -1]).astype(float)
-                places = np.arange(len(vector))
-                yield pa.record_batch({"place": places, "value": vector, "rows": pa.repeat(rows, len(places))})
-
-    mean = F.sum(F.col("value") * F.col("rows")) / F.sum("rows")
-    entries = shards.mapInArrow(per_shard, "place bigint, value double, rows bigint")
-    return np.array([value for _, value in sorted(entries.groupBy("place").agg(mean).collect())])
+            vectors = compute([_unpack(row) for row in batch.to_struct_array()])
+            column = pa.array(vectors, pa.list_(pa.float64()))
+            yield pa.record_batch({"rows": batch["rows"], "vector": column})
+
+    means = (
+        shards.mapInArrow(per_shard, "rows bigint, vector array<double>")
+        .select("rows", F.posexplode("vector").alias("place", "value"))
+        .groupBy("place")
+        .agg(F.sum(F.col("value") * F.col("rows")) / F.sum("rows"))
+    )
+    return np.array([mean for _, mean in sorted(means.collect())])

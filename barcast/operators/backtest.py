@@ -72,13 +72,14 @@ def realigned_profit(runs: DataFrame, experiments: DataFrame) -> DataFrame:
         .agg(F.min("lookback").alias("lookback"), varies(F.col("lookback")).alias("ambiguous"))
         .where(~F.col("ambiguous") & (F.col("lookback") >= 1))
     )
-    # A lag must be a constant, so each lookback that the settings table uses gets its own.
-    lengths = [row.lookback for row in lookbacks.select("lookback").distinct().collect()]
-    lagged = [
-        F.when(F.col("lookback") == length, F.lag("prediction", length - 1).over(by_date(RUN)))
-        for length in sorted(lengths) or [1]
-    ]
-    signals = with_stance(runs.join(lookbacks, "experiment")).withColumn("signal", F.coalesce(*lagged))
+
+    def with_signal(row: Column, place: Column) -> Column:
+        return row.withField("signal", F.get("rows", place - F.col("lookback") + 1).prediction)
+
+    # The offset of `lag` cannot vary by experiment, but an index into the run's rows can.
+    rows = F.sort_array(F.collect_list(F.struct("dt", "ret", "prediction"))).alias("rows")
+    packed = runs.repartition(*RUN).groupBy(*RUN).agg(rows).join(lookbacks, "experiment")
+    signals = with_stance(packed.select(*RUN, F.inline(F.transform("rows", with_signal))))
     profit = or_zero(trade_profit(stance(F.col("signal")), F.col("ret")))
     curves = signals.select(
         *RUN,

@@ -1,15 +1,18 @@
 """Keeping tasks even when one key holds a large share of the rows or of the work."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from barcast.functions.literals import literal_map
 from barcast.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 500_000
 USES_PER_SALT = 64
+MAX_SALTED_KEYS = 1000
 TASKS_PER_CORE = 2
 
 
@@ -40,19 +43,24 @@ def fan_out_join(
     """Inner join that gives every row of `uses` a copy of its key's rows in `series`.
 
     A stock that is in a third of all funds has few input rows but a huge output, which adaptive
-    execution cannot see coming. Such keys are salted, so that a task serves about `uses_per_salt`
-    of their uses. All other keys take a plain join, which keeps the partitioning of `series`.
+    execution cannot see coming. The most used keys are therefore salted, so that a task serves
+    about `uses_per_salt` of their uses. Every other key has too small a share to matter, and takes
+    a plain join that keeps the partitioning of `series`.
     """
-    salts = F.ceil(F.count("*") / uses_per_salt).alias("_salts")
-    popular = uses.groupBy(key).agg(salts).where(F.col("_salts") > 1)
-    plain = uses.join(popular, key, "left_anti").join(series, key)
-
-    own_salt = F.pmod(F.xxhash64(*uses.columns), "_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    counts = uses.dropna(subset=key).groupBy(key).count().where(F.col("count") > uses_per_salt)
+    most_used = counts.orderBy(F.desc("count"), key).take(MAX_SALTED_KEYS)
+    if not most_used:
+        return uses.join(series, key)
+
+    salts_by_key = {name: math.ceil(count / uses_per_salt) for name, count in most_used}
+    is_salted, salts = F.col(key).isin(*salts_by_key), literal_map(salts_by_key, "int")[F.col(key)]
+    own_salt = F.pmod(F.hash(*uses.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     slot = [key, "_salt"]
-    salted_uses = spread(uses.join(popular, key).withColumn("_salt", own_salt), slot)
-    copies = spread(series.join(popular, key).withColumn("_salt", every_salt), slot)
-    return plain.unionByName(salted_uses.join(copies, slot).drop("_salt", "_salts"))
+    salted_uses = spread(uses.where(is_salted).withColumn("_salt", own_salt), slot)
+    copies = spread(series.where(is_salted).withColumn("_salt", every_salt), slot)
+    plain = uses.where(~is_salted).join(series, key)
+    return plain.unionByName(salted_uses.join(copies, slot).drop("_salt"))
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:

@@ -1,9 +1,12 @@
 """Jobs that inspect and reshape the loaded bars."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators import bars, returns, trading_calendar
+from barcast.plans.common import UPDATE_CUTOFF
 from barcast.sources.inputs import read_input
 from barcast.sources.tables import Warehouse
 
@@ -21,6 +24,14 @@ def bar_revision_history(
     return Warehouse(spark, out_dir).replace_table(history, "bar_history")
 
 
+def bars_as_known(
+    spark: SparkSession, data_dir: str, moment: datetime.datetime = UPDATE_CUTOFF
+) -> DataFrame:
+    """Give the stock bars as they stood at `moment`, without later arrivals and corrections."""
+    history = bars.revision_history(read_input(spark, data_dir, "component_bars"))
+    return bars.bars_as_known(history, moment)
+
+
 def bar_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the stock and fund bars that would break or distort returns, by rule."""
 

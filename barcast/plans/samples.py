@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import panels, samples
 from barcast.operators.bars import bar_days
-from barcast.operators.reshape import pivot_tickers, pivot_wide
+from barcast.operators.reshape import pivot_names, pivot_wide
 from barcast.operators.series import slice_dates
 from barcast.plans import common
 from barcast.schemas import BAR_KEY
@@ -30,7 +30,7 @@ def wide_fund_panel(
 ) -> DataFrame:
     """Give one fund's `return_panel` with a column per ticker."""
     features = common.panel_features(spark, data_dir, cutoff).where(F.col("fund") == fund)
-    tickers = pivot_tickers(features.select(F.explode("tickers").alias("ticker")))
+    tickers = pivot_names(features.select(F.explode("tickers").alias("ticker")), "ticker")
     return pivot_wide(slice_dates(common.stock_returns(spark, data_dir), after=cutoff), tickers)
 
 

@@ -99,11 +99,11 @@ def filter_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.filter_by_history(daily, loads, common.HISTORY_CUTOFF)
 
 
-def pivot_wide(spark: SparkSession, data_dir: str, top: int = 64) -> DataFrame:
-    """Give the `top` stocks that are in the most funds a column of returns each."""
-    funds = common.members(spark, data_dir).groupBy("ticker").count()
-    most_held = reshape.pivot_tickers(funds.orderBy(F.desc("count"), "ticker").limit(top))
-    return reshape.pivot_wide(common.stock_returns(spark, data_dir), most_held)
+def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the stored predictions for each ticker and day side by side, a column per experiment."""
+    names = reshape.pivot_names(read_input(spark, data_dir, "stored_predictions"), "experiment")
+    runs = common.stored_runs(spark, data_dir)
+    return reshape.pivot_wide(runs, names, BAR_KEY, by="experiment", value="prediction")
 
 
 def to_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

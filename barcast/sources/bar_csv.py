@@ -35,8 +35,13 @@ def read_bars_csv(spark: SparkSession, buffer_path: str) -> DataFrame:
     A line with another field count or an unreadable value fails the read. Spark parses only the
     columns that a query uses, so store all of them to check a whole buffer.
     """
+    files = current_files(spark, buffer_path)
     reader = spark.read.schema(BAR_SCHEMA).options(**_CSV_FORMAT)
-    return reader.csv(current_files(spark, buffer_path), mode="FAILFAST")
+    if files != buffer_path:
+        # Allowing line breaks within quotes makes a file unsplittable. Editions can afford that,
+        # as each of their files is one task's output.
+        reader = reader.options(multiLine=True, lineSep="\n")
+    return reader.csv(files, mode="FAILFAST")
 
 
 def write_buffer_lines(lines: DataFrame, buffer_path: str) -> None:

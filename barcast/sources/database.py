@@ -82,4 +82,4 @@ def embedded_database(spark: SparkSession) -> Database:
     spark._jvm.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    return Database(f"jdbc:derby:memory:barcast{uuid.uuid4().hex};create=true")
+    return Database(f"jdbc:derby:memory:barcast{uuid.uuid4().hex};create=true", connections=4)

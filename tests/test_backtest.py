@@ -1,8 +1,10 @@
 """Profit rules and the statistics built on them."""
 
 import itertools
+import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from barcast.operators import backtest, blending, bootstrap, metrics, portfolios
@@ -61,6 +63,14 @@ def test_equal_experiments_tie(spark):
     assert portfolios.walk_forward_selection(runs).first().experiment == "a"
 
 
+def test_exported_files_are_in_order_when_read_by_name(spark, medium_dir):
+    files = sorted(evaluation.scatter_series(spark, medium_dir).inputFiles())
+    assert sum("experiment=base/" in file for file in files) > 1
+    for _, own in itertools.groupby(files, key=os.path.dirname):
+        seq = np.concatenate([pq.read_table(file, partitioning=None)["seq"] for file in own])
+        np.testing.assert_array_equal(seq, np.arange(len(seq)))
+
+
 def test_bootstrap_interval_matches_the_exact_resampling_distribution(spark):
     monthly = [0, 0.03, -0.011, 0.07, -0.052, 0.004]
     runs = table(spark, RUN_SCHEMA, run(monthly, [1] * 6, days_apart=31))

@@ -72,6 +72,15 @@ def test_malformed_buffer_stores_nothing(warehouse, tmp_path, line):
     assert column(warehouse.table("bars").read(), "close") == [None]
 
 
+def test_buffer_keeps_every_character_and_digit(spark, tmp_path):
+    tickers = ["two\nlines", "a\rb", "a\r\nb", "\tTAB ", '"', "\\N", "null"]
+    closes = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e-7, 1e22, 0.0, None]
+    bars = loads(spark, [(n, tickers[n], day(n), closes[n]) for n in range(7)])
+    bar_csv.write_bars_csv(bars, str(tmp_path))
+    loaded = bar_csv.read_bars_csv(spark, str(tmp_path))
+    assert (column(loaded, "ticker"), column(loaded, "close")) == (tickers, closes)
+
+
 def test_stop_between_quotes_and_ledger_doubles_nothing(spark, warehouse):
     files = [download(n, "A", n, HEADER, quote(day(n), n), "junk") for n in (1, 2, 3)]
     ingest.load_new_downloads(table(spark, "quote_lines", files[1]), warehouse)

@@ -8,7 +8,7 @@ from barcast.operators import reshape, samples
 from barcast.plans import samples as sample_jobs
 from barcast.plans import steps
 from tests.building import NAN, column, day, returns
-from tests.comparing import ask
+from tests.comparing import ask, assert_same_rows
 
 
 def windows_of(spark, values, steps):
@@ -49,7 +49,7 @@ def test_pivot_sorts_columns_and_feeds_sequences(spark):
 
 def test_pivot_refuses_two_returns_for_a_cell(spark):
     once = returns(spark, {"A": [1]})
-    with pytest.raises(PySparkException, match="more than one return"):
+    with pytest.raises(PySparkException, match="More than one row for A 2010-01-01"):
         reshape.pivot_wide(once.union(once)).count()
 
 
@@ -60,8 +60,7 @@ def test_wide_panel_holds_the_same_cells_as_the_array_panel(spark, odd_dir):
     assert {row[0]: list(row[1:]) for row in wide} == {row.dt: row.rets for row in arrays}
 
 
-def test_most_held_stocks_keep_all_their_returns(spark, data_dir, duck):
-    most_held = "SELECT ticker FROM members GROUP BY ticker ORDER BY count(*) DESC, ticker LIMIT 3"
-    expected = ask(duck, f"SELECT dt, ticker, ret FROM stocks WHERE ticker IN ({most_held})").drop_null()
-    melted = reshape.melt_curves(steps.pivot_wide(spark, data_dir, top=3), ["dt"]).dropna()
-    assert set(map(tuple, melted.collect())) == {tuple(row.values()) for row in expected.to_pylist()}
+def test_melting_undoes_the_pivot(spark, data_dir, duck):
+    cells = "SELECT ticker, dt, experiment AS variable, prediction AS value FROM runs"
+    melted = reshape.melt_curves(steps.pivot_wide(spark, data_dir), ["ticker", "dt"])
+    assert_same_rows(melted.dropna().toArrow(), ask(duck, cells).drop_null())
