@@ -6,6 +6,7 @@ the same weights as it would alone.
 """
 
 import dataclasses
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,9 +33,19 @@ class Learner:
 
     @property
     def batch_width(self) -> int:
-        """The batch size, or where all samples make less than one batch, a round size above them."""
+        """The batch size, or for fewer samples than that, the next power of two above them."""
         return min(self.settings.batch_size, 1 << len(self.y).bit_length())
 
+    @property
+    def batches(self) -> int:
+        """The number of batches in an epoch, counting a short last one."""
+        return math.ceil(len(self.y) / self.batch_width)
+
+    def shuffled(self) -> tuple[np.ndarray, np.ndarray]:
+        """The windows and labels in a new random order."""
+        order = self.rng.permutation(len(self.y))
+        return self.x[order], self.y[order]
+
 
 def train(learners: Sequence[Learner]) -> Iterator[tuple[Learner, float]]:
     """Train every learner, yielding it after each of its epochs with its batches' mean loss."""
@@ -49,37 +60,37 @@ def train(learners: Sequence[Learner]) -> Iterator[tuple[Learner, float]]:
 
 
 def _train_stack(learners: Sequence[Learner]) -> Iterator[tuple[Learner, float]]:
-    """Longer series come first, so those with a batch left in an epoch are always a prefix."""
-    settings, shape = learners[0].settings, learners[0].network.shape
-    weights, slopes, mean, square = state = np.zeros((4, len(learners), len(learners[0].network.weights)), np.float32)
-    for learner, row in zip(learners, weights):
-        row[:] = learner.network.weights
-        learner.network = Network(shape, row)
-    batches = np.array([-(-len(learner.y) // learner.batch_width) for learner in learners])
-    active = [int((batches > batch).sum()) for batch in range(batches[0])]
-    stacks = {n: (Network(shape, weights[:n]), Network(shape, slopes[:n])) for n in set(active)}
-    filled = _in_batches(learners, [np.ones((len(learner.y), 1)) for learner in learners])
+    """Longer series come first, so those with a batch left in an epoch are always the first few."""
+    first, shape = learners[0], learners[0].network.shape
+    # Per learner: its weights, their slopes, and Adam's two moments.
+    state = np.zeros((4, len(learners), len(first.network.weights)), np.float32)
+    for learner, weights in zip(learners, state[0]):
+        weights[:] = learner.network.weights
+        learner.network = Network(shape, weights)
+    batches = np.array([learner.batches for learner in learners])
+    active = [int((batches > batch).sum()) for batch in range(first.batches)]
+    stacks = {n: (Network(shape, state[0, :n]), Network(shape, state[1, :n])) for n in set(active)}
+    filled = _in_batches(first, [np.ones((len(learner.y), 1)) for learner in learners])
     share = filled / filled.sum(axis=-1, keepdims=True).clip(1)
     output = np.zeros_like(share)
 
-    for epoch in range(settings.epochs):
-        orders = [learner.rng.permutation(len(learner.y)) for learner in learners]
-        x = _in_batches(learners, [each.x[order] for each, order in zip(learners, orders)]).swapaxes(1, 2)
-        y = _in_batches(learners, [each.y[order, None] for each, order in zip(learners, orders)])
-        rates = _step_sizes(epoch * batches + np.arange(1, len(active) + 1)[:, None])
+    for epoch in range(first.settings.epochs):
+        windows, labels = zip(*[learner.shuffled() for learner in learners])
+        x = _in_batches(first, windows).swapaxes(1, 2)
+        y = _in_batches(first, [own[:, None] for own in labels])
+        rates = _step_sizes(epoch * batches + np.arange(1, first.batches + 1)[:, None])
         for batch, n in enumerate(active):
             network, gradient = stacks[n]
             samples = x[batch, :, :n], y[batch, :n], share[batch, :n]
             output[batch, :n] = network.differentiate(*samples, gradient, _dropout(learners[:n]))
             _adam_step(*state[:, :n], rates[batch, :n, None])
-        for place, (learner, order) in enumerate(zip(learners, orders)):
-            yield learner, learner.network.loss(output[:, place].ravel()[: len(order)], learner.y[order])
+        for learner, outputs, own in zip(learners, output.swapaxes(0, 1), labels):
+            yield learner, learner.network.loss(outputs.ravel()[: len(own)], own)
 
 
-def _in_batches(learners: Sequence[Learner], arrays: Sequence[np.ndarray]) -> np.ndarray:
+def _in_batches(longest: Learner, arrays: Sequence[np.ndarray]) -> np.ndarray:
     """Each learner's sample x ... array as one batch x learner x ... x sample, padded with 0."""
-    width, inner = learners[0].batch_width, arrays[0].shape[1:]
-    batches = -(-len(arrays[0]) // width)
+    batches, width, inner = longest.batches, longest.batch_width, arrays[0].shape[1:]
     padded = np.zeros((len(arrays), batches * width, *inner), np.float32)
     for row, array in zip(padded, arrays):
         row[: len(array)] = array

@@ -47,14 +47,14 @@ def split_windows(sequences: DataFrame, grid: Sequence[Settings], keys: Sequence
 
 
 def yearly_windows(series: DataFrame, lookback: int) -> DataFrame:
-    """`ticker, year, dt, x, label` for all windows, and the `label_year` in which each is settled."""
-    label_year = F.year(F.lead("dt").over(by_date(TICKER)))
-    windows = lookback_windows(to_sequences(series.withColumn("label_year", label_year), ["ret"]), lookback)
+    """`ticker, year, dt, x, label` for all windows, with the `label_year` that settles each."""
+    dated = series.withColumn("label_year", F.year(F.lead("dt").over(by_date(TICKER))))
+    windows = lookback_windows(to_sequences(dated, ["ret"]), lookback)
     return windows.select("ticker", F.year("dt").alias("year"), "dt", "x", "label", "label_year")
 
 
 def past_samples(windows: DataFrame) -> DataFrame:
-    """For each ticker and `year` of `yearly_windows`, the windows settled before that year began."""
+    """For each ticker and `year` of `yearly_windows`, the windows settled in earlier years."""
     later_years = F.filter("years", lambda year: year > F.col("label_year"))
     return (
         windows.withColumn("years", F.collect_set("year").over(whole_series(TICKER)))

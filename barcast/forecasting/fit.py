@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barcast.forecasting.arrays import network_of, weight_columns, windows_of
+from barcast.forecasting.arrays import network_of, weight_columns
 from barcast.forecasting.descent import Learner, train
-from barcast.forecasting.network import Network, Shape
+from barcast.forecasting.network import Network
 from barcast.forecasting.settings import Settings
 from barcast.operators.samples import complete_samples
 from barcast.operators.skew import task_count
@@ -75,25 +75,32 @@ def loss_history(models: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
 
 
 def _sample_sets(samples: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """One row per group, holding its training samples in date order and then its validation ones."""
-    held_back = (F.col("split") == "validation").alias("held_back")
-    ordered = F.sort_array(F.collect_list(F.struct(held_back, "dt", "x", "label")))
+    """One row per group, with flat arrays of its training samples and then its validation ones."""
+    held_back = F.col("split") == "validation"
+    sample = F.struct(held_back.alias("held_back"), "dt", F.flatten("x").alias("x"), "label")
     return (
         complete_samples(samples.where(F.col("split") != "test"))
         .groupBy(*keys)
-        .agg(F.count_if(F.col("split") == "train").alias("fitted_rows"), ordered.alias("samples"))
+        .agg(
+            F.max(F.size("x")).alias("lookback"),
+            F.count_if(~held_back).alias("fitted_rows"),
+            F.sort_array(F.collect_list(sample)).alias("rows"),
+        )
         .where(F.col("fitted_rows") >= min_rows)
-        .select(*keys, "fitted_rows", "samples.x", "samples.label")
+        .select(*keys, "lookback", "fitted_rows", F.flatten("rows.x").alias("x"), "rows.label")
     )
 
 
-def _fit(sets: DataFrame, grid: Sequence[Settings], keys: Sequence[str], keep_best: bool) -> DataFrame:
+def _fit(
+    sets: DataFrame, grid: Sequence[Settings], keys: Sequence[str], keep_best: bool
+) -> DataFrame:
     by_name = {settings.experiment: settings for settings in grid}
     if len(by_name) < len(grid):
         raise ValueError("Two experiments share a name")
     if len(grid) > 1 and "experiment" not in keys:
         raise ValueError("Several experiments need 'experiment' among the keys")
-    schema = StructType([*sets.select(*keys).schema.toNullable(), *StructType.fromDDL(MODEL_SCHEMA)])
+    key_fields = sets.select(*keys).schema.toNullable().fields
+    schema = StructType(key_fields + StructType.fromDDL(MODEL_SCHEMA).fields)
     arrow_schema = to_arrow_schema(schema)
 
     def begin(group: pa.StructScalar) -> _Fit:
@@ -102,8 +109,9 @@ def _fit(sets: DataFrame, grid: Sequence[Settings], keys: Sequence[str], keep_be
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _FITS_IN_MEMORY):
-                fits = [begin(group) for group in batch.slice(start, _FITS_IN_MEMORY).to_struct_array()]
+            groups = batch.to_struct_array()
+            for start in range(0, len(groups), _FITS_IN_MEMORY):
+                fits = [begin(group) for group in groups.slice(start, _FITS_IN_MEMORY)]
                 for fit, batch_loss in train(fits):
                     fit.end_epoch(batch_loss)
                 yield pa.RecordBatch.from_pylist([fit.model_row() for fit in fits], arrow_schema)
@@ -117,7 +125,8 @@ class _Fit(Learner):
     """One group in training, with the losses so far and the weights worth keeping."""
 
     def __init__(self, key: dict, group: pa.StructScalar, settings: Settings, keep_best: bool):
-        x, y = windows_of(group["x"].values), group["label"].values.to_numpy().astype(float)
+        y = group["label"].values.to_numpy().astype(float)
+        x = group["x"].values.to_numpy().reshape(len(y), group["lookback"].as_py(), -1)
         fitted_rows = group["fitted_rows"].as_py()
         seed = hashlib.sha256(repr((settings.random_state, *key.values())).encode()).digest()
         rng = np.random.default_rng(int.from_bytes(seed))
@@ -125,8 +134,7 @@ class _Fit(Learner):
         if resumed:
             network = network_of(group["lstm"], group["dense"])
         else:
-            shape = Shape(x.shape[2], settings.lstm_units, settings.dense)
-            network = Network.untrained(shape, settings.dense_init, rng)
+            network = Network.untrained(settings, x.shape[2], rng)
         super().__init__(network, settings, x[:fitted_rows], y[:fitted_rows], rng)
         self.key, self.keep_best = key, keep_best
         self.validation = x[fitted_rows:], y[fitted_rows:]

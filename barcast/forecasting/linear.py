@@ -4,7 +4,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.times import by_date, whole_series
@@ -23,39 +23,46 @@ def linear_baseline(
     `series` has `ticker, dt, ret, label`, and `slopes` start with the oldest return. Spark sums the
     products that the regression needs, so only a few dozen numbers per ticker reach Python.
     """
-    window = by_date(TICKER)
-    lags = {f"lag{k}": F.lag("ret", k).over(window) for k in reversed(range(lookback))}
-    places = {
-        "lookback": F.lit(lookback),
-        "series_rows": F.count("*").over(whole_series(TICKER)),
-        "row_index": F.row_number().over(window) - lookback,
-    }
-    windows = chronological_split(series.withColumns(lags | places)).dropna(subset=[*lags, "label"])
-    terms = [F.lit(1.0), *map(F.col, lags), F.col("label")]
-    products = F.array(*[F.sum(a * b) for a, b in combinations_with_replacement(terms, 2)])
+    windows, inputs = _windows(series, lookback)
+    terms = [F.lit(1.0), *map(F.col, inputs), F.col("label")]
     size = len(terms)
-    no_products = F.array_repeat(F.lit(0.0), size * (size + 1) // 2)
+    products = F.array(*[F.sum(a * b) for a, b in combinations_with_replacement(terms, 2)])
+
+    def of_split(split: str) -> Column:
+        no_rows = F.array_repeat(F.lit(0.0), size * (size + 1) // 2)
+        return F.coalesce(F.max(F.when(F.col("split") == split, F.col("sums"))), no_rows)
 
     @F.pandas_udf(_FIT_SCHEMA)
     def solve(train: pd.Series, test: pd.Series) -> pd.DataFrame:
         return _solve(_symmetric(train, size), _symmetric(test, size), ridge)
 
+    # The first sum is that of 1 * 1, the number of rows.
+    counts = {f"{split}_rows": F.col(split)[0].cast("long") for split in ("train", "test")}
     return (
-        windows.groupBy("ticker")
-        .pivot("split", ["train", "test"])
-        .agg(products)
-        .withColumn("test", F.when(F.col("test")[0] > 0, F.col("test")).otherwise(no_products))
-        .where(F.col("train")[0] >= min_rows)
-        .select(
-            "ticker",
-            F.col("train")[0].cast("long").alias("train_rows"),
-            F.col("test")[0].cast("long").alias("test_rows"),
-            solve("train", "test").alias("fit"),
-        )
-        .select("ticker", "train_rows", "test_rows", "fit.*")
+        windows.groupBy("ticker", "split")
+        .agg(products.alias("sums"))
+        .groupBy("ticker")
+        .agg(of_split("train").alias("train"), of_split("test").alias("test"))
+        .withColumns(counts)
+        .where(F.col("train_rows") >= min_rows)
+        .withColumn("fit", solve("train", "test"))
+        .select("ticker", *counts, "fit.*")
     )
 
 
+def _windows(series: DataFrame, lookback: int) -> tuple[DataFrame, list[str]]:
+    """Complete, split windows as columns of doubles, and the names of those columns."""
+    window = by_date(TICKER)
+    lags = {f"lag{k}": F.lag("ret", k).over(window) for k in reversed(range(lookback))}
+    places = {
+        "lookback": F.lit(lookback),
+        "series_rows": F.count("*").over(whole_series(TICKER)),
+        "row_index": F.row_number().over(window) - lookback,
+    }
+    split = chronological_split(series.withColumns(lags | places))
+    return split.dropna(subset=[*lags, "label"]), list(lags)
+
+
 def _symmetric(upper_halves: pd.Series, size: int) -> np.ndarray:
     rows, columns = np.triu_indices(size)
     matrices = np.empty((len(upper_halves), size, size))

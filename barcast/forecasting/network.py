@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from barcast.forecasting.settings import Settings
+
 GATE_SLOPE = 0.2
 UNIFORM_LIMIT = 0.05
 # About this many activations of one layer fit in a core's cache together with their gates.
@@ -38,20 +40,21 @@ class Network:
     """A forecaster whose layers are views into the vector `weights`, or a stack of them."""
 
     def __init__(self, shape: Shape, weights: np.ndarray | None = None):
-        ends = np.cumsum([rows * columns for rows, columns in shape.matrices()])
+        sizes = shape.matrices()
+        ends = np.cumsum([rows * columns for rows, columns in sizes])
         self.shape = shape
         self.weights = np.zeros(ends[-1]) if weights is None else weights
         parts = np.split(self.weights, ends[:-1], axis=-1)
-        views = [part.reshape(part.shape[:-1] + size) for part, size in zip(parts, shape.matrices())]
+        views = [part.reshape(part.shape[:-1] + size) for part, size in zip(parts, sizes)]
         depth = len(shape.lstm_units)
         self.lstm = list(zip(views[:depth], views[-depth:]))
         self.dense = views[depth:-depth]
         self.activations = [activation for _, activation in shape.dense]
 
     @classmethod
-    def untrained(cls, shape: Shape, dense_init: str, rng: np.random.Generator) -> "Network":
+    def untrained(cls, settings: Settings, features: int, rng: np.random.Generator) -> "Network":
         """Glorot input weights, orthogonal recurrent weights and an open forget gate."""
-        network = cls(shape)
+        network = cls(Shape(features, settings.lstm_units, settings.dense))
         for w, u in network.lstm:
             units = len(u)
             limit = np.sqrt(6 / (len(w) - 1 + units))
@@ -60,7 +63,8 @@ class Network:
             q, r = np.linalg.qr(rng.standard_normal((4, units, units)))
             u[:] = np.hstack(q * np.sign(r.diagonal(axis1=1, axis2=2))[:, None])
         for w in network.dense:
-            limit = UNIFORM_LIMIT if dense_init == "uniform" else np.sqrt(6 / sum(w[:-1].shape))
+            glorot_limit = np.sqrt(6 / sum(w[:-1].shape))
+            limit = UNIFORM_LIMIT if settings.dense_init == "uniform" else glorot_limit
             w[:-1] = rng.uniform(-limit, limit, w[:-1].shape)
         return network
 
@@ -135,7 +139,9 @@ class Network:
         return tape
 
 
-def _lstm_forward(w: np.ndarray, u: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _lstm_forward(
+    w: np.ndarray, u: np.ndarray, inputs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Every step's four gates, and its states: the cell, its tanh and the output."""
     sums = w.mT @ inputs
     i, f, g, o = _by_gate(sums)

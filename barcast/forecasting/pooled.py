@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from barcast.forecasting.arrays import weight_columns
 from barcast.forecasting.descent import Learner, train
-from barcast.forecasting.network import Network, Shape
+from barcast.forecasting.network import Network
 from barcast.forecasting.settings import Settings
 from barcast.operators.samples import complete_samples
 from barcast.operators.skew import spread
@@ -53,21 +53,27 @@ def fit_pooled(samples: DataFrame, settings: Settings, shard_rows: int = SHARD_R
     fitted_rows = usable.count()
     if not fitted_rows:
         return spark.createDataFrame([], schema)
-    shards = _pack(usable, math.ceil(fitted_rows / shard_rows))
+    network = _train(_pack(usable, math.ceil(fitted_rows / shard_rows)), settings)
+    model = {
+        "settings": settings.to_json(),
+        "lookback": settings.lookback,
+        "fitted_rows": fitted_rows,
+        **weight_columns(network),
+    }
+    return spark.createDataFrame(pa.Table.from_pylist([model], to_arrow_schema(schema)), schema)
 
+
+def _train(shards: DataFrame, settings: Settings) -> Network:
     seed = abs(settings.random_state or 0)
-    shape = Shape(1, settings.lstm_units, settings.dense)
-    network = Network.untrained(shape, settings.dense_init, np.random.default_rng(seed)).astype(np.float32)
+    network = Network.untrained(settings, 1, np.random.default_rng(seed)).astype(np.float32)
     for epoch in range(settings.epochs):
         one_epoch = partial(_trained_weights, network, settings.but(epochs=1), [seed, epoch])
         network.weights[:] = _mean_over(shards, one_epoch)
+    output_layer = network.dense[-1]
     moments = _mean_over(shards, partial(_output_moments, network.astype(np.float64)))
-    moments = moments.reshape(len(network.dense[-1]), -1)
-    network.dense[-1][:] = np.linalg.lstsq(moments[:, :-1], moments[:, -1:], _RANK_CUTOFF)[0]
-
-    model = {"settings": settings.to_json(), "lookback": settings.lookback, "fitted_rows": fitted_rows}
-    table = pa.Table.from_pylist([model | weight_columns(network)], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    moments = moments.reshape(len(output_layer), -1)
+    output_layer[:] = np.linalg.lstsq(moments[:, :-1], moments[:, -1:], _RANK_CUTOFF)[0]
+    return network
 
 
 def _pack(usable: DataFrame, shard_count: int) -> DataFrame:
@@ -104,7 +110,9 @@ def _output_moments(network: Network, shards: list[_Shard]) -> list[np.ndarray]:
     return moments
 
 
-def _mean_over(shards: DataFrame, compute: Callable[[list[_Shard]], list[np.ndarray]]) -> np.ndarray:
+def _mean_over(
+    shards: DataFrame, compute: Callable[[list[_Shard]], list[np.ndarray]]
+) -> np.ndarray:
     """The mean of a vector computed from each shard, weighted by the shards' sizes."""
 
     def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ Every trial gets a few epochs. The best third of a series' trials then carry on
 for three times as many, and so on. Every rung is one Spark job over all series.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -68,7 +69,7 @@ def successive_halving(
     results = [materialize(fitted.withColumns({"rung": F.lit(1), "epochs": F.col("kept_epoch")}))]
     best_first = Window.partitionBy("ticker").orderBy(F.asc_nulls_last("val_loss"), "experiment")
     for rung in range(2, rungs + 1):
-        places = -(-len(trials) // REDUCTION ** (rung - 1))
+        places = math.ceil(len(trials) / REDUCTION ** (rung - 1))
         ranked = results[-1].withColumn("place", F.row_number().over(best_first))
         survivors = ranked.where(F.col("place") <= places)
         samples = trial_samples(windows, survivors)

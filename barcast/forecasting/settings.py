@@ -87,8 +87,9 @@ def read_settings(experiments: DataFrame) -> tuple[list[Settings], dict[str, str
     Identical rows count once, and a null takes the setting's default. The table is configuration
     that does not grow with the prices, so it is read into memory once its size is checked.
     """
-    names = [field.name for field in dataclasses.fields(Settings) if field.name in experiments.columns]
-    rows = experiments.select(names).take(MAX_EXPERIMENTS + 1)
+    known = {field.name for field in dataclasses.fields(Settings)}
+    columns = [name for name in experiments.columns if name in known]
+    rows = experiments.select(columns).take(MAX_EXPERIMENTS + 1)
     if len(rows) > MAX_EXPERIMENTS:
         raise ValueError(f"More than {MAX_EXPERIMENTS} rows of settings; run them as several grids")
     by_name = defaultdict(dict)

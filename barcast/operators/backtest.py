@@ -179,16 +179,17 @@ def profit_by_period(runs: DataFrame) -> DataFrame:
     Every run is rolled up where it was sorted, so counting tickers needs no distinct count.
     """
     rules = rule_profits()
-    terms = {"actual": rules["hold"], "follow_profit": rules["follow"], "sized_profit": rules["sized"]}
-    months = (
-        with_stance(runs)
-        .groupBy(*RUN, F.trunc("dt", "month").alias("month"))
-        .agg(F.count("*").alias("n_rows"), *[F.sum(term).alias(name) for name, term in terms.items()])
-    )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    rules_by_column = {"actual": "hold", "follow_profit": "follow", "sized_profit": "sized"}
+    terms = {name: rules[rule] for name, rule in rules_by_column.items()}
+    month = F.trunc("dt", "month").alias("month")
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     n_rows, *sums = [F.sum(name).alias(name) for name in ("n_rows", *terms)]
     return (
-        months.withColumn("period", F.explode(periods))
+        with_stance(runs)
+        .withColumns({"n_rows": F.lit(1), **terms})
+        .groupBy(*RUN, month)
+        .agg(n_rows, *sums)
+        .withColumn("period", F.explode(F.array(*periods)))
         .groupBy(*RUN, "period")
         .agg(n_rows, *sums)
         .groupBy("experiment", "period")

@@ -64,8 +64,8 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
         F.max_by("adj_close", dated("adj_close")).alias("adj_close"),
     )
     return (
-        months.withColumn("ret", F.lag("close").over(by_date(TICKER)))
-        .withColumn("ret", return_since(F.col("ret"), F.col("close")))
+        months.withColumn("previous", F.lag("close").over(by_date(TICKER)))
+        .select(*months.columns, return_since(F.col("previous"), F.col("close")).alias("ret"))
         .withColumnRenamed("dt", "month_start")
     )
 

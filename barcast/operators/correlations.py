@@ -85,7 +85,11 @@ def _pairs_by_fund(
     def correlate(seated: pa.Table) -> pa.Table:
         return _correlate_tile(seated, min_days)
 
-    return spread(fan_out_join(seats, vectors), tile).groupBy(*tile).applyInArrow(correlate, _PAIR_SCHEMA)
+    return (
+        spread(fan_out_join(seats, vectors), tile)
+        .groupBy(*tile)
+        .applyInArrow(correlate, _PAIR_SCHEMA)
+    )
 
 
 def _correlate_tile(seated: pa.Table, min_days: int) -> pa.Table:

@@ -45,9 +45,9 @@ def _through_days(members: DataFrame, moves: DataFrame, members_per_task: int) -
     """
     blocks = members.groupBy("fund").agg(F.ceil(F.count("*") / members_per_task).alias("blocks"))
     block = F.pmod(F.xxhash64("ticker"), "blocks").alias("block")
-    seated = fan_out_join(members.join(blocks, "fund").select(*MEMBER, block), series_vectors(moves))
+    seats = members.join(blocks, "fund").select(*MEMBER, block)
     factors = (
-        spread(seated, ["fund", "block"])
+        spread(fan_out_join(seats, series_vectors(moves)), ["fund", "block"])
         .groupBy("fund", "block")
         .applyInArrow(_day_products, "fund string, day bigint, earlier_day bigint, product double")
         .groupBy("fund", "day", "earlier_day")
@@ -62,9 +62,9 @@ def _through_days(members: DataFrame, moves: DataFrame, members_per_task: int) -
         .groupBy(*MEMBER, "explained")
         .agg(F.sum(F.col("ret") * F.col("weight")).alias("loading"))
     )
-    signs = unsigned.groupBy("fund").agg(F.sign(F.max_by("loading", F.abs("loading"))).alias("sign"))
-    loading = (F.col("loading") * F.col("sign")).alias("loading")
-    return unsigned.join(signs, "fund").select(*MEMBER, loading, "explained")
+    largest = unsigned.groupBy("fund").agg(F.max_by("loading", F.abs("loading")).alias("largest"))
+    loading = (F.col("loading") * F.sign("largest")).alias("loading")
+    return unsigned.join(largest, "fund").select(*MEMBER, loading, "explained")
 
 
 def _member_loadings(panel: pa.Table) -> pa.Table:
@@ -91,8 +91,9 @@ def _day_products(block: pa.Table) -> pa.Table:
 
 def _day_weights(cells: pa.Table) -> pa.Table:
     days, later = np.unique(cells["day"].to_numpy(), return_inverse=True)
+    earlier = days.searchsorted(cells["earlier_day"].to_numpy())
     products = np.zeros((len(days), len(days)))
-    products[later, days.searchsorted(cells["earlier_day"].to_numpy())] = cells["product"].to_numpy()
+    products[later, earlier] = cells["product"].to_numpy()
     strength, factor, explained = _leading(products)
     return pa.table(
         {
@@ -105,7 +106,7 @@ def _day_weights(cells: pa.Table) -> pa.Table:
 
 
 def _leading(products: np.ndarray) -> tuple[float, np.ndarray, float]:
-    """The greatest eigenvalue, its signed vector and its share of the trace, from the lower half."""
+    """From a lower triangle: the greatest eigenvalue, its vector and its share of the trace."""
     values, vectors = np.linalg.eigh(products)
     vector = vectors[:, -1] * np.sign(vectors[np.abs(vectors[:, -1]).argmax(), -1])
     return values[-1], vector, float(values[-1] / products.trace())

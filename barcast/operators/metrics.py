@@ -45,8 +45,9 @@ def leaderboard(runs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("pairs"), F.sum(squared_error()).alias("error"))
     )
     mean_error = F.col("error") / F.col("pairs")
+    least_error = F.min(mean_error).over(Window.partitionBy("ticker"))
     totals = (
-        per_run.withColumn("won", mean_error == F.min(mean_error).over(Window.partitionBy("ticker")))
+        per_run.withColumn("won", mean_error == least_error)
         .groupBy("experiment")
         .agg(
             F.count("*").alias("tickers"),
@@ -60,7 +61,7 @@ def leaderboard(runs: DataFrame) -> DataFrame:
 
 
 def baseline_skill(runs: DataFrame) -> DataFrame:
-    """Per run, its test error beside that of forecasting 0, the last return or the training mean."""
+    """Per run, its test error beside those of 0, the previous return and the training mean."""
     training_ret = F.when(F.col("split") == "train", F.col("ret"))
     baselines = runs.withColumns(
         {
@@ -102,7 +103,7 @@ def direction_hit_rates(runs: DataFrame) -> DataFrame:
 
 
 def density_grid(runs: DataFrame) -> DataFrame:
-    """Per experiment, counts of pairs on a grid of outcome and forecast; outliers are on its edge."""
+    """Per experiment, pairs counted on a grid of outcome and forecast; outliers go to its edge."""
 
     def cell(scaled: Column) -> Column:
         return F.floor(F.greatest(F.lit(-EDGE_BIN), F.least(F.lit(EDGE_BIN), scaled))).cast("int")
@@ -144,11 +145,11 @@ def paired_error_test(runs: DataFrame) -> DataFrame:
     days = scored_pairs(runs, "test").groupBy("ticker", "dt")
     entries = days.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     later = F.slice("entries", F.col("place") + 2, F.size("entries"))
-    pairs = entries.select("ticker", "entries", F.posexplode("entries").alias("place", "a")).select(
-        "ticker", "a", F.explode(later).alias("b")
-    )
+    firsts = entries.select("ticker", "entries", F.posexplode("entries").alias("place", "a"))
+    pairs = firsts.select("ticker", "a", F.explode(later).alias("b"))
     difference = F.col("a.error") - F.col("b.error")
     standard_error = F.stddev_samp(difference) / F.sqrt(F.count("*"))
+    t_stat = F.when(varies(difference), F.try_divide(F.avg(difference), standard_error))
     return (
         pairs.groupBy(
             "ticker",
@@ -158,7 +159,7 @@ def paired_error_test(runs: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("days"),
             F.avg(difference).alias("mean_diff"),
-            F.when(varies(difference), F.try_divide(F.avg(difference), standard_error)).alias("t_stat"),
+            t_stat.alias("t_stat"),
         )
         .where(F.col("days") >= 2)
     )

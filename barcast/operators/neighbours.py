@@ -90,8 +90,9 @@ def _best(found: DataFrame, count: int) -> DataFrame:
         found.repartition("ticker")
         .groupBy("ticker", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
-        .select("ticker", F.row_number().over(closest_first).alias("place"), "neighbour", "similarity")
+        .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= count)
+        .select("ticker", "place", "neighbour", "similarity")
     )
 
 
@@ -101,28 +102,30 @@ def _mean_similarity(best: DataFrame) -> float:
 
 def _seats_by_leader(vectors: DataFrame, cell_tickers: int) -> DataFrame:
     """`ticker, cell`. Cells are split around new leaders until none is too large."""
-    sketch = F.arrow_udf(_sketch, "array<float>")("days", "values")
-    seats = materialize(vectors.select("ticker", F.lit(0).cast("long").alias("cell"), sketch.alias("sketch")))
-    sketches, seats = seats.drop("cell"), seats.drop("sketch")
+    sketch = F.arrow_udf(_sketch, "array<float>")("days", "values").alias("sketch")
+    sketches = materialize(vectors.select("ticker", sketch))
+    seats = sketches.select("ticker", F.lit(0).cast("long").alias("cell"))
     for level in itertools.count():
         crowded = seats.groupBy("cell").count().where(F.col("count") > cell_tickers)
         if crowded.isEmpty():
             return seats
         members = seats.join(crowded, "cell").join(sketches, "ticker")
         moved = _split_cells(members, cell_tickers, CELLS_PER_TICKER if level == 0 else 1, level)
-        seats = materialize(seats.join(crowded, "cell", "left_anti").unionByName(moved).select(seats.columns))
+        seats = materialize(moved.unionByName(seats.join(crowded, "cell", "left_anti")))
 
 
 def _split_cells(members: DataFrame, cell_tickers: int, choices: int, level: int) -> DataFrame:
     """Move each member to the cells of its `choices` nearest leaders. Tasks share a large cell."""
     size = F.col("count")
-    wanted = F.least(F.greatest(2 * choices * size / cell_tickers, F.lit(_MIN_LEADERS)), F.lit(_MAX_LEADERS))
+    half_full_cells = 2 * choices * size / cell_tickers
+    wanted = F.least(F.greatest(half_full_cells, F.lit(_MIN_LEADERS)), F.lit(_MAX_LEADERS))
     parts = F.ceil(size / _TICKERS_PER_ROUTING_TASK)
-    draw = F.xxhash64("ticker", "cell", F.lit(level))
-    followers = members.select("cell", F.pmod(F.xxhash64("ticker"), parts).alias("part"), "ticker", "sketch")
-    leaders = members.where(F.pmod(draw, size) < wanted).select(
-        "cell", F.explode(F.sequence(F.lit(0), parts - 1)), draw, "sketch"
-    ).toDF("cell", "part", "new_cell", "sketch")
+    followers = members.withColumn("part", F.pmod(F.xxhash64("ticker"), parts))
+    leaders = (
+        members.withColumn("new_cell", F.xxhash64("ticker", "cell", F.lit(level)))
+        .where(F.pmod("new_cell", size) < wanted)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    )
 
     def follow(part: pa.Table, drawn: pa.Table) -> pa.Table:
         if not len(part) or not len(drawn):
@@ -152,8 +155,9 @@ def _seats_by_neighbour(best: DataFrame, cells: int, attempt: int) -> DataFrame:
     own = F.xxhash64("ticker", F.lit(0).cast("long"), F.lit(attempt))
     chosen = F.xxhash64("neighbour", F.pmod(own, "circles"), F.lit(attempt))
     return (
-        links.withColumn("hood", F.explode(F.array(own, chosen)))
-        .select(F.explode(F.array("ticker", "neighbour")).alias("ticker"), F.pmod("hood", F.lit(cells)).alias("cell"))
+        links.withColumn("centre", F.explode(F.array(own, chosen)))
+        .withColumn("cell", F.pmod("centre", F.lit(cells)))
+        .select(F.explode(F.array("ticker", "neighbour")).alias("ticker"), "cell")
         .distinct()
     )
 
@@ -164,7 +168,8 @@ def _sketch(days: pa.Array, values: pa.Array) -> pa.Array:
     signs = np.random.default_rng(0).choice([-1.0, 1.0], 64 * _SKETCH_LENGTH)
     row = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
     signed = values.flatten().to_numpy() * signs[day % len(signs)]
-    folded = np.bincount(row * _SKETCH_LENGTH + day % _SKETCH_LENGTH, signed, len(days) * _SKETCH_LENGTH)
+    slot = row * _SKETCH_LENGTH + day % _SKETCH_LENGTH
+    folded = np.bincount(slot, signed, minlength=len(days) * _SKETCH_LENGTH)
     return pa.array(list(_unit_rows(folded.reshape(len(days), -1)).astype(np.float32)))
 
 

@@ -30,7 +30,8 @@ def return_panels(features: DataFrame, stock_returns: DataFrame) -> DataFrame:
     )
     cells = F.sort_array(F.collect_list(F.struct("slot", "ret"))).alias("cells")
     days = fan_out_join(slots, stock_returns.select(*BAR_KEY, "ret")).groupBy(*FUND_DAY, "width")
-    return days.agg(cells).select(*FUND_DAY, _in_slots(F.col("cells"), F.col("width")).alias("rets"))
+    rets = _in_slots(F.col("cells"), F.col("width")).alias("rets")
+    return days.agg(cells).select(*FUND_DAY, rets)
 
 
 def labelled_panels(

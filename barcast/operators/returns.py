@@ -10,7 +10,7 @@ from barcast.functions.times import by_date
 from barcast.functions.trading import return_since, return_until
 from barcast.operators.bars import current_bars, traded_by
 from barcast.operators.series import slice_dates
-from barcast.schemas import BAR_KEY, TICKER
+from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, TICKER
 
 ADJUSTMENT_THRESHOLD = 0.001
 
@@ -29,7 +29,9 @@ def with_returns(bars: DataFrame, price: str = "close", keys: Sequence[str] = TI
     return bars.withColumns(neighbours).withColumns(returns).drop(*neighbours)
 
 
-def simple_returns(bars: DataFrame, price: str = "close", keys: Sequence[str] = TICKER) -> DataFrame:
+def simple_returns(
+    bars: DataFrame, price: str = "close", keys: Sequence[str] = TICKER
+) -> DataFrame:
     """`dt, *keys, ret`: each bar's return since the previous one. A first bar stays, with null."""
     return with_returns(bars, price, keys).select("dt", *keys, "ret")
 
@@ -41,7 +43,7 @@ def next_returns(bars: DataFrame, price: str = "close", keys: Sequence[str] = TI
 
 def current_returns(loads: DataFrame) -> DataFrame:
     """`ticker, dt, ret, next_ret` for the current version of every loaded bar."""
-    closes = current_bars(loads.select(*BAR_KEY, "bar_id", "close"))
+    closes = current_bars(loads.select(*CLOSE_COLUMNS))
     return with_returns(closes).select(*BAR_KEY, "ret", "next_ret")
 
 
@@ -64,7 +66,7 @@ def linked_returns(loads: DataFrame) -> DataFrame:
     Each row keeps its `bar_id` and `close`, and the dates of its neighbours as `previous_dt` and
     `next_dt`.
     """
-    return _link(current_bars(loads.select(*BAR_KEY, "bar_id", "close")))
+    return _link(current_bars(loads.select(*CLOSE_COLUMNS)))
 
 
 def revised_returns(stored: DataFrame, loads: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def revised_returns(stored: DataFrame, loads: DataFrame) -> DataFrame:
     `changed` where a return differs, or `same` where only the bookkeeping does. Loads that
     `stored` already reflects give no rows.
     """
-    arrivals = current_bars(loads.select(*BAR_KEY, "bar_id", "close"))
+    arrivals = current_bars(loads.select(*CLOSE_COLUMNS))
     spans = arrivals.groupBy("ticker").agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
     too_early, too_late = F.col("next_dt") < F.col("first"), F.col("previous_dt") > F.col("last")
     values = [name for name in stored.columns if name not in BAR_KEY]

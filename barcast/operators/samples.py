@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.functions.numbers import finite
 from barcast.functions.times import by_date, whole_series
 from barcast.schemas import BAR_KEY, TICKER
 
@@ -37,16 +38,17 @@ def lookback_windows(
     if not lookbacks or lookbacks[0] < 1:
         raise ValueError("A window needs at least one step")
     window = by_date(keys)
-    starts = [
-        F.struct(F.lit(length).alias("lookback"), F.lag("dt", length - 1).over(window).alias("start_dt"))
-        for length in lookbacks
-    ]
+
+    def start_of(length: int) -> Column:
+        start_dt = F.lag("dt", length - 1).over(window)
+        return F.struct(F.lit(length).alias("lookback"), start_dt.alias("start_dt"))
+
     trailing = sequences.withColumns(
         {
             "x": F.collect_list(F.col("x")[0]).over(window.rowsBetween(1 - lookbacks[-1], 0)),
             "series_rows": F.count("*").over(whole_series(keys)),
             "_rows_so_far": F.row_number().over(window).cast("long"),
-            "_starts": F.array(*starts),
+            "_starts": F.array(*map(start_of, lookbacks)),
         }
     )
     lookback = F.col("lookback")
@@ -66,9 +68,10 @@ def align_labels(samples: DataFrame, labels: DataFrame, on: Sequence[str] = BAR_
 
 def complete_samples(samples: DataFrame) -> DataFrame:
     """The samples whose features and label are all there and finite."""
-    # One null or non-finite term leaves its mark on the sum.
-    total = F.aggregate(F.flatten("x"), F.col("label").cast("double"), lambda sum_, x: sum_ + x)
-    return samples.where(F.abs(total) < float("inf"))
+    non_finite = F.lit([float("nan"), float("inf"), float("-inf")]).cast("array<float>")
+    # A null feature makes the overlap null, which the filter drops as well.
+    spoiled = F.arrays_overlap(F.flatten("x"), non_finite)
+    return samples.where(~spoiled & finite(F.col("label")).isNotNull())
 
 
 def chronological_split(windows: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
@@ -83,8 +86,10 @@ def chronological_split(windows: DataFrame, fraction: float = TRAIN_FRACTION) ->
     return windows.withColumns({"train_windows": train_windows, "split": split})
 
 
-def validation_tail(samples: DataFrame, fraction: float | Column = VALIDATION_FRACTION) -> DataFrame:
-    """Of a series' m training windows, keep floor(m * (1 - fraction)); the rest are `validation`."""
+def validation_tail(
+    samples: DataFrame, fraction: float | Column = VALIDATION_FRACTION
+) -> DataFrame:
+    """Keep floor(m * (1 - fraction)) of a series' m training windows; the rest validate."""
     held_back = F.col("row_index") >= F.floor(F.col("train_windows") * (1.0 - fraction))
     split = F.when((F.col("split") == "train") & held_back, "validation").otherwise(F.col("split"))
     return samples.withColumn("split", split)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.times import by_date, so_far
 from barcast.operators.bars import bar_days, current_bars, keyed_loads
-from barcast.schemas import BAR_KEY, TICKER
+from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, TICKER
 
 
 def trading_calendar(loads: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def forward_fill(loads: DataFrame) -> DataFrame:
     priced = F.when(F.col("close") > 0, F.struct("close", "dt", "day"))
     last_day = F.coalesce(F.lead("day").over(by_date(TICKER)) - 1, "day")
     stretches = (
-        current_bars(loads.select(*BAR_KEY, "bar_id", "close"))
+        current_bars(loads.select(*CLOSE_COLUMNS))
         .join(calendar, "dt")
         .select(
             "ticker",

@@ -11,7 +11,7 @@ from barcast.schemas import TICKER
 
 
 def series_vectors(rows: DataFrame, value: str = "ret", keys: Sequence[str] = TICKER) -> DataFrame:
-    """`*keys, days, values`: one row per series, holding its non-null values and their day numbers."""
+    """`*keys, days, values`: one row per series, with its non-null values and their days."""
     points = F.collect_list(F.struct(F.unix_date("dt").alias("days"), F.col(value).alias("values")))
     packed = rows.dropna(subset=value).groupBy(*keys).agg(points.alias("points"))
     return packed.select(*keys, "points.days", "points.values")

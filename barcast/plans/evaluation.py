@@ -51,7 +51,8 @@ def scatter_series(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Export actual and predicted returns as a folder per experiment, its files in `seq` order."""
     rows = in_stored_order(distinct_predictions(read_input(spark, data_dir, "stored_predictions")))
     files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SORTED_FILES)
-    ordered = rows.repartitionByRange(files, "experiment", "seq").sortWithinPartitions("experiment", "seq")
+    order = "experiment", "seq"
+    ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
     return Warehouse(spark, out_dir).table("scatter_series").replace(ordered, ["experiment"])
 
 

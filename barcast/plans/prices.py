@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import bars, returns, trading_calendar
 from barcast.plans.common import UPDATE_CUTOFF
-from barcast.sources.inputs import read_input
+from barcast.sources.inputs import read_input, read_inputs
 from barcast.sources.tables import Warehouse
 
 
@@ -45,8 +45,8 @@ def bar_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile symbol lists, downloads and bars: which tickers are missing, unlisted or stale."""
-    names = ("symbols", "quote_lines", "component_bars")
-    return bars.symbol_coverage(*(read_input(spark, data_dir, name) for name in names))
+    inputs = read_inputs(spark, data_dir, "symbols", "quote_lines", "component_bars")
+    return bars.symbol_coverage(*inputs)
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:

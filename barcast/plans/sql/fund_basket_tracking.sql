@@ -3,7 +3,8 @@ WITH listings AS (
     WHERE fund IS NOT NULL AND ticker IS NOT NULL AND listed_on IS NOT NULL
 ), days AS (
     SELECT ticker AS fund, dt, ret AS fund_ret,
-           (SELECT max(listed_on) FROM listings WHERE fund = f.ticker AND listed_on <= f.dt) AS issue
+           (SELECT max(listed_on) FROM listings WHERE fund = f.ticker AND listed_on <= f.dt)
+               AS issue
     FROM funds f
 )
 SELECT d.fund, d.dt, count(l.ticker) AS listed, count(s.ret) AS priced, fund_ret,

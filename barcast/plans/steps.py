@@ -88,8 +88,8 @@ def next_returns(spark: SparkSession, data_dir: str, price: str = "close") -> Da
 
 def slice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fund returns that lie strictly inside the study period."""
-    period = common.STUDY_AFTER, common.STUDY_BEFORE
-    return series.slice_dates(common.fund_returns(spark, data_dir), *period, ["dt", "ticker", "ret"])
+    daily = returns.simple_returns(_bars(spark, data_dir, "fund_bars"))
+    return series.slice_dates(daily, common.STUDY_AFTER, common.STUDY_BEFORE)
 
 
 def filter_by_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,7 +166,7 @@ def train_pooled_forecaster(
 def walk_forward_retraining(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = YEARLY
 ) -> DataFrame:
-    """Refit each fund's forecaster every year on the past only, so all forecasts are out of sample."""
+    """Refit each fund's forecaster yearly on the past only, so all forecasts are out of sample."""
     keys = ["ticker", "year"]
     series = common.study_series(common.fund_returns(spark, data_dir), after=None, before=None)
     windows = experiments.yearly_windows(series, settings.lookback)

@@ -15,6 +15,8 @@ LINE_KEY = ("fetch_id", "line_no")
 BAR_VALUES = ("open", "high", "low", "close", "volume", "adj_close")
 BAR_SCHEMA = "ticker string, dt date, " + ", ".join(f"{name} double" for name in BAR_VALUES)
 LOADED_BAR_SCHEMA = f"bar_id bigint, {BAR_SCHEMA}, loaded_at timestamp"
+# All that returns need of a loaded bar.
+CLOSE_COLUMNS = (*BAR_KEY, "bar_id", "close")
 
 WEIGHTS_SCHEMA = (
     "lstm array<struct<w: array<array<float>>, u: array<array<float>>, b: array<float>>>, "

@@ -8,3 +8,8 @@ from barcast.schemas import INPUT_SCHEMAS
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as delivered, read with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
+    return [read_input(spark, data_dir, name) for name in names]

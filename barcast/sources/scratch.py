@@ -15,7 +15,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that every executor can reach. It is removed when the application ends."""
+    """A new folder that every executor can reach. It is removed when the application ends."""
     root = _shared_root(spark)
     return f"{root}/{Folder(spark, root).create_temporary_folder('barcast')}"
 

@@ -24,81 +24,87 @@ ARRIVAL_ORDER = {
 
 
 def stream_quotes_to_bars(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a bar table current from the quote feed, with restatements and late files."""
-    replay = _Replay(spark, data_dir, out_dir, deliveries)
-    table = replay.run(quotes.maintain_bars, ["quote_lines"], "live_bars")
-    return table.select(*BAR_KEY, *BAR_VALUES, "fetch_id")
+    warehouse = Warehouse(spark, out_dir)
+    replay(data_dir, ["quote_lines"], quotes.maintain_bars, warehouse)
+    return warehouse.table("live_bars").read().select(*BAR_KEY, *BAR_VALUES, "fetch_id")
 
 
-def stream_feed_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
-) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the quote feed by hour for malformed lines and error pages."""
-    replay = _Replay(spark, data_dir, out_dir, deliveries)
-    return replay.run(quotes.maintain_feed_health, ["quote_lines"], "feed_health")
+    warehouse = Warehouse(spark, out_dir)
+    replay(data_dir, ["quote_lines"], quotes.maintain_feed_health, warehouse)
+    return warehouse.table("feed_health").read()
 
 
 def stream_daily_returns(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain daily and next-day returns, repairing them when a bar is late or corrected."""
-    replay = _Replay(spark, data_dir, out_dir, deliveries)
-    table = replay.run(bars.maintain_returns, ["component_bars"], "live_returns")
-    return table.select(*BAR_KEY, "ret", "next_ret")
+    warehouse = Warehouse(spark, out_dir)
+    replay(data_dir, ["component_bars"], bars.maintain_returns, warehouse)
+    return warehouse.table("live_returns").read().select(*BAR_KEY, "ret", "next_ret")
 
 
 def stream_next_day_forecasts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep every saved model's forecast for the next trading day current as bars arrive."""
+    warehouse, models = Warehouse(spark, out_dir), read_input(spark, data_dir, "saved_models")
 
-    def maintain(loads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-        return bars.maintain_forecasts(loads, read_input(spark, data_dir, "saved_models"), warehouse)
+    def maintain_forecasts(loads: DataFrame, target: Warehouse) -> DataStreamWriter:
+        return bars.maintain_forecasts(loads, models, target)
 
-    replay = _Replay(spark, data_dir, out_dir, deliveries)
-    return replay.run(maintain, ["component_bars"], "next_day_forecasts")
+    replay(data_dir, ["component_bars"], maintain_forecasts, warehouse)
+    return warehouse.table("next_day_forecasts").read()
 
 
 def stream_forecast_outcomes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Match forecasts with the bars that settle them, and track error per experiment and month."""
-    replay = _Replay(spark, data_dir, out_dir, deliveries)
-    inputs = ["window_scores", "component_bars"]
-    return replay.run(outcomes.maintain_outcomes, inputs, "monthly_outcomes")
+    warehouse = Warehouse(spark, out_dir)
+    replay(data_dir, ["window_scores", "component_bars"], outcomes.maintain_outcomes, warehouse)
+    return warehouse.table("monthly_outcomes").read()
 
 
 def stream_running_profit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each run's cumulative return, profits and next position current as rows arrive."""
-    replay = _Replay(spark, data_dir, out_dir, deliveries)
-    return replay.run(outcomes.maintain_running_profit, ["stored_predictions"], "running_profit")
-
-
-class _Replay:
-    """Lands archived tables in several deliveries. The stream stops after each, and then resumes."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, deliveries: int):
-        self.spark, self.data_dir, self.deliveries = spark, data_dir, deliveries
-        self.warehouse = Warehouse(spark, out_dir)
-
-    def run(
-        self, maintain: Callable[..., DataStreamWriter], inputs: Sequence[str], table: str
-    ) -> DataFrame:
-        folders = [self.warehouse.path_of(f"landing/{table}/{name}") for name in inputs]
-        for delivery in zip(*map(self._deliveries_of, inputs)):
-            for rows, folder in zip(delivery, folders):
-                rows.write.parquet(folder, mode="append")
-            streams = [read_arrivals(self.spark, folder, name) for folder, name in zip(folders, inputs)]
-            maintain(*streams, self.warehouse).trigger(availableNow=True).start().awaitTermination()
-        return self.warehouse.table(table).read()
-
-    def _deliveries_of(self, name: str) -> list[DataFrame]:
-        rows, order = read_input(self.spark, self.data_dir, name), F.col(ARRIVAL_ORDER[name])
-        shares = [part / self.deliveries for part in range(self.deliveries)]
-        cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [0] * len(shares)
-        reached = [F.lit(True), *(order >= cut for cut in cuts[1:]), F.lit(False)]
-        return [rows.where(begun & ~ended) for begun, ended in pairwise(reached)]
+    warehouse = Warehouse(spark, out_dir)
+    replay(data_dir, ["stored_predictions"], outcomes.maintain_running_profit, warehouse)
+    return warehouse.table("running_profit").read()
+
+
+def replay(
+    data_dir: str,
+    inputs: Sequence[str],
+    maintain: Callable[..., DataStreamWriter],
+    warehouse: Warehouse,
+    deliveries: int = DELIVERIES,
+) -> None:
+    """Land archived tables in several deliveries, and run `maintain(*streams, warehouse)` on them.
+
+    The stream stops after each delivery, and resumes from its saved progress for the next.
+    """
+    spark, landing = warehouse.spark, warehouse.path_of(f"landing/{maintain.__name__}")
+    parts = {
+        name: _in_order_of(ARRIVAL_ORDER[name], read_input(spark, data_dir, name), deliveries)
+        for name in inputs
+    }
+    for delivery in range(deliveries):
+        for name in inputs:
+            parts[name][delivery].write.parquet(f"{landing}/{name}", mode="append")
+        streams = [read_arrivals(spark, f"{landing}/{name}", name) for name in inputs]
+        maintain(*streams, warehouse).trigger(availableNow=True).start().awaitTermination()
+
+
+def _in_order_of(column: str, rows: DataFrame, parts: int) -> list[DataFrame]:
+    """All of `rows`, cut into consecutive ranges of about equal size."""
+    shares = [part / parts for part in range(parts)]
+    starts = rows.agg(F.percentile_approx(column, shares, 100)).first()[0] or [0] * parts
+    reached = [F.lit(True), *(F.col(column) >= start for start in starts[1:]), F.lit(False)]
+    return [rows.where(begun & ~ended) for begun, ended in pairwise(reached)]

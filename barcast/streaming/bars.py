@@ -1,5 +1,7 @@
 """Streams over arriving bar loads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from barcast.forecasting import saved
 from barcast.operators.bars import current_bars
 from barcast.operators.returns import linked_returns, revised_returns, with_returns
-from barcast.schemas import BAR_KEY
+from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, TICKER
 from barcast.sources.tables import Table, Warehouse
 from barcast.streaming.sinks import for_each_batch
 
@@ -20,11 +22,13 @@ def upsert_returns(table: Table, loads: DataFrame) -> None:
 
 def maintain_returns(loads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `live_returns` at the daily and next-day returns of all bars so far."""
-    table = warehouse.table("live_returns")
-    return for_each_batch(loads, warehouse, "live_returns", lambda batch: upsert_returns(table, batch))
+    apply = partial(upsert_returns, warehouse.table("live_returns"))
+    return for_each_batch(loads.select(*CLOSE_COLUMNS), warehouse, "live_returns", apply)
 
 
-def maintain_forecasts(loads: DataFrame, models: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_forecasts(
+    loads: DataFrame, models: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep `next_day_forecasts` at every model's output for its ticker's newest window.
 
     Bars are never withdrawn, so one that has dropped out of the newest few cannot matter again.
@@ -32,8 +36,6 @@ def maintain_forecasts(loads: DataFrame, models: DataFrame, warehouse: Warehouse
     Replay the bars into a new warehouse after adding a model that looks further back.
     """
     recent, forecasts = warehouse.table("recent_bars"), warehouse.table("next_day_forecasts")
-    depths = models.groupBy("ticker").agg(F.max("lookback").alias("depth"))
-    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("dt"))) - 1
 
     def remembered(tickers: DataFrame) -> DataFrame:
         return recent.read().join(tickers, "ticker", "left_semi").select("ticker", F.inline("bars"))
@@ -41,11 +43,22 @@ def maintain_forecasts(loads: DataFrame, models: DataFrame, warehouse: Warehouse
     def apply(batch: DataFrame) -> None:
         tickers = batch.select("ticker").distinct()
         known = batch.unionByName(remembered(tickers)) if recent.exists() else batch
-        newest = current_bars(known).join(depths, "ticker").withColumn("age", age)
-        bars = F.collect_list(F.struct("dt", "bar_id", "close")).alias("bars")
-        recent.upsert(newest.where(F.col("age") <= F.col("depth")).groupBy("ticker").agg(bars), ["ticker"])
+        recent.upsert(_newest_bars(known, models), TICKER)
         scores = saved.score_models(models, with_returns(remembered(tickers)), newest_only=True)
         forecasts.upsert(scores, saved.MODEL_KEY)
 
-    closes = loads.select(*BAR_KEY, "bar_id", "close")
-    return for_each_batch(closes, warehouse, "next_day_forecasts", apply)
+    return for_each_batch(loads.select(*CLOSE_COLUMNS), warehouse, "next_day_forecasts", apply)
+
+
+def _newest_bars(loads: DataFrame, models: DataFrame) -> DataFrame:
+    """`ticker, bars`: one bar more than the ticker's longest lookback, for the oldest return."""
+    lookbacks = models.groupBy("ticker").agg(F.max("lookback").alias("lookback"))
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("dt"))
+    return (
+        current_bars(loads)
+        .join(lookbacks, "ticker")
+        .withColumn("age", F.row_number().over(newest_first) - 1)
+        .where(F.col("age") <= F.col("lookback"))
+        .groupBy("ticker")
+        .agg(F.collect_list(F.struct("dt", "bar_id", "close")).alias("bars"))
+    )

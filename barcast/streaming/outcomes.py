@@ -9,7 +9,7 @@ from barcast.functions.statistics import squared_error
 from barcast.functions.trading import stance
 from barcast.operators.backtest import running_totals
 from barcast.operators.scores import current_scores
-from barcast.schemas import BAR_KEY, RUN, SCORE_KEY
+from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, RUN, SCORE_KEY
 from barcast.session import run_together
 from barcast.sources.scratch import materialize
 from barcast.sources.tables import Warehouse
@@ -37,7 +37,9 @@ def maintain_running_profit(predictions: DataFrame, warehouse: Warehouse) -> Dat
     return for_each_batch(runs, warehouse, "running_profit", apply)
 
 
-def maintain_outcomes(scores: DataFrame, loads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_outcomes(
+    scores: DataFrame, loads: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep `monthly_outcomes` at each experiment's settled forecasts, error and hits per month.
 
     A score and the bars that settle it may arrive in any order, and each may be corrected. A batch
@@ -58,10 +60,11 @@ def maintain_outcomes(scores: DataFrame, loads: DataFrame, warehouse: Warehouse)
         )
         touched = materialize(_touched_months(new_scores, new_bars, returns.read()))
         by_ticker.upsert(_settle(current.read(), returns.read(), touched), [*RUN, "month_start"])
-        months = by_ticker.read().join(touched.select("month_start").distinct(), "month_start", "left_semi")
-        monthly.upsert(_add_up(months), ["experiment", "month_start"])
+        months = touched.select("month_start").distinct()
+        totals = _add_up(by_ticker.read().join(months, "month_start", "left_semi"))
+        monthly.upsert(totals, ["experiment", "month_start"])
 
-    bars = loads.select(F.struct(*BAR_KEY, "bar_id", "close").alias("bar"))
+    bars = loads.select(F.struct(*CLOSE_COLUMNS).alias("bar"))
     both = scores.select(F.struct("*").alias("score")).unionByName(bars, allowMissingColumns=True)
     return for_each_batch(both, warehouse, "monthly_outcomes", apply)
 

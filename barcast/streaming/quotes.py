@@ -13,9 +13,11 @@ from barcast.sources.scratch import materialize
 from barcast.sources.tables import Warehouse
 from barcast.streaming.sinks import for_each_batch
 
+_BLOCK_KEY = ("hour_start", "fetch_id", "block")
+
 
 def maintain_bars(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep `live_bars` at the winning quote of each ticker and day, and bad lines in `live_quarantine`.
+    """Keep the winning quotes in `live_bars`, and the unusable lines in `live_quarantine`.
 
     The table itself prefers the later download, so a batch is written without reading it, and an
     old file that arrives late cannot undo a restatement.
@@ -40,16 +42,33 @@ def maintain_feed_health(lines: DataFrame, warehouse: Warehouse) -> DataStreamWr
     `feed_downloads`, from which the hours that a batch touches are added up afresh.
     """
     downloads, hours = warehouse.table("feed_downloads"), warehouse.table("feed_health")
-    block_key = ["hour_start", "fetch_id", "block"]
+
+    def apply(batch: DataFrame) -> None:
+        changed = materialize(batch)
+        downloads.upsert(changed, _BLOCK_KEY)
+        counts = [F.sum(name).alias(name) for name in ("files", "n_lines", "malformed")]
+        totals = (
+            downloads.read()
+            .join(changed.select("hour_start").distinct(), "hour_start", "left_semi")
+            .groupBy("hour_start")
+            .agg(*counts, F.max("longest_line").alias("longest_line"))
+        )
+        hours.upsert(totals, ["hour_start"])
+
+    return for_each_batch(_line_counts(lines), warehouse, "feed_health", apply)
+
+
+def _line_counts(lines: DataFrame) -> DataFrame:
+    """Counts of distinct lines per block of a download, a block being what one bitmap covers."""
 
     def lines_where(condition: Column) -> Column:
         bit = F.when(condition, F.bitmap_bit_position("line_no"))
         return F.bitmap_count(F.bitmap_construct_agg(bit))
 
     places = {"hour_start": utc_hour("fetched_at"), "block": F.bitmap_bucket_number("line_no")}
-    blocks = (
+    return (
         lines.withColumns(places)
-        .groupBy(block_key)
+        .groupBy(*_BLOCK_KEY)
         .agg(
             F.max((F.col("line_no") == 1).cast("long")).alias("files"),
             lines_where(F.lit(True)).alias("n_lines"),
@@ -57,13 +76,3 @@ def maintain_feed_health(lines: DataFrame, warehouse: Warehouse) -> DataStreamWr
             F.max(F.length("line")).alias("longest_line"),
         )
     )
-
-    def apply(batch: DataFrame) -> None:
-        changed = materialize(batch)
-        downloads.upsert(changed, block_key)
-        touched = downloads.read().join(changed.select("hour_start").distinct(), "hour_start", "left_semi")
-        counts = [F.sum(name).alias(name) for name in ("files", "n_lines", "malformed")]
-        totals = touched.groupBy("hour_start").agg(*counts, F.max("longest_line").alias("longest_line"))
-        hours.upsert(totals, ["hour_start"])
-
-    return for_each_batch(blocks, warehouse, "feed_health", apply)

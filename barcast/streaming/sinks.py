@@ -10,7 +10,7 @@ from barcast.sources.tables import Warehouse
 
 
 def read_arrivals(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream with the schema of input table `name`."""
+    """Stream the Parquet files that land in `folder`, with the schema of input table `name`."""
     return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(folder)
 
 

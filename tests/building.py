@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from barcast.schemas import INPUT_SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
+RUN_SCHEMA = "experiment string, ticker string, dt date, ret double, prediction double"
 HEADER = "Date,Open,High,Low,Close,Volume,Adj Close"
 
 
@@ -31,7 +32,10 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 def loads(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Loaded bars from `bar_id, ticker, dt, close`."""
-    bars = [(n, ticker, dt, 1.0, 1.0, 1.0, close, 1.0, close, moment(n)) for n, ticker, dt, close in rows]
+    bars = [
+        (n, ticker, dt, 1.0, 1.0, 1.0, close, 1.0, close, moment(n))
+        for n, ticker, dt, close in rows
+    ]
     return table(spark, "component_bars", bars)
 
 

@@ -6,14 +6,17 @@ import pyarrow as pa
 from tests.comparing import ask, assert_same_rows
 
 
-def expected_windows(duck, lookback: int, held_back: float = 0, source: str = "fund") -> pd.DataFrame:
+def expected_windows(
+    duck, lookback: int, held_back: float = 0, source: str = "fund"
+) -> pd.DataFrame:
     """Per window: its dates, split and label `ret`, and whether it is `whole` and gets `fitted`."""
     statement = f"""
         SELECT ticker, min(dt) OVER w AS start_dt, dt,
                CASE WHEN place - {lookback} < floor(m * (1 - {held_back})) THEN 'train'
                     WHEN place - {lookback} < m THEN 'validation' ELSE 'test' END AS split,
                next_ret AS ret, list(input) OVER w AS x, count(input) OVER w = {lookback} AS whole
-        FROM (SELECT *, ret AS input, least(series_rows - {lookback} + 1, floor(series_rows * 0.67)) AS m
+        FROM (SELECT *, ret AS input,
+                     least(series_rows - {lookback} + 1, floor(series_rows * 0.67)) AS m
               FROM study_rows WHERE source = '{source}')
         WINDOW w AS (PARTITION BY ticker ORDER BY dt ROWS {lookback - 1} PRECEDING)
         QUALIFY place >= {lookback}
@@ -29,7 +32,9 @@ def assert_same_frames(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
     assert_same_rows(*tables)
 
 
-def relative_fitted_error(found: pd.DataFrame, windows: pd.DataFrame, pooled: bool = False) -> float:
+def relative_fitted_error(
+    found: pd.DataFrame, windows: pd.DataFrame, pooled: bool = False
+) -> float:
     """Check the rows and where they have predictions; give their error relative to predicting 0."""
     found = found.sort_values(["ticker", "dt"], ignore_index=True)
     assert_same_frames(found.drop(columns="prediction"), windows[found.columns.drop("prediction")])

@@ -54,7 +54,9 @@ def copy_with_odd_rows(source: str, target: str) -> None:
 
 def _symbols() -> list[dict]:
     listed = [*TICKERS, "FLAT", "DOUBLING", "NO BARS", None]
-    issues = [(DATES[14], listed), (DATES[14], listed[:2]), (day(3), listed[4:]), (None, listed[:1])]
+    issues = [
+        (DATES[14], listed), (DATES[14], listed[:2]), (day(3), listed[4:]), (None, listed[:1])
+    ]
     return [
         {"ticker": ticker, "fund": fund, "listed_on": listed_on}
         for fund in [*FUNDS, None]

@@ -9,10 +9,10 @@ import pytest
 
 from barcast.operators import backtest, blending, bootstrap, metrics, portfolios
 from barcast.plans import backtests, evaluation
-from tests.building import NAN, column, day, table
+from tests.building import NAN, RUN_SCHEMA, column, day, table
 from tests.comparing import ask, assert_same_rows
 
-RUN_SCHEMA = "experiment string, ticker string, dt date, ret double, prediction double, split string"
+SPLIT_RUN_SCHEMA = f"{RUN_SCHEMA}, split string"
 
 
 def run(rets, predictions, experiment="e", split="test", days_apart=1):
@@ -32,32 +32,34 @@ def run(rets, predictions, experiment="e", split="test", days_apart=1):
 def test_rules_trade_on_the_previous_prediction(spark, rule, expected, missing):
     rets = [0.01, -0.02, 0.03, 0.04, -0.01, 0.02, 0.03]
     rows = run(rets, [0.002, -0.004, 0, 0.005, 0.01, missing, -0.001])
-    curves = rule(table(spark, RUN_SCHEMA, rows)).orderBy("dt").collect()
+    curves = rule(table(spark, SPLIT_RUN_SCHEMA, rows)).orderBy("dt").collect()
     assert [row.cum_profit for row in curves] == pytest.approx(expected)
     assert (curves[-1].cum_actual, curves[-1].cum_predict) == pytest.approx((0.1, 0.012))
 
 
 def test_without_lag_a_perfect_forecast_always_wins(spark):
-    rows = table(spark, RUN_SCHEMA, run([0.1, -0.2], [0.1, -0.2]))
-    assert column(backtest.pnl_follow(rows, signal_lag=0), "cum_profit") == pytest.approx([0.1, 0.3])
+    rows = table(spark, SPLIT_RUN_SCHEMA, run([0.1, -0.2], [0.1, -0.2]))
+    curves = backtest.pnl_follow(rows, signal_lag=0)
+    assert column(curves, "cum_profit") == pytest.approx([0.1, 0.3])
 
 
 def test_terms_that_cancel_leave_an_exact_zero(spark):
-    curves = backtest.cumulative_curves(table(spark, RUN_SCHEMA, run([0.1, 0.2, -0.3], [None] * 3)))
+    rows = table(spark, SPLIT_RUN_SCHEMA, run([0.1, 0.2, -0.3], [None] * 3))
+    curves = backtest.cumulative_curves(rows)
     assert column(curves, "cum_actual")[-1] == 0
     assert column(curves, "cum_predict") == [None] * 3
 
 
 def test_drawdown_takes_the_earliest_peak_and_trough(spark):
     rows = run([9, 1, 0, -2, 2, -2, 1, 3], [1] * 8)
-    (fall,) = backtest.drawdowns(table(spark, RUN_SCHEMA, rows)).collect()
+    (fall,) = backtest.drawdowns(table(spark, SPLIT_RUN_SCHEMA, rows)).collect()
     assert tuple(fall)[2:] == (2, day(1), day(3), day(4))
 
 
 def test_equal_experiments_tie(spark):
     rets, forecast = np.random.default_rng(0).normal(size=(2, 500))
     rows = run(rets, forecast, "b") + run(rets, forecast, "a")[::-1] + run(rets, 3 * forecast, "c")
-    runs = table(spark, RUN_SCHEMA, rows)
+    runs = table(spark, SPLIT_RUN_SCHEMA, rows)
     board = metrics.leaderboard(runs).orderBy("experiment").collect()
     assert [(row.wins, row.place) for row in board] == [(1, 1), (1, 1), (0, 3)]
     assert portfolios.walk_forward_selection(runs).first().experiment == "a"
@@ -73,7 +75,7 @@ def test_exported_files_are_in_order_when_read_by_name(spark, medium_dir):
 
 def test_bootstrap_interval_matches_the_exact_resampling_distribution(spark):
     monthly = [0, 0.03, -0.011, 0.07, -0.052, 0.004]
-    runs = table(spark, RUN_SCHEMA, run(monthly, [1] * 6, days_apart=31))
+    runs = table(spark, SPLIT_RUN_SCHEMA, run(monthly, [1] * 6, days_apart=31))
     totals = np.array([sum(draw) for draw in itertools.product(monthly, repeat=6)])
     (interval,) = bootstrap.profit_interval(runs).collect()
     for bound, share in ((interval.low, 0.025), (interval.high, 0.975)):
@@ -87,12 +89,17 @@ def test_bootstrap_error_matches_theory_on_every_run(spark, odd_dir, odd_duck):
         """
         SELECT experiment, ticker, count(*) AS months, sum(profit) AS total,
                sqrt(count(*)) * stddev_pop(profit) AS std_error
-        FROM (SELECT experiment, ticker, date_trunc('month', dt), sum(coalesce(stance * ret, 0)) AS profit
+        FROM (SELECT experiment, ticker, date_trunc('month', dt),
+                     sum(coalesce(stance * ret, 0)) AS profit
               FROM runs GROUP BY ALL)
         GROUP BY ALL HAVING count(*) >= 3 ORDER BY experiment, ticker
         """,
     )
-    found = backtests.profit_bootstrap_interval(spark, odd_dir).orderBy("experiment", "ticker").toArrow()
+    found = (
+        backtests.profit_bootstrap_interval(spark, odd_dir)
+        .orderBy("experiment", "ticker")
+        .toArrow()
+    )
     assert_same_rows(found.select(range(4)), expected.select(range(4)))
     np.testing.assert_allclose(found["std_error"], expected["std_error"], rtol=0.15, atol=1e-12)
 
@@ -101,7 +108,7 @@ def test_blend_cancels_opposite_errors_and_ignores_a_wild_run(spark):
     noise = np.random.default_rng(0).normal(size=40)
     forecasts = {"a": noise, "b": -3 * noise, "wild": np.full(40, 1e6), "short": noise[:29]}
     rows = [row for name, f in forecasts.items() for row in run([0] * len(f), f, name, "train")]
-    blend = blending.blend_weights(table(spark, RUN_SCHEMA, rows))
+    blend = blending.blend_weights(table(spark, SPLIT_RUN_SCHEMA, rows))
     assert column(blend, "weight", "experiment") == pytest.approx([0.75, 0.25, 0])
 
 

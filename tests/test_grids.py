@@ -33,15 +33,24 @@ def test_conflicting_and_unbuildable_settings_are_reported(spark, warehouse):
         dense = [{"units": 1, "activation": activation}]
         return name, lookback, [2], None, dense, None, 8, 1, None, None
 
-    rows = [row("twice"), row("twice"), row("clash"), row("clash", 2), row("odd", activation="tanh")]
+    rows = [
+        row("twice"), row("twice"), row("clash"), row("clash", 2), row("odd", activation="tanh")
+    ]
     accepted = grids.accepted_settings(table(spark, "experiments", rows), warehouse)
     assert accepted == [Settings("twice", lstm_units=(2,), batch_size=8, epochs=1)]
-    report = {row.experiment: row.reason for row in warehouse.table("rejected_experiments").read().collect()}
-    assert report == {"clash": "the name is used for different settings", "odd": "unknown activation"}
+    report = {
+        row.experiment: row.reason
+        for row in warehouse.table("rejected_experiments").read().collect()
+    }
+    assert report == {
+        "clash": "the name is used for different settings", "odd": "unknown activation"
+    }
 
 
 def test_grid_predicts_every_window_of_every_experiment(spark, data_dir, duck, warehouse, grid):
-    assert_complete(grids.run_experiment_grid(spark, data_dir, warehouse.path).toPandas(), grid, duck)
+    assert_complete(
+        grids.run_experiment_grid(spark, data_dir, warehouse.path).toPandas(), grid, duck
+    )
     stored = warehouse.table("models").read().select("settings").distinct().collect()
     assert {Settings.from_json(row.settings) for row in stored} == set(grid)
 
@@ -59,7 +68,8 @@ def test_resumed_grid_equals_an_uninterrupted_one(spark, data_dir, duck, warehou
     found = resumed.toPandas().set_index(["experiment", "ticker"]).fitted_rows
     for settings in grid:
         windows = expected_windows(duck, settings.lookback, settings.validation_split)
-        assert found[settings.experiment].to_dict() == windows[windows.fitted].ticker.value_counts().to_dict()
+        sizes = windows[windows.fitted].ticker.value_counts()
+        assert found[settings.experiment].to_dict() == sizes.to_dict()
 
 
 def test_restart_fits_only_missing_and_changed_models(spark, data_dir, warehouse):
@@ -68,10 +78,14 @@ def test_restart_fits_only_missing_and_changed_models(spark, data_dir, warehouse
         return {(model.experiment, model.ticker): model.train_loss for model in models}
 
     series = common.study_series(common.fund_returns(spark, data_dir))
-    kept, changed, added = (Settings(name, lstm_units=(1,), epochs=1) for name in ("kept", "changed", "added"))
+    kept, changed, added = (
+        Settings(name, lstm_units=(1,), epochs=1) for name in ("kept", "changed", "added")
+    )
     before = losses(series, [kept, changed])
     # A model that is fitted again shows it by its loss on these shifted labels.
-    after = losses(series.withColumn("label", series.label + 10), [kept, changed.but(epochs=2), added])
+    after = losses(
+        series.withColumn("label", series.label + 10), [kept, changed.but(epochs=2), added]
+    )
     assert len(after) == 1.5 * len(before)
     for key, loss in after.items():
         assert loss == before[key] if key[0] == "kept" else loss > 1
@@ -98,7 +112,8 @@ def test_search_drops_weak_trials_and_stores_each_winner(spark, data_dir, wareho
     assert set(stored) == set(trials.ticker) != set()
     for ticker, rows in trials.groupby("ticker"):
         (best,) = rows[rows.is_best].itertuples()
-        assert [(rows.rung >= rung).sum() for rung in (2, 3)] == [np.ceil(len(rows) / n) for n in (3, 9)]
+        assert (rows.rung >= 2).sum() == np.ceil(len(rows) / 3)
+        assert (rows.rung == 3).sum() == np.ceil(len(rows) / 9)
         assert (best.trial, best.val_loss) == (stored[ticker].experiment, rows.val_loss.min())
         assert rows[~rows.is_best].test_mse.isna().all()
     winners = trials.dropna()

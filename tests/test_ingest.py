@@ -16,7 +16,9 @@ from tests.stopping import stopped_at_commit
 def landed(tmp_path):
     folder = tmp_path / "landed"
     folder.mkdir()
-    (folder / "AA-B.csv").write_text("\n".join([HEADER, quote(day(2), 110), HEADER, quote(day(1), 100)]))
+    (folder / "AA-B.csv").write_text(
+        "\n".join([HEADER, quote(day(2), 110), HEADER, quote(day(1), 100)])
+    )
     (folder / "^X Y.U.csv").write_text(f"{HEADER}\n{quote(day(1), 7)}\n")
     return folder
 
@@ -87,9 +89,13 @@ def test_stop_between_quotes_and_ledger_doubles_nothing(spark, warehouse):
     with stopped_at_commit("download_ledger"):
         ingest.load_new_downloads(table(spark, "quote_lines", files[1] + files[2]), warehouse)
     for _ in range(2):
-        ledger = ingest.load_new_downloads(table(spark, "quote_lines", sum(files, []) * 2), warehouse)
+        ledger = ingest.load_new_downloads(
+            table(spark, "quote_lines", sum(files, []) * 2), warehouse
+        )
         assert column(warehouse.table("downloaded_quotes").read(), "close") == [1, 2, 3]
-        assert sorted(map(tuple, ledger.collect())) == [(n, "A", 3, 1, 1, 1, "partial") for n in (1, 2, 3)]
+        assert sorted(map(tuple, ledger.collect())) == [
+            (n, "A", 3, 1, 1, 1, "partial") for n in (1, 2, 3)
+        ]
 
 
 def test_restarted_rebuild_keeps_finished_tables(spark, data_dir, warehouse):
@@ -98,7 +104,9 @@ def test_restarted_rebuild_keeps_finished_tables(spark, data_dir, warehouse):
     assert not warehouse.table("next_day_returns").exists()
     resumed = ingest.rebuild_returns_from_quotes(spark, data_dir, warehouse.path, run_id="monday")
     assert warehouse.table("bars").unused_folders() == []
-    assert_same_rows(resumed.toArrow(), ingest.rebuild_returns_from_quotes(spark, data_dir).toArrow())
+    assert_same_rows(
+        resumed.toArrow(), ingest.rebuild_returns_from_quotes(spark, data_dir).toArrow()
+    )
 
 
 def test_stopped_merge_can_be_run_again(spark, warehouse):
@@ -108,7 +116,8 @@ def test_stopped_merge_can_be_run_again(spark, warehouse):
     with stopped_at_commit("bars"):
         ingest.merge_quotes(lines, warehouse)
     assert column(warehouse.table("bars").read(), "close") == [1, 2]
-    assert column(ingest.merge_quotes(lines, warehouse), "action") == ["kept", "updated", "inserted"]
+    merged = ingest.merge_quotes(lines, warehouse)
+    assert column(merged, "action") == ["kept", "updated", "inserted"]
     again = ingest.merge_quotes(lines, warehouse)
     assert column(again, "action") == ["kept", "unchanged", "unchanged"]
     assert column(again, "close") == [1, 5, 6]
@@ -132,10 +141,12 @@ def test_distinct_ticker_days_are_estimated_closely(spark, odd_dir, odd_duck):
         odd_duck,
         """
         WITH items AS (
-            SELECT make_timestamp(epoch_us(fetched_at))::DATE AS fetch_date, [ticker, line[:10]] AS item
+            SELECT make_timestamp(epoch_us(fetched_at))::DATE AS fetch_date,
+                   [ticker, line[:10]] AS item
             FROM quote_lines WHERE regexp_matches(line, '^[0-9]{4}-[0-9]{2}-[0-9]{2},'))
         SELECT fetch_date, count(*) AS n_lines, count(DISTINCT item) AS day_items,
-               (SELECT count(DISTINCT item) FROM items WHERE fetch_date <= i.fetch_date) AS total_items
+               (SELECT count(DISTINCT item) FROM items WHERE fetch_date <= i.fetch_date)
+                   AS total_items
         FROM items i GROUP BY fetch_date ORDER BY fetch_date
         """,
     )

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from barcast.operators import components, correlations, factors, neighbours
 from barcast.plans import market
@@ -46,7 +45,9 @@ def share_of_close_neighbours(found: pd.DataFrame, matrix: pd.DataFrame, slack:
 def test_tiles_cover_every_pair_once(spark):
     series = sectors(2, 10, 60) | {"STEADY": np.full(60, 0.1), "FEW": [0.1, 0.2] * 14 + [NAN] * 32}
     series["NEARLY STEADY"] = 0.1 + 1e-7 * series["S0-0"]
-    found = correlations.member_correlations(one_fund(spark, series), returns(spark, series), block_members=4)
+    found = correlations.member_correlations(
+        one_fund(spark, series), returns(spark, series), block_members=4
+    )
     pairs, expected = found.toPandas(), pd.DataFrame(series).corr(min_periods=30)
     assert len(pairs) == 22 * 21 // 2
     assert (pairs.shared_funds == 1).all() and (pairs.ticker_a < pairs.ticker_b).all()
@@ -66,7 +67,9 @@ def test_long_chains_and_hubs_end_in_their_least_node(spark):
 def test_loadings_are_the_leading_eigenvector(spark, odd_dir, odd_duck):
     matrix = stock_matrix(odd_duck)
     found = market.panel_principal_factor(spark, odd_dir).toPandas()
-    used = ask(odd_duck, "SELECT * FROM members WHERE ticker IN (SELECT ticker FROM stocks WHERE ret <> 0)")
+    used = ask(
+        odd_duck, "SELECT * FROM members WHERE ticker IN (SELECT ticker FROM stocks WHERE ret <> 0)"
+    )
     assert sorted(zip(found.fund, found.ticker)) == sorted(zip(*used.to_pydict().values()))
     for _, rows in found.groupby("fund"):
         _, strengths, directions = np.linalg.svd(matrix[rows.ticker], full_matrices=False)

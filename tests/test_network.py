@@ -23,7 +23,7 @@ def learner(settings: Settings, rows: int) -> descent.Learner:
     """Learns to reverse half of the newest return."""
     rng = np.random.default_rng(rows)
     x = rng.normal(0, 0.1, (rows, settings.lookback, 1)).astype(np.float32)
-    network = Network.untrained(Shape(1, settings.lstm_units, settings.dense), settings.dense_init, rng)
+    network = Network.untrained(settings, 1, rng)
     return descent.Learner(network, settings, x, -0.5 * x[:, -1, 0].astype(float), rng)
 
 
@@ -40,7 +40,10 @@ def test_gradient_matches_finite_differences(shape, steps):
     rng, network, gradient = np.random.default_rng(0), random_network(shape), Network(shape)
     x, y = rng.normal(0, 2, (steps, shape.features, 9)), rng.integers(2, size=9)
     passed_on = [steps] * (len(shape.lstm_units) - 1) + [1]
-    dropout = [rng.choice([0, 1.25], (n, units, 9), p=[0.2, 0.8]) for n, units in zip(passed_on, shape.lstm_units)]
+    dropout = [
+        rng.choice([0, 1.25], (n, units, 9), p=[0.2, 0.8])
+        for n, units in zip(passed_on, shape.lstm_units)
+    ]
 
     def loss_at(weights):
         output = Network(shape, weights).differentiate(x, y, 1 / 9, Network(shape), dropout)
@@ -89,7 +92,8 @@ def test_standard_study_has_the_expected_sizes():
 
 
 def test_starting_weights():
-    network = Network.untrained(Shape(1, (4,), ((1, "linear"),)), "uniform", np.random.default_rng(0))
+    settings = Settings("e", lstm_units=(4,), dense_init="uniform")
+    network = Network.untrained(settings, 1, np.random.default_rng(0))
     ((w, u),) = network.lstm
     assert list(w[-1]) == [0] * 4 + [1] * 4 + [0] * 8
     for gate in np.split(u, 4, axis=1):

@@ -15,7 +15,11 @@ from tests.comparing import ask, assert_same_rows
 @pytest.fixture
 def closes(spark):
     prices = {"A": (1, [100, 110, 99, 0, 50, None, 60]), "B": (2, [20, 25]), "C": (3, [7])}
-    rows = [(name, day(n), close) for name, (first, values) in prices.items() for n, close in enumerate(values, first)]
+    rows = [
+        (name, day(n), close)
+        for name, (first, values) in prices.items()
+        for n, close in enumerate(values, first)
+    ]
     return table(spark, "ticker string, dt date, close double", rows[::-1])
 
 
@@ -94,7 +98,8 @@ def test_weighted_volatility_follows_its_recursion_over_long_histories(spark, de
         (return_jobs.return_quantiles_approx, "SELECT year(dt) AS year, ret AS value FROM stocks"),
         (
             evaluation.forecast_error_quantiles_approx,
-            "SELECT experiment, coalesce(split, 'unknown') AS split, abs(prediction - ret) AS value FROM runs",
+            "SELECT experiment, coalesce(split, 'unknown') AS split,"
+            " abs(prediction - ret) AS value FROM runs",
         ),
     ],
     ids=["returns", "errors"],

@@ -44,7 +44,8 @@ def test_a_window_needs_a_step(spark):
 def test_pivot_sorts_columns_and_feeds_sequences(spark):
     wide = reshape.pivot_wide(returns(spark, {"B.U": [1, 2], "A-b": [3], "A-B": [NAN, 4]}))
     assert wide.columns == ["dt", "A-B", "A-b#2", "B.U"]
-    assert column(samples.to_sequences(wide, wide.columns[1:]), "x") == [[[None, 3, 1]], [[4, None, 2]]]
+    sequences = samples.to_sequences(wide, wide.columns[1:])
+    assert column(sequences, "x") == [[[None, 3, 1]], [[4, None, 2]]]
 
 
 def test_pivot_refuses_two_returns_for_a_cell(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import metrics, portfolios, ranking, skew
 from barcast.schemas import CROSS_SECTION
-from tests.building import day, table
+from tests.building import RUN_SCHEMA, day, table
 from tests.comparing import assert_same_rows
 
 
@@ -28,7 +28,7 @@ def runs(spark):
         for date, tickers in enumerate([400, 7, 3, 2, 1])
         for n in range(tickers)
     ]
-    return table(spark, "experiment string, ticker string, dt date, ret double, prediction double", rows)
+    return table(spark, RUN_SCHEMA, rows)
 
 
 def test_split_numbering_equals_a_window(runs):

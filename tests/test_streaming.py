@@ -25,7 +25,9 @@ def run_disorderly(data_dir, warehouse, maintain, inputs, table):
             part.write.parquet(warehouse.path_of(f"landing/{name}"), mode="append")
 
     def catch_up():
-        streams = [read_arrivals(spark, warehouse.path_of(f"landing/{name}"), name) for name in inputs]
+        streams = [
+            read_arrivals(spark, warehouse.path_of(f"landing/{name}"), name) for name in inputs
+        ]
         maintain(*streams, warehouse).trigger(availableNow=True).start().awaitTermination()
 
     deliver(0, 1)
@@ -44,8 +46,18 @@ def run_disorderly(data_dir, warehouse, maintain, inputs, table):
         (backfill.stream_quotes_to_bars, quotes.maintain_bars, ["quote_lines"], "live_bars"),
         (backfill.stream_feed_health, quotes.maintain_feed_health, ["quote_lines"], "feed_health"),
         (backfill.stream_daily_returns, bars.maintain_returns, ["component_bars"], "live_returns"),
-        (backfill.stream_running_profit, outcomes.maintain_running_profit, ["stored_predictions"], "running_profit"),
-        (backfill.stream_forecast_outcomes, outcomes.maintain_outcomes, ["window_scores", "component_bars"], "monthly_outcomes"),
+        (
+            backfill.stream_running_profit,
+            outcomes.maintain_running_profit,
+            ["stored_predictions"],
+            "running_profit",
+        ),
+        (
+            backfill.stream_forecast_outcomes,
+            outcomes.maintain_outcomes,
+            ["window_scores", "component_bars"],
+            "monthly_outcomes",
+        ),
     ],
     ids=["bars", "feed health", "returns", "running profit", "outcomes"],
 )
@@ -61,6 +73,8 @@ def test_forecasts_match_those_from_the_whole_history(spark, medium_dir, warehou
     def maintain(loads, warehouse):
         return bars.maintain_forecasts(loads, models, warehouse)
 
-    found = run_disorderly(medium_dir, warehouse, maintain, ["component_bars"], "next_day_forecasts")
+    found = run_disorderly(
+        medium_dir, warehouse, maintain, ["component_bars"], "next_day_forecasts"
+    )
     expected = score_models(models, stock_returns(spark, medium_dir), newest_only=True)
     assert_same_rows(found.toArrow(), expected.toArrow())

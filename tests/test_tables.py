@@ -100,7 +100,9 @@ def test_sql_sees_the_current_tables(warehouse, rows):
 def test_published_results_are_never_overwritten(spark, tmp_path):
     def results(*names):
         schema = "experiment string, ticker string, dt date, ret double, prediction float"
-        return table(spark, schema, [(name, "A", day(n), 0.1, 0.5) for name in names for n in (5, 2)])
+        return table(
+            spark, schema, [(name, "A", day(n), 0.1, 0.5) for name in names for n in (5, 2)]
+        )
 
     folder = str(tmp_path)
     write_predictions(results("01", "a/b"), folder)

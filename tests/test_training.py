@@ -31,15 +31,20 @@ def series(spark):
         (training.train_stacked_lookback_forecaster, "five_day_stacked", 1.05),
     ],
 )
-def test_experiment_is_trained_stored_and_published_once(spark, data_dir, duck, warehouse, job, preset, worst_error):
+def test_experiment_is_trained_stored_and_published_once(
+    spark, data_dir, duck, warehouse, job, preset, worst_error
+):
     settings = PRESETS[preset]
     windows = expected_windows(duck, settings.lookback, settings.validation_split)
-    assert relative_fitted_error(job(spark, data_dir, warehouse.path).toPandas(), windows) < worst_error
+    predictions = job(spark, data_dir, warehouse.path).toPandas()
+    assert relative_fitted_error(predictions, windows) < worst_error
 
     published = spark.read.parquet(warehouse.path_of(f"results/experiment={preset}")).toPandas()
     in_sample = windows[windows.split != "test"]
     indexed = in_sample.assign(row_index=in_sample.groupby("ticker").cumcount())
-    assert_same_frames(published.drop(columns="prediction"), indexed[["ticker", "dt", "row_index", "ret"]])
+    assert_same_frames(
+        published.drop(columns="prediction"), indexed[["ticker", "dt", "row_index", "ret"]]
+    )
     history = warehouse.table(f"{preset}_history").read().toPandas()
     assert len(history) == history.epoch.max() * windows[windows.fitted].ticker.nunique()
     assert np.isfinite(history.loss).all()
@@ -47,7 +52,11 @@ def test_experiment_is_trained_stored_and_published_once(spark, data_dir, duck,
         training.train_experiment(warehouse, settings)
 
 
-@pytest.mark.parametrize("fit_models", [lambda s: fit.fit_forecasters(s, [SMALL]), lambda s: pooled.fit_pooled(s, SMALL, 100)], ids=["per series", "pooled"])
+@pytest.mark.parametrize(
+    "fit_models",
+    [lambda s: fit.fit_forecasters(s, [SMALL]), lambda s: pooled.fit_pooled(s, SMALL, 100)],
+    ids=["per series", "pooled"],
+)
 def test_weights_depend_only_on_the_training_samples(series, fit_models):
     def weights(samples):
         return sorted(map(str, fit_models(samples).select("lstm", "dense").collect()))
@@ -60,7 +69,8 @@ def test_weights_depend_only_on_the_training_samples(series, fit_models):
 def test_a_model_does_not_depend_on_the_other_series(series):
     samples = experiments.experiment_samples(series, [SMALL])
     together = fit.fit_forecasters(samples, [SMALL]).where("ticker = 'T1'")
-    assert together.collect() == fit.fit_forecasters(samples.where("ticker = 'T1'"), [SMALL]).collect()
+    alone = fit.fit_forecasters(samples.where("ticker = 'T1'"), [SMALL])
+    assert together.collect() == alone.collect()
 
 
 def test_experiments_need_different_names(series):
@@ -88,7 +98,8 @@ def test_history_marks_the_epoch_whose_weights_are_stored(spark, data_dir, duck,
     windows = expected_windows(duck, 5, 0.1)
     series = common.study_series(common.fund_returns(spark, data_dir))
     samples = experiments.experiment_samples(series, [PRESETS["five_day"]])
-    scored = score.predict(samples, warehouse.table("best_epoch_models").read(), ["ticker"]).toPandas()
+    stored_models = warehouse.table("best_epoch_models").read()
+    scored = score.predict(samples, stored_models, ["ticker"]).toPandas()
     errors = ((scored.prediction - scored.label) ** 2).groupby([scored.ticker, scored.split]).mean()
     assert set(history.ticker) == set(windows[windows.fitted].ticker)
     for ticker, epochs in history.groupby("ticker"):
@@ -129,8 +140,12 @@ def test_direction_classifier_gives_calibrated_probabilities(spark, data_dir, du
     found = training.train_direction_classifier(spark, data_dir).orderBy("ticker", "dt").toPandas()
     windows = expected_windows(duck, 5)
     expected = windows.assign(label=(windows.ret > 0).where(windows.ret.notna()).astype(float))
-    assert_same_frames(found.drop(columns="p_up").astype({"label": float}), expected[found.columns[:-1]])
-    assert found.p_up.notna().equals(windows.whole & windows.groupby("ticker").fitted.transform("any"))
+    assert_same_frames(
+        found.drop(columns="p_up").astype({"label": float}), expected[found.columns[:-1]]
+    )
+    assert found.p_up.notna().equals(
+        windows.whole & windows.groupby("ticker").fitted.transform("any")
+    )
     fitted = found[windows.fitted]
     assert fitted.p_up.nunique() > len(fitted) / 2
     assert -np.log(np.where(fitted.label == 1, fitted.p_up, 1 - fitted.p_up)).mean() < 0.7
@@ -148,8 +163,10 @@ def test_walk_forward_covers_the_years_with_enough_past(spark, data_dir, duck):
         duck,
         """
         WITH windows AS (
-            SELECT ticker, dt, next_ret, lead(dt) OVER w AS next_dt, lag(ret) OVER w + ret + next_ret AS total
-            FROM funds WINDOW w AS (PARTITION BY ticker ORDER BY dt) QUALIFY row_number() OVER w >= 2
+            SELECT ticker, dt, next_ret, lead(dt) OVER w AS next_dt,
+                   lag(ret) OVER w + ret + next_ret AS total
+            FROM funds WINDOW w AS (PARTITION BY ticker ORDER BY dt)
+            QUALIFY row_number() OVER w >= 2
         ), years AS (
             SELECT y.ticker, y.year, count(total) AS fitted_rows
             FROM (SELECT DISTINCT ticker, year(dt) AS year FROM windows) y
@@ -179,7 +196,9 @@ def test_linear_baseline_equals_a_direct_ridge_regression(spark, odd_dir, odd_du
         intercept = (y - x @ slopes)[fitted].mean()
         errors = (intercept + x @ slopes - y) ** 2
         test_mse = None if fitted.all() else errors[~fitted].mean()
-        expected = [fitted.sum(), (~fitted).sum(), intercept, *slopes, errors[fitted].mean(), test_mse]
+        expected = [
+            fitted.sum(), (~fitted).sum(), intercept, *slopes, errors[fitted].mean(), test_mse
+        ]
         assert [*line[1:4], *line.slopes, *line[5:]] == pytest.approx(expected, rel=1e-8, abs=1e-12)
 
 
@@ -187,5 +206,7 @@ def test_trial_fit_reports_the_loss_of_its_predictions(spark, data_dir, duck):
     scored = steps.predict(spark, data_dir).drop("experiment").toPandas()
     assert relative_fitted_error(scored, expected_windows(duck, 5, 0.1)) < 1.05
     errors = ((scored.prediction - scored.ret) ** 2)[scored.split == "train"].groupby(scored.ticker)
-    losses = {row.ticker: row.train_loss for row in steps.fit_forecasters(spark, data_dir).collect()}
+    losses = {
+        row.ticker: row.train_loss for row in steps.fit_forecasters(spark, data_dir).collect()
+    }
     assert losses == pytest.approx(errors.mean().dropna().to_dict())
