@@ -24,7 +24,7 @@ from barcast.forecasting.settings import Settings
 from barcast.operators.samples import complete_samples
 from barcast.operators.skew import spread
 from barcast.schemas import BAR_KEY, WEIGHTS_SCHEMA
-from barcast.sources.scratch import materialize
+from barcast.scratch import materialize
 
 SHARD_ROWS = 16_384
 POOLED_MODEL_SCHEMA = f"settings string, lookback int, fitted_rows bigint, {WEIGHTS_SCHEMA}"

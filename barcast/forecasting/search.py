@@ -22,7 +22,7 @@ from barcast.operators.samples import (
     validation_tail,
 )
 from barcast.schemas import RUN
-from barcast.sources.scratch import materialize
+from barcast.scratch import materialize
 
 REDUCTION = 3
 RUNGS = 3

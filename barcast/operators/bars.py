@@ -14,7 +14,7 @@ from barcast.functions.times import by_date
 from barcast.functions.trading import return_since
 from barcast.operators.ranking import with_neighbour
 from barcast.operators.series import latest_per_key
-from barcast.operators.skew import MAX_GROUP_ROWS, by_group_size, large_groups
+from barcast.operators.skew import MAX_GROUP_ROWS, by_group_size, large_groups, lookup
 from barcast.schemas import BAR_KEY, BAR_VALUES, TICKER
 
 
@@ -149,5 +149,5 @@ def _superseded(loads: DataFrame) -> DataFrame:
         .agg(F.max("bar_id").alias("newest_id"), F.count("*").alias("loads"))
         .where(F.col("loads") > 1)
     )
-    older = keyed.join(reloaded, list(BAR_KEY)).where(F.col("bar_id") < F.col("newest_id"))
+    older = lookup(keyed, reloaded, BAR_KEY).where(F.col("bar_id") < F.col("newest_id"))
     return older.select(keyed.columns)

@@ -8,7 +8,8 @@ an aggregate and a join, so the links of a hub are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.sources.scratch import materialize
+from barcast.operators.skew import lookup
+from barcast.scratch import materialize
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -31,14 +32,14 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on from its parent to that parent's least parent."""
     above = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(above, "parent", "left")
+    moved = lookup(links, above, ["parent"], "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its other parents to its least parent."""
     moving = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_least_parents(links), "node")
+    joined = lookup(links, _least_parents(links), ["node"])
     return joined.select(moving.alias("node"), F.col("least").alias("parent")).distinct()
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.components import least_connected
-from barcast.operators.skew import fan_out_join, spread
+from barcast.operators.funds import in_blocks
+from barcast.operators.skew import fan_out_join, lookup, spread
 from barcast.operators.vectors import as_matrix, series_vectors
 
 MIN_COMMON_DAYS = 30
@@ -55,7 +56,7 @@ def correlation_clusters(
     followers = least_connected(links).toDF("ticker", "cluster_ticker")
     sizes = followers.groupBy("cluster_ticker").agg((F.count("*") + 1).alias("cluster_size"))
     leaders = sizes.withColumn("ticker", F.col("cluster_ticker"))
-    linked = followers.join(sizes, "cluster_ticker").unionByName(leaders)
+    linked = lookup(followers, sizes, ["cluster_ticker"]).unionByName(leaders)
     return tickers.join(linked, "ticker", "left").select(
         "ticker",
         F.coalesce("cluster_ticker", "ticker").alias("cluster_ticker"),
@@ -66,10 +67,8 @@ def correlation_clusters(
 def _pairs_by_fund(
     members: DataFrame, returns: DataFrame, min_days: int, block_members: int
 ) -> DataFrame:
-    blocks = members.groupBy("fund").agg(F.ceil(F.count("*") / block_members).alias("blocks"))
     seats = (
-        members.join(blocks, "fund")
-        .withColumn("block", F.pmod(F.xxhash64("ticker"), "blocks"))
+        in_blocks(members, block_members)
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "ticker",

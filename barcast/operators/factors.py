@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.funds import MEMBER
-from barcast.operators.skew import by_group_size, fan_out_join, large_groups, spread
+from barcast.operators.funds import MEMBER, in_blocks
+from barcast.operators.skew import by_group_size, fan_out_join, large_groups, lookup, spread
 from barcast.operators.vectors import as_matrix, series_vectors
-from barcast.sources.scratch import materialize
+from barcast.scratch import materialize
 
 MEMBERS_PER_TASK = 2048
 
@@ -43,9 +43,7 @@ def _through_days(members: DataFrame, moves: DataFrame, members_per_task: int) -
     the calendar, and add up over blocks of members. Their leading eigenvector is the factor's
     daily value, and a member's loading is its returns projected on that.
     """
-    blocks = members.groupBy("fund").agg(F.ceil(F.count("*") / members_per_task).alias("blocks"))
-    block = F.pmod(F.xxhash64("ticker"), "blocks").alias("block")
-    seats = members.join(blocks, "fund").select(*MEMBER, block)
+    seats = in_blocks(members, members_per_task)
     factors = (
         spread(fan_out_join(seats, series_vectors(moves)), ["fund", "block"])
         .groupBy("fund", "block")
@@ -64,7 +62,7 @@ def _through_days(members: DataFrame, moves: DataFrame, members_per_task: int) -
     )
     largest = unsigned.groupBy("fund").agg(F.max_by("loading", F.abs("loading")).alias("largest"))
     loading = (F.col("loading") * F.sign("largest")).alias("loading")
-    return unsigned.join(largest, "fund").select(*MEMBER, loading, "explained")
+    return lookup(unsigned, largest, ["fund"]).select(*MEMBER, loading, "explained")
 
 
 def _member_loadings(panel: pa.Table) -> pa.Table:

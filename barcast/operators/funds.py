@@ -11,8 +11,8 @@ from barcast.functions.numbers import denoised_columns
 from barcast.functions.statistics import pearson, varies
 from barcast.functions.times import by_date
 from barcast.operators.bars import bar_days, first_dates
-from barcast.operators.skew import fan_out_join
-from barcast.schemas import BAR_KEY
+from barcast.operators.skew import fan_out_join, lookup
+from barcast.schemas import BAR_KEY, TICKER
 
 MEMBER = ("fund", "ticker")
 FUND_DAY = ("fund", "dt")
@@ -23,11 +23,18 @@ def fund_members(symbols: DataFrame) -> DataFrame:
     return symbols.select(*MEMBER).dropna().distinct()
 
 
+def in_blocks(members: DataFrame, block_members: int) -> DataFrame:
+    """Share each fund's members among `blocks` blocks of about that size, and add their `block`."""
+    blocks = members.groupBy("fund").agg(F.ceil(F.count("*") / block_members).alias("blocks"))
+    block = F.pmod(F.xxhash64("ticker"), "blocks")
+    return lookup(members, blocks, ["fund"]).withColumn("block", block)
+
+
 def common_history(members: DataFrame, loads: DataFrame) -> DataFrame:
     """Per fund, the period that all its priced members share, and the days on which all traded."""
     latest_first = F.when(F.col("min_dt").isNotNull(), F.struct(-F.unix_date("min_dt"), "ticker"))
     spans = (
-        members.join(first_dates(bar_days(loads)), "ticker", "left")
+        lookup(members, first_dates(bar_days(loads)), TICKER, "left")
         .groupBy("fund")
         .agg(
             F.count("*").alias("members"),
@@ -95,10 +102,15 @@ def basket_tracking(
     """Each fund bar's return beside the mean return of the members on its list that day."""
     listings = symbols.select(*MEMBER, "listed_on").dropna().distinct()
     fund_days = _with_list_in_force(fund_returns, listings)
+    # Members meet their returns month by month, which spreads a huge fund over its tickers and a
+    # stock that is in very many funds over its months.
+    month = F.trunc("dt", "month").alias("month")
     baskets = (
-        fund_days.select(*FUND_DAY, "listed_on")
+        fund_days.groupBy("fund", "listed_on", month)
+        .agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
         .join(listings, ["fund", "listed_on"])
-        .join(stock_returns.select(*BAR_KEY, "ret"), list(BAR_KEY))
+        .join(stock_returns.select(*BAR_KEY, month, "ret"), ["ticker", "month"])
+        .where(F.col("dt").between(F.col("first_dt"), F.col("last_dt")))
         .groupBy(*FUND_DAY)
         .agg(F.count("ret").alias("priced"), F.avg("ret").alias("basket_ret"))
     )

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.operators.skew import cogroup, spread
+from barcast.operators.skew import cogroup, lookup, spread
 from barcast.operators.vectors import as_matrix, series_vectors
-from barcast.sources.scratch import materialize
+from barcast.scratch import materialize
 
 MIN_MOVES = 100
 CELL_TICKERS = 2048
@@ -109,9 +109,9 @@ def _seats_by_leader(vectors: DataFrame, cell_tickers: int) -> DataFrame:
         crowded = seats.groupBy("cell").count().where(F.col("count") > cell_tickers)
         if crowded.isEmpty():
             return seats
-        members = seats.join(crowded, "cell").join(sketches, "ticker")
+        members = lookup(seats, crowded, ["cell"]).join(sketches, "ticker")
         moved = _split_cells(members, cell_tickers, CELLS_PER_TICKER if level == 0 else 1, level)
-        seats = materialize(moved.unionByName(seats.join(crowded, "cell", "left_anti")))
+        seats = materialize(moved.unionByName(lookup(seats, crowded, ["cell"], "left_anti")))
 
 
 def _split_cells(members: DataFrame, cell_tickers: int, choices: int, level: int) -> DataFrame:
@@ -151,7 +151,7 @@ def _seats_by_neighbour(best: DataFrame, cells: int, attempt: int) -> DataFrame:
     The admirers of a ticker that very many chose are shared out over several cells.
     """
     circles = F.ceil(F.count("*") / _ADMIRERS_PER_NEIGHBOURHOOD).alias("circles")
-    links = best.join(best.groupBy("neighbour").agg(circles), "neighbour")
+    links = lookup(best, best.groupBy("neighbour").agg(circles), ["neighbour"])
     own = F.xxhash64("ticker", F.lit(0).cast("long"), F.lit(attempt))
     chosen = F.xxhash64("neighbour", F.pmod(own, "circles"), F.lit(attempt))
     return (

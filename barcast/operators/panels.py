@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barcast.operators.bars import traded_by
 from barcast.operators.funds import FUND_DAY
-from barcast.operators.skew import fan_out_join
-from barcast.schemas import BAR_KEY
+from barcast.operators.skew import fan_out_join, lookup
+from barcast.schemas import BAR_KEY, TICKER
 
 
 def panel_features(members: DataFrame, loads: DataFrame, cutoff: datetime.date) -> DataFrame:
@@ -16,7 +16,7 @@ def panel_features(members: DataFrame, loads: DataFrame, cutoff: datetime.date)
 
     The array is the panel's header, so it is as long as one of the panel's rows.
     """
-    early = members.join(traded_by(loads, cutoff), "ticker", "left_semi")
+    early = lookup(members, traded_by(loads, cutoff), TICKER, "left_semi")
     return early.groupBy("fund").agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
 
 

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.sources.scratch import materialize
+from barcast.operators.skew import lookup
+from barcast.scratch import materialize
 
 
 def number_rows(
@@ -57,7 +58,7 @@ def with_mean_rank(
         return rows.withColumn(name, (F.rank().over(ordered) + F.count("*").over(ordered)) / 2)
     numbered = number_rows(rows, keys, [value, row_id])
     ranks = numbered.groupBy(*keys, value).agg((F.avg("position") + 1).alias(name))
-    return numbered.select(rows.columns).join(materialize(ranks), [*keys, value])
+    return lookup(numbered.select(rows.columns), ranks, [*keys, value])
 
 
 def with_neighbour(

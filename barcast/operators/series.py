@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.operators.skew import lookup
 from barcast.schemas import TICKER
 
 
@@ -40,7 +41,7 @@ def slice_dates(
 def select_symbols(rows: DataFrame, symbols: DataFrame | Sequence[str]) -> DataFrame:
     """The rows whose ticker is listed, compared exactly. Listing a ticker twice adds no rows."""
     if isinstance(symbols, DataFrame):
-        return rows.join(symbols.select("ticker").distinct(), "ticker", "left_semi")
+        return lookup(rows, symbols.select("ticker").distinct(), TICKER, "left_semi")
     return rows.where(F.col("ticker").isin(list(symbols)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from barcast.functions.literals import literal_map
-from barcast.sources.scratch import materialize
+from barcast.scratch import materialize
 
 MAX_GROUP_ROWS = 500_000
 USES_PER_SALT = 64
@@ -37,6 +37,17 @@ def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCog
     return spread(left, keys).groupBy(*keys).cogroup(spread(right, keys).groupBy(*keys))
 
 
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which a key may be hot, with an aggregate that has one row per key.
+
+    Adaptive execution broadcasts `per_key` if it turns out small, and otherwise splits the hot
+    key. It can only do the latter if both sides come straight from a shuffle, hence the rebalance.
+    """
+    return rows.join(per_key.hint("rebalance"), list(keys), how)
+
+
 def fan_out_join(
     uses: DataFrame, series: DataFrame, key: str = "ticker", uses_per_salt: int = USES_PER_SALT
 ) -> DataFrame:

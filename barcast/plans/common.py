@@ -9,6 +9,7 @@ from barcast.operators.funds import fund_members
 from barcast.operators.returns import current_returns
 from barcast.operators.runs import clean_runs
 from barcast.operators.series import slice_dates
+from barcast.scratch import materialize
 from barcast.sources.inputs import read_input
 
 # The exclusive bounds of the study period, and the date by which a long history has begun.
@@ -43,7 +44,7 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_features(spark: SparkSession, data_dir: str, cutoff: datetime.date) -> DataFrame:
     """`fund, tickers`: each fund's members that already traded by `cutoff`."""
     loads = read_input(spark, data_dir, "component_bars")
-    return panels.panel_features(members(spark, data_dir), loads, cutoff)
+    return materialize(panels.panel_features(members(spark, data_dir), loads, cutoff))
 
 
 def stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from barcast.operators.runs import distinct_predictions
 from barcast.plans import common, grids
 from barcast.plans.returns import fund_return_tables
 from barcast.schemas import BAR_KEY, BAR_VALUES, RUN
+from barcast.scratch import materialize, scratch_folder
 from barcast.sources import bar_csv, quote_files, results
 from barcast.sources.inputs import read_input
-from barcast.sources.scratch import materialize, scratch_folder
 from barcast.sources.tables import Warehouse
 
 TRIAL_FIT = PRESETS["five_day"].but(epochs=5)

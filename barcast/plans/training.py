@@ -25,10 +25,10 @@ from barcast.operators.series import slice_dates
 from barcast.plans import common
 from barcast.plans.returns import fund_return_tables
 from barcast.schemas import BAR_KEY, TICKER
+from barcast.scratch import materialize
 from barcast.session import run_together
 from barcast.sources.inputs import read_input
 from barcast.sources.results import require_unpublished, write_predictions
-from barcast.sources.scratch import materialize
 from barcast.sources.tables import Warehouse
 
 PANEL = PRESETS["one_step"].but(experiment="panel")
@@ -126,7 +126,7 @@ def train_panel_forecaster(
     """
     warehouse, keys = Warehouse(spark, out_dir), ["fund"]
     period = common.HISTORY_CUTOFF, common.STUDY_BEFORE
-    features = materialize(common.panel_features(spark, data_dir, common.HISTORY_CUTOFF))
+    features = common.panel_features(spark, data_dir, common.HISTORY_CUTOFF)
     labelled = panels.labelled_panels(
         features,
         slice_dates(common.stock_returns(spark, data_dir), *period),

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.sources.folders import Folder
+from barcast.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -9,9 +9,9 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.folders import Folder
 from barcast.functions.numbers import finite_columns
 from barcast.schemas import BAR_KEY, BAR_SCHEMA, BAR_VALUES
-from barcast.sources.folders import Folder
 
 _CSV_FORMAT = {
     "dateFormat": "yyyy-MM-dd",

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from barcast.sources.scratch import runs_in_one_process
+from barcast.scratch import runs_in_one_process
 
 URL_SETTING = "spark.barcast.jdbc.url"
 WRITE_ATTEMPTS = 3

@@ -7,10 +7,10 @@ A ticker's quotes lie in a file `<ticker>.csv`, or in any number of files inside
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.folders import EMPTY_PARTITION_VALUE
 from barcast.operators.quotes import quote_bars
 from barcast.operators.skew import spread
 from barcast.schemas import LINE_KEY
-from barcast.sources.folders import EMPTY_PARTITION_VALUE
 
 LINES_PER_FILE = 100_000
 _EXTENSION = r"\.(csv|txt)(\.gz)?\z"

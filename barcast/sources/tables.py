@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barcast.folders import Folder
 from barcast.operators.series import latest_per_key
+from barcast.scratch import scratch_folder
 from barcast.session import run_together
-from barcast.sources.folders import Folder
-from barcast.sources.scratch import scratch_folder
 
 MAX_CHANGE_SETS = 16
 _MANIFEST_PREFIX = "_manifest-"

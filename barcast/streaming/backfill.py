@@ -11,7 +11,7 @@ from barcast.schemas import BAR_KEY, BAR_VALUES
 from barcast.sources.inputs import read_input
 from barcast.sources.tables import Warehouse
 from barcast.streaming import bars, outcomes, quotes
-from barcast.streaming.sinks import read_arrivals
+from barcast.streaming.batches import read_arrivals
 
 DELIVERIES = 3
 # The column by which each input table's rows are put in order of arrival.

@@ -11,7 +11,7 @@ from barcast.operators.bars import current_bars
 from barcast.operators.returns import linked_returns, revised_returns, with_returns
 from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, TICKER
 from barcast.sources.tables import Table, Warehouse
-from barcast.streaming.sinks import for_each_batch
+from barcast.streaming.batches import for_each_batch
 
 
 def upsert_returns(table: Table, loads: DataFrame) -> None:

@@ -10,11 +10,11 @@ from barcast.functions.trading import stance
 from barcast.operators.backtest import running_totals
 from barcast.operators.scores import current_scores
 from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, RUN, SCORE_KEY
+from barcast.scratch import materialize
 from barcast.session import run_together
-from barcast.sources.scratch import materialize
 from barcast.sources.tables import Warehouse
 from barcast.streaming.bars import upsert_returns
-from barcast.streaming.sinks import for_each_batch
+from barcast.streaming.batches import for_each_batch
 
 _TICKER_MONTH = ["ticker", "month_start"]
 

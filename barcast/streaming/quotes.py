@@ -8,10 +8,10 @@ from barcast.functions.quote_text import has_seven_fields
 from barcast.functions.times import utc_hour
 from barcast.operators import quotes
 from barcast.schemas import BAR_KEY, LINE_KEY
+from barcast.scratch import materialize
 from barcast.session import run_together
-from barcast.sources.scratch import materialize
 from barcast.sources.tables import Warehouse
-from barcast.streaming.sinks import for_each_batch
+from barcast.streaming.batches import for_each_batch
 
 _BLOCK_KEY = ("hour_start", "fetch_id", "block")
 

@@ -9,13 +9,22 @@ from barcast.schemas import CROSS_SECTION
 from tests.building import RUN_SCHEMA, day, table
 from tests.comparing import assert_same_rows
 
+# Settings under which Spark treats a few rows as it would treat very many.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+}
 
-@pytest.fixture(autouse=True)
-def many_small_tasks(spark):
-    """Keep adaptive execution from merging these few rows into one task."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+@pytest.fixture(autouse=True, params=[{}, AS_IF_LARGE], ids=["small", "as if large"])
+def planner_settings(spark, request):
+    for name, value in request.param.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in request.param:
+        spark.conf.unset(name)
 
 
 @pytest.fixture
@@ -31,6 +40,11 @@ def runs(spark):
     return table(spark, RUN_SCHEMA, rows)
 
 
+def largest_task(rows) -> int:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return np.bincount(tasks).max()
+
+
 def test_split_numbering_equals_a_window(runs):
     order = ["prediction", "ticker", "dt"]
     split, plain = (ranking.number_rows(runs, ["experiment"], order, way) for way in (True, False))
@@ -51,4 +65,10 @@ def test_a_popular_key_is_served_by_several_tasks(spark):
     series = table(spark, "ticker string, n int", rows)
     joined = skew.fan_out_join(uses, series, uses_per_salt=10)
     assert_same_rows(joined.toArrow(), uses.join(series, "ticker").toArrow())
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+    assert largest_task(joined) < 200
+
+
+def test_lookup_does_not_gather_a_hot_key(spark):
+    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(80_000, numPartitions=8).select(key, "id")
+    assert largest_task(skew.lookup(rows, rows.groupBy("key").count(), ["key"])) < 20_000

@@ -9,7 +9,7 @@ from barcast.forecasting.saved import score_models
 from barcast.plans.common import stock_returns
 from barcast.sources.inputs import read_input
 from barcast.streaming import backfill, bars, outcomes, quotes
-from barcast.streaming.sinks import read_arrivals
+from barcast.streaming.batches import read_arrivals
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at_commit
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barcast.sources import scratch, tables
+from barcast import scratch
+from barcast.sources import tables
 from barcast.sources.database import embedded_database
 from barcast.sources.results import published_experiments, read_predictions, write_predictions
 from tests.building import day, table
