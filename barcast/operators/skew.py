@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from barcast.functions.literals import literal_map
-from barcast.scratch import materialize
+from barcast.scratch import materialize, runs_in_one_process
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_GROUP_ROWS = 500_000
 USES_PER_SALT = 64
 MAX_SALTED_KEYS = 1000
@@ -20,9 +21,12 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for where little data causes much work.
 
     Adaptive execution sizes tasks by their bytes, and would merge such work into a few of them.
+    A cluster may gain executors later, so there the configured partition count is the minimum.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    for_cores = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    if runs_in_one_process(spark):
+        return for_cores
+    return max(for_cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barcast.operators import audits, blending, metrics
 from barcast.operators.return_statistics import approximate_percentiles
 from barcast.operators.runs import distinct_predictions, in_stored_order, name_splits
-from barcast.operators.skew import large_groups
+from barcast.operators.skew import large_groups, task_count
 from barcast.plans.common import stored_runs
 from barcast.schemas import CROSS_SECTION
 from barcast.sources.inputs import read_input
@@ -50,7 +50,7 @@ def degenerate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export actual and predicted returns as a folder per experiment, its files in `seq` order."""
     rows = in_stored_order(distinct_predictions(read_input(spark, data_dir, "stored_predictions")))
-    files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SORTED_FILES)
+    files = min(task_count(spark), MAX_SORTED_FILES)
     order = "experiment", "seq"
     ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
     return Warehouse(spark, out_dir).table("scatter_series").replace(ordered, ["experiment"])

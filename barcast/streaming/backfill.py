@@ -11,7 +11,7 @@ from barcast.schemas import BAR_KEY, BAR_VALUES
 from barcast.sources.inputs import read_input
 from barcast.sources.tables import Warehouse
 from barcast.streaming import bars, outcomes, quotes
-from barcast.streaming.batches import read_arrivals
+from barcast.streaming.batches import catch_up, read_arrivals
 
 DELIVERIES = 3
 # The column by which each input table's rows are put in order of arrival.
@@ -99,7 +99,7 @@ def replay(
         for name in inputs:
             parts[name][delivery].write.parquet(f"{landing}/{name}", mode="append")
         streams = [read_arrivals(spark, f"{landing}/{name}", name) for name in inputs]
-        maintain(*streams, warehouse).trigger(availableNow=True).start().awaitTermination()
+        catch_up(spark, maintain(*streams, warehouse))
 
 
 def _in_order_of(column: str, rows: DataFrame, parts: int) -> list[DataFrame]:

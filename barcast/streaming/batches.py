@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from barcast.operators.skew import PARTITIONS_SETTING, task_count
 from barcast.schemas import INPUT_SCHEMAS
 from barcast.sources.tables import Warehouse
 
@@ -24,3 +25,15 @@ def for_each_batch(
     progress = warehouse.path_of(f"_progress/{name}")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
     return writer.foreachBatch(lambda batch, _: apply(batch))
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a stream over all that has arrived so far, and stop it."""
+    # State partitions are fixed at the first start and never merged, so keep them few if cores are.
+    configured = spark.conf.get(PARTITIONS_SETTING)
+    spark.conf.set(PARTITIONS_SETTING, min(int(configured), task_count(spark)))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, configured)
+    query.awaitTermination()
