@@ -1,12 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-# What Spark writes in the name of a partition folder for an empty value.
-EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Folder:
     """A folder on whichever file system its path names. It need not exist yet."""
@@ -16,11 +14,12 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def __iter__(self) -> Iterator[str]:
+        """The names of the folder's entries, in no particular order."""
+        if self._files.exists(self._path):
+            entries = self._files.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""

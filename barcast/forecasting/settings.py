@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 ACTIVATIONS = ("linear", "relu", "softmax")
 MAX_EXPERIMENTS = 10_000
+# Wider layers would not fit in the one task and the one row that hold a model.
+MAX_UNITS = 4096
 
 
 @dataclasses.dataclass(frozen=True)
@@ -69,7 +71,7 @@ class Settings:
         outputs = ("sigmoid",) if self.loss == "log" else ACTIVATIONS
         requirements = {
             "lookback must be at least 1": self.lookback >= 1,
-            "every layer needs at least one unit": all(units and units > 0 for units in widths),
+            f"a layer has 1 to {MAX_UNITS} units": all(n and 0 < n <= MAX_UNITS for n in widths),
             "the last layer must have one unit": widths[-1] == 1,
             "loss must be squared or log": self.loss in ("squared", "log"),
             "unknown activation": set(hidden) <= set(ACTIVATIONS) and output in outputs,

@@ -72,7 +72,7 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _editions(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if re.fullmatch(r"edition-\d{6}", name)]
+    return sorted(name for name in folder if re.fullmatch(r"edition-\d{6}", name))
 
 
 def _new_edition(spark: SparkSession, buffer_path: str) -> str:

@@ -1,13 +1,13 @@
 """Downloaded quote files. Their lines do not hold the ticker; the path does.
 
-A ticker's quotes lie in a file `<ticker>.csv`, or in any number of files inside a folder
-`ticker=<ticker>`, whose name may use percent escapes.
+A folder holds either one file `<ticker>.csv` per ticker, or one subfolder `ticker=<ticker>` with
+any number of files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.folders import EMPTY_PARTITION_VALUE
+from barcast.folders import Folder
 from barcast.operators.quotes import quote_bars
 from barcast.operators.skew import spread
 from barcast.schemas import LINE_KEY
@@ -18,9 +18,13 @@ _EXTENSION = r"\.(csv|txt)(\.gz)?\z"
 
 def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under `folder`, unchanged: `ticker, file, line`."""
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    files = text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    return files.select(_ticker_of(F.col("file")).alias("ticker"), "file", "line")
+    first_entry = next((name for name in Folder(spark, folder) if name[0] not in "._"), "")
+    if first_entry.startswith("ticker="):
+        schema, ticker = "value string, ticker string", F.coalesce("ticker", F.lit(""))
+    else:
+        schema, ticker = "value string", _without_extension(F.col("_metadata.file_name"))
+    text = spark.read.schema(schema).text(folder, lineSep="\n")
+    return text.select(ticker, "_metadata.file_path", "value").toDF("ticker", "file", "line")
 
 
 def ingest_quotes(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
@@ -50,21 +54,7 @@ def write_quote_files(lines: DataFrame, folder: str, lines_per_file: int = LINES
     )
 
 
-def _ticker_of(uri: Column) -> Column:
-    parent = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    # A folder's name is escaped twice: once when it was written, and once more inside the URI.
-    from_folder = _unescape(F.substr(parent, F.lit(len("ticker=") + 1)), times=2)
-    file_name = _unescape(F.substring_index(uri, "/", -1), times=1)
-    return (
-        F.when(~parent.startswith("ticker="), F.regexp_replace(file_name, _EXTENSION, ""))
-        .when(parent == f"ticker={EMPTY_PARTITION_VALUE}", "")
-        .otherwise(from_folder)
-    )
-
-
-def _unescape(text: Column, times: int) -> Column:
-    """Undo percent escapes. This runs for every line, so text without any skips the decoder."""
-    decoded = text
-    for _ in range(times):
-        decoded = F.url_decode(F.replace(decoded, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+def _without_extension(file_name: Column) -> Column:
+    """Spark reports the name as part of a URI, where `%` escapes but `+` stands for itself."""
+    unescaped = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(unescaped, _EXTENSION, "")

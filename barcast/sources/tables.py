@@ -49,7 +49,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
-        self._version = sum(name.startswith(_MANIFEST_PREFIX) for name in self._folder.names())
+        self._version = sum(name.startswith(_MANIFEST_PREFIX) for name in self._folder)
         self._cached: _Manifest | None = None
 
     def exists(self) -> bool:
@@ -129,7 +129,7 @@ class Table:
         """The folders of earlier versions and of writes that have not finished."""
         manifest = self._manifest()
         used = {manifest.base, *manifest.changes} if manifest else set()
-        names = [name for name in self._folder.names() if name.startswith(_DATA_PREFIX)]
+        names = sorted(name for name in self._folder if name.startswith(_DATA_PREFIX))
         return [f"{self.path}/{name}" for name in names if name not in used]
 
     def _fold_changes(self) -> None:
@@ -204,7 +204,7 @@ class Warehouse:
 
     def read_query(self, sql: str, args: dict | None = None) -> DataFrame:
         """Answer SQL text over the stored tables, which become temporary views of the session."""
-        for name in Folder(self.spark, self.path).names():
+        for name in Folder(self.spark, self.path):
             table = self.table(name)
             if table.exists():
                 table.read().createOrReplaceTempView(f"`{name}`")

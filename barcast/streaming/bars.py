@@ -10,6 +10,8 @@ from barcast.forecasting import saved
 from barcast.operators.bars import current_bars
 from barcast.operators.returns import linked_returns, revised_returns, with_returns
 from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, TICKER
+from barcast.scratch import materialize
+from barcast.session import run_together
 from barcast.sources.tables import Table, Warehouse
 from barcast.streaming.batches import for_each_batch
 
@@ -37,15 +39,18 @@ def maintain_forecasts(
     """
     recent, forecasts = warehouse.table("recent_bars"), warehouse.table("next_day_forecasts")
 
-    def remembered(tickers: DataFrame) -> DataFrame:
-        return recent.read().join(tickers, "ticker", "left_semi").select("ticker", F.inline("bars"))
-
     def apply(batch: DataFrame) -> None:
-        tickers = batch.select("ticker").distinct()
-        known = batch.unionByName(remembered(tickers)) if recent.exists() else batch
-        recent.upsert(_newest_bars(known, models), TICKER)
-        scores = saved.score_models(models, with_returns(remembered(tickers)), newest_only=True)
-        forecasts.upsert(scores, saved.MODEL_KEY)
+        if recent.exists():
+            touched = recent.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
+            batch = batch.unionByName(touched.select("ticker", F.inline("bars")))
+        newest = materialize(_newest_bars(batch, models))
+        returns = with_returns(newest.select("ticker", F.inline("bars")))
+        scores = saved.score_models(models, returns, newest_only=True)
+        run_together(
+            warehouse.spark,
+            lambda: recent.upsert(newest, TICKER),
+            lambda: forecasts.upsert(scores, saved.MODEL_KEY),
+        )
 
     return for_each_batch(loads.select(*CLOSE_COLUMNS), warehouse, "next_day_forecasts", apply)
 

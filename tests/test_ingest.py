@@ -19,13 +19,13 @@ def landed(tmp_path):
     (folder / "AA-B.csv").write_text(
         "\n".join([HEADER, quote(day(2), 110), HEADER, quote(day(1), 100)])
     )
-    (folder / "^X Y.U.csv").write_text(f"{HEADER}\n{quote(day(1), 7)}\n")
+    (folder / "^X Y+%41.U.csv").write_text(f"{HEADER}\n{quote(day(1), 7)}\n")
     return folder
 
 
 def test_ticker_comes_from_the_file_name(spark, landed):
     bars = quote_files.ingest_quotes(spark, str(landed)).select("ticker", "dt", "close").collect()
-    expected = [("AA-B", day(1), 100), ("AA-B", day(2), 110), ("^X Y.U", day(1), 7)]
+    expected = [("AA-B", day(1), 100), ("AA-B", day(2), 110), ("^X Y+%41.U", day(1), 7)]
     assert sorted(map(tuple, bars)) == expected
 
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barcast import scratch
@@ -124,6 +125,20 @@ def test_database_table_is_never_overwritten(spark, rows):
     assert set(map(tuple, stored.collect())) == {("a ", 1), (None, None)}
 
 
+def test_rows_doubled_by_a_repeated_task_are_repaired(spark, rows, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_first_attempt_twice(writer, mode):
+        save(writer, mode=mode)
+        if mode == "errorifexists":
+            save(writer, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_first_attempt_twice)
+    database = embedded_database(spark)
+    database.create_table(rows(("a", 1)), "numbers")
+    assert database.read_query(spark, "SELECT * FROM numbers").count() == 1
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch.scratch_folder(spark), scratch.scratch_folder(spark)
     root = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
