@@ -73,8 +73,8 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
 def revision_history(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Every version of every bar, numbered from 1, with the period in which it was current.
 
-    A load that repeats the values before it starts no version. A bar with more than
-    `max_group_rows` loads is worked on by many tasks.
+    A load that repeats the values before it starts no version. Where a ticker has more than
+    `max_group_rows` loads, even those of a single bar are shared among tasks.
     """
 
     def versions(rows: DataFrame, split: bool) -> DataFrame:
@@ -93,7 +93,7 @@ def revision_history(loads: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
 
     packed = F.struct(*BAR_VALUES).alias("values")
     rows = keyed_loads(loads).select(*BAR_KEY, "bar_id", "loaded_at", packed)
-    return by_group_size(rows, large_groups(rows, BAR_KEY, max_group_rows), versions)
+    return by_group_size(rows, large_groups(rows, TICKER, max_group_rows), versions)
 
 
 def bars_as_known(history: DataFrame, moment: datetime.datetime) -> DataFrame:

@@ -25,6 +25,7 @@ MAX_REFINEMENTS = 8
 # Refinement stops once a pass raises the mean similarity by less than this.
 MIN_GAIN = 0.005
 
+_BLOCK_TICKERS = 256
 _MIN_LEADERS, _MAX_LEADERS = 16, 4096
 _SKETCH_LENGTH = 1024
 _TICKERS_PER_ROUTING_TASK = 4096
@@ -38,13 +39,13 @@ def nearest_neighbours(
     """Per ticker with `min_moves` nonzero returns, `count` similar tickers by `place`.
 
     `similarity` is the exact cosine of two return series, with missing returns as 0. Only the
-    choice of neighbours is approximate, and it is exact too while the market fits in one cell.
+    choice of neighbours is approximate, and it is exact too for up to `cell_tickers` tickers.
     """
     moves = returns.where(F.col("ret") != 0)
     vectors = materialize(series_vectors(moves).where(F.size("days") >= min_moves))
     tickers = vectors.count()
     if tickers <= cell_tickers:
-        return _best(_search(vectors.withColumn("cell", F.lit(0)), count), count)
+        return _best(_search(_in_every_pairing(vectors, tickers), count), count)
 
     # Arbitrary small cells guarantee that every ticker meets enough others.
     arbitrary = F.pmod(F.xxhash64("ticker"), F.lit(max(1, tickers // (64 + 4 * count))))
@@ -100,6 +101,14 @@ def _mean_similarity(best: DataFrame) -> float:
     return best.agg(F.avg("similarity")).first()[0]
 
 
+def _in_every_pairing(vectors: DataFrame, tickers: int) -> DataFrame:
+    """Cut a small market into blocks, and give every two blocks a `cell` to meet in."""
+    blocks = max(1, math.ceil(tickers / _BLOCK_TICKERS))
+    own = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
+    cells = [F.sort_array(F.array(own, F.lit(other))) for other in range(blocks)]
+    return vectors.withColumn("cell", F.explode(F.array(*cells)))
+
+
 def _seats_by_leader(vectors: DataFrame, cell_tickers: int) -> DataFrame:
     """`ticker, cell`. Cells are split around new leaders until none is too large."""
     sketch = F.arrow_udf(_sketch, "array<float>")("days", "values").alias("sketch")

@@ -11,7 +11,7 @@ from barcast.functions.literals import literal_map
 from barcast.scratch import materialize, runs_in_one_process
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-MAX_GROUP_ROWS = 500_000
+MAX_GROUP_ROWS = 100_000
 USES_PER_SALT = 64
 MAX_SALTED_KEYS = 1000
 TASKS_PER_CORE = 2

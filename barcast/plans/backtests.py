@@ -18,20 +18,22 @@ from barcast.sources.inputs import read_input
 from barcast.sources.tables import Table, Warehouse
 
 
-def write_follow_chart(
-    predictions: DataFrame, warehouse: Warehouse, run_id: str | None = None
-) -> DataFrame:
+def store_chart(curves: DataFrame, table: Table, run_id: str | None = None) -> DataFrame:
+    """Replace a table with the runs' curves as one row per point, in a folder per experiment."""
+    points = melt_curves(backtest.only_curves(curves), [*RUN, "dt"])
+    return table.replace(points, ["experiment"], run_id)
+
+
+def write_follow_chart(predictions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store as `follow_chart` the cumulative return, forecast and profit of trading with it."""
     curves = backtest.pnl_follow(clean_runs(predictions))
-    return _store_chart(curves, warehouse.table("follow_chart"), run_id)
+    return store_chart(curves, warehouse.table("follow_chart"))
 
 
-def write_fade_chart(
-    predictions: DataFrame, warehouse: Warehouse, run_id: str | None = None
-) -> DataFrame:
+def write_fade_chart(predictions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store as `fade_chart` the same curves for trading against it, with equal and sized bets."""
     curves = backtest.fade_curves(clean_runs(predictions))
-    return _store_chart(curves, warehouse.table("fade_chart"), run_id)
+    return store_chart(curves, warehouse.table("fade_chart"))
 
 
 def follow_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,8 +118,3 @@ def long_short_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year, trade every ticker with the experiment that forecast it best the year before."""
     return portfolios.walk_forward_selection(stored_runs(spark, data_dir))
-
-
-def _store_chart(curves: DataFrame, table: Table, run_id: str | None) -> DataFrame:
-    points = melt_curves(backtest.only_curves(curves), [*RUN, "dt"])
-    return table.replace(points, ["experiment"], run_id)

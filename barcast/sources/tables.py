@@ -3,12 +3,14 @@
 A write goes to a new folder, and only then is a small manifest added that names the folders making
 up the table. A job that stops at any point therefore leaves the previous version readable, and a
 DataFrame that was read earlier stays valid. Nothing is ever deleted: `Table.unused_folders` lists
-what a retention job may remove. A table has one writer at a time.
+what a retention job may remove. A table is meant to have one writer at a time; a write that finds
+itself overtaken by another fails.
 """
 
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -22,15 +24,17 @@ from barcast.scratch import scratch_folder
 from barcast.session import run_together
 
 MAX_CHANGE_SETS = 16
-_MANIFEST_PREFIX = "_manifest-"
 _DATA_PREFIX = "data-"
 
 
 @dataclasses.dataclass(frozen=True)
 class _Manifest:
-    schema: dict
-    partition_by: Sequence[str]
-    base: str
+    """One version of a table: a base folder, and the change sets to apply to it in order."""
+
+    version: int = 0
+    schema: dict | None = None
+    partition_by: Sequence[str] = ()
+    base: str | None = None
     changes: Sequence[str] = ()
     keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
@@ -49,43 +53,44 @@ class Table:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
-        self._version = sum(name.startswith(_MANIFEST_PREFIX) for name in self._folder)
-        self._cached: _Manifest | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._manifest() is not None
-
-    def has_label(self, label: str | None) -> bool:
-        """Whether a write with this label has finished."""
-        return label is not None and self.exists() and label in self._manifest().labels
+        return self._has_version(1)
 
     def read(self) -> DataFrame:
         """The current rows. Stored rows that no upsert touched are not regrouped."""
-        manifest = self._manifest()
-        if manifest is None:
+        current = self._manifest()
+        if not current.version:
             raise FileNotFoundError(f"No table at {self.path}")
-        if not manifest.keys:
-            return self._scan_all(manifest, [manifest.base, *manifest.changes]).drop("_written")
-        keys = list(manifest.keys)
-        base = self._scan(manifest, manifest.base)
-        changes = self._scan_all(manifest, manifest.changes)
-        touched = changes.select(keys)
-        if manifest.precedence:
-            rivals = base.join(touched, keys, "left_semi")
-            changes = changes.unionByName(rivals, allowMissingColumns=True)
-        if manifest.precedence or len(manifest.changes) > 1:
-            changes = _winners(changes, manifest)
-        untouched = base.join(touched, keys, "left_anti")
-        return untouched.unionByName(changes.drop("_written")).select(base.columns)
+        base = self._scan(current, current.base)
+        if not current.changes:
+            return base
+        changes, keys = self._scan_changes(current), list(current.keys)
+        if not keys:
+            return base.unionByName(changes)
+        untouched = base.join(changes, keys, "left_anti")
+        if current.precedence:
+            rivals = base.join(changes, keys, "left_semi")
+            winners = latest_per_key(changes.unionByName(rivals), keys, current.precedence)
+        else:
+            winners = self._net_changes(current)
+        return untouched.unionByName(winners).select(base.columns)
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), label: str | None = None
     ) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        if not self.has_label(label):
-            folder = self._write(rows, partition_by)
-            self._commit(_Manifest(rows.schema.jsonValue(), partition_by, folder), label)
+        current = self._manifest()
+        if label not in current.labels:
+            fresh = _Manifest(
+                version=current.version,
+                schema=rows.schema.jsonValue(),
+                partition_by=partition_by,
+                base=self._write(rows, partition_by),
+                labels=current.labels,
+            )
+            self._commit(fresh, label)
         return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -104,20 +109,20 @@ class Table:
         `rows` hold each key once and no null key. With `precedence`, the row that is greatest in
         those columns wins, whenever it was written.
         """
-        manifest = self._manifest()
-        if manifest is None:
-            self._commit(_Manifest(rows.schema.jsonValue(), (), self._write(rows, ())), label)
+        current = self._manifest()
+        if label in current.labels:
             return
-        if self.has_label(label):
+        if not current.version:
+            self.replace(rows, label=label)
             return
-        rule = {"keys": list(keys), "precedence": list(precedence)}
-        if manifest.changes and dataclasses.replace(manifest, **rule) != manifest:
+        keyed = dataclasses.replace(current, keys=list(keys), precedence=list(precedence))
+        if current.changes and keyed != current:
             raise ValueError(f"{self.path} has pending changes under other keys; compact it first")
-        stored_types = _column_types(StructType.fromJson(manifest.schema))
+        stored_types = _column_types(StructType.fromJson(current.schema))
         if _column_types(rows.schema) != stored_types:
             raise ValueError(f"{self.path} has the columns {stored_types}, not {rows.dtypes}")
-        changes = [*manifest.changes, self._write(rows, manifest.partition_by)]
-        self._commit(dataclasses.replace(manifest, changes=changes, **rule), label)
+        changes = [*current.changes, self._write(rows, current.partition_by)]
+        self._commit(dataclasses.replace(keyed, changes=changes), label)
         if len(changes) > MAX_CHANGE_SETS:
             self._fold_changes()
 
@@ -127,25 +132,23 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of writes that have not finished."""
-        manifest = self._manifest()
-        used = {manifest.base, *manifest.changes} if manifest else set()
-        names = sorted(name for name in self._folder if name.startswith(_DATA_PREFIX))
-        return [f"{self.path}/{name}" for name in names if name not in used]
+        current = self._manifest()
+        written = {name for name in self._folder if name.startswith(_DATA_PREFIX)}
+        unused = written - {current.base, *current.changes}
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _fold_changes(self) -> None:
         """Keep reads short. The base is rewritten only once the changes rival it in size."""
-        manifest = self._manifest()
-        changed_bytes = sum(map(self._folder.size_of, manifest.changes))
-        if 4 * changed_bytes > self._folder.size_of(manifest.base):
+        current = self._manifest()
+        changed_bytes = sum(map(self._folder.size_of, current.changes))
+        if 4 * changed_bytes > self._folder.size_of(current.base):
             self.compact()
-            return
-        changes = self._scan_all(manifest, manifest.changes)
-        folded = _winners(changes, manifest) if manifest.keys else changes
-        folder = self._write(folded.drop("_written"), manifest.partition_by)
-        self._commit(dataclasses.replace(manifest, changes=[folder]), None)
+        else:
+            folded = self._write(self._net_changes(current), current.partition_by)
+            self._commit(dataclasses.replace(current, changes=[folded]), None)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"{_DATA_PREFIX}{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
@@ -153,27 +156,40 @@ class Table:
         schema = StructType.fromJson(manifest.schema)
         return read_parquet(self.spark, f"{self.path}/{folder}", schema, manifest.partition_by)
 
-    def _scan_all(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
-        scans = [
-            self._scan(manifest, folder).withColumn("_written", F.lit(order))
-            for order, folder in enumerate(folders)
-        ]
+    def _scan_changes(self, manifest: _Manifest) -> DataFrame:
+        scans = [self._scan(manifest, folder) for folder in manifest.changes]
         return reduce(DataFrame.unionByName, scans)
 
-    def _manifest(self) -> _Manifest | None:
-        while self._folder.has(_manifest_name(self._version + 1)):
-            self._version += 1
-            self._cached = None
-        if self._version and self._cached is None:
-            text = self._folder.read_text(_manifest_name(self._version))
-            self._cached = _Manifest(**json.loads(text))
-        return self._cached
+    def _net_changes(self, manifest: _Manifest) -> DataFrame:
+        """All change sets as one."""
+        if not manifest.keys or len(manifest.changes) == 1:
+            return self._scan_changes(manifest)
+        numbered = [
+            self._scan(manifest, folder).withColumn("_written", F.lit(number))
+            for number, folder in enumerate(manifest.changes)
+        ]
+        changes, order = reduce(DataFrame.unionByName, numbered), manifest.precedence
+        return latest_per_key(changes, manifest.keys, order or ["_written"]).drop("_written")
+
+    def _has_version(self, version: int) -> bool:
+        return self._folder.has(_manifest_name(version))
+
+    def _manifest(self) -> _Manifest:
+        """The newest manifest. A stream leaves very many, so it is found by halving."""
+        absent = 1
+        while self._has_version(absent):
+            absent *= 2
+        newest = bisect_left(range(1, absent), True, key=lambda n: not self._has_version(n))
+        if not newest:
+            return _Manifest()
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(newest))))
 
     def _commit(self, manifest: _Manifest, label: str | None) -> None:
-        previous = self._manifest()
-        labels = [*(previous.labels if previous else ()), *([] if label is None else [label])]
-        text = json.dumps(dataclasses.asdict(manifest) | {"labels": labels})
-        self._folder.create_text(_manifest_name(self._version + 1), text)
+        """Store `manifest` as the version after the one that it was derived from."""
+        labels = [*manifest.labels] if label is None else [*manifest.labels, label]
+        following = dataclasses.replace(manifest, version=manifest.version + 1, labels=labels)
+        text = json.dumps(dataclasses.asdict(following))
+        self._folder.create_text(_manifest_name(following.version), text)
 
 
 class Warehouse:
@@ -224,12 +240,8 @@ def read_parquet(
 
 
 def _manifest_name(version: int) -> str:
-    return f"{_MANIFEST_PREFIX}{version:06d}.json"
+    return f"_manifest-{version:06d}.json"
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _winners(changes: DataFrame, manifest: _Manifest) -> DataFrame:
-    return latest_per_key(changes, manifest.keys, manifest.precedence or ["_written"])

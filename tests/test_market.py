@@ -91,6 +91,12 @@ def test_neighbours_in_a_small_market_are_exact(spark, odd_dir, odd_duck):
     assert share_of_close_neighbours(found, matrix.loc[:, (matrix != 0).sum() >= 100], 1e-12) == 1
 
 
+def test_neighbours_are_exact_across_blocks(spark):
+    series = sectors(70, 8, 120)
+    found = neighbours.nearest_neighbours(returns(spark, series)).toPandas()
+    assert share_of_close_neighbours(found, pd.DataFrame(series).fillna(0), 1e-12) == 1
+
+
 def test_neighbours_are_found_across_cells_even_among_many_copies(spark):
     series = sectors(50, 8, 150)
     series |= {f"COPY{n}": series["S0-0"] for n in range(200)}

@@ -42,6 +42,21 @@ def test_failed_write_leaves_the_table_as_it_was(warehouse, rows, write):
     assert content(warehouse.table("t")) == [("a", 1)]
 
 
+def test_overtaken_write_fails_instead_of_losing_the_other(warehouse, rows, monkeypatch):
+    slow = warehouse.table("t")
+    slow.replace(rows(("a", 1)))
+    write = slow._write
+
+    def write_while_another_commits(*arguments):
+        warehouse.table("t").append(rows(("b", 2)))
+        return write(*arguments)
+
+    monkeypatch.setattr(slow, "_write", write_while_another_commits)
+    with pytest.raises(FileExistsError):
+        slow.append(rows(("c", 3)))
+    assert content(slow) == [("a", 1), ("b", 2)]
+
+
 def test_later_upsert_wins_even_with_null(warehouse, rows):
     stored = warehouse.table("t")
     for change in (rows(("a", 1), ("b", 1)), rows(("b", 2), ("c", 2)), rows(("c", None)), rows()):
