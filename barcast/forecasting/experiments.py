@@ -17,16 +17,11 @@ from barcast.operators.samples import (
     to_sequences,
     validation_tail,
 )
-from barcast.schemas import TICKER
+from barcast.schemas import RUN, TICKER
 
 
 def experiment_samples(series: DataFrame, grid: Sequence[Settings]) -> DataFrame:
-    """Every experiment's windows of every series, labelled and split by time."""
-    return split_windows(to_sequences(series, ["ret"]), grid, TICKER)
-
-
-def split_windows(sequences: DataFrame, grid: Sequence[Settings], keys: Sequence[str]) -> DataFrame:
-    """`experiment, *keys, start_dt, dt, split, x, label` from labelled one-step sequences.
+    """`experiment, ticker, start_dt, dt, split, x, label`: every experiment's windows.
 
     Each series is sorted once for the whole grid, and each window is cut once for all the
     experiments that share its lookback.
@@ -40,10 +35,11 @@ def split_windows(sequences: DataFrame, grid: Sequence[Settings], keys: Sequence
         for lookback in sorted(lookbacks)
     ]
     held_back = literal_map({each.experiment: each.validation_split for each in grid}, "double")
-    windows = chronological_split(lookback_windows(sequences, sorted(lookbacks), keys))
+    sequences = to_sequences(series, ["ret"])
+    windows = chronological_split(lookback_windows(sequences, sorted(lookbacks)))
     named = windows.withColumn("experiment", F.explode(F.coalesce(*users).cast("array<string>")))
     samples = validation_tail(named, held_back[F.col("experiment")])
-    return samples.select("experiment", *keys, "start_dt", "dt", "split", "x", "label")
+    return samples.select(*RUN, "start_dt", "dt", "split", "x", "label")
 
 
 def yearly_windows(series: DataFrame, lookback: int) -> DataFrame:

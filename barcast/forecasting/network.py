@@ -193,11 +193,11 @@ def _lstm_backward(
             of_output = u @ sums[t]
             if len(from_above) > 1:
                 of_output += from_above[t - 1]
-    by_sample = np.concatenate(sums, axis=-1).mT
-    np.matmul(np.concatenate(inputs, axis=-1), by_sample, out=gradient[0])
+    by_sample = _side_by_side(sums).mT
+    np.matmul(_side_by_side(inputs), by_sample, out=gradient[0])
     if len(gates) > 1:
         later = by_sample[..., gates.shape[-1] :, :]
-        np.matmul(np.concatenate(hidden[:-1], axis=-1), later, out=gradient[1])
+        np.matmul(_side_by_side(hidden[:-1]), later, out=gradient[1])
     return sums
 
 
@@ -208,6 +208,11 @@ def _by_gate(sums: np.ndarray) -> np.ndarray:
     return blocks.transpose(lead, *range(lead), lead + 1, lead + 2)
 
 
+def _side_by_side(steps: np.ndarray) -> np.ndarray:
+    """The samples of all steps as one row of samples, so that one product sums over both."""
+    return steps[0] if len(steps) == 1 else np.concatenate(steps, axis=-1)
+
+
 def _activate(z: np.ndarray, activation: str) -> np.ndarray:
     if activation == "relu":
         return np.maximum(z, 0)

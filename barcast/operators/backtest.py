@@ -22,7 +22,10 @@ BASIS_POINTS = 10_000
 
 
 def cumulative_curves(runs: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
-    """Add `cum_actual` and `cum_predict`. Sums skip nulls and are null before their first term."""
+    """Add `cum_actual` and `cum_predict`, the sums of `ret` and `prediction` through each date.
+
+    Sums skip nulls and are null before their first term.
+    """
     return _curves(runs, keys, {})
 
 
@@ -220,7 +223,7 @@ def _curves(
     runs: DataFrame, keys: Sequence[str], profits: Mapping[str, Column], signal_lag: int = 1
 ) -> DataFrame:
     terms = {"cum_actual": F.col("ret"), "cum_predict": F.col("prediction"), **profits}
-    frame = so_far(keys)
+    frame = by_date(keys)
     return (
         with_stance(runs.withColumns(finite_columns("ret", "prediction")), signal_lag, keys)
         .withColumns({name: F.sum(term).over(frame) for name, term in terms.items()})

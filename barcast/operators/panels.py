@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators.bars import traded_by
 from barcast.operators.funds import FUND_DAY
+from barcast.operators.samples import lookback_windows
 from barcast.operators.skew import fan_out_join, lookup
 from barcast.schemas import BAR_KEY, TICKER
 
@@ -29,24 +30,44 @@ def return_panels(features: DataFrame, stock_returns: DataFrame) -> DataFrame:
         "fund", F.size("tickers").alias("width"), F.posexplode("tickers").alias("slot", "ticker")
     )
     cells = F.sort_array(F.collect_list(F.struct("slot", "ret"))).alias("cells")
-    days = fan_out_join(slots, stock_returns.select(*BAR_KEY, "ret")).groupBy(*FUND_DAY, "width")
-    rets = _in_slots(F.col("cells"), F.col("width")).alias("rets")
-    return days.agg(cells).select(*FUND_DAY, rets)
+    return (
+        fan_out_join(slots, stock_returns.select(*BAR_KEY, "ret"))
+        .groupBy(*FUND_DAY)
+        .agg(cells, F.max("width").alias("width"))
+        .select(*FUND_DAY, _in_slots(F.col("cells"), F.col("width")).alias("rets"))
+    )
 
 
-def labelled_panels(
-    features: DataFrame, stock_returns: DataFrame, fund_returns: DataFrame
+def panel_windows(
+    features: DataFrame, stock_returns: DataFrame, fund_returns: DataFrame, steps: int
 ) -> DataFrame:
-    """`fund, dt, rets, label` for every bar of a fund with features; `label` is its next return."""
+    """`lookback_windows` over the bars of each fund with features, labelled with its next return.
+
+    Every step of `x` holds the features' returns on that date. The windows are cut from dates
+    alone and filled in afterwards, so that no task has to sort a wide fund's whole panel.
+    """
     bars = fund_returns.select("ticker", "dt", "next_ret").toDF(*FUND_DAY, "label")
-    widths = features.select("fund", F.size("tickers").alias("width"))
+    dated = bars.join(features.select("fund", F.size("tickers").alias("width")), "fund")
+    windows = lookback_windows(dated.withColumn("x", F.array("dt")), steps, ["fund"])
+    panels = return_panels(features, stock_returns).withColumnRenamed("dt", "step_dt")
+    rets = F.coalesce("rets", _nulls(F.col("width"))).cast("array<float>").alias("rets")
     return (
-        bars.join(widths, "fund")
-        .join(return_panels(features, stock_returns), list(FUND_DAY), "left")
-        .select(*FUND_DAY, F.coalesce("rets", _nulls(F.col("width"))).alias("rets"), "label")
+        windows.withColumn("step_dt", F.explode("x"))
+        .join(panels, ["fund", "step_dt"], "left")
+        .groupBy(windows.drop("x", "width").columns)
+        .agg(F.sort_array(F.collect_list(F.struct("step_dt", rets))).rets.alias("x"))
     )
 
 
+def missing_as_zero(windows: DataFrame) -> DataFrame:
+    """Count a feature without a return as unchanged, so that one gap does not cost the window."""
+
+    def filled(step: Column) -> Column:
+        return F.transform(step, lambda ret: F.coalesce(ret, F.lit(0).cast("float")))
+
+    return windows.withColumn("x", F.transform("x", filled))
+
+
 def _in_slots(cells: Column, width: Column) -> Column:
     """Spread sorted `slot, ret` cells over `width` places, in time linear in the width."""
 

@@ -14,6 +14,7 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_GROUP_ROWS = 100_000
 USES_PER_SALT = 64
 MAX_SALTED_KEYS = 1000
+MAX_SALTS = 1000
 TASKS_PER_CORE = 2
 
 
@@ -58,16 +59,16 @@ def fan_out_join(
     """Inner join that gives every row of `uses` a copy of its key's rows in `series`.
 
     A stock that is in a third of all funds has few input rows but a huge output, which adaptive
-    execution cannot see coming. The most used keys are therefore salted, so that a task serves
-    about `uses_per_salt` of their uses. Every other key has too small a share to matter, and takes
-    a plain join that keeps the partitioning of `series`.
+    execution cannot see coming. The most used keys therefore get a salt for every `uses_per_salt`
+    uses. All others take a plain join that keeps the partitioning of `series`. The two maxima only
+    limit the salting, never the result: beyond them a key or salt has under 0.1% of the uses.
     """
     counts = uses.dropna(subset=key).groupBy(key).count().where(F.col("count") > uses_per_salt)
     most_used = counts.orderBy(F.desc("count"), key).take(MAX_SALTED_KEYS)
     if not most_used:
         return uses.join(series, key)
 
-    salts_by_key = {name: math.ceil(count / uses_per_salt) for name, count in most_used}
+    salts_by_key = {name: min(math.ceil(n / uses_per_salt), MAX_SALTS) for name, n in most_used}
     is_salted, salts = F.col(key).isin(*salts_by_key), literal_map(salts_by_key, "int")[F.col(key)]
     own_salt = F.pmod(F.hash(*uses.columns), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

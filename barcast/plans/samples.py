@@ -48,13 +48,12 @@ def panel_sequences(
     cutoff: datetime.date = common.HISTORY_CUTOFF,
 ) -> DataFrame:
     """Build many-feature sequences from member returns, labelled with the fund's next return."""
-    labelled = panels.labelled_panels(
+    windows = panels.panel_windows(
         common.panel_features(spark, data_dir, cutoff),
         slice_dates(common.stock_returns(spark, data_dir), after=cutoff),
         slice_dates(common.fund_returns(spark, data_dir), after=cutoff),
+        lookback,
     )
-    sequences = samples.to_sequences(labelled, F.col("rets"))
-    windows = samples.lookback_windows(sequences, lookback, ["fund"])
     return windows.select("fund", "dt", "start_dt", "x", F.col("label").cast("float"))
 
 

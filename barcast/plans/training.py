@@ -18,9 +18,9 @@ from barcast.forecasting.pooled import fit_pooled
 from barcast.forecasting.presets import PRESETS
 from barcast.forecasting.score import predict, predict_shared
 from barcast.forecasting.settings import Settings
-from barcast.functions.numbers import or_zero
 from barcast.operators import panels
-from barcast.operators.samples import align_labels, to_sequences
+from barcast.operators.samples import align_labels, chronological_split, validation_tail
+from barcast.operators.scores import attach_predictions
 from barcast.operators.series import slice_dates
 from barcast.plans import common
 from barcast.plans.returns import fund_return_tables
@@ -53,12 +53,14 @@ def train_experiment(
     settings: Settings,
     after: datetime.date = common.STUDY_AFTER,
     before: datetime.date = common.STUDY_BEFORE,
+    align: str = "end",
 ) -> DataFrame:
     """Fit a forecaster per fund on the stored return tables, and return all its predictions.
 
     Stores `<experiment>_models`, `<experiment>_history` with every epoch's losses, and
     `<experiment>_predictions`. The rows that are not test data are then published under `results`;
-    if the experiment is already there, the job fails before it changes anything.
+    if the experiment is already there, the job fails before it changes anything. With
+    `align="start"`, they are published on their window's first date, like older result tables.
     """
     results = warehouse.path_of("results")
     require_unpublished(warehouse.spark, results, settings.experiment)
@@ -74,7 +76,10 @@ def train_experiment(
         lambda: _store(warehouse, settings, "predictions", scored),
         lambda: _store(warehouse, settings, "history", loss_history(models)),
     )
-    write_predictions(predictions.where(F.col("split") != "test"), results)
+    in_sample = predictions.where(F.col("split") != "test")
+    if align != "end":
+        in_sample = attach_predictions(labels, in_sample.withColumnRenamed("dt", "end_dt"), align)
+    write_predictions(in_sample, results)
     return predictions.drop("experiment")
 
 
@@ -127,13 +132,14 @@ def train_panel_forecaster(
     warehouse, keys = Warehouse(spark, out_dir), ["fund"]
     period = common.HISTORY_CUTOFF, common.STUDY_BEFORE
     features = common.panel_features(spark, data_dir, common.HISTORY_CUTOFF)
-    labelled = panels.labelled_panels(
+    windows = panels.panel_windows(
         features,
         slice_dates(common.stock_returns(spark, data_dir), *period),
         slice_dates(common.fund_returns(spark, data_dir), *period),
+        settings.lookback,
     )
-    sequences = to_sequences(labelled, F.transform("rets", lambda ret: or_zero(ret)))
-    samples = materialize(experiments.split_windows(sequences, [settings], keys))
+    split = validation_tail(chronological_split(windows), settings.validation_split)
+    samples = materialize(panels.missing_as_zero(split).select(*keys, "dt", "split", "x", "label"))
     fitted = fit_forecasters(samples, [settings], keys).join(features, keys, "left")
     scored = predict(samples, _store(warehouse, settings, "models", fitted), keys)
     return _store(warehouse, settings, "predictions", _result_columns(scored, keys))

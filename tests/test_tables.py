@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from barcast import scratch
 from barcast.sources import tables
 from barcast.sources.database import embedded_database
-from barcast.sources.results import published_experiments, read_predictions, write_predictions
-from tests.building import day, table
+from barcast.sources.results import (
+    published_experiments,
+    read_predictions,
+    write_predictions,
+    write_predictions_to_database,
+)
+from tests.building import RUN_SCHEMA, day, table
 
 
 @pytest.fixture
@@ -114,13 +119,23 @@ def test_sql_sees_the_current_tables(warehouse, rows):
     assert [row.key for row in answer.collect()] == ["b"]
 
 
-def test_published_results_are_never_overwritten(spark, tmp_path):
-    def results(*names):
-        schema = "experiment string, ticker string, dt date, ret double, prediction float"
-        return table(
-            spark, schema, [(name, "A", day(n), 0.1, 0.5) for name in names for n in (5, 2)]
-        )
+@pytest.fixture
+def results(spark):
+    def of(*names):
+        rows = [(name, "A", day(n), 0.1, 0.5) for name in names for n in (5, 2)]
+        return table(spark, RUN_SCHEMA, rows)
+
+    return of
+
+
+def test_database_table_is_named_after_the_experiment(spark, results):
+    database = embedded_database(spark)
+    write_predictions_to_database(results('Two "day"', "other"), 'Two "day"', database)
+    stored = database.read_query(spark, 'SELECT "row_index", "dt" FROM "Two ""day"""')
+    assert sorted(map(tuple, stored.collect())) == [(0, day(2)), (1, day(5))]
+
 
+def test_published_results_are_never_overwritten(spark, tmp_path, results):
     folder = str(tmp_path)
     write_predictions(results("01", "a/b"), folder)
     with pytest.raises(FileExistsError, match="a/b"):

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from barcast.forecasting import experiments, fit, pooled, score
 from barcast.forecasting.presets import PRESETS
 from barcast.plans import common, steps, training
-from tests.building import column, day, returns
+from barcast.plans.returns import fund_return_tables
+from barcast.sources.results import read_predictions
+from tests.building import column, day, loads, returns
 from tests.comparing import ask, assert_same_rows
 from tests.expected_samples import assert_same_frames, expected_windows, relative_fitted_error
 
@@ -52,6 +54,16 @@ def test_experiment_is_trained_stored_and_published_once(
         training.train_experiment(warehouse, settings)
 
 
+def test_older_layout_publishes_each_prediction_on_its_first_date(spark, warehouse):
+    bars = loads(spark, [(n, "f", day(n), 10.0 + n * n) for n in range(30)])
+    _, labels = warehouse.replace_tables(fund_return_tables(bars))
+    predictions = training.train_experiment(warehouse, SMALL.but(lookback=5), align="start")
+    published = read_predictions(spark, warehouse.path_of("results"))
+    assert column(published, "dt", "row_index") == [day(n) for n in range(20)]
+    assert column(published, "ret") == column(labels, "ret")[:20]
+    assert column(published, "prediction") == column(predictions, "prediction")[:20]
+
+
 @pytest.mark.parametrize(
     "fit_models",
     [lambda s: fit.fit_forecasters(s, [SMALL]), lambda s: pooled.fit_pooled(s, SMALL, 100)],
