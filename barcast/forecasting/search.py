@@ -40,7 +40,7 @@ def trial_grid(experiments: Sequence[Settings]) -> list[Settings]:
 
 
 def shared_windows(series: DataFrame, trials: Sequence[Settings]) -> DataFrame:
-    """Complete windows of the longest lookback, so that all trials are judged on the same days."""
+    """Complete windows of the longest lookback, so that all trials are scored on the same days."""
     longest = max((trial.lookback for trial in trials), default=1)
     windows = lookback_windows(to_sequences(series, ["ret"]), longest)
     samples = complete_samples(validation_tail(chronological_split(windows)))

@@ -16,7 +16,7 @@ _GRADIENT_TOLERANCE = 1e-13
 def blend_weights(runs: DataFrame, min_days: int = MIN_BLEND_DAYS) -> DataFrame:
     """Per ticker, non-negative weights that sum to 1 and minimise the blended squared error.
 
-    Runs with `min_days` scored training rows take part, and are judged on the dates that all of
+    Runs with `min_days` scored training rows take part, and are scored on the dates that all of
     them have. A task holds one calendar-long vector per experiment.
     """
 

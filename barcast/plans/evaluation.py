@@ -1,4 +1,4 @@
-"""Jobs that judge the stored predictions as forecasts."""
+"""Jobs that evaluate the stored predictions as forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
