@@ -17,6 +17,7 @@ from barcast.operators.samples import (
     to_sequences,
     validation_tail,
 )
+from barcast.operators.skew import spread
 from barcast.schemas import RUN, TICKER
 
 
@@ -35,6 +36,9 @@ def experiment_samples(series: DataFrame, grid: Sequence[Settings]) -> DataFrame
         for lookback in sorted(lookbacks)
     ]
     held_back = literal_map({each.experiment: each.validation_split for each in grid}, "double")
+    if len(grid) > 1:
+        # A grid multiplies each task's rows, which adaptive execution cannot see coming.
+        series = spread(series, TICKER)
     sequences = to_sequences(series, ["ret"])
     windows = chronological_split(lookback_windows(sequences, sorted(lookbacks)))
     named = windows.withColumn("experiment", F.explode(F.coalesce(*users).cast("array<string>")))
@@ -44,7 +48,8 @@ def experiment_samples(series: DataFrame, grid: Sequence[Settings]) -> DataFrame
 
 def yearly_windows(series: DataFrame, lookback: int) -> DataFrame:
     """`ticker, year, dt, x, label` for all windows, with the `label_year` that settles each."""
-    dated = series.withColumn("label_year", F.year(F.lead("dt").over(by_date(TICKER))))
+    label_year = F.year(F.lead("dt").over(by_date(TICKER)))
+    dated = spread(series, TICKER).withColumn("label_year", label_year)
     windows = lookback_windows(to_sequences(dated, ["ret"]), lookback)
     return windows.select("ticker", F.year("dt").alias("year"), "dt", "x", "label", "label_year")
 

@@ -21,7 +21,8 @@ from barcast.operators.samples import (
     to_sequences,
     validation_tail,
 )
-from barcast.schemas import RUN
+from barcast.operators.skew import spread
+from barcast.schemas import RUN, TICKER
 from barcast.scratch import materialize
 
 REDUCTION = 3
@@ -42,7 +43,7 @@ def trial_grid(experiments: Sequence[Settings]) -> list[Settings]:
 def shared_windows(series: DataFrame, trials: Sequence[Settings]) -> DataFrame:
     """Complete windows of the longest lookback, so that all trials are scored on the same days."""
     longest = max((trial.lookback for trial in trials), default=1)
-    windows = lookback_windows(to_sequences(series, ["ret"]), longest)
+    windows = lookback_windows(to_sequences(spread(series, TICKER), ["ret"]), longest)
     samples = complete_samples(validation_tail(chronological_split(windows)))
     return samples.select("ticker", "dt", "split", "x", "label")
 

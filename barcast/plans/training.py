@@ -70,7 +70,7 @@ def train_experiment(
     )
     samples = experiments.experiment_samples(align_labels(inputs, labels), [settings])
     models = _store(warehouse, settings, "models", fit_forecasters(samples, [settings]))
-    scored = experiments.as_results(predict(samples, models))
+    scored = experiments.as_results(predict(samples, models, TICKER))
     predictions, _ = run_together(
         warehouse.spark,
         lambda: _store(warehouse, settings, "predictions", scored),
@@ -155,7 +155,7 @@ def train_direction_classifier(
     samples = experiments.experiment_samples(up_days, [settings])
     models = _store(warehouse, settings, "models", fit_forecasters(samples, [settings]))
     p_up = F.col("prediction").alias("p_up")
-    scored = predict(samples, models).select(*BAR_KEY, "split", "label", p_up)
+    scored = predict(samples, models, TICKER).select(*BAR_KEY, "split", "label", p_up)
     return _store(warehouse, settings, "predictions", scored)
 
 
