@@ -18,11 +18,10 @@ TRAIN_FRACTION = 0.67
 VALIDATION_FRACTION = 0.1
 
 
-def to_sequences(rows: DataFrame, features: Sequence[str] | Column) -> DataFrame:
-    """Add `x`, a sequence of one time step, from the named columns or from an array column."""
-    if not isinstance(features, Column):
-        features = F.array(*[f"`{name.replace('`', '``')}`" for name in features])
-    return rows.withColumn("x", F.array(features.cast("array<float>")))
+def to_sequences(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add `x`, a sequence of one time step that holds the named columns."""
+    quoted = ["`" + name.replace("`", "``") + "`" for name in features]
+    return rows.withColumn("x", F.array(F.array(*quoted).cast("array<float>")))
 
 
 def lookback_windows(

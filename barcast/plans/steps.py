@@ -29,7 +29,9 @@ def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived downloads to files, and read every quote in them as a typed bar."""
     landed = f"{scratch_folder(spark)}/quotes"
     quote_files.write_quote_files(read_input(spark, data_dir, "quote_lines"), landed)
-    return quote_files.ingest_quotes(spark, landed, strict=False)
+    return quote_files.ingest_quotes(
+        spark, landed, strict=False, line_break=quote_files.RESTORED_LINE_BREAK
+    )
 
 
 def write_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

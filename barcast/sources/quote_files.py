@@ -13,26 +13,33 @@ from barcast.operators.skew import spread
 from barcast.schemas import LINE_KEY
 
 LINES_PER_FILE = 100_000
+# An archived line may hold a CR, so restored files must be read with exactly this line break.
+RESTORED_LINE_BREAK = "\n"
 _EXTENSION = r"\.(csv|txt)(\.gz)?\z"
 
 
-def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under `folder`, unchanged: `ticker, file, line`."""
+def read_quote_files(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
+    """Every line of every file under `folder`, unchanged: `ticker, file, line`.
+
+    Lines end at `line_break`, or by default at LF, CR or both.
+    """
     first_entry = next((name for name in Folder(spark, folder) if name[0] not in "._"), "")
     if first_entry.startswith("ticker="):
         schema, ticker = "value string, ticker string", F.coalesce("ticker", F.lit(""))
     else:
         schema, ticker = "value string", _without_extension(F.col("_metadata.file_name"))
-    text = spark.read.schema(schema).text(folder, lineSep="\n")
+    text = spark.read.schema(schema).text(folder, lineSep=line_break)
     return text.select(ticker, "_metadata.file_path", "value").toDF("ticker", "file", "line")
 
 
-def ingest_quotes(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
+def ingest_quotes(
+    spark: SparkSession, folder: str, strict: bool = True, line_break: str | None = None
+) -> DataFrame:
     """One typed bar per quote in the files under `folder`, repeats included.
 
-    A line without seven fields fails the job unless `strict` is turned off.
+    A line that is neither a quote nor a header fails the job unless `strict` is turned off.
     """
-    return quote_bars(read_quote_files(spark, folder), strict)
+    return quote_bars(read_quote_files(spark, folder, line_break), strict)
 
 
 def write_quote_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
@@ -50,7 +57,7 @@ def write_quote_files(lines: DataFrame, folder: str, lines_per_file: int = LINES
         .sortWithinPartitions("ticker", *LINE_KEY)
         .select("ticker", "line")
         .write.partitionBy("ticker")
-        .text(folder, lineSep="\n")
+        .text(folder, lineSep=RESTORED_LINE_BREAK)
     )
 
 

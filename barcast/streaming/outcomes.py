@@ -71,7 +71,7 @@ def maintain_outcomes(
 
 def _touched_months(new_scores: DataFrame, new_bars: DataFrame, returns: DataFrame) -> DataFrame:
     """A bar settles the scores of its own date and of the bar before it."""
-    settling = returns.join(new_bars, list(BAR_KEY), "left_semi")
+    settling = returns.join(new_bars.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
     dates = settling.select("ticker", F.explode(F.array("dt", "previous_dt")).alias("end_dt"))
     ends = dates.unionByName(new_scores.select("ticker", "end_dt"))
     return ends.select("ticker", F.trunc("end_dt", "month").alias("month_start")).distinct()

@@ -29,18 +29,32 @@ def test_ticker_comes_from_the_file_name(spark, landed):
     assert sorted(map(tuple, bars)) == expected
 
 
-@pytest.mark.parametrize("line", ["", "2010-01-01,1,2,3,4,5", "2010-01-01,1,2,3,4,5,6,7"])
-def test_wrong_field_count_fails_even_a_count(spark, landed, line):
+def test_windows_line_breaks_are_understood(spark, tmp_path):
+    (tmp_path / "A.csv").write_bytes(f"{HEADER}\r\n{quote(day(1), 7)}\r\n".encode())
+    assert column(quote_files.ingest_quotes(spark, str(tmp_path)), "adj_close") == [7]
+
+
+@pytest.mark.parametrize(
+    "line", ["", "2010-01-01,1,2,3,4,5", "2010-01-01,1,2,3,4,5,6,7", "2010-01-01,1,2,3,null,5,6"]
+)
+def test_unusable_line_fails_even_a_count(spark, landed, line):
     (landed / "BAD.csv").write_text(f"{HEADER}\n{line}\n")
-    with pytest.raises(PySparkException, match="BAD without seven fields"):
+    with pytest.raises(PySparkException, match="line of BAD"):
         quote_files.ingest_quotes(spark, str(landed)).count()
 
 
+def test_strict_buffering_ignores_unlisted_files(spark, landed, tmp_path):
+    (landed / "BAD.csv").write_text("oops\n")
+    symbols = table(spark, "ticker string", [("AA-B",)])
+    paths = str(landed), str(tmp_path / "buffer")
+    assert ingest.buffer_quote_files(spark, symbols, *paths, strict=True).count() == 2
+
+
 def test_buffer_is_replaced_unless_a_strict_run_fails(spark, landed, tmp_path):
     buffer_path = str(tmp_path / "buffer")
     (landed / "BAD.csv").write_text(f"oops\n{quote(day(1), 1)}\n")
     assert ingest.buffer_quote_files(spark, ["AA-B", "aa-b"], str(landed), buffer_path).count() == 2
-    with pytest.raises(PySparkException, match="seven fields"):
+    with pytest.raises(ValueError, match="seven fields"):
         ingest.buffer_quote_files(spark, ["BAD"], str(landed), buffer_path, strict=True)
     assert column(bar_csv.read_bars_csv(spark, buffer_path), "close") == [100, 110]
     assert ingest.buffer_quote_files(spark, ["BAD"], str(landed), buffer_path).count() == 1
