@@ -14,8 +14,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # On so few rows, thorough just-in-time compilation costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
         # An offset of 5:45 exposes any result that leans on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

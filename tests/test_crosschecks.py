@@ -1,5 +1,6 @@
 """Every job that has a SQL statement returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,11 +14,27 @@ from tests.comparing import assert_same_rows
 STATED = {name: job for name, job in jobs().items() if crosscheck_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, request):
+    """The selected jobs, run a few at a time since each leaves most cores idle on so few rows."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_job_matches_its_sql
+    ]
+
+    def run(name: str) -> pa.Table:
+        return STATED[name](spark, odd_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as threads:
+        yield {name: threads.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, odd_dir, odd_duck, name):
+def test_job_matches_its_sql(results, odd_duck, name):
     expected = pa.table(odd_duck.sql(crosscheck_sql(STATED[name])))
     assert len(expected) > 0
-    assert_same_rows(STATED[name](spark, odd_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_every_statement_belongs_to_a_job():
