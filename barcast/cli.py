@@ -30,7 +30,7 @@ from barcast.plans import (
 )
 from barcast.session import build_session
 from barcast.sources.tables import Table, Warehouse
-from barcast.streaming import backfill
+from barcast.streaming import backfill, updates
 
 JOB_MODULES = (
     ingest,
@@ -43,6 +43,7 @@ JOB_MODULES = (
     scoring,
     evaluation,
     backtests,
+    updates,
     backfill,
     steps,
 )

@@ -114,19 +114,19 @@ def to_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_windows(spark: SparkSession, data_dir: str, lookback: int = 2) -> DataFrame:
-    """Join those inputs into windows of consecutive days."""
+    """Cut each fund's returns in the study period into windows of consecutive days."""
     windows = samples.lookback_windows(to_sequences(spark, data_dir), lookback)
     return windows.select(*BAR_KEY, "start_dt", "lookback", "series_rows", "row_index", "x")
 
 
 def align_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each of those windows the next-day return of its last date."""
+    """Give each two-day window of fund returns the next-day return of its last date."""
     labels = returns.next_returns(_bars(spark, data_dir, "fund_bars"))
     return samples.align_labels(lookback_windows(spark, data_dir).select(*BAR_KEY, "x"), labels)
 
 
 def validation_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split those windows by time, and hold back the last tenth of the training ones."""
+    """Split the funds' two-day windows by time, holding back the last tenth of training."""
     split = samples.chronological_split(lookback_windows(spark, data_dir))
     return samples.validation_tail(split).select(*BAR_KEY, "split")
 
@@ -138,7 +138,7 @@ def fit_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply those forecasters to all of their funds' windows."""
+    """Fit a small five-day forecaster per fund, and apply it to all of the fund's windows."""
     windows = _trial_samples(spark, data_dir)
     models = materialize(fit.fit_forecasters(windows, [TRIAL_FIT]))
     return experiments.as_results(score.predict(windows, models))
@@ -165,7 +165,7 @@ def cumulative_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def melt_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give those curves as one row per point, the form that charting tools take."""
+    """Give each run's cumulative curves as one row per point, the form that charting tools take."""
     return reshape.melt_curves(cumulative_curves(spark, data_dir), [*RUN, "dt"])
 
 
@@ -180,7 +180,7 @@ def pnl_fade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pnl_sized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the same with each bet sized by the forecast."""
+    """Give each stored run's curves with the profit of sized bets against its forecast."""
     return backtest.only_curves(backtest.pnl_sized(common.stored_runs(spark, data_dir)))
 
 

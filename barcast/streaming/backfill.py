@@ -1,17 +1,20 @@
-"""Jobs that fill the streams' tables by replaying archived inputs through them."""
+"""Jobs that fill the streams' tables by replaying archived inputs through them.
+
+An input lands in `<out_dir>/landing/<input>`. Afterwards, the matching job in `updates` carries on
+with whatever else is delivered there.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.schemas import BAR_KEY, BAR_VALUES
 from barcast.sources.inputs import read_input
 from barcast.sources.tables import Warehouse
-from barcast.streaming import bars, outcomes, quotes
-from barcast.streaming.batches import catch_up, read_arrivals
+from barcast.streaming import updates
 
 DELIVERIES = 3
 # The column by which each input table's rows are put in order of arrival.
@@ -27,16 +30,13 @@ def stream_quotes_to_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a bar table current from the quote feed, with restatements and late files."""
-    warehouse = Warehouse(spark, out_dir)
-    replay(data_dir, ["quote_lines"], quotes.maintain_bars, warehouse)
-    return warehouse.table("live_bars").read().select(*BAR_KEY, *BAR_VALUES, "fetch_id")
+    bars = _replay(data_dir, ["quote_lines"], updates.update_live_bars, Warehouse(spark, out_dir))
+    return bars.select(*BAR_KEY, *BAR_VALUES, "fetch_id")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the quote feed by hour for malformed lines and error pages."""
-    warehouse = Warehouse(spark, out_dir)
-    replay(data_dir, ["quote_lines"], quotes.maintain_feed_health, warehouse)
-    return warehouse.table("feed_health").read()
+    return _replay(data_dir, ["quote_lines"], updates.update_feed_health, Warehouse(spark, out_dir))
 
 
 def stream_daily_returns(
@@ -44,30 +44,25 @@ def stream_daily_returns(
 ) -> DataFrame:
     """Maintain daily and next-day returns, repairing them when a bar is late or corrected."""
     warehouse = Warehouse(spark, out_dir)
-    replay(data_dir, ["component_bars"], bars.maintain_returns, warehouse)
-    return warehouse.table("live_returns").read().select(*BAR_KEY, "ret", "next_ret")
+    returns = _replay(data_dir, ["component_bars"], updates.update_live_returns, warehouse)
+    return returns.select(*BAR_KEY, "ret", "next_ret")
 
 
 def stream_next_day_forecasts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep every saved model's forecast for the next trading day current as bars arrive."""
-    warehouse, models = Warehouse(spark, out_dir), read_input(spark, data_dir, "saved_models")
-
-    def maintain_forecasts(loads: DataFrame, target: Warehouse) -> DataStreamWriter:
-        return bars.maintain_forecasts(loads, models, target)
-
-    replay(data_dir, ["component_bars"], maintain_forecasts, warehouse)
-    return warehouse.table("next_day_forecasts").read()
+    models = read_input(spark, data_dir, "saved_models")
+    update = partial(updates.update_next_day_forecasts, models=models)
+    return _replay(data_dir, ["component_bars"], update, Warehouse(spark, out_dir))
 
 
 def stream_forecast_outcomes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Match forecasts with the bars that settle them, and track error per experiment and month."""
-    warehouse = Warehouse(spark, out_dir)
-    replay(data_dir, ["window_scores", "component_bars"], outcomes.maintain_outcomes, warehouse)
-    return warehouse.table("monthly_outcomes").read()
+    inputs = ["window_scores", "component_bars"]
+    return _replay(data_dir, inputs, updates.update_monthly_outcomes, Warehouse(spark, out_dir))
 
 
 def stream_running_profit(
@@ -75,31 +70,26 @@ def stream_running_profit(
 ) -> DataFrame:
     """Keep each run's cumulative return, profits and next position current as rows arrive."""
     warehouse = Warehouse(spark, out_dir)
-    replay(data_dir, ["stored_predictions"], outcomes.maintain_running_profit, warehouse)
-    return warehouse.table("running_profit").read()
+    return _replay(data_dir, ["stored_predictions"], updates.update_running_profit, warehouse)
 
 
-def replay(
-    data_dir: str,
-    inputs: Sequence[str],
-    maintain: Callable[..., DataStreamWriter],
-    warehouse: Warehouse,
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Land archived tables in several deliveries, and run `maintain(*streams, warehouse)` on them.
+def _replay(
+    data_dir: str, inputs: Sequence[str], update: Callable[..., DataFrame], warehouse: Warehouse
+) -> DataFrame:
+    """Land archived tables in several deliveries, and run `update` on their folders after each.
 
-    The stream stops after each delivery, and resumes from its saved progress for the next.
+    The stream stops every time, and resumes from its saved progress for the next delivery.
     """
-    spark, landing = warehouse.spark, warehouse.path_of(f"landing/{maintain.__name__}")
-    parts = {
-        name: _in_order_of(ARRIVAL_ORDER[name], read_input(spark, data_dir, name), deliveries)
+    folders = [warehouse.path_of(f"landing/{name}") for name in inputs]
+    parts = [
+        _in_order_of(ARRIVAL_ORDER[name], read_input(warehouse.spark, data_dir, name), DELIVERIES)
         for name in inputs
-    }
-    for delivery in range(deliveries):
-        for name in inputs:
-            parts[name][delivery].write.parquet(f"{landing}/{name}", mode="append")
-        streams = [read_arrivals(spark, f"{landing}/{name}", name) for name in inputs]
-        catch_up(spark, maintain(*streams, warehouse))
+    ]
+    for delivery in zip(*parts):
+        for rows, folder in zip(delivery, folders):
+            rows.write.parquet(folder, mode="append")
+        table = update(warehouse, *folders)
+    return table
 
 
 def _in_order_of(column: str, rows: DataFrame, parts: int) -> list[DataFrame]:

@@ -8,8 +8,9 @@ from barcast.crosscheck import crosscheck_sql
 from barcast.forecasting.saved import score_models
 from barcast.plans.common import stock_returns
 from barcast.sources.inputs import read_input
-from barcast.streaming import backfill, bars, outcomes, quotes
+from barcast.streaming import backfill, bars, outcomes, quotes, updates
 from barcast.streaming.batches import read_arrivals
+from tests.building import column, day, loads
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at_commit
 
@@ -70,11 +71,21 @@ def test_stream_matches_its_sql(odd_dir, odd_duck, warehouse, job, maintain, inp
 def test_forecasts_match_those_from_the_whole_history(spark, medium_dir, warehouse):
     models = read_input(spark, medium_dir, "saved_models")
 
-    def maintain(loads, warehouse):
-        return bars.maintain_forecasts(loads, models, warehouse)
+    def maintain(arriving, warehouse):
+        return bars.maintain_forecasts(arriving, models, warehouse)
 
     found = run_disorderly(
         medium_dir, warehouse, maintain, ["component_bars"], "next_day_forecasts"
     )
     expected = score_models(models, stock_returns(spark, medium_dir), newest_only=True)
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_updates_carry_on_after_a_backfill(spark, data_dir, warehouse):
+    backfilled = backfill.stream_daily_returns(spark, data_dir, warehouse.path).count()
+    landing = warehouse.path_of("landing/component_bars")
+    new_bars = loads(spark, [(10**9 + n, "NEW", day(n), 10.0 + n) for n in (0, 1)])
+    new_bars.write.parquet(landing, mode="append")
+    updated = updates.update_live_returns(warehouse, landing)
+    assert updated.count() == backfilled + 2
+    assert column(updated.where("ticker = 'NEW'"), "ret") == [None, 0.1]
