@@ -13,6 +13,12 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary: set[str] = set()
+
+    @property
+    def address(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
 
     def __iter__(self) -> Iterator[str]:
         """The names of the folder's entries, in no particular order."""
@@ -53,7 +59,14 @@ class Folder:
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._child(name))
         self._files.deleteOnExit(self._child(name))
+        self._temporary.add(name)
         return name
 
+    def remove_temporary_folder(self, name: str) -> None:
+        """Remove a subfolder early. Only those that this object created can be removed."""
+        self._temporary.remove(name)
+        self._files.delete(self._child(name), True)
+        self._files.cancelDeleteOnExit(self._child(name))
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

@@ -1,12 +1,19 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_made_in_scope: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -15,28 +22,57 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that every executor can reach. It is removed when the application ends."""
-    root = _shared_root(spark)
-    return f"{root}/{Folder(spark, root).create_temporary_folder('barcast')}"
+    """A new folder that every executor can reach.
+
+    It is removed when the enclosing `scratch_scope` ends, or else with the application.
+    """
+    root = Folder(spark, _shared_root(spark))
+    name = root.create_temporary_folder("barcast")
+    if (made := _made_in_scope.get()) is not None:
+        made.append((root, name))
+    return f"{root.address}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once and read them back from shared storage.
 
     This cuts the lineage, survives the loss of any executor, and tells the planner the true size.
+    To outlive the current scope, give an unused `scratch_folder` that was made outside it.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made inside it."""
+    made: list[tuple[Folder, str]] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for root, name in made:
+            root.remove_temporary_folder(name)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, not at some later collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return root
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barcast-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
