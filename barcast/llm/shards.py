@@ -47,16 +47,17 @@ def deal_shards(texts: DataFrame, min_length: int, anchor_bytes: int = ANCHOR_BY
     if not crowded.isEmpty():
         strings = materialize(_exact_strings(crowded, texts, min_length))
         routes = routes.unionByName(_salted(materialize(_in_company(strings)), anchor_bytes))
-    return excerpts(texts, merge_spans(routes, ["shard"]))
+    # Only consecutive windows are joined. A window that travelled twice would match itself.
+    return excerpts(texts, merge_spans(routes, ["shard"], min_overlap=min_length - 1))
 
 
-def merge_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """Join the spans that overlap or touch, within each document and value of `keys`."""
+def merge_spans(spans: DataFrame, keys: list[str], min_overlap: int = 0) -> DataFrame:
+    """Join the spans that overlap by so many bytes, within each document and value of `keys`."""
     in_order = Window.partitionBy(*ROW_KEY, *keys).orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.repartition(*ROW_KEY)
-        .withColumn("gap", F.col("start") > reached)
+        .withColumn("gap", F.col("start") + min_overlap > reached)
         .withColumn("gaps", F.count_if("gap").over(in_order))
         .groupBy(*ROW_KEY, *keys, "gaps")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
