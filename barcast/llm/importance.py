@@ -7,10 +7,11 @@ Language Models via Importance Resampling" (2023).
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.corpus import ROW_KEY, doc_id, keep_rows, row_key, text_bytes
@@ -20,7 +21,6 @@ from barcast.llm.words import split_words
 from barcast.operators.ranking import number_rows
 from barcast.scratch import materialize
 
-MAX_TARGET_DOCS = 100_000
 BUCKET_BITS = 12
 NGRAM_KINDS = 3
 FEATURES = NGRAM_KINDS << BUCKET_BITS
@@ -28,43 +28,54 @@ BATCH_BYTES = 2 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Sampling:
+    """How documents are weighed and drawn.
+
+    Attributes:
+        size: how many are drawn; by default, as many as reach `min_log_ratio`.
+        min_log_ratio: the mean log ratio per word at which a text still resembles the target.
+        example_words: every text is weighed as if it had this many words, so that length alone
+            decides nothing. Fewer leave more to chance.
+        max_target_docs: at most this many targets, drawn at random, fit the target model.
+        seed: fixes that draw and the Gumbel noise.
+    """
+
+    size: int | None = None
+    min_log_ratio: float = -1.0
+    example_words: float = 128
+    max_target_docs: int = 100_000
+    seed: int = 0
+
+
 def importance_sample(
-    docs: DataFrame,
-    targets: DataFrame,
-    size: int | None = None,
-    max_target_docs: int = MAX_TARGET_DOCS,
-    seed: int = 0,
+    docs: DataFrame, targets: DataFrame, sampling: Sampling = Sampling()
 ) -> DataFrame:
     """For every row: `doc_id, n_words, log_weight, sample_rank` (from 1) and `kept`.
 
-    `targets` lists the `doc_id` of documents of the wanted kind. At most `max_target_docs` of them,
-    drawn at random, fit the target model; the raw model counts all documents. The sample has `size`
-    rows, by default as many as have a weight of at least one. Without targets all weights are one.
+    `targets` lists the `doc_id` of documents of the wanted kind. The raw model counts every
+    document. Without targets all weights are one.
 
     Texts without words have no rank and are never kept. The noise is a function of seed, id and
     text, so retries agree, and repeated rows take consecutive ranks. A null id is no target.
     """
-    sampled = _sample(docs, targets, size, max_target_docs, seed)
+    sampled = _sample(docs, targets, sampling)
     return sampled.select("doc_id", "n_words", "log_weight", "sample_rank", "kept")
 
 
 def keep_important(
-    docs: DataFrame,
-    targets: DataFrame,
-    size: int | None = None,
-    max_target_docs: int = MAX_TARGET_DOCS,
-    seed: int = 0,
+    docs: DataFrame, targets: DataFrame, sampling: Sampling = Sampling()
 ) -> DataFrame:
     """The documents that `importance_sample` keeps; a repeated row stays if one copy is drawn."""
-    return keep_rows(docs, _sample(docs, targets, size, max_target_docs, seed).where("kept"))
+    return keep_rows(docs, _sample(docs, targets, sampling).where("kept"))
 
 
-def fit_log_ratios(
-    docs: DataFrame, targets: DataFrame, max_target_docs: int = MAX_TARGET_DOCS, seed: int = 0
-) -> np.ndarray:
+def fit_log_ratios(docs: DataFrame, targets: DataFrame, sampling: Sampling) -> np.ndarray:
     """For each hashed n-gram, the log of its chance in target text over that in all text."""
-    chosen = targets.select(doc_id()).dropna().distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_target_docs)
+    listed, most = targets.select(doc_id()).dropna().distinct(), sampling.max_target_docs
+    draw = _uniform(sampling.seed, "doc_id")
+    # Thinning first bounds what the one task that applies the limit receives.
+    chosen = listed.where(draw * listed.count() < 2 * most).orderBy(draw, "doc_id").limit(most)
     marked = docs.select(doc_id(), text_bytes()).join(
         F.broadcast(chosen.withColumn("is_target", F.lit(True))), "doc_id", "left"
     )
@@ -114,28 +125,32 @@ def _shapes(words: Ragged) -> np.ndarray:
     return (np.frexp(words.lengths)[1] << 16 | opening << 8 | closing).astype(np.uint64)
 
 
-def _sample(
-    docs: DataFrame, targets: DataFrame, size: int | None, max_target_docs: int, seed: int
-) -> DataFrame:
-    log_ratios = fit_log_ratios(docs, targets, max_target_docs, seed)
+def _uniform(seed: int, *columns: str) -> Column:
+    """A number strictly between 0 and 1 that looks random but follows from the columns."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 12) + 0.5) / 2**52
+
+
+def _sample(docs: DataFrame, targets: DataFrame, sampling: Sampling) -> DataFrame:
+    log_ratios = fit_log_ratios(docs, targets, sampling)
 
     def weigh(batches: Batches) -> Iterator[tuple]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             *keys, texts = batch.columns
             features, bounds = hashed_ngrams(Ragged.of_bytes(texts))
-            yield *keys, np.diff(bounds), Ragged(log_ratios[features].sum(axis=0), bounds).sums()
+            by_word = Ragged(log_ratios[features].sum(axis=0), bounds)
+            yield *keys, by_word.lengths, by_word.sums() / np.maximum(by_word.lengths, 1)
 
-    schema = "doc_id long, row_id long, row_hash long, n_words long, log_weight double"
+    schema = "doc_id long, row_id long, row_hash long, n_words long, log_ratio double"
     texts = docs.select(doc_id(), *row_key(), text_bytes())
     weighed = materialize(map_batches(texts, weigh, schema))
-    has_words = F.col("n_words") > 0
+    has_words, size = F.col("n_words") > 0, sampling.size
     if size is None:
-        size = weighed.where(has_words & (F.col("log_weight") >= 0)).count()
+        size = weighed.where(has_words & (F.col("log_ratio") >= sampling.min_log_ratio)).count()
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(*ROW_KEY, F.lit(seed)), 12) + 0.5) / 2**52
-    perturbed = F.col("log_weight") - F.log(-F.log(uniform))
+    log_weight = F.col("log_ratio") * sampling.example_words
+    perturbed = log_weight - F.log(-F.log(_uniform(sampling.seed, *ROW_KEY)))
     drawn = weighed.withColumn("draw", F.when(has_words, -perturbed).otherwise(float("inf")))
     rank = F.when(has_words, F.col("position") + 1)
     return number_rows(drawn, [], ["draw", *ROW_KEY]).withColumns(
-        {"sample_rank": rank, "kept": has_words & (rank <= size)}
+        {"log_weight": log_weight, "sample_rank": rank, "kept": has_words & (rank <= size)}
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm import bpe, packing, token_files, vector_search, warc
 from barcast.llm.exact_dedup import find_exact_copies
-from barcast.llm.importance import importance_sample
+from barcast.llm.importance import Sampling, importance_sample
 from barcast.llm.inputs import RANKS_FILE, TOKENIZER_FILE, find_tokenizer, good_examples, read_table
 from barcast.llm.language_model import score_texts, train_language_model
 from barcast.llm.simhash import find_near_copies
@@ -63,7 +63,7 @@ def packed_pieces(
 def quality_sample(spark: SparkSession, data_dir: str, size: int | None = None) -> DataFrame:
     """Each document's importance weight towards text labelled as good, and whether it is drawn."""
     docs = read_table(spark, data_dir, "documents")
-    return importance_sample(docs, good_examples(spark, data_dir), size)
+    return importance_sample(docs, good_examples(spark, data_dir), Sampling(size))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
