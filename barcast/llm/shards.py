@@ -7,12 +7,14 @@ windows with one anchor make a passage. Only hashes and positions are shuffled h
 * A passage whose anchor occurs once holds no repeat, and goes nowhere.
 * The passages of an ordinary anchor all go to the shard of one of their places. Neighbouring
   anchors of a long repeat choose the same place, so the repeat travels in one piece.
-* An anchor with too much text for a shard is split. Its identical passages go together, and so do
-  the identical windows of its distinct passages. Groups of identical strings can be salted freely,
-  as long as no member ends up alone.
+* An anchor with too much text for a shard is split. Its identical passages go together. One of each
+  kind is cut again with longer anchors, and at last with the whole window as its anchor. What is
+  still crowded is then a group of identical strings, which can be salted freely as long as no
+  member ends up alone.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -37,18 +39,29 @@ def deal_shards(texts: DataFrame, min_length: int, anchor_bytes: int = ANCHOR_BY
 
     An anchor is split once its passages exceed `anchor_bytes`, which bounds the size of a shard.
     """
-    folder = scratch_folder(texts.sparkSession)
-    with scratch_scope():
-        passages = materialize(_passages(texts, min_length))
-        shared = materialize(_in_company(passages), folder)
+    routes, copies = [], []
+    parts = texts.withColumn("start", F.lit(0))
     fits = F.col("bytes") <= anchor_bytes
-    routes = shared.where(fits).select(*SPAN, F.col("home").alias("shard"))
-    crowded = shared.where(~fits)
-    if not crowded.isEmpty():
-        strings = materialize(_exact_strings(crowded, texts, min_length))
-        routes = routes.unionByName(_salted(materialize(_in_company(strings)), anchor_bytes))
+    for level, slack in enumerate(sorted({min_length // 2, min_length // 16, 0}, reverse=True)):
+        shared = _in_company(_passages(parts, min_length, min_length - slack))
+        routes.append(shared.where(fits).select(*SPAN, F.col("home").alias("shard")))
+        if (crowded := shared.where(~fits)).isEmpty():
+            break
+        if not slack:
+            copies.append(crowded.select("key", *SPAN, "uses"))
+            break
+        whole = F.xxhash64("key", "content").alias("key")
+        copies.append(crowded.select(whole, *SPAN, F.lit(1).alias("uses")))
+        distinct = copies[-1].groupBy("key").agg(F.min(F.struct(*SPAN)).alias("span"))
+        variants = materialize(distinct.select("span.*", F.col("key").alias("shard")))
+        if not level:
+            sources = materialize(texts.join(variants, ROW_KEY, "left_semi"))
+        parts = excerpts(sources, variants).drop("shard")
+    if copies:
+        routes.append(_salted(_in_company(reduce(DataFrame.unionByName, copies)), anchor_bytes))
     # Only consecutive windows are joined. A window that travelled twice would match itself.
-    return excerpts(texts, merge_spans(routes, ["shard"], min_overlap=min_length - 1))
+    spans = merge_spans(reduce(DataFrame.unionByName, routes), ["shard"], min_length - 1)
+    return excerpts(texts, spans)
 
 
 def merge_spans(spans: DataFrame, keys: list[str], min_overlap: int = 0) -> DataFrame:
@@ -93,28 +106,15 @@ def _place() -> Column:
 
 def _in_company(spans: DataFrame) -> DataFrame:
     """The spans whose `key` has several uses, with that key's total `bytes` and its `home`."""
-    groups = spans.groupBy("key").agg(
-        F.sum("uses").alias("uses"),
-        F.sum(F.col("stop") - F.col("start")).alias("bytes"),
-        F.min(_place()).alias("home"),
-    )
-    return lookup(spans.drop("uses"), groups.where(F.col("uses") > 1).drop("uses"), ["key"])
-
-
-def _exact_strings(crowded: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
-    """Crowded passages keyed by their whole content, and every window of each distinct one."""
-    copies = crowded.select(F.xxhash64("key", "content").alias("key"), *SPAN)
-    distinct = copies.groupBy("key").agg(F.min(F.struct(*SPAN)).alias("span")).select("span.*")
-    variants = excerpts(texts, distinct.withColumn("shard", F.lit(0).cast("long")))
-    shifts = F.explode(F.sequence(F.lit(0), F.length("text") - min_length)).alias("shift")
-    start = F.col("start") + F.col("shift")
-    windows = variants.select("*", shifts).select(
-        F.xxhash64(F.substring("text", F.col("shift") + 1, min_length)).alias("key"),
-        *ROW_KEY,
-        start.alias("start"),
-        (start + min_length).alias("stop"),
-    )
-    return copies.unionByName(windows).withColumn("uses", F.lit(1))
+    folder = scratch_folder(spans.sparkSession)
+    with scratch_scope():
+        spans = materialize(spans)
+        groups = spans.groupBy("key").agg(
+            (F.sum("uses") > 1).alias("shared"),
+            F.sum(F.col("stop") - F.col("start")).alias("bytes"),
+            F.min(_place()).alias("home"),
+        )
+        return materialize(lookup(spans, groups.where("shared").drop("shared"), ["key"]), folder)
 
 
 def _salted(copies: DataFrame, anchor_bytes: int) -> DataFrame:
@@ -134,11 +134,11 @@ def _salted(copies: DataFrame, anchor_bytes: int) -> DataFrame:
     return dealt.select(*SPAN, "shard").unionByName(twins)
 
 
-def _passages(texts: DataFrame, min_length: int) -> DataFrame:
+def _passages(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
     """Every passage: its anchor's hash as `key`, its own as `content`, and the anchor's `uses`."""
 
     def winnow(batches: Batches) -> Iterator[tuple]:
-        winnower = _Winnower(min_length)
+        winnower = _Winnower(min_length, anchor_length)
         for batch in small_batches(batches, "text", BATCH_BYTES):
             data, bounds = Ragged.of_bytes(batch["text"])
             places = -(-np.maximum(np.diff(bounds) - min_length + 1, 0) // PLACE_WINDOWS)
@@ -146,7 +146,7 @@ def _passages(texts: DataFrame, min_length: int) -> DataFrame:
             offsets = counting_up(places) * PLACE_WINDOWS
             starts = bounds[owner] + offsets
             stops = np.minimum(starts + PLACE_WINDOWS + min_length - 1, bounds[owner + 1])
-            keys = batch.select(ROW_KEY)
+            keys, offsets = batch.select(ROW_KEY), offsets + batch["start"].to_numpy()[owner]
             for a, b in portions(stops - starts, HASHED_BYTES):
                 stretches = _gather(data, starts[a:b], stops[a:b])
                 place, start, stop, *rest = winnower.passages(stretches)
@@ -160,8 +160,8 @@ def _passages(texts: DataFrame, min_length: int) -> DataFrame:
 class _Winnower:
     """Cuts short texts into passages with a polynomial rolling hash."""
 
-    def __init__(self, min_length: int):
-        self._window, self._anchor = min_length, (min_length + 1) // 2
+    def __init__(self, min_length: int, anchor_length: int):
+        self._window, self._anchor = min_length, anchor_length
         size = max(HASHED_BYTES, PLACE_WINDOWS + min_length)
         self._powers = np.cumprod(np.full(size, BASE, np.uint64))
         self._inverses = np.cumprod(np.full(size, pow(BASE, -1, 2**64), np.uint64))
