@@ -6,12 +6,15 @@ finished one, so a failed write never costs the earlier buffer.
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.folders import Folder
 from barcast.functions.numbers import finite_columns
-from barcast.schemas import BAR_KEY, BAR_SCHEMA, BAR_VALUES
+from barcast.functions.quote_text import quote_columns
+from barcast.schemas import BAR_KEY, BAR_VALUES
+
+LINES_PER_FILE = 250_000
 
 _CSV_FORMAT = {
     "dateFormat": "yyyy-MM-dd",
@@ -19,6 +22,12 @@ _CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_DATE = r"(?:[+-]?[0-9]{4,7}-[0-9]{2}-[0-9]{2})?"
+_NUMBER = r"(?:[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)?"
+_BAR_RECORD = rf'\A(?:{_QUOTED}|(?!")[^,]*+),("?){_DATE}\1(?:,("?){_NUMBER}\2){{6}}\z'
+_NEXT_LINE = r"(?!\z)([^\n]*+)\n?"
+_NEXT_RECORD = rf"(?!\z)((?:{_QUOTED})?[^\n]*+)\n?"
 
 
 def write_bars_csv(bars: DataFrame, buffer_path: str, append: bool = False) -> None:
@@ -32,16 +41,25 @@ def write_bars_csv(bars: DataFrame, buffer_path: str, append: bool = False) -> N
 def read_bars_csv(spark: SparkSession, buffer_path: str) -> DataFrame:
     """Typed bars from a buffer, or from plain CSV files. An empty field is null.
 
-    A line with another field count or an unreadable value fails the read. Spark parses only the
-    columns that a query uses, so store all of them to check a whole buffer.
+    A blank line, another field count, or a value that is not a real date or a finite number fails
+    the read, whichever columns a query uses.
     """
     files = current_files(spark, buffer_path)
-    reader = spark.read.schema(BAR_SCHEMA).options(**_CSV_FORMAT)
-    if files != buffer_path:
-        # Allowing line breaks within quotes makes a file unsplittable. Editions can afford that,
-        # as each of their files is one task's output.
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(files, mode="FAILFAST")
+    records = spark.read.text(files) if files == buffer_path else _cut(spark, files, _NEXT_RECORD)
+    ticker = _ticker_field()
+    unquoted = F.replace(F.substring(ticker, 2, F.length(ticker) - 2), F.lit('""'), F.lit('"'))
+    ticker = F.nullif(F.when(ticker.startswith('"'), unquoted).otherwise(ticker), F.lit(""))
+    fields = F.split(F.replace(F.substring_index("value", ",", -7), F.lit('"')), ",")
+    typed = records.select("value", fields.alias("fields")).select(
+        "*", ticker.alias("ticker"), *quote_columns(F.col("fields"))
+    )
+    sound = F.col("value").rlike(_BAR_RECORD)
+    for place, name in enumerate(["dt", *BAR_VALUES]):
+        sound &= (F.col("fields")[place] == "") | F.col(name).isNotNull()
+    # The check generates the rows, so column pruning cannot remove it.
+    refusal = F.raise_error(F.format_string("Malformed bar line: '%s'", "value"))
+    bar = F.array(F.struct(*BAR_KEY, *BAR_VALUES))
+    return typed.select(F.inline(F.when(sound, bar).otherwise(refusal)))
 
 
 def write_buffer_lines(lines: DataFrame, buffer_path: str) -> None:
@@ -52,11 +70,8 @@ def write_buffer_lines(lines: DataFrame, buffer_path: str) -> None:
 
 def read_buffer_lines(spark: SparkSession, buffer_path: str) -> DataFrame:
     """The buffer as text: `ticker, buffer_line`."""
-    text = spark.read.text(current_files(spark, buffer_path), lineSep="\n")
-    ticker_length = F.length("value") - F.length(F.substring_index("value", ",", -7)) - 1
-    return text.select(
-        F.left("value", ticker_length).alias("ticker"), F.col("value").alias("buffer_line")
-    )
+    lines = _cut(spark, current_files(spark, buffer_path), _NEXT_LINE)
+    return lines.select(_ticker_field().alias("ticker"), F.col("value").alias("buffer_line"))
 
 
 def current_files(spark: SparkSession, buffer_path: str) -> str:
@@ -68,7 +83,22 @@ def current_files(spark: SparkSession, buffer_path: str) -> str:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return marked.option("maxRecordsPerFile", LINES_PER_FILE)
+
+
+def _cut(spark: SparkSession, edition: str, pattern: str) -> DataFrame:
+    """An edition's short files cut into `value` rows.
+
+    Spark's line reader would drop a leading U+FEFF, and would cut at a line break within quotes.
+    """
+    files = spark.read.text(edition, wholetext=True)
+    return files.select(F.explode(F.regexp_extract_all("value", F.lit(pattern), 1)).alias("value"))
+
+
+def _ticker_field() -> Column:
+    length = F.length("value") - F.length(F.substring_index("value", ",", -7)) - 1
+    return F.left("value", length)
 
 
 def _editions(folder: Folder) -> list[str]:

@@ -4,10 +4,11 @@ A folder holds either one file `<ticker>.csv` per ticker, or one subfolder `tick
 any number of files.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.folders import Folder
+from barcast.functions.quote_text import HEADER
 from barcast.operators.quotes import quote_bars
 from barcast.operators.skew import spread
 from barcast.schemas import LINE_KEY
@@ -46,16 +47,19 @@ def write_quote_files(lines: DataFrame, folder: str, lines_per_file: int = LINES
     """Restore archived quote lines to text files named by ticker, in a new folder.
 
     Repeated rows count once. A ticker gets one file, or if it is fetched constantly, as many of
-    about `lines_per_file` lines as it needs, each written by its own task.
+    about `lines_per_file` lines as it needs, each written by its own task. Every file opens with
+    an added header, because a reader takes U+FEFF at the start of a file for a byte order mark.
     """
     files = lines.groupBy("ticker").agg(F.ceil(F.count("*") / lines_per_file).alias("files"))
     file = F.pmod(F.xxhash64(*LINE_KEY), F.coalesce("files", F.lit(1))).alias("file")
     distinct = lines.select("ticker", *LINE_KEY, "line").distinct()
     placed = distinct.join(files.where(F.col("files") > 1), "ticker", "left").select("*", file)
+    opens_file = F.row_number().over(Window.partitionBy("ticker", "file").orderBy(*LINE_KEY)) == 1
+    written = F.when(F.col("opens_file"), F.array(F.lit(HEADER), "line")).otherwise(F.array("line"))
     (
         spread(placed, ["ticker", "file"])
-        .sortWithinPartitions("ticker", *LINE_KEY)
-        .select("ticker", "line")
+        .withColumn("opens_file", opens_file)
+        .select("ticker", F.explode(written))
         .write.partitionBy("ticker")
         .text(folder, lineSep=RESTORED_LINE_BREAK)
     )

@@ -65,7 +65,7 @@ def test_a_much_fetched_ticker_is_restored_to_several_files(spark, tmp_path):
     lines = table(spark, "quote_lines", download(1, "HOT", 0, *map(str, range(60))))
     quote_files.write_quote_files(lines, str(tmp_path / "files"), lines_per_file=10)
     restored = quote_files.read_quote_files(spark, str(tmp_path / "files")).collect()
-    assert sorted(int(row.line) for row in restored) == list(range(60))
+    assert sorted(int(row.line) for row in restored if row.line != HEADER) == list(range(60))
     assert len({row.file for row in restored}) > 1
 
 
@@ -76,6 +76,9 @@ def test_a_much_fetched_ticker_is_restored_to_several_files(spark, tmp_path):
         "A,2010-01-01,1,2,3,4,5,6,7",
         "A,2010-01-01,1,2,3,four,5,6",
         "A,2010-02-30,1,2,3,4,5,6",
+        "",
+        "   ",
+        *(f"A,2010-01-01,1,2,3,{close},5,6" for close in ("12d", "NaN", "Inf", "1e999")),
     ],
 )
 def test_malformed_buffer_stores_nothing(warehouse, tmp_path, line):
@@ -86,6 +89,22 @@ def test_malformed_buffer_stores_nothing(warehouse, tmp_path, line):
     with pytest.raises((PySparkException, Py4JJavaError)):
         ingest.load_bar_buffer(warehouse, str(tmp_path / "bad.csv"), "bars")
     assert column(warehouse.table("bars").read(), "close") == [None]
+    lines = table(warehouse.spark, "buffer_line string", [(good.strip(),), (line,)])
+    bar_csv.write_buffer_lines(lines, str(tmp_path / "buffer"))
+    for path in ("bad.csv", "buffer"):
+        with pytest.raises(PySparkException, match="Malformed"):
+            bar_csv.read_bars_csv(warehouse.spark, str(tmp_path / path)).count()
+
+
+def test_a_leading_byte_order_mark_is_kept_like_any_character(spark, tmp_path):
+    ticker, lines = "\ufeffA", [f"\ufeff{HEADER}", f"\ufeff{quote(day(1), 7)}"]
+    inputs = {"quote_lines": download(1, ticker, 0, *lines), "symbols": [(ticker, None, None)]}
+    for name, rows in inputs.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    buffered = ingest.ingest_quote_files(spark, str(tmp_path)).collect()
+    assert set(map(tuple, buffered)) == {(ticker, f"{ticker},{line}") for line in lines}
+    bar_csv.write_bars_csv(loads(spark, [(1, ticker, day(1), 7.0)]), str(tmp_path / "bars"))
+    assert column(bar_csv.read_bars_csv(spark, str(tmp_path / "bars")), "ticker") == [ticker]
 
 
 def test_buffer_keeps_every_character_and_digit(spark, tmp_path):
