@@ -45,13 +45,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all; fail if it exists."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished draft its final name in one step; fail if that is taken."""
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
     def create_temporary_folder(self, prefix: str) -> str:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,5 +43,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(in_session(step)) for step in steps]
+        running = [threads.submit(copy_context().run, in_session(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,14 +1,20 @@
 """Relational databases, reached over JDBC with settings that the caller supplies."""
 
 import dataclasses
+import hashlib
+import re
 import uuid
 from collections.abc import Mapping
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from barcast.scratch import runs_in_one_process
+from barcast.scratch import materialize, runs_in_one_process, scratch_scope
 
 URL_SETTING = "spark.barcast.jdbc.url"
+OPTION_PREFIX = "spark.barcast.jdbc.option."
+MAX_NAME_BYTES = 63
 WRITE_ATTEMPTS = 3
 ROWS_PER_TRIP = 10_000
 
@@ -22,25 +28,34 @@ class Database:
     connections: int = 8
 
     def create_table(self, rows: DataFrame, table: str) -> None:
-        """Write `rows` to a new table; fail if it exists.
+        """Write `rows` to a new table, which appears whole or not at all; fail if it exists."""
+        with scratch_scope():
+            self.create_tables(rows.sparkSession, {table: materialize(rows)})
 
-        Each task commits its own rows, so one that is lost just after committing and then run
-        again would double them. The stored count is checked, and the new table refilled if so.
+    def create_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Write stored rows to new tables by name; fail, and change nothing, if one exists.
+
+        The rows go to drafts, which one transaction then renames. A stop leaves no table under any
+        of the names, provided that the database can roll back a renaming.
         """
-        expected = rows.count()
-        writer = rows.write.format("jdbc").options(
-            **self.options,
-            url=self.url,
-            dbtable=table,
-            numPartitions=self.connections,
-            batchsize=ROWS_PER_TRIP,
-        )
-        for attempt in range(WRITE_ATTEMPTS):
-            writer.save(mode="overwrite" if attempt else "errorifexists")
-            stored = self.read_query(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")
-            if stored.first()[0] == expected:
-                return
-        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+        self.require_absent(spark, *tables)
+        drafts = {table: f"draft_{uuid.uuid4().hex}" for table in tables}
+        try:
+            for table, rows in tables.items():
+                self._fill(rows, drafts[table])
+            self._execute(spark, *(self._renaming(draft, table) for table, draft in drafts.items()))
+        except BaseException:
+            for draft in drafts.values():
+                with suppress(Py4JJavaError):
+                    self._execute(spark, f"DROP TABLE {draft}")
+            raise
+
+    def require_absent(self, spark: SparkSession, *tables: str) -> None:
+        """Fail now if one of the tables exists, before any work is spent on it."""
+        for table in tables:
+            with suppress(Py4JJavaError):
+                self._execute(spark, f"SELECT 1 FROM {table} WHERE 1 = 0")
+                raise FileExistsError(f"The table {table} already exists")
 
     def read_query(self, spark: SparkSession, sql: str, split_on: str | None = None) -> DataFrame:
         """The result of SQL text that the database runs.
@@ -67,11 +82,61 @@ class Database:
             **self.options, url=self.url, dbtable=relation, fetchsize=ROWS_PER_TRIP
         )
 
+    def _fill(self, rows: DataFrame, draft: str) -> None:
+        """A task lost just after committing would double its rows, so the count is checked."""
+        expected = rows.count()
+        writer = rows.write.format("jdbc").options(
+            **self.options,
+            url=self.url,
+            dbtable=draft,
+            numPartitions=self.connections,
+            batchsize=ROWS_PER_TRIP,
+        )
+        for attempt in range(WRITE_ATTEMPTS):
+            writer.save(mode="overwrite" if attempt else "errorifexists")
+            stored = self.read_query(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {draft}")
+            if stored.first()[0] == expected:
+                return
+        raise RuntimeError(f"The database does not hold the {expected} rows that were written")
+
+    def _renaming(self, old: str, new: str) -> str:
+        if self.url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {old} TO {new}"
+        return f"ALTER TABLE {old} RENAME TO {new}"
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as link:
+            link.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    link.createStatement().execute(statement)
+                link.commit()
+            finally:
+                link.rollback()
+
+
+def table_name(name: str) -> str:
+    """A name as a quoted identifier. One that databases would refuse or shorten gets a digest."""
+    if not 0 < len(name.encode()) <= MAX_NAME_BYTES or not name.isprintable() or name[-1] == " ":
+        readable = re.sub(r"\W", "_", name[:30], flags=re.ASCII)
+        name = f"{readable}#{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+    return '"' + name.replace('"', '""') + '"'
+
 
 def session_database(spark: SparkSession) -> Database:
     """The database that `spark.barcast.jdbc.url` names, or else an embedded one."""
     url = spark.conf.get(URL_SETTING, None)
-    return Database(url) if url else embedded_database(spark)
+    return Database(url, session_options(spark)) if url else embedded_database(spark)
+
+
+def session_options(spark: SparkSession) -> dict[str, str]:
+    """The JDBC options, such as `user`, that the session has as `spark.barcast.jdbc.option.*`."""
+    settings = spark.conf.getAll.items()
+    return {k.removeprefix(OPTION_PREFIX): v for k, v in settings if k.startswith(OPTION_PREFIX)}
 
 
 def embedded_database(spark: SparkSession) -> Database:

@@ -58,6 +58,11 @@ class Table:
         """Whether any write has finished."""
         return self._has_version(1)
 
+    @property
+    def version(self) -> int:
+        """A number that grows with every finished write; 0 before the first."""
+        return self._manifest().version
+
     def read(self) -> DataFrame:
         """The current rows. Stored rows that no upsert touched are not regrouped."""
         current = self._manifest()
@@ -103,17 +108,18 @@ class Table:
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         label: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         """Insert `rows`, replacing stored rows with the same keys. Only `rows` are written.
 
         `rows` hold each key once and no null key. With `precedence`, the row that is greatest in
-        those columns wins, whenever it was written.
+        those columns wins, whenever it was written. `partition_by` counts if the table is new.
         """
         current = self._manifest()
         if label in current.labels:
             return
         if not current.version:
-            self.replace(rows, label=label)
+            self.replace(rows, partition_by, label)
             return
         keyed = dataclasses.replace(current, keys=list(keys), precedence=list(precedence))
         if current.changes and keyed != current:
@@ -219,12 +225,17 @@ class Warehouse:
         return run_together(self.spark, *steps)
 
     def read_query(self, sql: str, args: dict | None = None) -> DataFrame:
-        """Answer SQL text over the stored tables, which become temporary views of the session."""
-        for name in Folder(self.spark, self.path):
-            table = self.table(name)
-            if table.exists():
-                table.read().createOrReplaceTempView(f"`{name}`")
-        return self.spark.sql(sql, args)
+        """Answer a SQL query over the stored tables. Their names are known to that query alone."""
+        names = [name for name in Folder(self.spark, self.path) if self.table(name).exists()]
+        if not names:
+            return self.spark.sql(sql, args)
+        tables = {f"table_{n}": self.table(name).read() for n, name in enumerate(names)}
+        definitions = ", ".join(
+            f"`{_unformatted(name).replace('`', '``')}` AS (SELECT * FROM {{{placeholder}}})"
+            for name, placeholder in zip(names, tables)
+        )
+        query = _unformatted(sql.rstrip().removesuffix(";"))
+        return self.spark.sql(f"WITH {definitions} ({query}\n)", args, **tables)
 
 
 def read_parquet(
@@ -239,6 +250,11 @@ def read_parquet(
     return rows.fillna("", list(partition_by)).select(schema.names) if partition_by else rows
 
 
+def _unformatted(text: str) -> str:
+    """The text with its braces guarded against being taken for placeholders."""
+    return text.replace("{", "{{").replace("}", "}}")
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifest-{version:06d}.json"
 

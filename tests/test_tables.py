@@ -9,8 +9,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barcast import scratch
+from barcast.folders import Folder
 from barcast.sources import tables
-from barcast.sources.database import embedded_database
+from barcast.sources.database import Database, embedded_database
 from barcast.sources.results import (
     published_experiments,
     read_predictions,
@@ -119,6 +120,18 @@ def test_sql_sees_the_current_tables(warehouse, rows):
     assert [row.key for row in answer.collect()] == ["b"]
 
 
+def test_sql_sees_no_other_warehouse_and_spares_the_session(spark, warehouse, rows):
+    other = tables.Warehouse(spark)
+    other.replace_table(rows(("z", 0)), "others")
+    warehouse.replace_tables({"mine": rows(("{a}", 1), ("b", 2)), "shadowed": rows()})
+    rows(("view", 9)).createOrReplaceTempView("shadowed")
+    sql = "WITH t AS (SELECT * FROM mine) SELECT key = '{a}' FROM t ORDER BY value DESC;"
+    assert [row[0] for row in warehouse.read_query(sql).collect()] == [False, True]
+    with pytest.raises(PySparkException, match="mine"):
+        other.read_query("SELECT * FROM mine")
+    assert spark.table("shadowed").first().key == "view"
+
+
 @pytest.fixture
 def results(spark):
     def of(*names):
@@ -130,7 +143,8 @@ def results(spark):
 
 def test_database_table_is_named_after_the_experiment(spark, results):
     database = embedded_database(spark)
-    write_predictions_to_database(results('Two "day"', "other"), 'Two "day"', database)
+    names = 'Two "day"', "", "a", "A", "a ", "x" * 200
+    assert len(write_predictions_to_database(results(*names), database)) == len(names)
     stored = database.read_query(spark, 'SELECT "row_index", "dt" FROM "Two ""day"""')
     assert sorted(map(tuple, stored.collect())) == [(0, day(2)), (1, day(5))]
 
@@ -146,10 +160,43 @@ def test_published_results_are_never_overwritten(spark, tmp_path, results):
     assert [(row.row_index, row.dt) for row in stored.collect()] == [(0, day(2)), (1, day(5))]
 
 
+def test_a_stopped_publish_can_be_run_again(spark, tmp_path, results, monkeypatch):
+    folder, rename = str(tmp_path), Folder.rename
+
+    def rename_one_table(self, draft, name):
+        if published_experiments(spark, folder):
+            raise RuntimeError("stopped on purpose")
+        rename(self, draft, name)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="on purpose"):
+        patched.setattr(Folder, "rename", rename_one_table)
+        write_predictions(results("a", "b", "c"), folder)
+    assert read_predictions(spark, folder).count() == 2
+    write_predictions(results("a", "b", "c"), folder)
+    assert read_predictions(spark, folder).count() == 6
+    with pytest.raises(FileExistsError):
+        write_predictions(results("a"), folder)
+
+
+def test_a_stopped_database_publish_leaves_no_table(spark, results, monkeypatch):
+    database, renaming = embedded_database(spark), Database._renaming
+
+    def fail_for_one(self, old, new):
+        return "stopped on purpose" if new == '"b"' else renaming(self, old, new)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(Database, "_renaming", fail_for_one)
+        write_predictions_to_database(results("a", "b", "c"), database)
+    own_tables = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+    assert database.read_query(spark, own_tables).isEmpty()
+    write_predictions_to_database(results("a", "b", "c"), database)
+    assert database.read_query(spark, own_tables).count() == 3
+
+
 def test_database_table_is_never_overwritten(spark, rows):
     database = embedded_database(spark)
     database.create_table(rows(("a ", 1), (None, None)), "numbers")
-    with pytest.raises(PySparkException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         database.create_table(rows(("b", 2)), "numbers")
     stored = database.read_query(spark, "SELECT * FROM numbers", split_on='"value"')
     assert set(map(tuple, stored.collect())) == {("a ", 1), (None, None)}
@@ -169,11 +216,13 @@ def test_rows_doubled_by_a_repeated_task_are_repaired(spark, rows, monkeypatch):
     assert database.read_query(spark, "SELECT * FROM numbers").count() == 1
 
 
-def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
-    first, second = scratch.scratch_folder(spark), scratch.scratch_folder(spark)
-    root = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert first != second
-    assert first.startswith(root)
+def test_scratch_folders_lie_in_the_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {scratch.CHECKPOINT_SETTING: str(tmp_path)}.get)
+    lasting = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        assert scratch.scratch_folder(spark) != lasting
+        assert len(list(tmp_path.iterdir())) == 2
+    assert [f"file:{path}" for path in tmp_path.iterdir()] == [lasting]
 
 
 def test_cluster_without_shared_storage_is_refused():
