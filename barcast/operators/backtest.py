@@ -14,7 +14,7 @@ from barcast.functions.statistics import varies
 from barcast.functions.times import by_date, so_far, whole_series
 from barcast.functions.trading import BET_SCALE, rule_profits, sized_gain, stance, trade_profit
 from barcast.operators.runs import with_stance
-from barcast.schemas import RUN
+from barcast.schemas import BAR_KEY, RUN, TICKER
 
 TRADING_DAYS_PER_YEAR = 252
 COST_PER_UNIT_TRADED = 0.0005
@@ -59,6 +59,22 @@ def fade_curves(
     return _curves(runs, keys, profits, signal_lag)
 
 
+def period_curves(runs: DataFrame, signal_lag: int = 1) -> DataFrame:
+    """The curves of all three rules for each run and `period`, with nothing carried between them.
+
+    The periods are `training`, which includes the validation rows, `test` and `unknown`.
+    """
+    split, keys = F.col("split"), [*RUN, "period"]
+    period = F.when(split.isin("train", "validation"), "training").when(split == "test", "test")
+    profits = {
+        "cum_follow": trade_profit(F.col("stance"), F.col("ret")),
+        "cum_fade": trade_profit(-F.col("stance"), F.col("ret")),
+        "cum_sized": trade_profit(-F.col("stance"), sized_gain()),
+    }
+    periods = runs.withColumn("period", period.otherwise("unknown"))
+    return only_curves(_curves(periods, keys, profits, signal_lag), keys)
+
+
 def only_curves(curves: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     """The keys, the date and the cumulative columns that the operators above add."""
     return curves.select(*keys, "dt", *[name for name in curves.columns if name.startswith("cum_")])
@@ -95,6 +111,18 @@ def realigned_profit(runs: DataFrame, experiments: DataFrame) -> DataFrame:
     return curves.withColumns(denoised_columns("signal", "profit", "cum_profit", "cum_reported"))
 
 
+def known_and_restated_profit(returns: DataFrame) -> DataFrame:
+    """The profit of following the previous bar's `known_ret`, beside that of its restated `ret`."""
+    renamed = {"next_ret": "ret", "known_ret": "known_signal", "ret": "restated_signal"}
+    curves = returns.select(*BAR_KEY, *[F.col(old).alias(new) for old, new in renamed.items()])
+    for kind in ("known", "restated"):
+        position = stance(F.lag(f"{kind}_signal").over(by_date(TICKER)))
+        daily = curves.withColumn("profit", or_zero(trade_profit(position, F.col("ret"))))
+        curves = daily.withColumn(f"cum_{kind}", F.sum("profit").over(so_far(TICKER)))
+    noisy = [*renamed.values(), "cum_known", "cum_restated"]
+    return curves.drop("profit").withColumns(denoised_columns(*noisy))
+
+
 def strategy_summary(runs: DataFrame) -> DataFrame:
     """Per run and rule (`follow`, `fade`, `sized`, `hold`): total, risk and winning days."""
     rules = rule_profits()
@@ -219,6 +247,24 @@ def running_totals(runs: DataFrame) -> DataFrame:
     return totals.withColumns(denoised_columns("cum_actual", "follow_profit", "sized_profit"))
 
 
+def extended_totals(totals: DataFrame, later_rows: DataFrame) -> DataFrame:
+    """`running_totals` carried on over rows that come after each run's `last_dt`."""
+    # A row without a return hands the last position on to the first later row, and earns nothing.
+    handover = totals.select(
+        *RUN, F.col("last_dt").alias("dt"), F.col("next_stance").cast("double").alias("prediction")
+    )
+    gained = running_totals(later_rows.unionByName(handover, allowMissingColumns=True))
+    sums = ("cum_actual", "follow_profit", "sized_profit")
+    both = gained.unionByName(totals.withColumn("n_rows", F.col("n_rows") - 1))
+    extended = both.groupBy(*RUN).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.max("last_dt").alias("last_dt"),
+        F.max_by("next_stance", "last_dt").alias("next_stance"),
+        *[F.sum(name).alias(name) for name in sums],
+    )
+    return extended.withColumns(denoised_columns(*sums))
+
+
 def _curves(
     runs: DataFrame, keys: Sequence[str], profits: Mapping[str, Column], signal_lag: int = 1
 ) -> DataFrame:

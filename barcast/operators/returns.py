@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.times import by_date
+from barcast.functions.numbers import finite
+from barcast.functions.times import by_date, so_far, utc_date
 from barcast.functions.trading import return_since, return_until
 from barcast.operators.bars import current_bars, traded_by
 from barcast.operators.series import slice_dates
@@ -18,13 +19,14 @@ ADJUSTMENT_THRESHOLD = 0.001
 def with_returns(bars: DataFrame, price: str = "close", keys: Sequence[str] = TICKER) -> DataFrame:
     """Add `ret`, the return since the previous bar, and `next_ret`, the one until the next bar.
 
-    Neighbours are adjacent bars, whatever the gap in days. A null price is not skipped.
+    Neighbours are adjacent bars, whatever the gap in days. A null price is not skipped, and one
+    that is not finite counts as null.
     """
-    window = by_date(keys)
-    neighbours = {"_previous": F.lag(price).over(window), "_next": F.lead(price).over(window)}
+    window, known = by_date(keys), finite(F.col(price))
+    neighbours = {"_previous": F.lag(known).over(window), "_next": F.lead(known).over(window)}
     returns = {
-        "ret": return_since(F.col("_previous"), F.col(price)),
-        "next_ret": return_until(F.col(price), F.col("_next")),
+        "ret": return_since(F.col("_previous"), known),
+        "next_ret": return_until(known, F.col("_next")),
     }
     return bars.withColumns(neighbours).withColumns(returns).drop(*neighbours)
 
@@ -47,6 +49,38 @@ def current_returns(loads: DataFrame) -> DataFrame:
     return with_returns(closes).select(*BAR_KEY, "ret", "next_ret")
 
 
+def returns_as_known(loads: DataFrame) -> DataFrame:
+    """`current_returns` with `known_ret`, the return by the versions loaded up to that UTC day.
+
+    A version can stand in as a later day's previous bar once it is both loaded and past. Each day's
+    best such version is found by an aggregate, so the calendar bounds a ticker's sorted rows.
+    """
+    loaded, version = utc_date("loaded_at"), F.struct("dt", "bar_id", "close")
+    uses = F.array(
+        F.struct(F.col("dt").alias("day"), F.lit(True).alias("own")),
+        F.struct(F.greatest(loaded, F.col("dt") + 1).alias("day"), F.lit(False).alias("own")),
+    )
+    own = F.col("own")
+    days = (
+        keyed_loads(loads)
+        .select("*", F.inline(uses))
+        .groupBy("ticker", "day")
+        .agg(
+            F.max(F.when(own, version)).alias("restated"),
+            F.max(F.when(own & (loaded <= F.col("dt")), version)).alias("known"),
+            F.max(F.when(~own, version)).alias("earlier"),
+        )
+        .withColumnRenamed("day", "dt")
+    )
+    bars = (
+        days.withColumn("earlier", F.max("earlier").over(so_far(TICKER)))
+        .dropna(subset="restated")
+        .withColumn("close", F.col("restated.close"))
+    )
+    known_ret = return_since(F.col("earlier.close"), F.col("known.close")).alias("known_ret")
+    return with_returns(bars).select(*BAR_KEY, "ret", "next_ret", known_ret)
+
+
 def filter_by_history(returns: DataFrame, bars: DataFrame, cutoff: datetime.date) -> DataFrame:
     """The returns after `cutoff` of the tickers that had a bar by then."""
     return slice_dates(returns, after=cutoff).join(traded_by(bars, cutoff), "ticker", "left_semi")
@@ -72,28 +106,22 @@ def linked_returns(loads: DataFrame) -> DataFrame:
 def revised_returns(stored: DataFrame, loads: DataFrame) -> DataFrame:
     """The rows to upsert into `stored` so that it equals `linked_returns` of all loads so far.
 
-    The neighbour dates tell which stored rows border on the new loads. Only those are shuffled,
-    so a day's bars cost a day's work and not a pass over each history. `change` is `new`,
-    `changed` where a return differs, or `same` where only the bookkeeping does. Loads that
-    `stored` already reflects give no rows.
+    Any part of the table will do as `stored`, if it holds the loads' own dates and their
+    neighbours. `change` is `new`, `changed` where a return differs, or `same` where only the
+    bookkeeping does. Loads that `stored` already reflects give no rows.
     """
     arrivals = current_bars(loads.select(*CLOSE_COLUMNS))
-    spans = arrivals.groupBy("ticker").agg(F.min("dt").alias("first"), F.max("dt").alias("last"))
-    too_early, too_late = F.col("next_dt") < F.col("first"), F.col("previous_dt") > F.col("last")
     values = [name for name in stored.columns if name not in BAR_KEY]
-    nearby = (
-        stored.join(spans, "ticker")
-        .where(~F.coalesce(too_early | too_late, F.lit(False)))
-        .select(*BAR_KEY, F.struct(*values).alias("old"))
-    )
+    nearby = stored.select(*BAR_KEY, F.struct(*values).alias("old"))
 
     old = F.col("old")
     is_newer = old.isNull() | (F.col("bar_id") > old.bar_id)
     merged = nearby.join(arrivals, list(BAR_KEY), "full").withColumns(
         {name: F.when(is_newer, F.col(name)).otherwise(old[name]) for name in ("bar_id", "close")}
     )
-    # The rows at either end have an outer neighbour that was not read, and keep what it gave them.
-    at_start, at_end = F.col("previous_dt").isNull(), F.col("next_dt").isNull()
+    # Neighbours only ever come closer. Where a stored one was not read, a row keeps what it gave.
+    at_start = F.col("previous_dt").isNull() | (F.col("previous_dt") < old.previous_dt)
+    at_end = F.col("next_dt").isNull() | (F.col("next_dt") > old.next_dt)
     ends = {"ret": at_start, "previous_dt": at_start, "next_ret": at_end, "next_dt": at_end}
     relinked = _link(merged).withColumns(
         {name: F.when(end, old[name]).otherwise(F.col(name)) for name, end in ends.items()}

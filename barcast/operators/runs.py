@@ -32,6 +32,11 @@ def name_splits(runs: DataFrame) -> DataFrame:
     return runs.fillna({"split": "unknown"})
 
 
+def in_splits(runs: DataFrame, splits: Sequence[str]) -> DataFrame:
+    """The rows of the named splits, or all rows if none is named."""
+    return runs.where(F.col("split").isin(list(splits))) if splits else runs
+
+
 def scored_pairs(runs: DataFrame, split: str | None = None) -> DataFrame:
     """The rows that have both an outcome and a prediction, optionally of one split."""
     pairs = runs.where(F.col("ret").isNotNull() & F.col("prediction").isNotNull())

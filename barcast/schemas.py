@@ -9,6 +9,7 @@ RUN = ("experiment", "ticker")
 CROSS_SECTION = ("experiment", "dt")
 
 BAR_KEY = ("ticker", "dt")
+TICKER_MONTH = ("ticker", "month_start")
 SCORE_KEY = ("experiment", "ticker", "end_dt")
 LINE_KEY = ("fetch_id", "line_no")
 

@@ -1,30 +1,23 @@
 """Streams over arriving bar loads."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.forecasting import saved
 from barcast.operators.bars import current_bars
-from barcast.operators.returns import linked_returns, revised_returns, with_returns
-from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, TICKER
+from barcast.operators.returns import with_returns
+from barcast.schemas import CLOSE_COLUMNS, TICKER
 from barcast.scratch import materialize
 from barcast.session import run_together
-from barcast.sources.tables import Table, Warehouse
+from barcast.sources.return_table import ReturnTable
+from barcast.sources.tables import Warehouse
 from barcast.streaming.batches import for_each_batch
 
 
-def upsert_returns(table: Table, loads: DataFrame) -> None:
-    """Write the returns that `loads` add or revise, those of their neighbours included."""
-    changed = revised_returns(table.read(), loads) if table.exists() else linked_returns(loads)
-    table.upsert(changed.drop("change"), BAR_KEY)
-
-
 def maintain_returns(loads: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `live_returns` at the daily and next-day returns of all bars so far."""
-    apply = partial(upsert_returns, warehouse.table("live_returns"))
+    apply = ReturnTable(warehouse, "live_returns").apply
     return for_each_batch(loads.select(*CLOSE_COLUMNS), warehouse, "live_returns", apply)
 
 

@@ -7,24 +7,39 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.operators.skew import PARTITIONS_SETTING, task_count
 from barcast.schemas import INPUT_SCHEMAS
+from barcast.scratch import scratch_scope
 from barcast.sources.tables import Warehouse
 
+BATCH_BYTES = 64 << 30
 
-def read_arrivals(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the Parquet files that land in `folder`, with the schema of input table `name`."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(folder)
+
+def read_arrivals(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the Parquet files that land in `folder`, with the schema of input table `name`.
+
+    A backlog is worked off in batches of about `batch_bytes` of files.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder)
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], None]
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
     """A writer that hands each batch to `apply`, and saves its progress in the warehouse.
 
     The caller picks the trigger and starts it. After a stop the last batch may be applied again.
+    A batch's scratch folders end with it.
     """
+
+    def apply_and_tidy(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
     progress = warehouse.path_of(f"_progress/{name}")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
-    return writer.foreachBatch(lambda batch, _: apply(batch))
+    return writer.foreachBatch(apply_and_tidy)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:

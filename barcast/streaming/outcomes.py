@@ -4,37 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barcast.functions.numbers import finite_columns
 from barcast.functions.statistics import squared_error
 from barcast.functions.trading import stance
-from barcast.operators.backtest import running_totals
+from barcast.operators.backtest import extended_totals, running_totals
+from barcast.operators.runs import clean_runs
 from barcast.operators.scores import current_scores
-from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, RUN, SCORE_KEY
+from barcast.schemas import CLOSE_COLUMNS, RUN, SCORE_KEY, TICKER_MONTH
 from barcast.scratch import materialize
 from barcast.session import run_together
+from barcast.sources.monthly import months_in, read_months, upsert_by_month, with_month
+from barcast.sources.return_table import ReturnTable
 from barcast.sources.tables import Warehouse
-from barcast.streaming.bars import upsert_returns
 from barcast.streaming.batches import for_each_batch
 
-_TICKER_MONTH = ["ticker", "month_start"]
-
 
 def maintain_running_profit(predictions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `running_profit` at each run's totals and next position.
 
-    A late row changes the stance of the row after it, so the state holds each run's set of rows.
-    The set drops copies before the shuffle and is bounded by the calendar. Only the runs that a
-    batch touches are added up again.
+    That one row per run is all that later rows need. A late row changes the stance of the row after
+    it, so its run alone is added up again from `running_rows`. A repeated batch counts as late.
     """
-    totals = warehouse.table("running_profit")
-    row = F.struct("dt", "ret", F.col("prediction").cast("double").alias("prediction"))
-    cleaned = predictions.withColumns(finite_columns("ret", "prediction"))
-    runs = cleaned.groupBy(*RUN).agg(F.collect_set(row).alias("rows"))
-
-    def apply(changed: DataFrame) -> None:
-        totals.upsert(running_totals(changed.select(*RUN, F.inline("rows"))), RUN)
+    totals, history = warehouse.table("running_profit"), warehouse.table("running_rows")
+    run = list(RUN)
 
-    return for_each_batch(runs, warehouse, "running_profit", apply)
+    def apply(batch: DataFrame) -> None:
+        rows = materialize(clean_runs(batch.select(*RUN, "dt", "ret", "prediction")))
+        history.append(rows.sortWithinPartitions(run))
+        if not totals.exists():
+            totals.replace(running_totals(rows))
+            return
+        known = materialize(totals.read().join(rows.select(run).distinct(), run, "left_semi"))
+        overtaken = rows.join(known, run).where(F.col("dt") <= F.col("last_dt"))
+        late = materialize(overtaken.select(run).distinct())
+        changed = extended_totals(*(each.join(late, run, "left_anti") for each in (known, rows)))
+        if not late.isEmpty():
+            whole_runs = clean_runs(history.read().join(late, run, "left_semi"))
+            changed = changed.unionByName(running_totals(whole_runs))
+        totals.upsert(changed, RUN)
+
+    return for_each_batch(predictions, warehouse, "running_profit", apply)
 
 
 def maintain_outcomes(
@@ -44,49 +52,41 @@ def maintain_outcomes(
 
     A score and the bars that settle it may arrive in any order, and each may be corrected. A batch
     updates `outcome_scores` and `outcome_returns`, settles the ticker-months that it touches anew
-    in `ticker_outcomes`, and adds up their months. Nothing is subtracted, so no error builds up.
+    in `ticker_outcomes`, and adds up their months. It reads no other month of any table. Nothing is
+    subtracted, so no error builds up.
     """
-    current, returns = warehouse.table("outcome_scores"), warehouse.table("outcome_returns")
+    current, returns = warehouse.table("outcome_scores"), ReturnTable(warehouse, "outcome_returns")
     by_ticker, monthly = warehouse.table("ticker_outcomes"), warehouse.table("monthly_outcomes")
 
     def apply(batch: DataFrame) -> None:
         new_scores = batch.dropna(subset="score").select("score.*")
         new_bars = batch.dropna(subset="bar").select("bar.*")
-        newest_scores = current_scores(new_scores).drop("versions")
-        run_together(
+        newest_scores = with_month(current_scores(new_scores).drop("versions"), "end_dt")
+        # A bar also settles the scores of the bar before it, which may lie in an earlier month.
+        around_bars = returns.months_around(new_bars)
+        touched, *_ = run_together(
             warehouse.spark,
-            lambda: current.upsert(newest_scores, SCORE_KEY, precedence=["score_id"]),
-            lambda: upsert_returns(returns, new_bars),
+            lambda: materialize(around_bars.union(newest_scores.select(*TICKER_MONTH)).distinct()),
+            lambda: upsert_by_month(current, newest_scores, SCORE_KEY, precedence=["score_id"]),
+            lambda: returns.apply(new_bars, around_bars),
         )
-        touched = materialize(_touched_months(new_scores, new_bars, returns.read()))
-        by_ticker.upsert(_settle(current.read(), returns.read(), touched), [*RUN, "month_start"])
-        months = touched.select("month_start").distinct()
-        totals = _add_up(by_ticker.read().join(months, "month_start", "left_semi"))
-        monthly.upsert(totals, ["experiment", "month_start"])
+        months = months_in(touched)
+        settled = _settle(read_months(current, months), read_months(returns.table, months), touched)
+        upsert_by_month(by_ticker, settled, RUN)
+        monthly.upsert(_add_up(read_months(by_ticker, months)), ["experiment", "month_start"])
 
     bars = loads.select(F.struct(*CLOSE_COLUMNS).alias("bar"))
     both = scores.select(F.struct("*").alias("score")).unionByName(bars, allowMissingColumns=True)
     return for_each_batch(both, warehouse, "monthly_outcomes", apply)
 
 
-def _touched_months(new_scores: DataFrame, new_bars: DataFrame, returns: DataFrame) -> DataFrame:
-    """A bar settles the scores of its own date and of the bar before it."""
-    settling = returns.join(new_bars.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
-    dates = settling.select("ticker", F.explode(F.array("dt", "previous_dt")).alias("end_dt"))
-    ends = dates.unionByName(new_scores.select("ticker", "end_dt"))
-    return ends.select("ticker", F.trunc("end_dt", "month").alias("month_start")).distinct()
-
-
 def _settle(scores: DataFrame, returns: DataFrame, touched: DataFrame) -> DataFrame:
-    def within_touched(rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("month_start", F.trunc("dt", "month"))
-        return dated.join(touched, _TICKER_MONTH, "left_semi")
-
-    labels = within_touched(returns.select(*BAR_KEY, F.col("next_ret").alias("ret")))
+    labels = returns.select(*TICKER_MONTH, "dt", F.col("next_ret").alias("ret"))
     hit = stance(F.col("prediction")) * stance(F.col("ret")) > 0
     return (
-        within_touched(scores.withColumnRenamed("end_dt", "dt"))
-        .join(labels, [*_TICKER_MONTH, "dt"], "left")
+        scores.withColumnRenamed("end_dt", "dt")
+        .join(touched, list(TICKER_MONTH), "left_semi")
+        .join(labels, [*TICKER_MONTH, "dt"], "left")
         .groupBy(*RUN, "month_start")
         .agg(
             F.count(squared_error()).alias("settled"),

@@ -76,6 +76,12 @@ def test_history_of_a_constantly_reloaded_bar_is_the_same_when_split(spark):
     assert_same_rows(split.toArrow(), bars.revision_history(rows).toArrow())
 
 
+def test_prices_that_are_not_finite_give_null_returns(spark):
+    rows = loads(spark, [(n, "A", day(n), close) for n, close in enumerate([1.0, NAN, 2.0, 3.0])])
+    assert column(returns.simple_returns(rows), "ret") == [None, None, None, 0.5]
+    assert column(returns.next_returns(rows), "ret") == [None, None, 0.5, None]
+
+
 def test_bars_as_known_ignore_later_corrections(spark):
     rows = [(1, "A", day(0), 1.0), (2, "A", day(1), 2.0), (3, "A", day(0), 3.0)]
     history = bars.revision_history(loads(spark, rows))

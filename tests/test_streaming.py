@@ -1,5 +1,8 @@
 """Streams reach the batch answer however their rows arrive, and whenever they are stopped."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -7,9 +10,10 @@ from pyspark.sql import functions as F
 from barcast.crosscheck import crosscheck_sql
 from barcast.forecasting.saved import score_models
 from barcast.plans.common import stock_returns
+from barcast.scratch import materialize
 from barcast.sources.inputs import read_input
 from barcast.streaming import backfill, bars, outcomes, quotes, updates
-from barcast.streaming.batches import read_arrivals
+from barcast.streaming.batches import for_each_batch, read_arrivals
 from tests.building import column, day, loads
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at_commit
@@ -89,3 +93,19 @@ def test_updates_carry_on_after_a_backfill(spark, data_dir, warehouse):
     updated = updates.update_live_returns(warehouse, landing)
     assert updated.count() == backfilled + 2
     assert column(updated.where("ticker = 'NEW'"), "ret") == [None, 0.1]
+
+
+def test_a_backlog_is_split_and_each_batch_frees_its_scratch_folder(spark, warehouse):
+    landing, files = warehouse.path_of("landing"), []
+    for n in range(3):
+        loads(spark, [(n, "A", day(n), 1.0)]).coalesce(1).write.parquet(landing, mode="append")
+
+    def apply(batch):
+        assert not any(file.exists() for file in files)
+        files.append(Path(urlparse(materialize(batch).inputFiles()[0]).path))
+        assert files[-1].exists()
+
+    arrivals = read_arrivals(spark, landing, "component_bars", batch_bytes=1)
+    writer = for_each_batch(arrivals, warehouse, "batches", apply)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(files) == 3
