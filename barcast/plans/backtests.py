@@ -1,6 +1,7 @@
 """Jobs that turn forecasts into profit curves and trading statistics."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from barcast.functions.numbers import denoised_columns
 from barcast.operators import backtest, bootstrap, portfolios, scores
 from barcast.operators.reshape import melt_curves
-from barcast.operators.returns import current_returns
-from barcast.operators.runs import clean_runs
+from barcast.operators.returns import current_returns, returns_as_known
+from barcast.operators.runs import clean_runs, in_splits
 from barcast.operators.series import slice_dates
 from barcast.operators.skew import large_groups
 from barcast.plans.common import STUDY_AFTER, STUDY_BEFORE, stock_labels, stored_runs
@@ -17,6 +18,8 @@ from barcast.schemas import BAR_KEY, CROSS_SECTION, RUN, TICKER
 from barcast.sources.inputs import read_input
 from barcast.sources.tables import Table, Warehouse
 
+PERIODS = ("training", "test", "unknown")
+
 
 def store_chart(curves: DataFrame, table: Table, run_id: str | None = None) -> DataFrame:
     """Replace a table with the runs' curves as one row per point, in a folder per experiment."""
@@ -24,18 +27,37 @@ def store_chart(curves: DataFrame, table: Table, run_id: str | None = None) -> D
     return table.replace(points, ["experiment"], run_id)
 
 
-def write_follow_chart(predictions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store as `follow_chart` the cumulative return, forecast and profit of trading with it."""
-    curves = backtest.pnl_follow(clean_runs(predictions))
+def write_follow_chart(
+    predictions: DataFrame, warehouse: Warehouse, signal_lag: int = 1, splits: Sequence[str] = ()
+) -> DataFrame:
+    """Store as `follow_chart` the cumulative return, forecast and profit of trading with it.
+
+    A row trades on the prediction `signal_lag` rows earlier. `splits` limits the chart to those.
+    """
+    curves = backtest.pnl_follow(clean_runs(in_splits(predictions, splits)), RUN, signal_lag)
     return store_chart(curves, warehouse.table("follow_chart"))
 
 
-def write_fade_chart(predictions: DataFrame, warehouse: Warehouse) -> DataFrame:
+def write_fade_chart(
+    predictions: DataFrame, warehouse: Warehouse, signal_lag: int = 1, splits: Sequence[str] = ()
+) -> DataFrame:
     """Store as `fade_chart` the same curves for trading against it, with equal and sized bets."""
-    curves = backtest.fade_curves(clean_runs(predictions))
+    curves = backtest.fade_curves(clean_runs(in_splits(predictions, splits)), RUN, signal_lag)
     return store_chart(curves, warehouse.table("fade_chart"))
 
 
+def write_period_chart(
+    predictions: DataFrame,
+    warehouse: Warehouse,
+    periods: Sequence[str] = PERIODS,
+    signal_lag: int = 1,
+) -> DataFrame:
+    """Store as `period_chart` all curves, starting afresh in each of the named periods."""
+    curves = backtest.period_curves(clean_runs(predictions), signal_lag)
+    points = melt_curves(curves.where(F.col("period").isin(list(periods))), [*RUN, "period", "dt"])
+    return warehouse.table("period_chart").replace(points, ["experiment", "period"])
+
+
 def follow_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the chart data of trading with each stored forecast."""
     predictions = read_input(spark, data_dir, "stored_predictions")
@@ -48,6 +70,14 @@ def fade_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_fade_chart(predictions, Warehouse(spark, out_dir))
 
 
+def in_and_out_of_sample_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write each stored run's chart data for its training and its test period separately."""
+    predictions = read_input(spark, data_dir, "stored_predictions")
+    return write_period_chart(predictions, Warehouse(spark, out_dir))
+
+
 def backtest_naive_forecast(
     loads: DataFrame, after: datetime.date = STUDY_AFTER, before: datetime.date = STUDY_BEFORE
 ) -> DataFrame:
@@ -64,6 +94,12 @@ def naive_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_naive_forecast(read_input(spark, data_dir, "component_bars"))
 
 
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each stock's last return as it was known that day, and as it was restated later."""
+    loads = read_input(spark, data_dir, "component_bars")
+    return backtest.known_and_restated_profit(returns_as_known(loads))
+
+
 def realigned_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the timing of stored predictions, and show how that changes the reported profit."""
     experiments = read_input(spark, data_dir, "experiments")
