@@ -7,7 +7,9 @@ from barcast.forecasting.network import Network, Shape
 
 
 def windows_of(x: pa.Array) -> np.ndarray:
-    """A non-empty `x` column as sample x step x feature, with NaN for null."""
+    """An `x` column as sample x step x feature, with NaN for null."""
+    if not len(x):
+        return np.empty((0, 0, 0))
     values = x.flatten().flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(x), len(x[0]), -1)
 

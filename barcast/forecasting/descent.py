@@ -47,8 +47,11 @@ class Learner:
         return self.x[order], self.y[order]
 
 
-def train(learners: Sequence[Learner]) -> Iterator[tuple[Learner, float]]:
-    """Train every learner, yielding it after each of its epochs with its batches' mean loss."""
+Epoch = tuple[Learner, np.ndarray, np.ndarray]
+
+
+def train(learners: Sequence[Learner]) -> Iterator[Epoch]:
+    """Train every learner, yielding it after each epoch with its batches' outputs and labels."""
     alike = {}
     for learner in sorted(learners, key=lambda each: -len(each.y)):
         kind = learner.settings, learner.network.shape, learner.x.shape[1], learner.batch_width
@@ -59,7 +62,7 @@ def train(learners: Sequence[Learner]) -> Iterator[tuple[Learner, float]]:
             yield from _train_stack(group[start : start + size])
 
 
-def _train_stack(learners: Sequence[Learner]) -> Iterator[tuple[Learner, float]]:
+def _train_stack(learners: Sequence[Learner]) -> Iterator[Epoch]:
     """Longer series come first, so those with a batch left in an epoch are always the first few."""
     first, shape = learners[0], learners[0].network.shape
     # Per learner: its weights, their slopes, and Adam's two moments.
@@ -85,7 +88,7 @@ def _train_stack(learners: Sequence[Learner]) -> Iterator[tuple[Learner, float]]
             output[batch, :n] = network.differentiate(*samples, gradient, _dropout(learners[:n]))
             _adam_step(*state[:, :n], rates[batch, :n, None])
         for learner, outputs, own in zip(learners, output.swapaxes(0, 1), labels):
-            yield learner, learner.network.loss(outputs.ravel()[: len(own)], own)
+            yield learner, outputs.ravel()[: len(own)], own
 
 
 def _in_batches(longest: Learner, arrays: Sequence[np.ndarray]) -> np.ndarray:

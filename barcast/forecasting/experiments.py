@@ -35,15 +35,19 @@ def experiment_samples(series: DataFrame, grid: Sequence[Settings]) -> DataFrame
         )
         for lookback in sorted(lookbacks)
     ]
-    held_back = literal_map({each.experiment: each.validation_split for each in grid}, "double")
     if len(grid) > 1:
         # A grid multiplies each task's rows, which adaptive execution cannot see coming.
         series = spread(series, TICKER)
     sequences = to_sequences(series, ["ret"])
-    windows = chronological_split(lookback_windows(sequences, sorted(lookbacks)))
+    windows = lookback_windows(sequences, sorted(lookbacks))
     named = windows.withColumn("experiment", F.explode(F.coalesce(*users).cast("array<string>")))
-    samples = validation_tail(named, held_back[F.col("experiment")])
-    return samples.select(*RUN, "start_dt", "dt", "split", "x", "label")
+    return split_by_settings(named, grid).select(*RUN, "start_dt", "dt", "split", "x", "label")
+
+
+def split_by_settings(windows: DataFrame, grid: Sequence[Settings]) -> DataFrame:
+    """Add each window's `split`, holding back as much for validation as its `experiment` asks."""
+    held_back = literal_map({each.experiment: each.validation_split for each in grid}, "double")
+    return validation_tail(chronological_split(windows), held_back[F.col("experiment")])
 
 
 def yearly_windows(series: DataFrame, lookback: int) -> DataFrame:

@@ -7,6 +7,7 @@ missing value are skipped, and a group with nothing to fit gives no model.
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from itertools import groupby, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barcast.forecasting.arrays import network_of, weight_columns
+from barcast.forecasting.dealing import deal_fits
 from barcast.forecasting.descent import Learner, train
 from barcast.forecasting.network import Network
 from barcast.forecasting.settings import Settings
@@ -23,13 +25,16 @@ from barcast.operators.samples import complete_samples
 from barcast.operators.skew import task_count
 from barcast.schemas import RUN, WEIGHTS_SCHEMA
 
+EPOCH_MEASURES = ("loss", "accuracy", "val_loss", "val_accuracy")
+_EPOCH_FIELDS = ", ".join(f"{name}: double" for name in EPOCH_MEASURES)
 MODEL_SCHEMA = (
     "settings string, lookback int, fitted_rows bigint, validation_rows bigint, parameters bigint, "
     "kept_epoch int, start_loss double, train_loss double, val_loss double, "
-    f"history array<struct<epoch: int, loss: double, val_loss: double>>, {WEIGHTS_SCHEMA}"
+    f"history array<struct<epoch: int, {_EPOCH_FIELDS}>>, {WEIGHTS_SCHEMA}"
 )
-# A task holds the weights of at most this many models at a time.
-_FITS_IN_MEMORY = 64
+# A task trains at most this many models at a time, and fewer if their samples are this large.
+_FITS_IN_MEMORY, _BYTES_IN_MEMORY = 64, 128 << 20
+_VALUES_PER_ROW = 1 << 18
 
 
 def fit_forecasters(
@@ -46,7 +51,7 @@ def fit_forecasters(
     both losses are measured after each epoch, and the weights of the least `val_loss` are kept.
     Store the result, or every action on it trains again.
     """
-    return _fit(_sample_sets(samples, keys, min_rows), grid, keys, keep_best)
+    return _fit(samples, None, grid, keys, keep_best, min_rows)
 
 
 def continue_fitting(
@@ -60,95 +65,130 @@ def continue_fitting(
 
     The layers are those of the stored weights, and `start_loss` is their loss on the samples.
     """
-    starts = _sample_sets(samples, keys, 1).join(models.select(*keys, "lstm", "dense"), list(keys))
-    return _fit(starts, grid, keys, keep_best)
+    return _fit(samples, models, grid, keys, keep_best)
 
 
 def loss_history(models: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
-    """One row per model and epoch. `is_best` marks its least `val_loss`, the earliest on ties."""
+    """One row per model and epoch. `is_best` marks its least `val_loss`, the earliest on ties.
+
+    An accuracy is the share of labels that equal the prediction's nearest integer.
+    """
     losses = F.col("history.val_loss")
     best_epoch = F.array_position(losses, F.array_min(losses)).alias("best_epoch")
     sizes = ["fitted_rows", "validation_rows"]
     epochs = models.select(*keys, *sizes, best_epoch, "history").select("*", F.inline("history"))
     is_best = F.col("epoch").eqNullSafe(F.col("best_epoch")).alias("is_best")
-    return epochs.select(*keys, "epoch", *sizes, "loss", "val_loss", is_best)
+    return epochs.select(*keys, "epoch", *sizes, *EPOCH_MEASURES, is_best)
 
 
-def _sample_sets(samples: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """One row per group, with flat arrays of its training samples and then its validation ones."""
-    held_back = F.col("split") == "validation"
-    sample = F.struct(held_back.alias("held_back"), "dt", F.flatten("x").alias("x"), "label")
+def _sample_sets(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's samples as flat arrays in date order, in as many short rows as they need."""
+    values = F.size("x") * F.size(F.col("x")[0]).cast("long")
+    stretch = F.floor(F.unix_date("dt") * values / _VALUES_PER_ROW).alias("stretch")
+    sample = F.struct("dt", F.flatten("x").alias("x"), "label")
     return (
         complete_samples(samples.where(F.col("split") != "test"))
-        .groupBy(*keys)
+        .groupBy(*keys, (F.col("split") == "validation").alias("held_back"), stretch)
         .agg(
             F.max(F.size("x")).alias("lookback"),
-            F.count_if(~held_back).alias("fitted_rows"),
+            F.max(F.size(F.col("x")[0])).alias("features"),
+            F.count("*").alias("samples"),
             F.sort_array(F.collect_list(sample)).alias("rows"),
         )
-        .where(F.col("fitted_rows") >= min_rows)
-        .select(*keys, "lookback", "fitted_rows", F.flatten("rows.x").alias("x"), "rows.label")
+        .withColumns({"x": F.flatten("rows.x"), "label": F.col("rows.label")})
+        .drop("rows")
     )
 
 
 def _fit(
-    sets: DataFrame, grid: Sequence[Settings], keys: Sequence[str], keep_best: bool
+    samples: DataFrame,
+    starts: DataFrame | None,
+    grid: Sequence[Settings],
+    keys: Sequence[str],
+    keep_best: bool,
+    min_rows: int = 1,
 ) -> DataFrame:
     by_name = {settings.experiment: settings for settings in grid}
     if len(by_name) < len(grid):
         raise ValueError("Two experiments share a name")
     if len(grid) > 1 and "experiment" not in keys:
         raise ValueError("Several experiments need 'experiment' among the keys")
-    key_fields = sets.select(*keys).schema.toNullable().fields
+    keys = list(keys)
+    key_fields = samples.select(keys).schema.toNullable().fields
     schema = StructType(key_fields + StructType.fromDDL(MODEL_SCHEMA).fields)
     arrow_schema = to_arrow_schema(schema)
 
-    def begin(group: pa.StructScalar) -> _Fit:
-        key = {name: group[name].as_py() for name in keys}
-        return _Fit(key, group, by_name[key["experiment"]] if len(grid) > 1 else grid[0], keep_best)
+    def begin(key: dict, rows: Iterator[pa.StructScalar]) -> _Fit:
+        settings = by_name[key["experiment"]] if len(grid) > 1 else grid[0]
+        return _Fit(key, list(rows), settings, keep_best)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = batch.to_struct_array()
-            for start in range(0, len(groups), _FITS_IN_MEMORY):
-                fits = [begin(group) for group in groups.slice(start, _FITS_IN_MEMORY)]
-                for fit, batch_loss in train(fits):
-                    fit.end_epoch(batch_loss)
-                yield pa.RecordBatch.from_pylist([fit.model_row() for fit in fits], arrow_schema)
-
-    # Fits are dealt out evenly, and sorted so that those of one experiment are trained together.
-    dealt = sets.repartition(task_count(sets.sparkSession)).sortWithinPartitions(*keys)
-    return dealt.mapInArrow(fit_batches, schema)
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        groups = groupby(rows, lambda row: {name: row[name].as_py() for name in keys})
+        for fits in _in_memory_together(starmap(begin, groups)):
+            for fit, outputs, labels in train(fits):
+                fit.end_epoch(outputs, labels)
+            yield pa.RecordBatch.from_pylist([fit.model_row() for fit in fits], arrow_schema)
+
+    sets = materialize(_sample_sets(samples, keys))
+    sizes = (
+        sets.where(~F.col("held_back"))
+        .groupBy(keys)
+        .agg(F.sum("samples").alias("fitted_rows"), F.max("features").alias("features"))
+        .where(F.col("fitted_rows") >= min_rows)
+    )
+    if starts is not None:
+        # The weights travel as a row without samples, which sorts before the others of its group.
+        sizes = sizes.join(starts, keys, "left_semi")
+        sets = sets.unionByName(starts.select(*keys, "lstm", "dense"), allowMissingColumns=True)
+    tasks = task_count(samples.sparkSession)
+    dealt = sets.join(deal_fits(sizes, grid, keys, tasks), keys).repartitionById(tasks, "task")
+    return dealt.sortWithinPartitions(*keys, "held_back", "stretch").mapInArrow(fit_batches, schema)
+
+
+def _in_memory_together(fits: Iterator["_Fit"]) -> Iterator[list["_Fit"]]:
+    held = []
+    for fit in fits:
+        held.append(fit)
+        if len(held) == _FITS_IN_MEMORY or sum(each.x.nbytes for each in held) > _BYTES_IN_MEMORY:
+            yield held
+            held = []
+    if held:
+        yield held
 
 
 class _Fit(Learner):
     """One group in training, with the losses so far and the weights worth keeping."""
 
-    def __init__(self, key: dict, group: pa.StructScalar, settings: Settings, keep_best: bool):
-        y = group["label"].values.to_numpy().astype(float)
-        x = group["x"].values.to_numpy().reshape(len(y), group["lookback"].as_py(), -1)
-        fitted_rows = group["fitted_rows"].as_py()
+    def __init__(self, key: dict, rows: list[pa.StructScalar], settings: Settings, keep_best: bool):
+        start = None if rows[0]["samples"].is_valid else rows.pop(0)
+        x, y = (np.concatenate([row[name].values for row in rows]) for name in ("x", "label"))
+        x, y = x.reshape(len(y), rows[0]["lookback"].as_py(), -1), y.astype(float)
+        x *= settings.scale
+        y *= settings.scale
+        fitted_rows = sum(row["samples"].as_py() for row in rows if not row["held_back"].as_py())
         seed = hashlib.sha256(repr((settings.random_state, *key.values())).encode()).digest()
         rng = np.random.default_rng(int.from_bytes(seed))
-        resumed = "lstm" in group.type.names
-        if resumed:
-            network = network_of(group["lstm"], group["dense"])
-        else:
+        if start is None:
             network = Network.untrained(settings, x.shape[2], rng)
+        else:
+            network = network_of(start["lstm"], start["dense"]).rescaled(1 / settings.scale)
         super().__init__(network, settings, x[:fitted_rows], y[:fitted_rows], rng)
         self.key, self.keep_best = key, keep_best
         self.validation = x[fitted_rows:], y[fitted_rows:]
-        self.start_loss = _loss(network, self.x, self.y) if resumed else None
+        self.start_loss = None if start is None else self._tested(network, self.x, self.y)[0]
         self.history: list[dict] = []
         self.kept, self.kept_network = {"val_loss": None}, network
 
-    def end_epoch(self, batch_loss: float) -> None:
-        loss = _loss(self.network, self.x, self.y) if self.keep_best else batch_loss
-        val_loss = _loss(self.network, *self.validation)
-        self.history.append({"epoch": len(self.history) + 1, "loss": loss, "val_loss": val_loss})
+    def end_epoch(self, outputs: np.ndarray, labels: np.ndarray) -> None:
+        if self.keep_best:
+            outputs, labels = self.network.predict(self.x), self.y
+        measures = *self._measured(outputs, labels), *self._tested(self.network, *self.validation)
+        entry = {"epoch": len(self.history) + 1, **dict(zip(EPOCH_MEASURES, measures))}
+        self.history.append(entry)
         to_beat = self.kept["val_loss"] if self.keep_best else None
-        if to_beat is None or val_loss < to_beat:
-            self.kept, self.kept_network = self.history[-1], self.network.astype(np.float64)
+        if to_beat is None or entry["val_loss"] < to_beat:
+            self.kept, self.kept_network = entry, self.network.astype(np.float64)
 
     def model_row(self) -> dict:
         return {
@@ -160,12 +200,16 @@ class _Fit(Learner):
             "parameters": len(self.network.weights),
             "kept_epoch": self.kept["epoch"],
             "start_loss": self.start_loss,
-            "train_loss": _loss(self.kept_network, self.x, self.y),
+            "train_loss": self._tested(self.kept_network, self.x, self.y)[0],
             "val_loss": self.kept["val_loss"],
             "history": self.history,
-            **weight_columns(self.kept_network),
+            **weight_columns(self.kept_network.rescaled(self.settings.scale)),
         }
 
+    def _tested(self, network: Network, x: np.ndarray, y: np.ndarray) -> tuple[float | None, ...]:
+        return self._measured(network.predict(x), y) if len(y) else (None, None)
 
-def _loss(network: Network, x: np.ndarray, y: np.ndarray) -> float | None:
-    return network.loss(network.predict(x), y) if len(y) else None
+    def _measured(self, outputs: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+        """The loss and accuracy on plain returns."""
+        outputs, labels = outputs / self.settings.scale, labels / self.settings.scale
+        return self.network.loss(outputs, labels), float(np.mean(np.rint(outputs) == labels))

@@ -72,6 +72,13 @@ class Network:
         """A copy that computes in the given precision."""
         return Network(self.shape, self.weights.astype(dtype))
 
+    def rescaled(self, factor: float) -> "Network":
+        """A copy that gives this one's linear output for `factor * x`, divided by `factor`."""
+        copy = self.astype(np.float64)
+        copy.lstm[0][0][:-1] *= factor
+        copy.dense[-1] /= factor
+        return copy
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The output for each window of `x`, which is sample x step x feature."""
         return _activate(self.dense[-1].T @ self.last_inputs(x), self.activations[-1])[0]

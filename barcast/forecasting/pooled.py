@@ -44,8 +44,8 @@ def fit_pooled(samples: DataFrame, settings: Settings, shard_rows: int = SHARD_R
     Samples have one feature. Shards follow from the samples alone, so the model does not depend
     on the cluster's size or on tasks that are run again.
     """
-    if settings.dense[-1][1] != "linear":
-        raise ValueError("A pooled forecaster needs a linear output")
+    if settings.dense[-1][1] != "linear" or settings.scale != 1:
+        raise ValueError("A pooled forecaster needs a linear output and takes no scale")
     spark, schema = samples.sparkSession, StructType.fromDDL(POOLED_MODEL_SCHEMA)
     numbers = F.concat(F.flatten("x"), F.array(F.col("label").cast("float")))
     training = complete_samples(samples.where(F.col("split") == "train"))

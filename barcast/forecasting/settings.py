@@ -2,14 +2,13 @@
 
 import dataclasses
 import json
+import math
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
 ACTIVATIONS = ("linear", "relu", "softmax")
 MAX_EXPERIMENTS = 10_000
-# Wider layers would not fit in the one task and the one row that hold a model.
-MAX_UNITS = 4096
 
 
 @dataclasses.dataclass(frozen=True)
@@ -26,6 +25,9 @@ class Settings:
         random_state: fixes the random draws. Without it they still follow from the model's keys,
             so that a task which is run again gives the same model.
         loss: `squared` to forecast a return, or `log` with a sigmoid output for a probability.
+        scale: the factor on inputs and labels during training. Daily returns are so small that
+            Adam's first steps can switch off every ReLU unit of a deep network for good. The stored
+            weights take the factor in, so predictions and losses are those of plain returns.
     """
 
     experiment: str
@@ -39,6 +41,7 @@ class Settings:
     validation_split: float = 0.0
     random_state: int | None = None
     loss: str = "squared"
+    scale: float = 1.0
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "lstm_units", tuple(self.lstm_units))
@@ -71,7 +74,7 @@ class Settings:
         outputs = ("sigmoid",) if self.loss == "log" else ACTIVATIONS
         requirements = {
             "lookback must be at least 1": self.lookback >= 1,
-            f"a layer has 1 to {MAX_UNITS} units": all(n and 0 < n <= MAX_UNITS for n in widths),
+            "a layer needs at least one unit": all(units and units > 0 for units in widths),
             "the last layer must have one unit": widths[-1] == 1,
             "loss must be squared or log": self.loss in ("squared", "log"),
             "unknown activation": set(hidden) <= set(ACTIVATIONS) and output in outputs,
@@ -79,6 +82,8 @@ class Settings:
             "dropout must be at least 0 and below 1": 0 <= self.dropout < 1,
             "validation_split must be at least 0 and below 1": 0 <= self.validation_split < 1,
             "batch_size and epochs must be at least 1": min(self.batch_size, self.epochs) >= 1,
+            "scale must be positive and finite": 0 < self.scale < math.inf,
+            "only a linear output can be scaled": self.scale == 1 or output == "linear",
         }
         return next((text for text, met in requirements.items() if not met), None)
 
@@ -91,15 +96,14 @@ def read_settings(experiments: DataFrame) -> tuple[list[Settings], dict[str, str
     """
     known = {field.name for field in dataclasses.fields(Settings)}
     columns = [name for name in experiments.columns if name in known]
-    rows = experiments.select(columns).take(MAX_EXPERIMENTS + 1)
+    rows = experiments.select(columns).distinct().take(MAX_EXPERIMENTS + 1)
     if len(rows) > MAX_EXPERIMENTS:
-        raise ValueError(f"More than {MAX_EXPERIMENTS} rows of settings; run them as several grids")
-    by_name = defaultdict(dict)
+        raise ValueError(f"More than {MAX_EXPERIMENTS} different settings; run several grids")
+    by_name = defaultdict(list)
     for row in rows:
-        by_name[row.experiment][repr(row)] = row
+        by_name[row.experiment].append(row)
     accepted, rejected = [], {}
-    for name, variants in sorted(by_name.items()):
-        row, *others = variants.values()
+    for name, (row, *others) in sorted(by_name.items()):
         if others:
             rejected[name] = "the name is used for different settings"
             continue

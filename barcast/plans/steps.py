@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.forecasting import experiments, fit, score
-from barcast.forecasting.presets import PRESETS, STANDARD_STUDY
+from barcast.forecasting.presets import PRESETS
 from barcast.operators import backtest, reshape, returns, samples, series
 from barcast.operators.bars import current_bars
-from barcast.operators.quotes import winning_quotes
+from barcast.operators.quotes import unusable_lines, winning_quotes
 from barcast.operators.runs import distinct_predictions
-from barcast.plans import common, grids
+from barcast.plans import common
 from barcast.plans.returns import fund_return_tables
 from barcast.schemas import BAR_KEY, BAR_VALUES, RUN
 from barcast.scratch import materialize, scratch_folder
@@ -17,7 +17,7 @@ from barcast.sources import bar_csv, quote_files, results
 from barcast.sources.inputs import read_input
 from barcast.sources.tables import Warehouse
 
-TRIAL_FIT = PRESETS["five_day"].but(epochs=5)
+FIVE_DAY = PRESETS["five_day"]
 
 INPUTS_AND_LABELS_SQL = """
 SELECT ticker, dt, inputs.ret, labels.ret AS label
@@ -25,13 +25,18 @@ FROM fund_returns AS inputs JOIN fund_next_day_returns AS labels USING (ticker,
 """
 
 
-def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived downloads to files, and read every quote in them as a typed bar."""
-    landed = f"{scratch_folder(spark)}/quotes"
+def ingest_quotes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Restore the archived downloads to files, and read every quote in them as a typed bar.
+
+    Unusable lines are stored as `unusable_lines` with reasons; with `strict` they fail the job too.
+    """
+    landed, line_break = f"{scratch_folder(spark)}/quotes", quote_files.RESTORED_LINE_BREAK
     quote_files.write_quote_files(read_input(spark, data_dir, "quote_lines"), landed)
-    return quote_files.ingest_quotes(
-        spark, landed, strict=False, line_break=quote_files.RESTORED_LINE_BREAK
-    )
+    unusable = unusable_lines(quote_files.read_quote_files(spark, landed, line_break))
+    Warehouse(spark, out_dir).replace_table(unusable, "unusable_lines")
+    return quote_files.ingest_quotes(spark, landed, strict, line_break)
 
 
 def write_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,27 +137,18 @@ def validation_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a small five-day forecaster per fund for a few epochs, and give its size and losses."""
-    models = fit.fit_forecasters(_trial_samples(spark, data_dir), [TRIAL_FIT])
+    """Fit a small five-day forecaster per fund, and give its size and losses."""
+    models = fit.fit_forecasters(_five_day_samples(spark, data_dir), [FIVE_DAY])
     return models.select(*RUN, "fitted_rows", "parameters", "train_loss", "val_loss")
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a small five-day forecaster per fund, and apply it to all of the fund's windows."""
-    windows = _trial_samples(spark, data_dir)
-    models = materialize(fit.fit_forecasters(windows, [TRIAL_FIT]))
+    windows = _five_day_samples(spark, data_dir)
+    models = materialize(fit.fit_forecasters(windows, [FIVE_DAY]))
     return experiments.as_results(score.predict(windows, models))
 
 
-def run_standard_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = 1
-) -> DataFrame:
-    """Try the fourteen standard experiments on every fund; `epochs=None` runs them in full."""
-    grid = [settings.with_epochs(epochs) for settings in STANDARD_STUDY]
-    loads = read_input(spark, data_dir, "fund_bars")
-    return grids.run_experiments(loads, grid, Warehouse(spark, out_dir))
-
-
 def ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored predictions run by run, each in the order of its `row_index`."""
     predictions = distinct_predictions(read_input(spark, data_dir, "stored_predictions"))
@@ -188,6 +184,6 @@ def _bars(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return current_bars(read_input(spark, data_dir, table)).select(*BAR_KEY, *BAR_VALUES)
 
 
-def _trial_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _five_day_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = common.study_series(common.fund_returns(spark, data_dir))
-    return experiments.experiment_samples(labelled, [TRIAL_FIT])
+    return experiments.experiment_samples(labelled, [FIVE_DAY])

@@ -1,7 +1,6 @@
 """Jobs that train one experiment's forecasters and store the models and their predictions.
 
-The presets hold each experiment's full schedule. Where that runs to hundreds of epochs, the job's
-`epochs` defaults to a short one; pass `epochs=None` for the full schedule.
+Every job trains for its preset's full schedule, unless it is given other `epochs`.
 """
 
 import datetime
@@ -16,7 +15,7 @@ from barcast.forecasting.fit import fit_forecasters, loss_history
 from barcast.forecasting.linear import linear_baseline
 from barcast.forecasting.pooled import fit_pooled
 from barcast.forecasting.presets import PRESETS
-from barcast.forecasting.score import predict, predict_shared
+from barcast.forecasting.score import predict, predict_series, predict_shared
 from barcast.forecasting.settings import Settings
 from barcast.operators import panels
 from barcast.operators.samples import align_labels, chronological_split, validation_tail
@@ -27,8 +26,13 @@ from barcast.plans.returns import fund_return_tables
 from barcast.schemas import BAR_KEY, TICKER
 from barcast.scratch import materialize
 from barcast.session import run_together
+from barcast.sources.database import Database, table_name
 from barcast.sources.inputs import read_input
-from barcast.sources.results import require_unpublished, write_predictions
+from barcast.sources.results import (
+    require_unpublished,
+    write_predictions,
+    write_predictions_to_database,
+)
 from barcast.sources.tables import Warehouse
 
 PANEL = PRESETS["one_step"].but(experiment="panel")
@@ -54,23 +58,29 @@ def train_experiment(
     after: datetime.date = common.STUDY_AFTER,
     before: datetime.date = common.STUDY_BEFORE,
     align: str = "end",
+    database: Database | None = None,
 ) -> DataFrame:
     """Fit a forecaster per fund on the stored return tables, and return all its predictions.
 
     Stores `<experiment>_models`, `<experiment>_history` with every epoch's losses, and
-    `<experiment>_predictions`. The rows that are not test data are then published under `results`;
-    if the experiment is already there, the job fails before it changes anything. With
-    `align="start"`, they are published on their window's first date, like older result tables.
+    `<experiment>_predictions`. The rows that are not test data are then published under `results`,
+    or in the `database` if one is given; if the experiment is already there, the job fails before
+    it changes anything. With `align="start"`, they are published on their window's first date, like
+    older result tables.
     """
     results = warehouse.path_of("results")
-    require_unpublished(warehouse.spark, results, settings.experiment)
+    if database:
+        database.require_absent(warehouse.spark, table_name(settings.experiment))
+    else:
+        require_unpublished(warehouse.spark, results, settings.experiment)
     inputs, labels = (
         slice_dates(warehouse.table(name).read(), after, before)
         for name in ("fund_returns", "fund_next_day_returns")
     )
-    samples = experiments.experiment_samples(align_labels(inputs, labels), [settings])
+    series = align_labels(inputs, labels)
+    samples = experiments.experiment_samples(series, [settings])
     models = _store(warehouse, settings, "models", fit_forecasters(samples, [settings]))
-    scored = experiments.as_results(predict(samples, models, TICKER))
+    scored = experiments.as_results(predict_series(series, models, [settings]))
     predictions, _ = run_together(
         warehouse.spark,
         lambda: _store(warehouse, settings, "predictions", scored),
@@ -79,7 +89,10 @@ def train_experiment(
     in_sample = predictions.where(F.col("split") != "test")
     if align != "end":
         in_sample = attach_predictions(labels, in_sample.withColumnRenamed("dt", "end_dt"), align)
-    write_predictions(in_sample, results)
+    if database:
+        write_predictions_to_database(in_sample, database)
+    else:
+        write_predictions(in_sample, results)
     return predictions.drop("experiment")
 
 
@@ -91,21 +104,21 @@ def train_one_step_forecaster(
 
 
 def train_stacked_forecaster(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = 10
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = None
 ) -> DataFrame:
     """Per fund, forecast tomorrow's return from today's with three stacked LSTM layers."""
     return _train_preset(spark, data_dir, out_dir, "stacked", epochs).drop("start_dt")
 
 
 def train_lookback_forecaster(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = 100
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = None
 ) -> DataFrame:
     """Per fund, forecast the next return from two-day windows with two LSTM units."""
     return _train_preset(spark, data_dir, out_dir, "two_day", epochs)
 
 
 def train_stacked_lookback_forecaster(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = 5
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int | None = None
 ) -> DataFrame:
     """Per fund, forecast the next return from five-day windows with two stacked LSTM layers."""
     return _train_preset(spark, data_dir, out_dir, "five_day_stacked", epochs).drop("start_dt")
@@ -119,7 +132,8 @@ def training_history(
     series = common.study_series(common.fund_returns(spark, data_dir))
     samples = experiments.experiment_samples(series, [settings])
     fitted = fit_forecasters(samples, [settings], TICKER, keep_best=True)
-    return loss_history(_store(Warehouse(spark, out_dir), settings, "models", fitted), TICKER)
+    models = _store(Warehouse(spark, out_dir), settings, "models", fitted)
+    return loss_history(models, TICKER).drop("accuracy", "val_accuracy")
 
 
 def train_panel_forecaster(
@@ -206,6 +220,7 @@ def _train_preset(
     spark: SparkSession, data_dir: str, out_dir: str | None, preset: str, epochs: int | None
 ) -> DataFrame:
     warehouse = Warehouse(spark, out_dir)
+    require_unpublished(spark, warehouse.path_of("results"), preset)
     warehouse.replace_tables(fund_return_tables(read_input(spark, data_dir, "fund_bars")))
     return train_experiment(warehouse, PRESETS[preset].with_epochs(epochs))
 

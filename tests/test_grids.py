@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from barcast.forecasting.presets import STANDARD_STUDY
+from barcast.forecasting.dealing import deal_fits
+from barcast.forecasting.presets import PRESETS, STANDARD_STUDY
 from barcast.forecasting.settings import Settings, read_settings
-from barcast.plans import common, grids, steps
+from barcast.plans import common, grids
+from barcast.schemas import RUN
 from barcast.sources.inputs import read_input
 from tests.building import table
 from tests.comparing import assert_same_rows
@@ -55,8 +58,44 @@ def test_grid_predicts_every_window_of_every_experiment(spark, data_dir, duck, w
     assert {Settings.from_json(row.settings) for row in stored} == set(grid)
 
 
-def test_all_standard_experiments_run(spark, data_dir, duck):
-    assert_complete(steps.run_standard_study(spark, data_dir).toPandas(), STANDARD_STUDY, duck)
+def test_all_standard_experiments_run(spark, data_dir, duck, warehouse):
+    loads = read_input(spark, data_dir, "fund_bars")
+    predictions = grids.run_standard_study(loads, warehouse, epochs=1)
+    assert_complete(predictions.toPandas(), STANDARD_STUDY, duck)
+
+
+def test_copies_and_wide_layers_cost_no_experiment(spark, data_dir, grid):
+    rows = read_input(spark, data_dir, "experiments")
+    assert read_settings(rows.withColumn("copy", F.explode(F.lit(list(range(700))))))[0] == grid
+    assert Settings("wide", lstm_units=(5000,)).lstm_units == (5000,)
+
+
+def test_costly_fits_get_tasks_of_their_own(spark):
+    heavy, light = PRESETS["five_day_stacked"], PRESETS["two_day"].but(epochs=10)
+    rows = [(heavy.experiment, f"T{n}", 3000, 1) for n in range(7)]
+    rows += [(light.experiment, f"T{n}", 3000, 1) for n in range(50)]
+    sizes = table(spark, "experiment string, ticker string, fitted_rows long, features int", rows)
+    tasks = deal_fits(sizes, [heavy, light], RUN, 8).toPandas().groupby("experiment").task.nunique()
+    assert tasks.to_dict() == {heavy.experiment: 7, light.experiment: 1}
+
+
+def test_every_epoch_is_logged_with_loss_and_accuracy(spark, data_dir, duck, grid):
+    log = grids.epoch_metrics_log(spark, data_dir).toPandas()
+    for settings in grid:
+        own = log[log.experiment == settings.experiment]
+        windows = expected_windows(duck, settings.lookback, settings.validation_split)
+        assert set(own.ticker) == set(windows[windows.fitted].ticker)
+        for ticker, epochs in own.groupby("ticker"):
+            assert sorted(epochs.epoch) == list(range(1, settings.epochs + 1))
+            usable = windows[windows.usable & (windows.ticker == ticker)]
+            fitted, held_back = (usable[usable.split == s].ret for s in ("train", "validation"))
+            assert set(epochs.fitted_rows) == {len(fitted)}
+            assert set(epochs.validation_rows) == {len(held_back)}
+            nearest = settings.dense[-1][1] == "softmax"
+            np.testing.assert_allclose(epochs.accuracy, (fitted == nearest).mean())
+            np.testing.assert_allclose(epochs.val_accuracy, (held_back == nearest).mean())
+            if nearest:
+                np.testing.assert_allclose(epochs.loss, ((1 - fitted) ** 2).mean())
 
 
 def test_resumed_grid_equals_an_uninterrupted_one(spark, data_dir, duck, warehouse, grid):
@@ -122,8 +161,8 @@ def test_search_drops_weak_trials_and_stores_each_winner(spark, data_dir, wareho
 
 def test_stopped_study_resumes_without_training_again(spark, data_dir, warehouse, grid):
     with stopped_at_commit("predictions"):
-        grids.quotes_to_trained_backtest(spark, data_dir, warehouse.path, run_id="april")
-    summary = grids.quotes_to_trained_backtest(spark, data_dir, warehouse.path, run_id="april")
+        grids.quotes_to_trained_backtest(spark, data_dir, warehouse.path)
+    summary = grids.quotes_to_trained_backtest(spark, data_dir, warehouse.path)
     assert warehouse.table("models").unused_folders() == []
 
     predictions = warehouse.table("predictions").read().toPandas()
@@ -134,3 +173,10 @@ def test_stopped_study_resumes_without_training_again(spark, data_dir, warehouse
     profit = (np.sign(test.prediction) * test.ret).groupby([test.experiment, test.ticker]).sum()
     found = {(row.experiment, row.ticker): row.follow_profit for row in summary.collect()}
     assert found == pytest.approx(profit.to_dict())
+    for chart, rule in (("follow_chart", "follow_profit"), ("fade_chart", "fade_profit")):
+        curve = warehouse.table(chart).read().where("variable = 'cum_profit'").toPandas()
+        points = curve.merge(predictions).sort_values("dt").fillna({"value": 0})
+        at_end = points.groupby(list(RUN)).value.last()
+        before_test = points[points.split != "test"].groupby(list(RUN)).value.last()
+        reported = summary.toPandas().set_index(list(RUN))[rule]
+        np.testing.assert_allclose((at_end - before_test)[reported.index], reported, atol=1e-9)

@@ -1,7 +1,7 @@
 """Every training job finds a pattern that was planted in a made-up market, on days it never saw.
 
-Each return undoes 70% of the one before it, so the best possible forecast has about half the
-squared error of forecasting 0.
+Returns have a realistic size of about 2%. Each undoes 70% of the one before it, so the best
+possible forecast has about half the squared error of forecasting 0, which no constant beats.
 """
 
 import datetime
@@ -18,7 +18,7 @@ OUTPUT = [{"units": 1, "activation": "linear"}]
 
 
 def closes(noise: float, seed: int) -> list[float]:
-    shocks, returns = np.random.default_rng(0).normal(0, 0.05, len(DATES)), [0.0]
+    shocks, returns = np.random.default_rng(0).normal(0, 0.015, len(DATES)), [0.0]
     for shock in shocks:
         returns.append(shock - 0.7 * returns[-1])
     own = np.random.default_rng(seed).normal(0, noise, len(DATES))
@@ -39,7 +39,7 @@ def bars_with_odd_rows(series: dict[str, list[float]]) -> list[tuple]:
 @pytest.fixture(scope="module")
 def market(spark, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("market"))
-    stocks = {name: closes(0.01, seed) for seed, name in enumerate(["A", "B"], start=1)}
+    stocks = {name: closes(0.003, seed) for seed, name in enumerate(["A", "B"], start=1)}
     lines = download(1, "A", 0, HEADER, *map(quote, DATES, stocks["A"]), "", "<html>")
     tables = {
         "fund_bars": loads(spark, bars_with_odd_rows({"fund": closes(0, 0)})),
@@ -68,7 +68,7 @@ def relative_error(predictions) -> float:
     "job, options",
     [
         (training.train_one_step_forecaster, {}),
-        (training.train_stacked_forecaster, {"epochs": 100}),
+        (training.train_stacked_forecaster, {}),
         (training.train_lookback_forecaster, {}),
         (training.train_stacked_lookback_forecaster, {"epochs": 20}),
         (training.train_panel_forecaster, {}),

@@ -1,13 +1,18 @@
 """Training jobs: the right rows, useful models, and no look at the test data."""
 
+import inspect
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.cli import jobs
 from barcast.forecasting import experiments, fit, pooled, score
 from barcast.forecasting.presets import PRESETS
 from barcast.plans import common, steps, training
 from barcast.plans.returns import fund_return_tables
+from barcast.scratch import materialize
+from barcast.sources.database import embedded_database
 from barcast.sources.results import read_predictions
 from tests.building import column, day, loads, returns
 from tests.comparing import ask, assert_same_rows
@@ -28,9 +33,9 @@ def series(spark):
     "job, preset, worst_error",
     [
         (training.train_one_step_forecaster, "one_step", 1),
-        (training.train_stacked_forecaster, "stacked", 1.05),
+        (training.train_stacked_forecaster, "stacked", 0.99),
         (training.train_lookback_forecaster, "two_day", 1),
-        (training.train_stacked_lookback_forecaster, "five_day_stacked", 1.05),
+        (training.train_stacked_lookback_forecaster, "five_day_stacked", 0.99),
     ],
 )
 def test_experiment_is_trained_stored_and_published_once(
@@ -48,10 +53,62 @@ def test_experiment_is_trained_stored_and_published_once(
         published.drop(columns="prediction"), indexed[["ticker", "dt", "row_index", "ret"]]
     )
     history = warehouse.table(f"{preset}_history").read().toPandas()
-    assert len(history) == history.epoch.max() * windows[windows.fitted].ticker.nunique()
+    assert len(history) == settings.epochs * windows[windows.fitted].ticker.nunique()
     assert np.isfinite(history.loss).all()
     with pytest.raises(FileExistsError):
         training.train_experiment(warehouse, settings)
+    with pytest.raises(FileExistsError):
+        job(spark, data_dir, warehouse.path)
+    assert warehouse.table("fund_returns").version == 1
+
+
+def test_no_job_shortens_a_schedule_by_default():
+    parameters = {name: inspect.signature(job).parameters for name, job in jobs().items()}
+    defaults = {name: own["epochs"].default for name, own in parameters.items() if "epochs" in own}
+    # This job has a schedule of its own, and no preset's.
+    assert defaults.pop("training_history") == 20
+    assert set(defaults.values()) == {None}
+    assert steps.FIVE_DAY == PRESETS["five_day"]
+
+
+def test_an_experiment_can_be_published_to_a_database(spark, warehouse):
+    database = embedded_database(spark)
+    bars = loads(spark, [(n, "f", day(n), 10.0 + n * n) for n in range(30)])
+    warehouse.replace_tables(fund_return_tables(bars))
+    training.train_experiment(warehouse, SMALL, database=database)
+    assert database.read_query(spark, 'SELECT * FROM "two_day"').count() == 20
+    with pytest.raises(FileExistsError):
+        training.train_experiment(warehouse, SMALL, database=database)
+    assert warehouse.table("two_day_models").version == 1
+
+
+def test_scaled_training_gives_a_model_of_plain_returns(series):
+    scaled = SMALL.but(scale=50.0, epochs=60, lstm_units=(8,))
+    samples = experiments.experiment_samples(series, [scaled])
+    models = materialize(fit.fit_forecasters(samples, [scaled]))
+    scored = score.predict_series(series, models, [scaled])
+    assert_same_rows(scored.toArrow(), score.predict(samples, models).toArrow())
+    rows = scored.where("split = 'train'").toPandas()
+    errors = ((rows.prediction - rows.label) ** 2).groupby(rows.ticker).mean()
+    assert errors.max() < 0.5 * (rows.label**2).mean()
+    resumed = fit.continue_fitting(samples, models, [scaled.but(epochs=1)])
+    for losses in (models.select("ticker", "train_loss"), resumed.select("ticker", "start_loss")):
+        assert dict(losses.collect()) == pytest.approx(errors.to_dict(), rel=1e-4)
+
+
+def test_a_fund_of_thousands_of_members_is_fitted_from_short_rows(spark):
+    members = F.transform(F.sequence(F.lit(1), F.lit(4000)), lambda n: F.sin(F.col("id") * n) / 50)
+    samples = spark.range(400).select(
+        F.lit("wide").alias("fund"),
+        F.date_from_unix_date(F.col("id").cast("int")).alias("dt"),
+        F.lit("train").alias("split"),
+        F.array(members.cast("array<float>")).alias("x"),
+        (F.sin("id") / 50).alias("label"),
+    )
+    assert fit._sample_sets(samples, ["fund"]).agg(F.max(F.size("x"))).first()[0] < 300_000
+    model = fit.fit_forecasters(samples, [training.PANEL.but(epochs=5)], ["fund"]).toArrow()
+    assert model["fitted_rows"].to_pylist() == [400]
+    assert model["train_loss"][0].as_py() < 0.5 * samples.agg(F.var_pop("label")).first()[0]
 
 
 def test_older_layout_publishes_each_prediction_on_its_first_date(spark, warehouse):
@@ -214,7 +271,7 @@ def test_linear_baseline_equals_a_direct_ridge_regression(spark, odd_dir, odd_du
         assert [*line[1:4], *line.slopes, *line[5:]] == pytest.approx(expected, rel=1e-8, abs=1e-12)
 
 
-def test_trial_fit_reports_the_loss_of_its_predictions(spark, data_dir, duck):
+def test_five_day_fit_reports_the_loss_of_its_predictions(spark, data_dir, duck):
     scored = steps.predict(spark, data_dir).drop("experiment").toPandas()
     assert relative_fitted_error(scored, expected_windows(duck, 5, 0.1)) < 1.05
     errors = ((scored.prediction - scored.ret) ** 2)[scored.split == "train"].groupby(scored.ticker)
