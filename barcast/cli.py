@@ -2,6 +2,7 @@
 
 Every public job function is a command, and its parameters are the options. A DataFrame is given as
 the path of a Parquet table, a warehouse as its folder, and settings as a preset's name or as JSON.
+A database is given as its JDBC URL, and takes further options from the session's settings.
 """
 
 import argparse
@@ -21,6 +22,7 @@ from barcast.plans import (
     grids,
     ingest,
     market,
+    nightly,
     prices,
     returns,
     samples,
@@ -29,6 +31,7 @@ from barcast.plans import (
     training,
 )
 from barcast.session import build_session
+from barcast.sources.database import Database, session_options
 from barcast.sources.tables import Table, Warehouse
 from barcast.streaming import backfill, updates
 
@@ -41,6 +44,7 @@ JOB_MODULES = (
     training,
     grids,
     scoring,
+    nightly,
     evaluation,
     backtests,
     updates,
@@ -49,11 +53,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -62,10 +66,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, and show the start of its result or save all of it."""
-    options = vars(_parser().parse_args(argv))
-    job, spark = jobs()[options["job"]], build_session()
+    options = vars(_parser(modules).parse_args(argv))
+    job, spark = jobs(modules)[options["job"]], build_session()
     arguments = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is SparkSession:
@@ -79,10 +85,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[types.ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barcast", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--save", help="a new folder for the result, as Parquet")
@@ -110,6 +116,8 @@ def _convert(spark: SparkSession, kind: type, text: str | list[str]) -> object:
         return table.read() if table.exists() else spark.read.parquet(text)
     if kind in (Warehouse, Table):
         return kind(spark, text)
+    if kind is Database:
+        return Database(text, session_options(spark))
     if kind is Settings:
         return PRESETS.get(text) or Settings.from_json(text)
     if kind in (datetime.date, datetime.datetime):
