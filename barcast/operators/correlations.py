@@ -51,8 +51,8 @@ def correlation_clusters(
 
     A cluster is everything connected by `member_correlations` of at least `threshold`.
     """
-    pairs = _pairs_by_fund(members, returns, MIN_COMMON_DAYS, BLOCK_MEMBERS)
-    links = pairs.where(F.col("correlation") >= threshold).select("ticker_a", "ticker_b")
+    pairs = _pairs_by_fund(members, returns, MIN_COMMON_DAYS, BLOCK_MEMBERS, threshold)
+    links = pairs.select("ticker_a", "ticker_b")
     followers = least_connected(links).toDF("ticker", "cluster_ticker")
     sizes = followers.groupBy("cluster_ticker").agg((F.count("*") + 1).alias("cluster_size"))
     leaders = sizes.withColumn("ticker", F.col("cluster_ticker"))
@@ -65,8 +65,13 @@ def correlation_clusters(
 
 
 def _pairs_by_fund(
-    members: DataFrame, returns: DataFrame, min_days: int, block_members: int
+    members: DataFrame,
+    returns: DataFrame,
+    min_days: int,
+    block_members: int,
+    threshold: float | None = None,
 ) -> DataFrame:
+    """The pairs of each fund. With a `threshold`, those below it never leave their tile."""
     seats = (
         in_blocks(members, block_members)
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -82,7 +87,7 @@ def _pairs_by_fund(
     tile = ["fund", "tile_row", "tile_column"]
 
     def correlate(seated: pa.Table) -> pa.Table:
-        return _correlate_tile(seated, min_days)
+        return _correlate_tile(seated, min_days, threshold)
 
     return (
         spread(fan_out_join(seats, vectors), tile)
@@ -91,7 +96,7 @@ def _pairs_by_fund(
     )
 
 
-def _correlate_tile(seated: pa.Table, min_days: int) -> pa.Table:
+def _correlate_tile(seated: pa.Table, min_days: int, threshold: float | None) -> pa.Table:
     seated = seated.sort_by("ticker")
     matrix, _ = as_matrix(seated, absent=np.nan)
     block = seated["block"].to_numpy()
@@ -99,6 +104,8 @@ def _correlate_tile(seated: pa.Table, min_days: int) -> pa.Table:
     left, right = np.flatnonzero(block == tile_row), np.flatnonzero(block == tile_column)
     days, correlation = _pairwise_pearson(matrix[left], matrix[right], min_days)
     wanted = days >= min_days
+    if threshold is not None:
+        wanted &= correlation >= threshold
     i, j = np.nonzero(np.triu(wanted, 1) if tile_row == tile_column else wanted)
     return pa.table(
         {

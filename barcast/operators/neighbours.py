@@ -7,6 +7,7 @@ The cost grows about linearly with the market.
 """
 
 import itertools
+import logging
 import math
 
 import numpy as np
@@ -21,43 +22,48 @@ from barcast.scratch import materialize
 MIN_MOVES = 100
 CELL_TICKERS = 2048
 CELLS_PER_TICKER = 8
-MAX_REFINEMENTS = 8
 # Refinement stops once a pass raises the mean similarity by less than this.
 MIN_GAIN = 0.005
 
-_BLOCK_TICKERS = 256
 _MIN_LEADERS, _MAX_LEADERS = 16, 4096
 _SKETCH_LENGTH = 1024
 _TICKERS_PER_ROUTING_TASK = 4096
 _NEIGHBOURHOODS_PER_CELL = 32
 _ADMIRERS_PER_NEIGHBOURHOOD = 32
 
+_log = logging.getLogger(__name__)
+
 
 def nearest_neighbours(
-    returns: DataFrame, count: int = 5, min_moves: int = MIN_MOVES, cell_tickers: int = CELL_TICKERS
+    returns: DataFrame,
+    count: int = 5,
+    min_moves: int = MIN_MOVES,
+    cell_tickers: int = CELL_TICKERS,
+    max_refinements: int | None = None,
 ) -> DataFrame:
     """Per ticker with `min_moves` nonzero returns, `count` similar tickers by `place`.
 
     `similarity` is the exact cosine of two return series, with missing returns as 0. Only the
-    choice of neighbours is approximate, and it is exact too for up to `cell_tickers` tickers.
+    choice of neighbours is approximate. Refinement goes on while it helps; if `max_refinements`
+    ends it sooner, a warning says so.
     """
     moves = returns.where(F.col("ret") != 0)
     vectors = materialize(series_vectors(moves).where(F.size("days") >= min_moves))
     tickers = vectors.count()
-    if tickers <= cell_tickers:
-        return _best(_search(_in_every_pairing(vectors, tickers), count), count)
 
     # Arbitrary small cells guarantee that every ticker meets enough others.
     arbitrary = F.pmod(F.xxhash64("ticker"), F.lit(max(1, tickers // (64 + 4 * count))))
-    seats = _seats_by_leader(vectors, cell_tickers).union(vectors.select("ticker", arbitrary))
+    led = _seats_by_leader(vectors, tickers, cell_tickers)
+    seats = led.union(vectors.select("ticker", F.xxhash64(arbitrary)))
     best = materialize(_best(_search(seats.join(vectors, "ticker"), count), count))
-    for attempt in range(MAX_REFINEMENTS):
+    for attempt in itertools.islice(itertools.count(), max_refinements):
         before = _mean_similarity(best)
         seats = _seats_by_neighbour(best, math.ceil(tickers / _NEIGHBOURHOODS_PER_CELL), attempt)
         found = _search(seats.join(vectors, "ticker"), count)
         best = materialize(_best(found.unionByName(best.drop("place")), count))
         if _mean_similarity(best) - before < MIN_GAIN:
-            break
+            return best
+    _log.warning("The neighbour search was still improving after %d refinements", max_refinements)
     return best
 
 
@@ -98,28 +104,28 @@ def _best(found: DataFrame, count: int) -> DataFrame:
 
 
 def _mean_similarity(best: DataFrame) -> float:
-    return best.agg(F.avg("similarity")).first()[0]
-
-
-def _in_every_pairing(vectors: DataFrame, tickers: int) -> DataFrame:
-    """Cut a small market into blocks, and give every two blocks a `cell` to meet in."""
-    blocks = max(1, math.ceil(tickers / _BLOCK_TICKERS))
-    own = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
-    cells = [F.sort_array(F.array(own, F.lit(other))) for other in range(blocks)]
-    return vectors.withColumn("cell", F.explode(F.array(*cells)))
+    return best.agg(F.avg("similarity")).first()[0] or 0.0
 
 
-def _seats_by_leader(vectors: DataFrame, cell_tickers: int) -> DataFrame:
-    """`ticker, cell`. Cells are split around new leaders until none is too large."""
+def _seats_by_leader(vectors: DataFrame, tickers: int, cell_tickers: int) -> DataFrame:
+    """`ticker, cell`. Every ticker follows several leaders, and crowded cells are split again."""
     sketch = F.arrow_udf(_sketch, "array<float>")("days", "values").alias("sketch")
     sketches = materialize(vectors.select("ticker", sketch))
-    seats = sketches.select("ticker", F.lit(0).cast("long").alias("cell"))
-    for level in itertools.count():
+    market = sketches.withColumns({"cell": F.lit(0).cast("long"), "count": F.lit(max(tickers, 1))})
+    seats, largest = materialize(_split_cells(market, cell_tickers, CELLS_PER_TICKER, 0)), math.inf
+    for level in itertools.count(1):
         crowded = seats.groupBy("cell").count().where(F.col("count") > cell_tickers)
-        if crowded.isEmpty():
+        before, largest = largest, crowded.agg(F.max("count")).first()[0]
+        if largest is None:
             return seats
-        members = lookup(seats, crowded, ["cell"]).join(sketches, "ticker")
-        moved = _split_cells(members, cell_tickers, CELLS_PER_TICKER if level == 0 else 1, level)
+        members = lookup(seats, crowded, ["cell"])
+        if largest < before:
+            moved = _split_cells(members.join(sketches, "ticker"), cell_tickers, 1, level)
+        else:
+            # Leaders made no headway, so the cells are cut at random.
+            parts = F.ceil(2 * F.col("count") / cell_tickers)
+            part = F.pmod(F.xxhash64("ticker", F.lit(level)), parts)
+            moved = members.select("ticker", F.xxhash64("cell", part).alias("cell"))
         seats = materialize(moved.unionByName(lookup(seats, crowded, ["cell"], "left_anti")))
 
 

@@ -28,8 +28,8 @@ def bars_as_known(
     spark: SparkSession, data_dir: str, moment: datetime.datetime = UPDATE_CUTOFF
 ) -> DataFrame:
     """Give the stock bars as they stood at `moment`, without later arrivals and corrections."""
-    history = bars.revision_history(read_input(spark, data_dir, "component_bars"))
-    return bars.bars_as_known(history, moment)
+    loads = read_input(spark, data_dir, "component_bars").where(F.col("loaded_at") <= moment)
+    return bars.bars_as_known(bars.revision_history(loads), moment)
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
