@@ -23,6 +23,27 @@ def fund_members(symbols: DataFrame) -> DataFrame:
     return symbols.select(*MEMBER).dropna().distinct()
 
 
+def member_changes(symbols: DataFrame) -> DataFrame:
+    """The tickers that `joined` or `left` a fund between one issue of its list and the next."""
+    issue, in_order = ["fund", "listed_on"], Window.partitionBy("fund").orderBy("listed_on")
+    listings = symbols.select(*issue, "ticker").dropna()
+    own = F.struct("listed_on", F.lag("listed_on").over(in_order), F.lit(True))
+    following = F.struct(F.lead("listed_on").over(in_order), "listed_on", F.lit(False))
+    # A listing is compared twice: as the later side for its issue, and as the earlier for the next.
+    kind = "struct<listed_on: date, previous_listed_on: date, is_later: boolean>"
+    comparisons = F.array(own.cast(kind), following.cast(kind)).alias("comparisons")
+    issues = listings.select(issue).distinct().select(*issue, comparisons)
+    change = F.when(F.bool_and("is_later"), "joined").when(~F.bool_or("is_later"), "left")
+    return (
+        lookup(listings, issues, issue)
+        .select(*MEMBER, F.inline("comparisons"))
+        .groupBy(*issue, "ticker", "previous_listed_on")
+        .agg(change.alias("change"))
+        .dropna()
+        .select(*issue, "ticker", "change", "previous_listed_on")
+    )
+
+
 def in_blocks(members: DataFrame, block_members: int) -> DataFrame:
     """Share each fund's members among `blocks` blocks of about that size, and add their `block`."""
     blocks = members.groupBy("fund").agg(F.ceil(F.count("*") / block_members).alias("blocks"))

@@ -14,6 +14,11 @@ def common_history_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return funds.common_history(members(spark, data_dir), loads)
 
 
+def member_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stocks that join and leave each fund from one issue of its list to the next."""
+    return funds.member_changes(read_input(spark, data_dir, "symbols"))
+
+
 def member_fund_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress each member's daily return on its fund's."""
     returns = stock_returns(spark, data_dir), fund_returns(spark, data_dir)

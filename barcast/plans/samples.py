@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from barcast.operators import panels, samples
 from barcast.operators.bars import bar_days
-from barcast.operators.reshape import pivot_names, pivot_wide
+from barcast.operators.reshape import pivot_names, pivot_wide, wide_cells
 from barcast.operators.series import slice_dates
 from barcast.plans import common
 from barcast.schemas import BAR_KEY
+from barcast.scratch import materialize
 from barcast.sources.inputs import read_input
+from barcast.sources.tables import Warehouse
 
 
 def return_panel(
@@ -34,6 +36,22 @@ def wide_fund_panel(
     return pivot_wide(slice_dates(common.stock_returns(spark, data_dir), after=cutoff), tickers)
 
 
+def ticker_column_panels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the funds' `inputs` and `labels` with a column per ticker, and list all their cells."""
+    period = common.STUDY_AFTER, common.STUDY_BEFORE
+    tickers = pivot_names(slice_dates(read_input(spark, data_dir, "fund_bars"), *period), "ticker")
+    returns = materialize(slice_dates(common.fund_returns(spark, data_dir), *period))
+    values = {"inputs": "ret", "labels": "next_ret"}
+    tables = {name: pivot_wide(returns, tickers, value=value) for name, value in values.items()}
+    inputs, labels = (
+        wide_cells(stored, tickers).select(F.lit(name).alias("panel"), "*")
+        for name, stored in zip(tables, Warehouse(spark, out_dir).replace_tables(tables))
+    )
+    return inputs.unionByName(labels)
+
+
 def lookback_samples(spark: SparkSession, data_dir: str, lookback: int = 5) -> DataFrame:
     """Cut each stock's returns into input sequences labelled with the next-day return."""
     series = common.study_series(common.stock_returns(spark, data_dir))
