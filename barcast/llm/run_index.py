@@ -1,7 +1,8 @@
 """A run-length index: the run-compressed Burrows-Wheeler transform with its run ends sampled.
 
 See Gagie, Navarro and Prezza, "Fully Functional Suffix Trees and Optimal Text Searching in
-BWT-Runs Bounded Space" (2020), and Kärkkäinen et al., "Permuted Longest-Common-Prefix Array" (2009).
+BWT-Runs Bounded Space" (2020), and Kärkkäinen et al., "Permuted Longest-Common-Prefix
+Array" (2009).
 """
 
 from typing import NamedTuple
