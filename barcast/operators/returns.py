@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barcast.functions.numbers import finite
 from barcast.functions.times import by_date, so_far, utc_date
 from barcast.functions.trading import return_since, return_until
-from barcast.operators.bars import current_bars, traded_by
+from barcast.operators.bars import current_bars, keyed_loads, traded_by
 from barcast.operators.series import slice_dates
 from barcast.schemas import BAR_KEY, CLOSE_COLUMNS, TICKER
 

@@ -6,8 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-import barcast
-from barcast.cli import jobs
+from barcast.cli import JOB_MODULES, jobs
 from barcast.crosscheck import crosscheck_sql
 from tests.comparing import assert_same_rows
 
@@ -38,5 +37,5 @@ def test_job_matches_its_sql(results, odd_duck, name):
 
 
 def test_every_statement_belongs_to_a_job():
-    statements = Path(barcast.__file__).parent.glob("*/sql/*.sql")
-    assert {path.stem for path in statements} == set(STATED)
+    packages = {Path(module.__file__).parent for module in JOB_MODULES}
+    assert {path.stem for each in packages for path in each.glob("sql/*.sql")} == set(STATED)
