@@ -28,10 +28,7 @@ class TaskFolder:
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
-        """Write a file that appears under its name only when complete.
-
-        A lost task leaves at most a hidden draft, and its next attempt writes the same file anew.
-        """
+        """Write a file that is a hidden draft until it is complete."""
         files, folder = FileSystem.from_uri(self._uri)
         files.create_dir(folder)
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
@@ -46,5 +43,10 @@ class TaskFolder:
 
 
 def task_file_name(number: int, suffix: str) -> str:
-    """A name for the running task's file of that number. Names sort by task, then by number."""
-    return f"part-{TaskContext.get().partitionId():07d}-{number:05d}.{suffix}"
+    """A name for the running task's file of that number. Names sort by task, then by number.
+
+    Each attempt has names of its own, so a straggler cannot replace a file that a committed listing
+    points into. Files that no listing names are left over from lost attempts.
+    """
+    task = TaskContext.get()
+    return f"part-{task.partitionId():07d}-{number:05d}-{task.taskAttemptId()}.{suffix}"
