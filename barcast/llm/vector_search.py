@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from barcast.llm import bit_slices
 from barcast.llm.ragged import counting_up
 from barcast.llm.tasks import Batches, map_batches
-from barcast.operators.skew import spread
+from barcast.operators.skew import spread, task_count
 from barcast.scratch import materialize
 
 SCALE = 256
 BLOCK_ROWS = 4096
 BLOCK_QUERIES = 2048
+LANES_PER_TASK = 4
 WORDS_PER_STEP = 1 << 13
 INDEX_SCHEMA = "ids array<long>, floors array<long>, bits int, slices binary"
 
@@ -65,15 +66,17 @@ def search(
     counts as padded with zeros. Indexed rows that share an id are separate results; of queries that
     share one, the greatest vector is asked.
     """
-    index = materialize(index.withColumn("serial", F.monotonically_increasing_id()))
+    index = materialize(index)
     queries = materialize(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    lanes, groups = max(index.count(), 1), max(math.ceil(queries.count() / block_queries), 1)
+    groups = max(math.ceil(queries.count() / block_queries), 1)
+    # A task keeps only the best of all blocks in its lane, so fewer lanes shuffle fewer scores.
+    enough = math.ceil(LANES_PER_TASK * task_count(index.sparkSession) / groups)
+    lanes = max(min(index.count(), enough), 1)
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    lane = F.pmod(F.xxhash64("serial"), lanes)
-    blocks = index.withColumns({"lane": lane, "group": every(groups)})
+    blocks = index.withColumns({"lane": F.pmod(F.xxhash64("ids"), lanes), "group": every(groups)})
     asked = (
         queries.groupBy(F.pmod(F.xxhash64("vec_id"), groups).alias("group"))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
