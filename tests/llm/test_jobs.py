@@ -1,6 +1,10 @@
 """The text jobs and the pipeline, end to end."""
 
+import hashlib
+import zlib
+
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -50,6 +54,30 @@ def test_token_counts_agree_between_jobs(spark, data_dir):
     assert [count + 1 for count in encoded] == stored == column(packed, "sum(length)", "doc_id")
 
 
+def test_reports_on_blank_and_repeated_texts(spark, tmp_path, plain_ids):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    def rows_of(job):
+        return sorted(map(tuple, job(spark, str(tmp_path)).collect()))
+
+    text = f"<{PASSAGE}|{PASSAGE}>"
+    store_tables(spark, tmp_path, [(1, None), (2, text)])
+    ids, size = plain_ids(text), len(text.encode())
+    assert rows_of(jobs.repeated_passages) == [
+        (1, 0, 0, 0, digest("")),
+        (2, size, size - 3, 2, digest("<|>")),
+    ]
+    assert rows_of(jobs.bpe_round_trip) == [
+        (1, 0, digest(""), digest(""), 0),
+        (2, len(ids), digest(" ".join(map(str, ids))), digest(text), len(text)),
+    ]
+    assert rows_of(jobs.stored_token_ids) == [
+        (1, 0, 1, zlib.crc32(bytes(4))),
+        (2, 1, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4"))),
+    ]
+
+
 def test_the_language_model_beats_frequencies_on_its_held_out_fold(spark, medium_dir):
     scores = jobs.language_model_scores(spark, medium_dir)
     training, held_out = scores.groupBy("held_out").sum().orderBy("held_out").collect()

@@ -40,7 +40,7 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
         (10, prose(4, 60)),
         (None, prose(5, 70)),
         (None, "word"),
-        (-(2**63), "日本語 🙂🙂    x\x00y <|endoftext|> it's  \n\n two "),
+        (-(2**63), "日本語 🙂🙂 \u00a0 \u2003x\x00y <|endoftext|> it's  \n\n two "),
         (2**63 - 1, "a" * 3000),
         (11, prose(6, 40_000)),
     ]
