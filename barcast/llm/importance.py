@@ -4,6 +4,9 @@ Two generative models over hashed n-grams are counted, one on target text and on
 document's weight is the ratio of its probabilities under the two, and the k largest of log weight
 plus Gumbel noise are a weighted sample without replacement. See Xie et al., "Data Selection for
 Language Models via Importance Resampling" (2023).
+
+Whatever is much commoner in the corpus than among the targets weighs little. That holds for a text
+that floods the corpus too, in all of its copies, unless some of them are targets.
 """
 
 from collections.abc import Iterator
