@@ -17,6 +17,8 @@ from barcast.sources.return_table import ReturnTable
 from barcast.sources.tables import Warehouse
 from barcast.streaming.batches import for_each_batch
 
+MAX_PUSHED_RUNS = 10_000
+
 
 def maintain_running_profit(predictions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `running_profit` at each run's totals and next position.
@@ -29,7 +31,7 @@ def maintain_running_profit(predictions: DataFrame, warehouse: Warehouse) -> Dat
 
     def apply(batch: DataFrame) -> None:
         rows = materialize(clean_runs(batch.select(*RUN, "dt", "ret", "prediction")))
-        history.append(rows.sortWithinPartitions(run))
+        history.append(rows.sortWithinPartitions("ticker"))
         if not totals.exists():
             totals.replace(running_totals(rows))
             return
@@ -37,8 +39,12 @@ def maintain_running_profit(predictions: DataFrame, warehouse: Warehouse) -> Dat
         overtaken = rows.join(known, run).where(F.col("dt") <= F.col("last_dt"))
         late = materialize(overtaken.select(run).distinct())
         changed = extended_totals(*(each.join(late, run, "left_anti") for each in (known, rows)))
-        if not late.isEmpty():
-            whole_runs = clean_runs(history.read().join(late, run, "left_semi"))
+        if tickers := [ticker for (ticker,) in late.select("ticker").take(MAX_PUSHED_RUNS + 1)]:
+            stored = history.read()
+            if len(tickers) <= MAX_PUSHED_RUNS:
+                # Files are sorted by ticker, so this filter skips the other runs' row groups.
+                stored = stored.where(F.col("ticker").isin(tickers))
+            whole_runs = clean_runs(stored.join(late, run, "left_semi"))
             changed = changed.unionByName(running_totals(whole_runs))
         totals.upsert(changed, RUN)
 

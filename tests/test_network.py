@@ -71,7 +71,8 @@ def test_updates_follow_the_adam_formulas():
 
 
 def test_loss_falls_on_a_learnable_series():
-    losses = [loss for _, loss in descent.train([learner(PRESETS["five_day"].but(epochs=40), 600)])]
+    epochs = descent.train([learner(PRESETS["five_day"].but(epochs=40), 600)])
+    losses = [own.network.loss(outputs, labels) for own, outputs, labels in epochs]
     assert losses[-1] < 0.3 * losses[0]
 
 
@@ -81,7 +82,7 @@ def test_training_in_company_gives_the_same_weights_as_alone():
     company = [learner(settings, rows) for rows in sizes]
     list(descent.train(company))
     for rows, together in zip(sizes, company):
-        *_, (alone, _) = descent.train([learner(settings, rows)])
+        *_, (alone, _, _) = descent.train([learner(settings, rows)])
         np.testing.assert_array_equal(alone.network.weights, together.network.weights)
 
 

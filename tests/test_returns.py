@@ -7,6 +7,7 @@ import pytest
 from barcast.operators import bars, return_statistics, returns, series
 from barcast.plans import evaluation
 from barcast.plans import returns as return_jobs
+from barcast.sources.return_table import ReturnTable
 from tests import building
 from tests.building import NAN, column, day, loads, moment, table
 from tests.comparing import ask, assert_same_rows
@@ -58,7 +59,7 @@ def test_refreshing_in_any_order_equals_a_rebuild(spark, warehouse, seed):
     for start, end in ((0, 300), (300, 380), (380, 450), (450, 600)):
         return_jobs.refresh_returns(loads(spark, rows[start:end]), warehouse)
     assert return_jobs.refresh_returns(loads(spark, rows[300:]), warehouse).isEmpty()
-    stored = warehouse.table("linked_returns").read()
+    stored = ReturnTable(warehouse, "linked_returns").read()
     assert_same_rows(stored.toArrow(), returns.linked_returns(loads(spark, rows)).toArrow())
 
 
