@@ -48,12 +48,12 @@ def test_series_are_ordered_with_nulls_last(closes):
     assert [row.close for row in ordered] == [0, 50, 60, 99, 100, 110, None, 20, 25, 7]
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_refreshing_in_any_order_equals_a_rebuild(spark, warehouse, seed):
+@pytest.mark.parametrize("seed, days", [(0, 12), (1, 12), (2, 700)])
+def test_refreshing_in_any_order_equals_a_rebuild(spark, warehouse, seed, days):
     rng = np.random.default_rng(seed)
     values = [None, NAN, 0.0, -1.0, *map(float, range(1, 12))]
     rows = [
-        (int(n), f"T{rng.integers(60)}", day(rng.integers(12)), values[rng.integers(len(values))])
+        (int(n), f"T{rng.integers(60)}", day(rng.integers(days)), values[rng.integers(len(values))])
         for n in rng.permutation(600)
     ]
     for start, end in ((0, 300), (300, 380), (380, 450), (450, 600)):
