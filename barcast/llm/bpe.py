@@ -22,17 +22,18 @@ from barcast.llm.tasks import Batches, PerWorker, map_batches, small_batches
 from barcast.llm.words import is_white
 
 BATCH_BYTES = 4 << 20
-BATCH_IDS = 1 << 20
+BATCH_IDS = 1 << 18
 REMEMBERED_BYTES = 64 << 20
 WORDS_PER_CALL = 256
 ID_TYPE = "<i4"
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
     """For every row: `doc_id`, its token `ids`, and their character offsets `starts` and `stops`.
 
     Tokens that share a character each span the whole of it. No special tokens are added or
     recognised. A null or empty text has no tokens; ids play no part and may be null or repeated.
+    `round_trip` adds the `decoded` bytes of the ids, without sending those to Python once more.
     """
     encoders = shared_encoder(docs.sparkSession, tokenizer)
 
@@ -40,30 +41,28 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         encoder = encoders.get()
         for batch in small_batches(batches, "text", BATCH_BYTES):
             texts = Ragged.of_bytes(batch["text"])
-            ids = encoder.encode(texts)
-            starts, stops = encoder.character_offsets(texts, ids)
-            yield batch["doc_id"], ids.to_lists(), starts.to_lists(), stops.to_lists()
+            all_ids = encoder.encode(texts)
+            for first, stop in portions(all_ids.lengths, BATCH_IDS):
+                ids = all_ids.part(first, stop)
+                offsets = encoder.character_offsets(texts.part(first, stop), ids)
+                decoded = [encoder.decoder.decode(ids).to_binary()] if round_trip else []
+                yield batch["doc_id"][first:stop], *map(Ragged.to_lists, (ids, *offsets)), *decoded
 
     schema = "doc_id long, ids array<int>, starts array<int>, stops array<int>"
+    schema += ", decoded binary" if round_trip else ""
     return map_batches(docs.select(doc_id(), valid_text()), encode, schema)
 
 
 def decode_bytes(spark: SparkSession, ids: Column, tokenizer: Tokenizer) -> Column:
     """The bytes that an array of ids spells. Null is empty; a null or unknown id is U+FFFD."""
-    unknown = tokenizer.get_vocab_size()
-    spellings = PerWorker(spark, pa.array, [*token_bytes(tokenizer), "�".encode()])
-
-    def spell(lists: pa.Array, lengths: np.ndarray) -> pa.Array:
-        tokens = lists.flatten().fill_null(unknown).to_numpy()
-        known = np.where((tokens >= 0) & (tokens < unknown), tokens, unknown)
-        spelled = Ragged.of_bytes(spellings.get().take(known))
-        return Ragged(spelled.values, spelled.bounds[bounds_of(lengths)]).to_binary()
+    decoders = PerWorker(spark, Decoder, token_bytes(tokenizer))
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
-        parts = portions(lengths, BATCH_IDS)
-        return pa.concat_arrays([spell(lists[a:b], lengths[a:b]) for a, b in parts])
+        tokens = Ragged(lists.flatten().fill_null(-1).to_numpy(), bounds_of(lengths))
+        parts = (tokens.part(first, stop) for first, stop in portions(lengths, BATCH_IDS))
+        return pa.concat_arrays([decoders.get().decode(part).to_binary() for part in parts])
 
     return decode(ids)
 
@@ -134,6 +133,21 @@ def shared_encoder(spark: SparkSession, tokenizer: Tokenizer) -> PerWorker:
     return PerWorker(spark, Encoder, definition)
 
 
+class Decoder:
+    """Decodes batches of ids with a table of every token's bytes."""
+
+    def __init__(self, spellings: list[bytes]):
+        self._unknown = len(spellings)
+        self._spellings = pa.array([*spellings, "\N{REPLACEMENT CHARACTER}".encode()])
+
+    def decode(self, ids: Ragged) -> Ragged:
+        """The bytes of each sequence of ids."""
+        is_known = (ids.values >= 0) & (ids.values < self._unknown)
+        tokens = self._spellings.take(np.where(is_known, ids.values, self._unknown))
+        data, token_bounds = Ragged.of_bytes(tokens)
+        return Ragged(data, token_bounds[ids.bounds])
+
+
 class Encoder:
     """Encodes batches of texts, and asks the library only about words it has not seen.
 
@@ -144,7 +158,8 @@ class Encoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._sizes = np.array([len(token) for token in token_bytes(self._tokenizer)], np.int32)
+        spellings = token_bytes(self._tokenizer)
+        self.decoder, self._sizes = Decoder(spellings), np.fromiter(map(len, spellings), np.int32)
         wide_spaces = (c.encode() for c in map(chr, range(0x80, 0x10000)) if c.isspace())
         self._ends_wide_space = np.zeros((256, 256), bool)
         for space in wide_spaces:

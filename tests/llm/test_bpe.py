@@ -18,7 +18,7 @@ from tests.building import table
 from tests.llm.texts import awkward_rows, bag, documents, prose
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = " \n\t\r\x0b\x1c\x85\xa0 ᠎  　'stelA1.éà日🙂"
+TRICKY = " \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000'stelA1.éà日🙂"
 
 
 @pytest.fixture(scope="module", params=[RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
@@ -54,10 +54,11 @@ def test_ids_offsets_and_round_trip(spark, tokenizer):
     for doc_id, text in awkward_rows():
         plain = library.encode(text or "", add_special_tokens=False)
         expected.append((doc_id, tuple(plain.ids), tuple(plain.offsets), text or ""))
-    encoded = bpe.encode_texts(documents(spark, awkward_rows()), tokenizer)
+    encoded = bpe.encode_texts(documents(spark, awkward_rows()), tokenizer, round_trip=True)
     rows = encoded.withColumn("text", bpe.decode_text(spark, F.col("ids"), tokenizer)).collect()
     found = [(r.doc_id, tuple(r.ids), tuple(zip(r.starts, r.stops)), r.text) for r in rows]
     assert bag(found) == bag(expected)
+    assert all(row.decoded == row.text.encode() for row in rows)
 
 
 def test_cut_characters_and_unknown_ids_decode_to_the_replacement(spark, tokenizer, plain_ids):
@@ -65,7 +66,7 @@ def test_cut_characters_and_unknown_ids_decode_to_the_replacement(spark, tokeniz
     cases = [ids, ids[:-1], [ids[0], None, -1, 10**6], [], None]
     lists = table(spark, "ids array<int>", zip(cases))
     decoded = lists.select(bpe.decode_text(spark, F.col("ids"), tokenizer)).collect()
-    assert [row[0] for row in decoded] == ["a🙂", "a�", "a" + "�" * 3, "", ""]
+    assert [row[0] for row in decoded] == ["a🙂", "a\ufffd", "a" + "\ufffd" * 3, "", ""]
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
