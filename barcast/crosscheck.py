@@ -1,6 +1,6 @@
 """Plain DuckDB SQL that states what a job returns, for checking the Spark code against.
 
-A job's statement is `sql/<job name>.sql` in the job's own package. It reads the input tables under
+A job's statement is `sql/<job name>.sql` beside the job's module. It reads the input tables under
 their names, and may use the cleaned inputs that `cleaned_inputs.sql` defines.
 """
 
@@ -10,8 +10,7 @@ from importlib import resources
 
 def crosscheck_sql(job: Callable) -> str | None:
     """The complete statement for a job with default arguments, or None if SQL cannot state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return over_cleaned_inputs(statement.read_text()) if statement.is_file() else None
 
 
