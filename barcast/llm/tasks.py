@@ -16,6 +16,8 @@ from barcast.llm.ragged import portions, run_bounds
 
 Batches = Iterable[pa.RecordBatch]
 Rows = Iterable[Sequence]
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 7 << 20
 CELLS_PER_ROW = 16
 ROWS_PER_BATCH = 256
 
@@ -23,14 +25,24 @@ ROWS_PER_BATCH = 256
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields each batch as its columns, in the schema's order."""
+    """`mapInArrow` for a function that yields each batch as its columns, in the schema's order.
+
+    Spark keeps several copies of a batch outside the heap, and by default lets texts fill 64 MB.
+    Unless the session has a limit of its own, this gives it the smaller `ARROW_BATCH_BYTES`.
+    """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # Workers outlive their tasks, and an idle one should not sit on what it has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, ARROW_BATCH_BYTES)
     return rows.mapInArrow(run, spark_schema)
 
 
