@@ -83,7 +83,9 @@ def _signatures(distinct: DataFrame, masks: np.ndarray, tile_rows: int) -> DataF
     own, other = F.pmod(F.xxhash64("fingerprint"), salts), F.col("other_salt")
     bucket = ["wildcard", "variant", "tile"]
     tiled = (
-        distinct.select("fingerprint", wildcard)
+        # Each short row becomes 64, so the rows are dealt to all tasks before that.
+        spread(distinct, ["fingerprint"])
+        .select("fingerprint", wildcard)
         .select("*", variant("fingerprint"))
         .join(materialize(crowded), ["wildcard", "variant"], "left")
         .withColumn("other_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
