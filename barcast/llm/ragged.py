@@ -27,6 +27,12 @@ class Ragged(NamedTuple):
         data, bounds = cls.of_bytes(binaries)
         return cls(data.view(dtype), bounds // np.dtype(dtype).itemsize)
 
+    @classmethod
+    def of_ranges(cls, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> "Ragged":
+        """Copies of one or more ranges of `data`."""
+        parts = [data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
+        return cls(np.concatenate(parts), bounds_of(stops - starts))
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)

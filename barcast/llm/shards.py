@@ -1,104 +1,119 @@
 """Dealing a corpus into small shards, such that every repeated string meets a twin in one of them.
 
-A window is a string of the minimum length. Its anchor is the half-length string inside it with the
-least hash, so equal windows have equal anchors (Schleimer et al., "Winnowing", 2003). Consecutive
-windows with one anchor make a passage. Only hashes and positions are shuffled here.
+Texts are winnowed with windows of the minimum length and anchors of half of it. Only hashes and
+positions are shuffled to find the anchors that occur more than once.
 
 * A passage whose anchor occurs once holds no repeat, and goes nowhere.
 * The passages of an ordinary anchor all go to the shard of one of their places. Neighbouring
   anchors of a long repeat choose the same place, so the repeat travels in one piece.
-* An anchor with too much text for a shard is split. Its identical passages go together. One of each
-  kind is cut again with longer anchors, and at last with the whole window as its anchor. What is
-  still crowded is then a group of identical strings, which can be salted freely as long as no
-  member ends up alone.
+* A crowded anchor has too much text for a shard. Its identical passages need only meet each other,
+  so they are salted. One of each kind, a variant, is sorted by what precedes the anchor and then by
+  what follows it. That settles all windows with a rare context on either side. Few distinct cores
+  are left of the variants, and those are matched window by window.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
+from os.path import commonprefix
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.corpus import ROW_KEY
-from barcast.llm.ragged import Ragged, bounds_of, counting_up, portions, run_bounds
-from barcast.llm.tasks import Batches, map_batches, small_batches
+from barcast.llm.ragged import Ragged, counting_up, portions, run_bounds
+from barcast.llm.spans import BATCH_BYTES, SPAN, excerpts, merge_spans
+from barcast.llm.tasks import Batches, Rows, map_batches, map_rows, small_batches
+from barcast.llm.winnowing import Passages, Winnower
 from barcast.operators.skew import lookup
 from barcast.scratch import materialize, scratch_folder, scratch_scope
 
 PLACE_WINDOWS = 8192
 ANCHOR_BYTES = 1 << 16
 HASHED_BYTES = 1 << 16
-BATCH_BYTES = 2 << 20
-BASE = 0x9E3779B97F4A7C15
-SPAN = [*ROW_KEY, "start", "stop"]
 
 
 def deal_shards(texts: DataFrame, min_length: int, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """`shard`, the `ROW_KEY`, `start` and `text` of the parts of `texts` that may hold repeats.
 
-    An anchor is split once its passages exceed `anchor_bytes`, which bounds the size of a shard.
+    An anchor is crowded once its passages exceed `anchor_bytes`, which bounds the size of a shard.
     """
-    routes, copies = [], []
-    parts = texts.withColumn("start", F.lit(0))
+    shared = _in_company(_passages(texts, min_length))
     fits = F.col("bytes") <= anchor_bytes
-    for level, slack in enumerate(sorted({min_length // 2, min_length // 16, 0}, reverse=True)):
-        shared = _in_company(_passages(parts, min_length, min_length - slack))
-        routes.append(shared.where(fits).select(*SPAN, F.col("home").alias("shard")))
-        if (crowded := shared.where(~fits)).isEmpty():
-            break
-        if not slack:
-            copies.append(crowded.select("key", *SPAN, "uses"))
-            break
-        whole = F.xxhash64("key", "content").alias("key")
-        copies.append(crowded.select(whole, *SPAN, F.lit(1).alias("uses")))
-        distinct = copies[-1].groupBy("key").agg(F.min(F.struct(*SPAN)).alias("span"))
-        variants = materialize(distinct.select("span.*", F.col("key").alias("shard")))
-        if not level:
-            sources = materialize(texts.join(variants, ROW_KEY, "left_semi"))
-        parts = excerpts(sources, variants).drop("shard")
-    if copies:
-        routes.append(_salted(_in_company(reduce(DataFrame.unionByName, copies)), anchor_bytes))
+    routes = [shared.where(fits).select(*SPAN, F.col("home").alias("shard"))]
+    if not (crowded := shared.where(~fits)).isEmpty():
+        routes += _crowd_routes(crowded, texts, min_length, anchor_bytes)
     # Only consecutive windows are joined. A window that travelled twice would match itself.
     spans = merge_spans(reduce(DataFrame.unionByName, routes), ["shard"], min_length - 1)
     return excerpts(texts, spans)
 
 
-def merge_spans(spans: DataFrame, keys: list[str], min_overlap: int = 0) -> DataFrame:
-    """Join the spans that overlap by so many bytes, within each document and value of `keys`."""
-    in_order = Window.partitionBy(*ROW_KEY, *keys).orderBy("start")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.repartition(*ROW_KEY)
-        .withColumn("gap", F.col("start") + min_overlap > reached)
-        .withColumn("gaps", F.count_if("gap").over(in_order))
-        .groupBy(*ROW_KEY, *keys, "gaps")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .drop("gaps")
+def _crowd_routes(
+    crowded: DataFrame, texts: DataFrame, min_length: int, anchor_bytes: int
+) -> Iterator[DataFrame]:
+    """The `SPAN` and `shard` of all parts of the crowded passages."""
+    copies = crowded.select(F.xxhash64("key", "content").alias("key"), *SPAN)
+    kinds = copies.groupBy(F.col("key").alias("shard")).agg(F.min(F.struct(*SPAN)).alias("span"))
+    variants = excerpts(texts, kinds.select("span.*", "shard"))
+    variants = materialize(_around_anchors(variants, min_length))
+    periodic = variants.where(F.col("stop") - F.col("start") > F.length("text"))
+    yield periodic.select(*SPAN, _place().alias("shard"))
+
+    slack, depth = min_length // 2, F.col("depth")
+    start = (F.col("anchor_start") - F.length("before")).alias("start")
+    stop = (F.col("anchor_start") + min_length - slack + F.length("after")).alias("stop")
+    for near, far in (("before", "after"), ("after", "before")):
+        variants = _in_sorted_shards(variants, near, max(anchor_bytes // min_length, 1))
+        settled = variants.withColumn(far, F.substring(far, 1, slack - depth - 1))
+        yield settled.where(F.length(near) > depth).select(*ROW_KEY, start, stop, "shard")
+        variants = variants.withColumn(near, F.substring(near, 1, depth))
+        variants = variants.where(depth + F.length(far) >= slack).drop("shard", "depth")
+
+    core = F.substring("text", start - F.col("start") + 1, stop - start).alias("core")
+    cores = variants.select(core, *ROW_KEY, start, stop)
+    same_cores = cores.select(F.xxhash64("core", F.lit("core")).alias("key"), *SPAN)
+    strings = copies.union(same_cores).union(_distinct_windows(cores, min_length))
+    yield _salted(_in_company(strings.withColumn("uses", F.lit(1))), anchor_bytes)
+
+
+def _in_sorted_shards(variants: DataFrame, side: str, shard_rows: int) -> DataFrame:
+    """Sort each anchor's variants by the context on one `side`, and cut them into a `shard` each.
+
+    A variant's `depth` is how much of its context it shares with its shard's first or last. Any
+    variant that shares more with it sorts between those two, and so is in the same shard.
+    """
+    columns = variants.columns
+    anchor_of, context_of = itemgetter(columns.index("key")), itemgetter(columns.index(side))
+
+    def cut(rows: Rows) -> Rows:
+        shards = (part for _, own in groupby(rows, anchor_of) for part in batched(own, shard_rows))
+        for number, shard in enumerate(shards):
+            ends = context_of(shard[0]), context_of(shard[-1])
+            for row in shard:
+                yield *row, number, max(len(commonprefix([context_of(row), end])) for end in ends)
+
+    order = ["key", side, *ROW_KEY, "anchor_start"]
+    ordered = variants.repartitionByRange(*order).sortWithinPartitions(order)
+    numbered = map_rows(ordered, cut, f"{variants.schema.toDDL()}, shard long, depth int")
+    shard = F.xxhash64(F.lit(side), F.spark_partition_id(), "shard")
+    return materialize(numbered.withColumn("shard", shard))
+
+
+def _distinct_windows(cores: DataFrame, min_length: int) -> DataFrame:
+    """A hash as `key`, and the `SPAN`, for every window of one core of each kind."""
+    kinds = cores.groupBy("core").agg(F.min(F.struct(*SPAN)).alias("span"))
+    shifts = F.explode(F.sequence(F.lit(0), F.length("core") - min_length)).alias("shift")
+    start = F.col("start") + F.col("shift")
+    return kinds.select("core", "span.*", shifts).select(
+        F.xxhash64(F.substring("core", F.col("shift") + 1, min_length)).alias("key"),
+        *ROW_KEY,
+        start.alias("start"),
+        (start + min_length).alias("stop"),
     )
 
 
-def excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """`shard`, the `ROW_KEY`, `start` and `text` of each span; a document is fetched only once."""
-
-    def cut_out(batches: Batches) -> Iterator[tuple]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            data, bounds = Ragged.of_bytes(batch["text"])
-            owner = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths())
-            shard, start, stop = (field.to_numpy() for field in batch["spans"].flatten().flatten())
-            cut = _gather(data, bounds[owner] + start, bounds[owner] + stop)
-            yield shard, *batch.select(ROW_KEY).take(owner).columns, start, cut.to_binary()
-
-    wanted = F.collect_list(F.struct("shard", "start", "stop")).alias("spans")
-    schema = "shard long, row_id long, row_hash long, start int, text binary"
-    return map_batches(texts.join(spans.groupBy(ROW_KEY).agg(wanted), ROW_KEY), cut_out, schema)
-
-
-def _gather(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Ragged:
-    parts = [data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
-    return Ragged(np.concatenate(parts), bounds_of(stops - starts))
-
-
 def _place() -> Column:
     """A random name for the stretch of its document in which a span starts."""
     return F.xxhash64(*ROW_KEY, F.floor(F.col("start") / PLACE_WINDOWS))
@@ -134,11 +149,16 @@ def _salted(copies: DataFrame, anchor_bytes: int) -> DataFrame:
     return dealt.select(*SPAN, "shard").unionByName(twins)
 
 
-def _passages(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
+def _winnower(min_length: int) -> Winnower:
+    size = max(HASHED_BYTES, PLACE_WINDOWS + min_length)
+    return Winnower(min_length, min_length - min_length // 2, size)
+
+
+def _passages(texts: DataFrame, min_length: int) -> DataFrame:
     """Every passage: its anchor's hash as `key`, its own as `content`, and the anchor's `uses`."""
 
     def winnow(batches: Batches) -> Iterator[tuple]:
-        winnower = _Winnower(min_length, anchor_length)
+        winnower = _winnower(min_length)
         for batch in small_batches(batches, "text", BATCH_BYTES):
             data, bounds = Ragged.of_bytes(batch["text"])
             places = -(-np.maximum(np.diff(bounds) - min_length + 1, 0) // PLACE_WINDOWS)
@@ -146,51 +166,37 @@ def _passages(texts: DataFrame, min_length: int, anchor_length: int) -> DataFram
             offsets = counting_up(places) * PLACE_WINDOWS
             starts = bounds[owner] + offsets
             stops = np.minimum(starts + PLACE_WINDOWS + min_length - 1, bounds[owner + 1])
-            keys, offsets = batch.select(ROW_KEY), offsets + batch["start"].to_numpy()[owner]
             for a, b in portions(stops - starts, HASHED_BYTES):
-                stretches = _gather(data, starts[a:b], stops[a:b])
-                place, start, stop, *rest = winnower.passages(stretches)
-                offset = offsets[a + place]
-                yield *keys.take(owner[a + place]).columns, offset + start, offset + stop, *rest
+                stretches = Ragged.of_ranges(data, starts[a:b], stops[a:b])
+                found = winnower.passages(stretches, join_periods=True)
+                keys = batch.select(ROW_KEY).take(owner[a + found.text]).columns
+                span = (offsets[a + found.text] + each for each in (found.start, found.stop))
+                yield *keys, *span, found.anchor, found.content, found.uses
 
     schema = "row_id long, row_hash long, start int, stop int, key long, content long, uses int"
     return map_batches(texts, winnow, schema)
 
 
-class _Winnower:
-    """Cuts short texts into passages with a polynomial rolling hash."""
-
-    def __init__(self, min_length: int, anchor_length: int):
-        self._window, self._anchor = min_length, anchor_length
-        size = max(HASHED_BYTES, PLACE_WINDOWS + min_length)
-        self._powers = np.cumprod(np.full(size, BASE, np.uint64))
-        self._inverses = np.cumprod(np.full(size, pow(BASE, -1, 2**64), np.uint64))
-        self._positions = np.arange(size, dtype=np.uint64)
-        self._position_mask = np.uint64(2 ** size.bit_length() - 1)
-
-    def passages(self, texts: Ragged) -> tuple[np.ndarray, ...]:
-        """`text, start, stop, anchor, content, uses` for texts of at least one window each."""
-        size = len(texts.values)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum((texts.values + np.uint64(1)) * self._powers[:size], out=sums[1:])
-        count = size - self._anchor + 1
-        hashes = (sums[self._anchor :] - sums[:count]) * self._inverses[:count]
-
-        least, covered = hashes & ~self._position_mask | self._positions[:count], 1
-        while step := min(covered, self._window - self._anchor + 1 - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
-        window_stops = texts.bounds[1:] - self._window + 1
-        cuts = np.union1d(run_bounds(least), np.append(texts.bounds[:-1], window_stops))
-        owner = np.searchsorted(texts.bounds, cuts[:-1], "right") - 1
-        inside = cuts[:-1] < window_stops[owner]
-        owner, starts, stops = owner[inside], cuts[:-1][inside], cuts[1:][inside] + self._window - 1
-        anchors = hashes[least[starts] & self._position_mask]
-
-        # Periodic text finds the same anchor again and again, which makes one passage of many uses.
-        runs = np.union1d(run_bounds(anchors), run_bounds(owner))
-        owner, starts, stops = owner[runs[:-1]], starts[runs[:-1]], stops[runs[1:] - 1]
-        contents = (sums[stops] - sums[starts]) * self._inverses[starts]
-        base = texts.bounds[owner]
-        hashed = anchors[runs[:-1]].view(np.int64), contents.view(np.int64)
-        return owner, starts - base, stops - base, *hashed, np.diff(runs)
+def _around_anchors(passages: DataFrame, min_length: int) -> DataFrame:
+    """For each use of an anchor: its passage's bytes `before` it, nearest first, and `after` it.
+
+    Of identical passages in a row, as in periodic text, the first stands for all up to `stop`.
+    """
+
+    def split(batches: Batches) -> Iterator[tuple]:
+        winnower = _winnower(min_length)
+        for batch in small_batches(batches, "text", HASHED_BYTES):
+            data, bounds = texts = Ragged.of_bytes(batch["text"])
+            uses = winnower.passages(texts, join_periods=False)
+            alike = np.union1d(run_bounds(uses.content), run_bounds(uses.text))
+            first = Passages(*(column[alike[:-1]] for column in uses))
+            start, stop, anchor = bounds[first.text] + (first.start, first.stop, first.anchor_start)
+            text = Ragged.of_ranges(data, start, stop)
+            before = Ragged.of_ranges(data[::-1], len(data) - anchor, len(data) - start)
+            after = Ragged.of_ranges(data, anchor + min_length - min_length // 2, stop)
+            *keys, offset = batch.select([*ROW_KEY, "start"]).take(first.text).columns
+            places = offset.to_numpy() + (first.start, uses.stop[alike[1:] - 1], first.anchor_start)
+            yield *keys, *places, first.anchor, *map(Ragged.to_binary, (text, before, after))
+
+    numbers = "row_id long, row_hash long, start int, stop int, anchor_start int, key long"
+    return map_batches(passages, split, f"{numbers}, text binary, before binary, after binary")

@@ -17,6 +17,8 @@ from barcast.llm.shards import deal_shards
 from barcast.llm.substring_dedup import find_repeats, remove_repeats
 from tests.llm.texts import awkward_rows, bag, documents, prose, utf8
 
+CROWDING = [(1, 50), (9, 1), (13, 130), (16, 60), (21, 1 << 16)]
+
 
 def expected_rows(rows, size):
     texts = [utf8(text) for _, text in rows]
@@ -74,7 +76,7 @@ def test_awkward_rows_and_the_exact_threshold(spark):
     assert_exact(spark, [*awkward_rows(), *enumerate(more, start=20)], 200)
 
 
-@pytest.mark.parametrize(("size", "anchor_bytes"), [(1, 50), (9, 1), (16, 60), (21, 1 << 16)])
+@pytest.mark.parametrize(("size", "anchor_bytes"), CROWDING)
 def test_two_letter_texts_full_of_chance_repeats(spark, size, anchor_bytes):
     draw = random.Random(size)
     texts = ["".join(draw.choices("aab", k=draw.randrange(90))) for _ in range(60)]
