@@ -34,7 +34,7 @@ def find_exact_copies(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS)
     Fewer `fingerprint_bits` make smaller filters and more comparisons, never another result.
     """
     alone, suspects = _route(docs, fingerprint_bits)
-    suspects = suspects.select("doc_id", "text_sha256", _folded("row.text"))
+    suspects = materialize(suspects.select("doc_id", "text_sha256", _folded("row.text")))
     groups = suspects.groupBy("folded").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
@@ -114,4 +114,4 @@ def _folded(column: str) -> Column:
     def fold_case(texts: pa.Array) -> pa.Array:
         return pa.array((text.as_py().lower() for text in texts), pa.binary())
 
-    return F.coalesce(fold_case(text_bytes(column)), F.lit(b"")).alias("folded")
+    return fold_case(text_bytes(column)).alias("folded")
