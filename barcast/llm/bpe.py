@@ -6,7 +6,9 @@ those characters before merging; decoding here reverses the table.
 
 import base64
 import json
+import os
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,7 @@ from barcast.llm.words import is_white
 BATCH_BYTES = 4 << 20
 BATCH_IDS = 1 << 18
 REMEMBERED_BYTES = 64 << 20
-WORDS_PER_CALL = 256
+WORDS_PER_STRING, STRINGS_PER_CALL = 64, 16
 ID_TYPE = "<i4"
 
 
@@ -152,10 +154,13 @@ class Encoder:
     """Encodes batches of texts, and asks the library only about words it has not seen.
 
     The split pattern never joins white space to the character before it unless that is white
-    space too. Text cut there encodes the same in pieces, and most pieces have been seen before.
+    space too, nor anything but a letter to a letter. Text cut there encodes the same in pieces,
+    and most pieces have been seen before.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         spellings = token_bytes(self._tokenizer)
@@ -168,9 +173,7 @@ class Encoder:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, which must be valid UTF-8."""
-        white = np.flatnonzero(is_white(texts.values))
-        is_cut = np.zeros(len(texts.values) + 1, bool)
-        is_cut[white[self._can_cut(texts.values, white)]] = True
+        is_cut = self._safe_cuts(texts.values)
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
@@ -186,10 +189,15 @@ class Encoder:
         starts = begun[1:][token_bounds[:-1]] - 1 - before_text
         return Ragged(starts, ids.bounds), Ragged(begun[token_bounds[1:]] - before_text, ids.bounds)
 
-    def _can_cut(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Whether white space starts at each place, after a character that is surely none."""
-        second_last, last = (data[np.maximum(places - back, 0)] for back in (2, 1))
-        return is_white(data[places]) & ~is_white(last) & ~self._ends_wide_space[second_last, last]
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each place up to the end of the data, whether no match can reach across it."""
+        white, letter = is_white(data), (data | 0x20) - np.uint8(ord("a")) < 26
+        is_cut = np.zeros(len(data) + 1, bool)
+        ends_letters = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+        is_cut[1:-1] = ends_letters | white[1:] & ~white[:-1]
+        after_wide = np.flatnonzero(white[2:] & (data[1:-1] >= 0x80)) + 2
+        is_cut[after_wide] = ~self._ends_wide_space[data[after_wide - 2], data[after_wide - 1]]
+        return is_cut
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words."""
@@ -214,11 +222,12 @@ class Encoder:
     def _ask_library(self, words: Ragged) -> Ragged:
         """The ids of each word. Neighbours that cannot merge are passed as one string."""
         starts = words.bounds[:-1]
-        apart = ~self._can_cut(words.values, starts)
-        apart[::WORDS_PER_CALL] = True
+        apart = ~self._safe_cuts(words.values)[starts]
+        apart[::WORDS_PER_STRING] = True
         strings = Ragged(words.values, np.append(starts[apart], len(words.values))).to_binary()
         found: list[int] = []
-        for string in strings.cast(pa.string()).to_pylist():
-            found += self._tokenizer.encode(string, add_special_tokens=False).ids
+        for some in batched(strings.cast(pa.string()).to_pylist(), STRINGS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                found += encoding.ids
         ids = np.array(found, ID_TYPE)
         return Ragged(ids, np.searchsorted(bounds_of(self._sizes[ids]), words.bounds))

@@ -18,7 +18,7 @@ from tests.building import table
 from tests.llm.texts import awkward_rows, bag, documents, prose
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = " \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000'stelA1.éà日🙂"
+TRICKY = " \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000'stelA1.@[éà日🙂"
 
 
 @pytest.fixture(scope="module", params=[RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
