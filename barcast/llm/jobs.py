@@ -33,12 +33,12 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     tokenizer = find_tokenizer(RANKS_FILE, tokenizer_dir)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
+    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer, round_trip=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_bytes(spark, F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("stops", F.lit(-1)), F.lit(0)).alias("n_characters"),
     )
 
