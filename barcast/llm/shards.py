@@ -40,6 +40,7 @@ def deal_shards(texts: DataFrame, min_length: int, anchor_bytes: int = ANCHOR_BY
 
     An anchor is crowded once its passages exceed `anchor_bytes`, which bounds the size of a shard.
     """
+    texts = _at_most_twice(texts)
     shared = _in_company(_passages(texts, min_length))
     fits = F.col("bytes") <= anchor_bytes
     routes = [shared.where(fits).select(*SPAN, F.col("home").alias("shard"))]
@@ -50,6 +51,20 @@ def deal_shards(texts: DataFrame, min_length: int, anchor_bytes: int = ANCHOR_BY
     return excerpts(texts, spans)
 
 
+def _at_most_twice(texts: DataFrame) -> DataFrame:
+    """The texts with only two copies of a repeated row, as a third would mark nothing new.
+
+    Such copies share their `ROW_KEY`, so no salt could keep their spans out of one task.
+    """
+    reused = materialize(texts.groupBy("row_id").count().where(F.col("count") > 2).drop("count"))
+    if reused.isEmpty():
+        return texts
+    kinds = texts.join(reused, "row_id", "semi").groupBy(*ROW_KEY, "text").count()
+    copies = F.array_repeat("text", F.least("count", F.lit(2)).cast("int"))
+    thinned = materialize(kinds.select(*ROW_KEY, F.explode(copies).alias("text")))
+    return texts.join(reused, "row_id", "anti").unionByName(thinned)
+
+
 def _crowd_routes(
     crowded: DataFrame, texts: DataFrame, min_length: int, anchor_bytes: int
 ) -> Iterator[DataFrame]:

@@ -93,6 +93,15 @@ def test_no_shard_holds_much_of_a_crowd(spark):
     assert max(size for _, size in sizes) < 0.03 * sum(size for _, size in sizes)
 
 
+def test_a_row_repeated_many_times_travels_only_twice(spark):
+    story = prose(7, 100)
+    rows = [(1, story)] * 300 + [(1, prose(8, 100)), (2, f"<{story[:250]}>")]
+    rows += [(None, prose(n, 80)) for n in range(10, 14)] + [(3, "short")] * 3
+    assert_exact(spark, rows, 200)
+    shards = deal_shards(documents(spark, rows).select(*row_key(), text_bytes()), 200)
+    assert shards.groupBy(shards.columns).count().agg(F.max("count")).first()[0] == 2
+
+
 def test_removal_leaves_whole_characters_and_other_columns(spark):
     shared = "x".join(map(str, range(99)))
     rows = [(1, f"aé{shared}éb"), (2, f"cũ{shared}èd"), (3, shared), (4, None), (5, ""), (6, "e")]
