@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.scratch import materialize
+
 ROW_KEY = ["row_id", "row_hash"]
 
 
@@ -24,6 +26,14 @@ def row_key() -> list[Column]:
     ]
 
 
+def with_serials(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """The rows, each with a `serial` by which even identical ones can go to different tasks.
+
+    They are stored as by `materialize`, so a task that is run again finds the same serials.
+    """
+    return materialize(rows.withColumn("serial", F.monotonically_increasing_id()), folder)
+
+
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose `ROW_KEY` is in `keys`, with their columns unchanged."""
     keyed = docs.select(F.struct("*").alias("row"), *row_key())

@@ -17,12 +17,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.corpus import ROW_KEY, doc_id, keep_rows, row_key, text_bytes
+from barcast.llm.corpus import ROW_KEY, doc_id, keep_rows, row_key, text_bytes, with_serials
 from barcast.llm.ragged import Ragged
 from barcast.llm.tasks import Batches, map_batches, small_batches, sum_arrays
 from barcast.llm.words import split_words
 from barcast.operators.ranking import number_rows
-from barcast.scratch import materialize
 
 BUCKET_BITS = 12
 NGRAM_KINDS = 3
@@ -145,7 +144,7 @@ def _sample(docs: DataFrame, targets: DataFrame, sampling: Sampling) -> DataFram
 
     schema = "doc_id long, row_id long, row_hash long, n_words long, log_ratio double"
     texts = docs.select(doc_id(), *row_key(), text_bytes())
-    weighed = materialize(map_batches(texts, weigh, schema))
+    weighed = with_serials(map_batches(texts, weigh, schema))
     has_words, size = F.col("n_words") > 0, sampling.size
     if size is None:
         size = weighed.where(has_words & (F.col("log_ratio") >= sampling.min_log_ratio)).count()
@@ -154,6 +153,6 @@ def _sample(docs: DataFrame, targets: DataFrame, sampling: Sampling) -> DataFram
     perturbed = log_weight - F.log(-F.log(_uniform(sampling.seed, *ROW_KEY)))
     drawn = weighed.withColumn("draw", F.when(has_words, -perturbed).otherwise(float("inf")))
     rank = F.when(has_words, F.col("position") + 1)
-    return number_rows(drawn, [], ["draw", *ROW_KEY]).withColumns(
+    return number_rows(drawn, [], ["draw", *ROW_KEY, "serial"]).withColumns(
         {"log_weight": log_weight, "sample_rank": rank, "kept": has_words & (rank <= size)}
     )

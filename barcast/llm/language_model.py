@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.corpus import doc_id, text_bytes
+from barcast.llm.corpus import doc_id, text_bytes, with_serials
 from barcast.llm.hmm import Chain, expected_counts, log10_likelihoods
 from barcast.llm.ragged import Ragged, block_bounds, bounds_of, portions
 from barcast.llm.tasks import Batches, PerWorker, map_batches, small_batches, sum_arrays
@@ -106,8 +106,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield batch["doc_id"], np.diff(bounds), Ragged(log_counts, bounds).sums(), score, rare
 
     schema = "doc_id long, n_tokens long, log_counts double, score double, rare array<binary>"
-    scored = map_batches(docs.select(doc_id(), text_bytes()), forward, schema)
-    scored = materialize(scored.withColumn("serial", F.monotonically_increasing_id()))
+    scored = with_serials(map_batches(docs.select(doc_id(), text_bytes()), forward, schema))
 
     # So far every token outside the lexicon has been taken as unseen. The count table corrects it.
     seen = (

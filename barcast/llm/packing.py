@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barcast.llm.bpe import BATCH_BYTES, shared_encoder, valid_text
-from barcast.llm.corpus import doc_id
+from barcast.llm.corpus import doc_id, with_serials
 from barcast.llm.genetic import Island, Plan, cost
 from barcast.llm.ragged import Ragged, bounds_of, counting_up
 from barcast.llm.tasks import Batches, PerWorker, map_batches, small_batches, whole_groups
 from barcast.operators.ranking import number_rows
-from barcast.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 PLAN_SCHEMA = "island int, plan string, bins long, evenness double"
@@ -65,8 +64,7 @@ def pack_pieces(
     plans in each of the `epochs`. Repeated rows are separate pieces, each with a place of its own.
     """
     spark = pieces.sparkSession
-    serial = F.monotonically_increasing_id().alias("serial")
-    stored = materialize(pieces.select(F.struct("*").alias("row"), serial))
+    stored = with_serials(pieces.select(F.struct("*").alias("row")))
     sizes = stored.select("row.doc_id", "row.piece", "row.length", "serial")
     plan = evolve_plan(spark, _demand(sizes, capacity), islands, epochs, children, seed)
     layouts = PerWorker(spark, _Layout, plan)

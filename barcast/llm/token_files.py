@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barcast.llm.bpe import BATCH_BYTES, shared_encoder, valid_text
-from barcast.llm.corpus import doc_id
+from barcast.llm.corpus import doc_id, with_serials
 from barcast.llm.files import TaskFolder, task_file_name
 from barcast.llm.huffman import Code, code_lengths
 from barcast.llm.ragged import Ragged, block_bounds, bounds_of, portions
@@ -68,7 +68,7 @@ def write_token_files(
                     file.writelines(_sections(rows, lengths, block_ids))
                 yield [name], [len(rows)], [rows["ids"].sum().as_py()]
 
-        order = ["doc_id", "content"]
+        order = ["doc_id", "content", "serial"]
         ordered = coded.withColumn("content", F.xxhash64("codes")).repartitionByRange(*order)
         manifest = map_batches(ordered.sortWithinPartitions(*order), write_files, MANIFEST_SCHEMA)
         manifest.write.parquet(f"{path}/manifest")
@@ -127,7 +127,7 @@ def _coded_documents(
         tokens = materialize(map_batches(texts, tokenise, "doc_id long, ids binary"))
         lengths = code_lengths(sum_arrays(tokens.select("ids"), count, [vocabulary]), max_code_bits)
         schema = "doc_id long, ids long, checkpoints binary, codes binary"
-        return materialize(map_batches(tokens, encode, schema), folder), lengths
+        return with_serials(map_batches(tokens, encode, schema), folder), lengths
 
 
 def _file_contents(batches: Batches, file_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.llm import bit_slices
+from barcast.llm.corpus import with_serials
 from barcast.llm.ragged import counting_up
 from barcast.llm.tasks import Batches, map_batches
 from barcast.operators.skew import spread, task_count
@@ -66,7 +67,7 @@ def search(
     counts as padded with zeros. Indexed rows that share an id are separate results; of queries that
     share one, the greatest vector is asked.
     """
-    index = materialize(index)
+    index = with_serials(index)
     queries = materialize(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
     groups = max(math.ceil(queries.count() / block_queries), 1)
     # A task keeps only the best of all blocks in its lane, so fewer lanes shuffle fewer scores.
@@ -76,7 +77,8 @@ def search(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    blocks = index.withColumns({"lane": F.pmod(F.xxhash64("ids"), lanes), "group": every(groups)})
+    lane = F.pmod(F.xxhash64("serial"), lanes)
+    blocks = index.withColumns({"lane": lane, "group": every(groups)})
     asked = (
         queries.groupBy(F.pmod(F.xxhash64("vec_id"), groups).alias("group"))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))

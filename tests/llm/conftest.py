@@ -2,6 +2,8 @@ import pytest
 
 from barcast.llm.inputs import find_tokenizer
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 @pytest.fixture(scope="session")
 def tokenizer():
@@ -14,3 +16,11 @@ def plain_ids():
     library = find_tokenizer()
     library.encode_special_tokens = True
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture
+def unmerged_tasks(spark):
+    """Keep small shuffle partitions apart, so that a test sees how its few rows were dealt."""
+    spark.conf.set(COALESCING, "false")
+    yield
+    spark.conf.unset(COALESCING)

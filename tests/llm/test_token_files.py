@@ -66,3 +66,12 @@ def test_documents_read_back_in_order(spark, tokenizer, plain_ids, tmp_path, row
     assert all(len(row.ids) == 4 * row.n_tokens for row in found)
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(tmp_path), tokenizer, 0)
+
+
+def test_copies_of_one_row_are_written_by_several_tasks(spark, tokenizer, tmp_path, unmerged_tasks):
+    rows = [(50, prose(0, 20))] * 600 + [(n, prose(n, 20)) for n in range(200)]
+    write_token_files(documents(spark, rows), str(tmp_path), tokenizer, 0)
+    files = spark.read.parquet(f"{tmp_path}/manifest").collect()
+    assert max(file.documents for file in files) < len(rows) / 4
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in found] == sorted(n for n, _ in rows)
