@@ -5,8 +5,8 @@ document's weight is the ratio of its probabilities under the two, and the k lar
 plus Gumbel noise are a weighted sample without replacement. See Xie et al., "Data Selection for
 Language Models via Importance Resampling" (2023).
 
-Whatever is much commoner in the corpus than among the targets weighs little. That holds for a text
-that floods the corpus too, in all of its copies, unless some of them are targets.
+Whatever is much commoner in the corpus than among the targets weighs little. Both models therefore
+count a group of exact or near copies once: a text that floods the corpus must not sink by it.
 """
 
 from collections.abc import Iterator
@@ -18,16 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.corpus import ROW_KEY, doc_id, keep_rows, row_key, text_bytes, with_serials
+from barcast.llm.minhash import representatives
 from barcast.llm.ragged import Ragged
 from barcast.llm.tasks import Batches, map_batches, small_batches, sum_arrays
-from barcast.llm.words import split_words
+from barcast.llm.words import ODD_MULTIPLIER, previous, split_words
 from barcast.operators.ranking import number_rows
 
 BUCKET_BITS = 12
 NGRAM_KINDS = 3
 FEATURES = NGRAM_KINDS << BUCKET_BITS
 BATCH_BYTES = 2 << 20
-ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,8 @@ def importance_sample(
 ) -> DataFrame:
     """For every row: `doc_id, n_words, log_weight, sample_rank` (from 1) and `kept`.
 
-    `targets` lists the `doc_id` of documents of the wanted kind. The raw model counts every
-    document. Without targets all weights are one.
+    `targets` lists the `doc_id` of documents of the wanted kind. The models count a group of
+    copies once, but every row is weighed and drawn. Without targets all weights are one.
 
     Texts without words have no rank and are never kept. The noise is a function of seed, id and
     text, so retries agree, and repeated rows take consecutive ranks. A null id is no target.
@@ -73,7 +73,10 @@ def keep_important(
 
 
 def fit_log_ratios(docs: DataFrame, targets: DataFrame, sampling: Sampling) -> np.ndarray:
-    """For each hashed n-gram, the log of its chance in target text over that in all text."""
+    """For each hashed n-gram, the log of its chance in target text over that in all text.
+
+    One text stands for each group of exact or near copies, and is a target if the group has one.
+    """
     listed, most = targets.select(doc_id()).dropna().distinct(), sampling.max_target_docs
     draw = _uniform(sampling.seed, "doc_id")
     # Thinning first bounds what the one task that applies the limit receives.
@@ -85,11 +88,12 @@ def fit_log_ratios(docs: DataFrame, targets: DataFrame, sampling: Sampling) -> n
     def count(batches: Batches) -> Iterator[np.ndarray]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             features, bounds = hashed_ngrams(Ragged.of_bytes(batch["text"]))
-            is_target = np.repeat(np.array(batch["is_target"].is_valid()), np.diff(bounds))
+            is_target = np.repeat(np.array(batch["is_target"]), np.diff(bounds))
             both = (features, features[:, is_target])
             yield np.array([np.bincount(each.ravel(), minlength=FEATURES) for each in both])
 
-    raw_counts, target_counts = sum_arrays(marked.drop("doc_id"), count, (2, FEATURES))
+    counted = representatives(marked, "is_target")
+    raw_counts, target_counts = sum_arrays(counted, count, (2, FEATURES))
     raw = (raw_counts + 1) / (raw_counts + 1).sum()
     # The target model starts from the raw one, so that little evidence gives ratios near one.
     return np.log((target_counts / raw + FEATURES) / (target_counts.sum() + FEATURES))
@@ -106,13 +110,9 @@ def hashed_ngrams(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     distinct, index = encoded.dictionary, encoded.indices.to_numpy()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64)[index]
 
-    def previous(values: np.ndarray) -> np.ndarray:
-        before = np.append(np.uint64(0), values)
-        before[bounds] = 0
-        return before[:-1]
-
-    shapes = _shapes(Ragged.of_bytes(distinct))[index] * np.uint64(2) + (hashes == previous(hashes))
-    pairs = [previous(values) * ODD_MULTIPLIER + values for values in (hashes, shapes)]
+    repeats = hashes == previous(hashes, bounds)
+    shapes = _shapes(Ragged.of_bytes(distinct))[index] * np.uint64(2) + repeats
+    pairs = [previous(values, bounds) * ODD_MULTIPLIER + values for values in (hashes, shapes)]
     buckets = np.array([hashes, *pairs]) * ODD_MULTIPLIER >> np.uint64(64 - BUCKET_BITS)
     return buckets.astype(np.intp) + (np.arange(NGRAM_KINDS)[:, None] << BUCKET_BITS), bounds
 

@@ -5,6 +5,7 @@ import numpy as np
 from barcast.llm.ragged import Ragged, bounds_of
 
 SPACE = ord(" ")
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def is_white(data: np.ndarray) -> np.ndarray:
@@ -24,6 +25,13 @@ def split_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     return words, np.searchsorted(starts, texts.bounds)
 
 
+def previous(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each word, the 64-bit value of the word before it, or zero at the start of a text."""
+    before = np.append(np.uint64(0), values)
+    before[bounds] = 0
+    return before[:-1]
+
+
 def lower_case(texts: Ragged) -> Ragged:
     """The texts with A to Z in lower case, and all other bytes unchanged."""
     return Ragged(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.bounds)

@@ -1,20 +1,34 @@
 """Importance resampling: held-out accuracy, and the law of the Gumbel top-k draw."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.llm.importance import Sampling, importance_sample, keep_important
-from barcast.llm.inputs import read_table
+import corpus_pipeline
+from barcast.llm.importance import Sampling, fit_log_ratios, importance_sample, keep_important
+from barcast.llm.inputs import good_examples, read_table
+from barcast.scratch import materialize
 from tests.building import table
-from tests.llm.texts import awkward_rows, bag, documents, utf8, with_clashes
+from tests.llm.texts import awkward_rows, bag, documents, prose, utf8, with_clashes
+
+FIRST_COPY = 10**12
 
 
 def targets(spark, *ids):
     return with_clashes(table(spark, "doc_id long", zip(ids)))
 
 
+def flooded(spark, folder, copy):
+    """The documents with unlabelled copies of a good one as a third of all rows, and its text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = docs.join(good_examples(spark, folder), "doc_id")
+    text = good.where("length(text) BETWEEN 800 AND 1500").orderBy("doc_id").first().text
+    copies = [(FIRST_COPY + n, copy(text, n)) for n in range(docs.count() // 2)]
+    return documents(spark, [*docs.collect(), *copies]), text
+
+
 def test_held_out_labels_are_recovered(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     sample = importance_sample(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
@@ -24,9 +38,43 @@ def test_held_out_labels_are_recovered(spark, medium_dir):
     assert kept[0] < 0.1
 
 
+def test_a_good_text_that_fills_a_third_of_the_table_survives_once(spark, medium_dir):
+    docs, text = flooded(spark, medium_dir, lambda text, n: text)
+    is_copy = F.col("text") == text
+    kept = materialize(corpus_pipeline.filter_quality(spark, docs, medium_dir))
+    assert kept.where(is_copy).count() == docs.where(is_copy).count()
+    assert corpus_pipeline.dedup_exact(spark, kept, medium_dir).where(is_copy).count() == 1
+
+
+def test_near_copies_do_not_count_against_a_good_text(spark, medium_dir):
+    # The edits are made up for the test: three words move, and a number is added.
+    def edited(text, n):
+        words, draw = text.split(), random.Random(n)
+        for _ in range(3):
+            words.insert(draw.randrange(len(words)), words.pop(draw.randrange(len(words))))
+        return " ".join([*words, str(n)])
+
+    docs, _ = flooded(spark, medium_dir, edited)
+    is_copy = F.col("doc_id") >= FIRST_COPY
+    kept = keep_important(docs, good_examples(spark, medium_dir))
+    assert kept.where(is_copy).count() == docs.where(is_copy).count()
+
+
+@pytest.mark.parametrize("labelled_copies", [[], range(100, 120)])
+def test_copies_change_neither_model(spark, labelled_copies):
+    def ratios(rows, *ids):
+        return fit_log_ratios(documents(spark, rows), targets(spark, *ids), Sampling())
+
+    rows = [(n, prose(n, 100)) for n in range(20)]
+    wanted, other = rows[0][1], rows[-1][1]
+    copies = [*((n, wanted) for n in range(100, 130)), (130, wanted.replace("a", "A"))]
+    copies += [(131, other), (None, other), *[rows[1], rows[-2]] * 3]
+    assert (ratios(rows + copies, *range(10), *labelled_copies) == ratios(rows, *range(10))).all()
+
+
 def test_chances_follow_the_weights(spark):
-    docs = documents(spark, [(n, "plum" if n % 2 else "pear") for n in range(40_000)])
-    wanted = targets(spark, *(n for n in range(40_000) if n % 2 or n % 8 == 0))
+    docs = documents(spark, [(n, "plum" if n % 2 else "Pear") for n in range(40_000)])
+    wanted = targets(spark, *(n for n in range(40_000) if n % 2))
     drawn = importance_sample(docs, wanted, Sampling(1500, example_words=1)).where("kept")
     (low, few), (high, many) = sorted(drawn.groupBy("log_weight").count().collect())
     assert few + many == 1500
