@@ -86,6 +86,30 @@ def test_training_in_company_gives_the_same_weights_as_alone():
         np.testing.assert_array_equal(alone.network.weights, together.network.weights)
 
 
+def test_one_step_windows_spend_no_updates_on_recurrent_weights(monkeypatch):
+    updated, adam_step = set(), descent._adam_step
+
+    def counting(weights, *others):
+        updated.add(weights.size)
+        adam_step(weights, *others)
+
+    monkeypatch.setattr(descent, "_adam_step", counting)
+    trained = learner(PRESETS["stacked"].but(epochs=1), 40)
+    list(descent.train([trained]))
+    recurrent = sum(u.size for _, u in trained.network.lstm)
+    assert updated == {trained.network.weights.size - recurrent}
+
+
+@pytest.mark.parametrize("rate", [0.1, 0.2, 0.25, 1e-12, 1 - 1e-12])
+def test_dropout_draws_are_those_of_uniform_floats(rate):
+    plain, quick = np.random.default_rng(5), np.random.default_rng(5)
+    for count in (1, 1, 2, 7, 8, 1001, 4096):
+        kept = np.empty(count, bool)
+        descent._draw_kept(quick, rate, kept)
+        np.testing.assert_array_equal(kept, plain.random(count, np.float32) >= rate)
+        np.testing.assert_array_equal(quick.permutation(count), plain.permutation(count))
+
+
 def test_standard_study_has_the_expected_sizes():
     sizes = [len(Network(Shape(1, s.lstm_units, s.dense)).weights) for s in STANDARD_STUDY]
     assert sizes[:5] == [14, 14, 14, 4385, 4385]
