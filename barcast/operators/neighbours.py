@@ -12,11 +12,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.operators.skew import cogroup, lookup, spread
-from barcast.operators.vectors import as_matrix, series_vectors
+from barcast.operators.vectors import Vectors, row_views, series_vectors
 from barcast.scratch import materialize
 
 MIN_MOVES = 100
@@ -30,6 +31,9 @@ _SKETCH_LENGTH = 1024
 _TICKERS_PER_ROUTING_TASK = 4096
 _NEIGHBOURHOODS_PER_CELL = 32
 _ADMIRERS_PER_NEIGHBOURHOOD = 32
+# A task lays out this many series at a time, so that it never holds a second copy of its cell.
+_ROWS_PER_BAND = 256
+_ROWS_IN_CACHE = 16
 
 _log = logging.getLogger(__name__)
 
@@ -71,26 +75,42 @@ def _search(seated: DataFrame, count: int) -> DataFrame:
     """Each ticker's `count` most similar tickers within each of its cells."""
 
     def search_cell(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("ticker")
-        unit = _unit_rows(as_matrix(cell)[0])
-        distance = -(unit @ unit.T)
-        np.fill_diagonal(distance, np.inf)
-        places = min(count, len(cell) - 1)
-        nearest = np.argpartition(distance, places, axis=1)[:, :places].T
-        # Summing each pair on its own gives equal series bit-equal similarities, so they do tie.
-        similarity = np.ravel([np.einsum("ij,ij->i", unit, unit[others]) for others in nearest])
-        return pa.table(
-            {
-                "ticker": cell["ticker"].take(np.tile(np.arange(len(cell)), places)),
-                "neighbour": cell["ticker"].take(nearest.ravel()),
-                "similarity": similarity.clip(-1, 1),
-            }
-        )
+        return _search_cell(cell, count)
 
     cells = spread(seated, ["cell"]).groupBy("cell")
     return cells.applyInArrow(search_cell, "ticker string, neighbour string, similarity double")
 
 
+def _search_cell(cell: pa.Table, count: int) -> pa.Table:
+    order = pc.sort_indices(cell["ticker"]).to_numpy()
+    tickers, series = cell["ticker"].take(order), Vectors(cell)
+
+    def unit(rows: slice | np.ndarray) -> np.ndarray:
+        return _unit_rows(series.matrix(order[rows]))
+
+    places, bands = min(count, len(cell) - 1), _bands(len(cell))
+    cosines = np.empty((len(cell), len(cell)))
+    nearest, similarity = np.empty((places, len(cell)), int), np.empty((places, len(cell)))
+    for number, band in enumerate(bands):
+        own = unit(band)
+        cosines[band, band] = own @ own.T
+        np.fill_diagonal(cosines[band, band], -np.inf)
+        for later in bands[number + 1 :]:
+            cosines[band, later] = own @ unit(later).T
+            cosines[later, band] = cosines[band, later].T
+        nearest[:, band] = np.argpartition(-cosines[band], places, axis=1)[:, :places].T
+        # Summing each pair on its own gives equal series bit-equal similarities, so they do tie.
+        for place, others in enumerate(nearest[:, band]):
+            similarity[place, band] = np.einsum("ij,ij->i", own, unit(others))
+    return pa.table(
+        {
+            "ticker": tickers.take(np.tile(np.arange(len(cell)), places)),
+            "neighbour": tickers.take(nearest.ravel()),
+            "similarity": similarity.ravel().clip(-1, 1),
+        }
+    )
+
+
 def _best(found: DataFrame, count: int) -> DataFrame:
     closest_first = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "neighbour")
     return (
@@ -179,13 +199,11 @@ def _seats_by_neighbour(best: DataFrame, cells: int, attempt: int) -> DataFrame:
 
 def _sketch(days: pa.Array, values: pa.Array) -> pa.Array:
     """Fold each series into a short vector with random signs, which roughly keeps cosines."""
-    day = days.flatten().to_numpy()
     signs = np.random.default_rng(0).choice([-1.0, 1.0], 64 * _SKETCH_LENGTH)
-    row = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
-    signed = values.flatten().to_numpy() * signs[day % len(signs)]
-    slot = row * _SKETCH_LENGTH + day % _SKETCH_LENGTH
-    folded = np.bincount(slot, signed, minlength=len(days) * _SKETCH_LENGTH)
-    return pa.array(list(_unit_rows(folded.reshape(len(days), -1)).astype(np.float32)))
+    folded = np.empty((len(days), _SKETCH_LENGTH))
+    for row, day, value in zip(folded, row_views(days), row_views(values)):
+        row[:] = np.bincount(day % _SKETCH_LENGTH, value * signs[day % len(signs)], _SKETCH_LENGTH)
+    return pa.array(list(_unit_rows(folded).astype(np.float32)))
 
 
 def _sketch_matrix(table: pa.Table) -> np.ndarray:
@@ -193,5 +211,12 @@ def _sketch_matrix(table: pa.Table) -> np.ndarray:
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+    """Scale every nonzero row to length 1, in place."""
+    for band in _bands(len(matrix), _ROWS_IN_CACHE):
+        lengths = np.linalg.norm(matrix[band], axis=1, keepdims=True)
+        matrix[band] /= np.where(lengths > 0, lengths, 1)
+    return matrix
+
+
+def _bands(rows: int, size: int = _ROWS_PER_BAND) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, rows, size)]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +18,32 @@ def series_vectors(rows: DataFrame, value: str = "ret", keys: Sequence[str] = TI
     return packed.select(*keys, "points.days", "points.values")
 
 
+class Vectors:
+    """A task's vectors, which can be laid out, a few at a time, over the `days` that occur."""
+
+    def __init__(self, vectors: pa.Table):
+        self._days, self._values = row_views(vectors["days"]), row_views(vectors["values"])
+        self._first, last = pc.min_max(pc.list_flatten(vectors["days"])).as_py().values()
+        occurs = np.zeros(last - self._first + 1, bool)
+        for own in self._days:
+            occurs[own - self._first] = True
+        self._columns = np.cumsum(occurs) - 1
+        self.days = np.flatnonzero(occurs) + self._first
+
+    def matrix(self, chosen: Sequence[int], absent: float = 0.0) -> np.ndarray:
+        """A row for each of the `chosen` vectors, and a column per day."""
+        matrix = np.full((len(chosen), len(self.days)), absent)
+        for row, n in zip(matrix, chosen):
+            row[self._columns.take(self._days[n] - self._first)] = self._values[n]
+        return matrix
+
+
 def as_matrix(vectors: pa.Table, absent: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
     """A matrix with a row per vector and a column per day that occurs, and those days."""
-    lists = vectors["days"].combine_chunks()
-    days = lists.flatten().to_numpy()
-    offsets = days - days.min()
-    occurs = np.bincount(offsets) > 0
-    matrix = np.full((len(lists), occurs.sum()), absent)
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    columns = (np.cumsum(occurs) - 1)[offsets]
-    matrix[rows, columns] = vectors["values"].combine_chunks().flatten().to_numpy()
-    return matrix, np.flatnonzero(occurs) + days.min()
+    series = Vectors(vectors)
+    return series.matrix(range(len(vectors)), absent), series.days
+
+
+def row_views(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Each list of a column as an array that shares its memory."""
+    return [row.values.to_numpy() for row in lists]

@@ -1,7 +1,11 @@
 """Correlations, clusters, factors and neighbours against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pytest
 
 from barcast.operators import components, correlations, factors, neighbours
 from barcast.plans import market
@@ -106,3 +110,24 @@ def test_neighbours_are_found_across_cells_even_among_many_copies(spark):
 
 def test_a_lone_ticker_has_no_neighbours(spark):
     assert neighbours.nearest_neighbours(returns(spark, sectors(1, 1, 150))).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda cell: neighbours._search_cell(cell, 5),
+        lambda cell: neighbours._sketch(cell["days"].chunk(0), cell["values"].chunk(0)),
+    ],
+    ids=["search", "sketch"],
+)
+def test_a_neighbour_task_holds_its_series_only_once(step):
+    values = np.random.default_rng(0).normal(size=(500, 4000))
+    days = [np.arange(4000, dtype=np.int32)] * 500
+    cell = pa.table({"ticker": [f"T{n}" for n in range(500)], "days": days, "values": list(values)})
+    tracemalloc.start()
+    try:
+        step(cell)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * values.nbytes
