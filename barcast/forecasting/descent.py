@@ -8,11 +8,11 @@ the same weights as it would alone.
 import dataclasses
 import math
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 
-from barcast.forecasting.network import CACHED_ACTIVATIONS, Network
+from barcast.forecasting.network import CACHED_ACTIVATIONS, Network, Shape
 from barcast.forecasting.settings import Settings
 
 # Adam's step size, the decay of its two moments, and the guard on its divisor.
@@ -20,6 +20,8 @@ LEARNING_RATE = 0.001
 MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.999
 EPSILON = 1e-8
+# With this many activations and weights in a stack, call overhead no longer matters.
+_VALUES_PER_STACK = 1 << 17
 
 
 @dataclasses.dataclass
@@ -45,7 +47,7 @@ class Learner:
     def shuffled(self) -> tuple[np.ndarray, np.ndarray]:
         """The windows and labels in a new random order."""
         order = self.rng.permutation(len(self.y))
-        return self.x[order], self.y[order]
+        return self.x.take(order, axis=0), self.y.take(order)
 
 
 Epoch = tuple[Learner, np.ndarray, np.ndarray]
@@ -59,9 +61,15 @@ def train(learners: Sequence[Learner]) -> Iterator[Epoch]:
         kind = learner.settings, learner.network.shape, learner.x.shape[1], learner.batch_width
         alike.setdefault(kind, []).append(learner)
     for (_, shape, steps, width), group in alike.items():
-        size = max(1, CACHED_ACTIVATIONS // (steps * max(shape.lstm_units) * width))
-        for start in range(0, len(group), size):
-            yield from _train_stack(group[start : start + size])
+        stacks = math.ceil(len(group) / stack_size(shape, steps, width))
+        for stack in batched(group, math.ceil(len(group) / stacks)):
+            yield from _train_stack(stack)
+
+
+def stack_size(shape: Shape, steps: int, batch_width: int) -> int:
+    """How many such networks it pays to step together."""
+    activations = steps * max(shape.lstm_units) * batch_width
+    return max(1, _VALUES_PER_STACK // (activations + sum(map(math.prod, shape.matrices()))))
 
 
 def _keep_freed_memory() -> None:

@@ -33,8 +33,9 @@ MODEL_SCHEMA = (
     "kept_epoch int, start_loss double, train_loss double, val_loss double, "
     f"history array<struct<epoch: int, {_EPOCH_FIELDS}>>, {WEIGHTS_SCHEMA}"
 )
-# A task trains at most this many models at a time, and fewer if their samples are this large.
-_FITS_IN_MEMORY, _BYTES_IN_MEMORY = 64, 128 << 20
+# A task trains at most this many models at a time, and fewer if they take this much memory.
+_FITS_IN_MEMORY, _BYTES_IN_MEMORY = 512, 128 << 20
+_BYTES_PER_EPOCH, _BYTES_PER_WEIGHT = 300, 32
 _VALUES_PER_ROW = 1 << 18
 
 
@@ -148,12 +149,14 @@ def _fit(
 
 
 def _in_memory_together(fits: Iterator["_Fit"]) -> Iterator[list["_Fit"]]:
-    held = []
+    held, held_bytes = [], 0
     for fit in fits:
         held.append(fit)
-        if len(held) == _FITS_IN_MEMORY or sum(each.x.nbytes for each in held) > _BYTES_IN_MEMORY:
+        held_bytes += fit.x.nbytes + fit.y.nbytes + _BYTES_PER_EPOCH * fit.settings.epochs
+        held_bytes += _BYTES_PER_WEIGHT * len(fit.network.weights)
+        if len(held) == _FITS_IN_MEMORY or held_bytes > _BYTES_IN_MEMORY:
             yield held
-            held = []
+            held, held_bytes = [], 0
     if held:
         yield held
 
@@ -187,7 +190,9 @@ class _Fit(Learner):
         measures = *self._measured(outputs, labels), *self._tested(self.network, *self.validation)
         entry = {"epoch": len(self.history) + 1, **dict(zip(EPOCH_MEASURES, measures))}
         self.history.append(entry)
-        to_beat = self.kept["val_loss"] if self.keep_best else None
+        if not self.keep_best and entry["epoch"] < self.settings.epochs:
+            return
+        to_beat = self.kept["val_loss"]
         if to_beat is None or entry["val_loss"] < to_beat:
             self.kept, self.kept_network = entry, self.network.astype(np.float64)
 

@@ -34,7 +34,9 @@ def test_output_matches_the_step_by_step_formulas():
     np.testing.assert_allclose(network.predict(windows), expected, rtol=1e-12)
 
 
-@pytest.mark.parametrize("shape", [DEEP, Shape(1, (2,), ((1, "sigmoid"),))])
+@pytest.mark.parametrize(
+    "shape", [DEEP, Shape(1, (2,), ((1, "sigmoid"),)), Shape(1, (2, 32), ((1, "linear"),))]
+)
 @pytest.mark.parametrize("steps", [1, 4])
 def test_gradient_matches_finite_differences(shape, steps):
     rng, network, gradient = np.random.default_rng(0), random_network(shape), Network(shape)
@@ -86,6 +88,23 @@ def test_training_in_company_gives_the_same_weights_as_alone():
         np.testing.assert_array_equal(alone.network.weights, together.network.weights)
 
 
+@pytest.mark.parametrize("lookback", [1, 3])
+@pytest.mark.parametrize("units, batch_size", [((1, 1), 1), ((3, 1), 1), ((32, 5), 8)])
+def test_no_layer_or_batch_size_rounds_differently_in_a_stack(lookback, units, batch_size):
+    settings = Settings("e", lookback, units, batch_size=batch_size, epochs=2)
+    company = [learner(settings, rows) for rows in (9, 12, 40)]
+    list(descent.train(company))
+    for together in company:
+        *_, (alone, _, _) = descent.train([learner(settings, len(together.y))])
+        np.testing.assert_array_equal(alone.network.weights, together.network.weights)
+
+
+def test_a_hundred_small_networks_are_stepped_as_one_stack():
+    company = [learner(PRESETS["five_day"].but(epochs=2), 40 + n) for n in range(100)]
+    first_epochs = [id(own) for own, _, _ in descent.train(company)][:100]
+    assert set(first_epochs) == set(map(id, company))
+
+
 def test_one_step_windows_spend_no_updates_on_recurrent_weights(monkeypatch):
     updated, adam_step = set(), descent._adam_step
 
