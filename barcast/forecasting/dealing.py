@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 from barcast.forecasting.network import Shape
 from barcast.forecasting.settings import Settings
 from barcast.functions.literals import literal_map
+from barcast.operators.skew import task_count
 
 FITS_PER_LOT = 100_000
+# With this many series in each task, chance shares out the work well enough.
+SERIES_PER_TASK = 16
 # What a sample costs a layer at each step beyond its arithmetic, counted in weights.
 _LAYER_OVERHEAD = 1500
 
 
+def even_without_dealing(samples: DataFrame, grid: Sequence[Settings], keys: Sequence[str]) -> bool:
+    """Whether a grid has so many series that each task can simply fit all experiments on its own.
+
+    Dealing would store and move a copy of every series for each experiment.
+    """
+    enough = SERIES_PER_TASK * len(grid) * task_count(samples.sparkSession)
+    return len(grid) > 1 and samples.select(*keys).distinct().count() >= enough
+
+
 def deal_fits(
     sizes: DataFrame, grid: Sequence[Settings], keys: Sequence[str], tasks: int
 ) -> DataFrame:

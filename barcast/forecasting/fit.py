@@ -11,13 +11,13 @@ from itertools import groupby, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barcast.forecasting.arrays import network_of, weight_columns
-from barcast.forecasting.dealing import deal_fits
+from barcast.forecasting.dealing import deal_fits, even_without_dealing
 from barcast.forecasting.descent import Learner, train
 from barcast.forecasting.network import Network
 from barcast.forecasting.settings import Settings
@@ -132,7 +132,32 @@ def _fit(
                 fit.end_epoch(outputs, labels)
             yield pa.RecordBatch.from_pylist([fit.model_row() for fit in fits], arrow_schema)
 
-    sets = materialize(_sample_sets(samples, keys))
+    sets = _sample_sets(samples, keys)
+    if starts is None and even_without_dealing(samples, grid, keys):
+        placed = _left_in_place(sets, keys, min_rows)
+    else:
+        placed = _dealt(materialize(sets), starts, grid, keys, min_rows)
+    ordered = placed.sortWithinPartitions(*keys, "held_back", "stretch")
+    return ordered.mapInArrow(fit_batches, schema)
+
+
+def _left_in_place(sets: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
+    """Each group's sets in one task. Samples that are partitioned by series do not move."""
+    group = Window.partitionBy(keys).orderBy("held_back", "stretch")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fitted_rows = F.sum(F.when(~F.col("held_back"), F.col("samples"))).over(whole_group)
+    counted = sets.dropna(subset=keys).withColumn("fitted_rows", fitted_rows)
+    return counted.where(F.col("fitted_rows") >= min_rows)
+
+
+def _dealt(
+    sets: DataFrame,
+    starts: DataFrame | None,
+    grid: Sequence[Settings],
+    keys: list[str],
+    min_rows: int,
+) -> DataFrame:
+    """Each group's sets and starting weights in one task, with equal work in all tasks."""
     sizes = (
         sets.where(~F.col("held_back"))
         .groupBy(keys)
@@ -143,9 +168,8 @@ def _fit(
         # The weights travel as a row without samples, which sorts before the others of its group.
         sizes = sizes.join(starts, keys, "left_semi")
         sets = sets.unionByName(starts.select(*keys, "lstm", "dense"), allowMissingColumns=True)
-    tasks = task_count(samples.sparkSession)
-    dealt = sets.join(deal_fits(sizes, grid, keys, tasks), keys).repartitionById(tasks, "task")
-    return dealt.sortWithinPartitions(*keys, "held_back", "stretch").mapInArrow(fit_batches, schema)
+    tasks = task_count(sets.sparkSession)
+    return sets.join(deal_fits(sizes, grid, keys, tasks), keys).repartitionById(tasks, "task")
 
 
 def _in_memory_together(fits: Iterator["_Fit"]) -> Iterator[list["_Fit"]]:

@@ -5,10 +5,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.forecasting import dealing, fit
+from barcast.forecasting.experiments import experiment_samples
+from barcast.forecasting.presets import PRESETS
 from barcast.operators import skew
 from barcast.operators.runs import with_stance
 from barcast.plans import grids
-from tests.building import RUN_SCHEMA, column, day, download, quote, table
+from tests.building import RUN_SCHEMA, column, day, download, quote, returns, table
 
 
 def most_rows_from_one_task(stored: DataFrame) -> int:
@@ -46,3 +49,22 @@ def test_trading_on_a_rows_own_forecast_needs_no_shuffle(spark, capsys):
     trades.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert column(trades, "stance") == [1, -1, 0, 0]
+
+
+def test_a_grid_over_many_series_is_fitted_without_moving_its_samples(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    moves = {f"T{n}": rng.normal(0, 0.02, 20) for n in range(150)}
+    odd = {None: moves["T0"], "SHORT": moves["T0"][:6], "EMPTY": np.full(20, np.nan)}
+    series = returns(spark, moves | odd).withColumn("label", -0.5 * F.col("ret"))
+    grid = [PRESETS[name].but(epochs=2) for name in ("two_day", "five_day")]
+
+    def models():
+        fitted = fit.fit_forecasters(experiment_samples(series, grid), grid, min_rows=5)
+        return sorted(fitted.collect())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(fit, "materialize", lambda rows: pytest.fail("The samples were stored"))
+        in_place = models()
+    monkeypatch.setattr(dealing, "SERIES_PER_TASK", 1000)
+    assert len(in_place) == 300
+    assert in_place == models()
