@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.forecasting.descent import stack_size
 from barcast.forecasting.network import Shape
 from barcast.forecasting.settings import Settings
 from barcast.functions.literals import literal_map
@@ -35,6 +36,7 @@ def deal_fits(
 
     Work is rows times epochs times steps times weights. The fits are lined up by experiment, so
     cheap ones of a shape share a task and are trained together, while costly ones spread out.
+    Fewer than `tasks` are used where that fills their stacks and still keeps every core busy.
     """
     name = F.col("experiment") if len(grid) != 1 else F.lit(grid[0].experiment)
 
@@ -46,11 +48,16 @@ def deal_fits(
     per_row = fixed + per_feature * F.col("features")
     fits = sizes.withColumn("work", F.col("fitted_rows") * per_row)
 
-    totals = sorted(fits.groupBy(name).agg(F.sum("work"), F.count("*")).collect())
-    work = {experiment: total for experiment, total, _ in totals}
+    measures = F.sum("work"), F.count("*"), F.max("features")
+    totals = sorted(fits.groupBy(name).agg(*measures).collect())
+    by_name = {each.experiment: each for each in grid}
+    stacks = sum(_stacks(by_name[each], count, features) for each, _, count, features in totals)
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
+    tasks = min(tasks, cores * math.ceil(stacks / cores))
+    work = {experiment: total for experiment, total, _, _ in totals}
     before = dict(zip(work, accumulate(work.values(), initial=0.0)))
     # An experiment's fits are lined up in lots, so that no task has to sort all of them.
-    lots = by_experiment({each: math.ceil(count / FITS_PER_LOT) for each, _, count in totals})
+    lots = by_experiment({each: math.ceil(count / FITS_PER_LOT) for each, _, count, _ in totals})
     lot = F.pmod(F.xxhash64(*keys), lots.cast("long"))
     in_lot = Window.partitionBy(name, lot)
     midway = F.sum("work").over(in_lot.orderBy(F.desc("work"), *keys)) - F.col("work") / 2
@@ -59,6 +66,11 @@ def deal_fits(
     return fits.select(*keys, F.floor(place * tasks).cast("int").alias("task"))
 
 
+def _stacks(settings: Settings, fits: int, features: int) -> int:
+    shape = Shape(features, settings.lstm_units, settings.dense)
+    return math.ceil(fits / stack_size(shape, settings.lookback, settings.batch_size))
+
+
 def _work(settings: Settings, features: int) -> float:
     matrices = Shape(features, settings.lstm_units, settings.dense).matrices()
     weights = sum(map(math.prod, matrices)) + _LAYER_OVERHEAD * len(settings.lstm_units)

@@ -79,6 +79,14 @@ def test_costly_fits_get_tasks_of_their_own(spark):
     assert tasks.to_dict() == {heavy.experiment: 7, light.experiment: 1}
 
 
+def test_small_fits_fill_a_stack_per_core_however_many_tasks_are_allowed(spark):
+    small, cores = PRESETS["five_day"], spark.sparkContext.defaultParallelism
+    rows = [(small.experiment, f"T{n}", 3000, 1) for n in range(100 * cores)]
+    sizes = table(spark, "experiment string, ticker string, fitted_rows long, features int", rows)
+    fits_by_task = deal_fits(sizes, [small], RUN, 200).toPandas().task.value_counts()
+    assert list(fits_by_task) == [100] * cores
+
+
 def test_every_epoch_is_logged_with_loss_and_accuracy(spark, data_dir, duck, grid):
     log = grids.epoch_metrics_log(spark, data_dir).toPandas()
     for settings in grid:
