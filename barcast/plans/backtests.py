@@ -45,7 +45,7 @@ def write_follow_chart(
 
     A row trades on the prediction `signal_lag` rows earlier. `splits` limits the chart to those.
     """
-    curves = backtest.pnl_follow(clean_runs(in_splits(predictions, splits)), RUN, signal_lag)
+    curves = backtest.pnl_follow(_chart_runs(in_splits(predictions, splits)), RUN, signal_lag)
     return store_chart(curves, warehouse.table("follow_chart"))
 
 
@@ -53,7 +53,7 @@ def write_fade_chart(
     predictions: DataFrame, warehouse: Warehouse, signal_lag: int = 1, splits: Sequence[str] = ()
 ) -> DataFrame:
     """Store as `fade_chart` the same curves for trading against it, with equal and sized bets."""
-    curves = backtest.fade_curves(clean_runs(in_splits(predictions, splits)), RUN, signal_lag)
+    curves = backtest.fade_curves(_chart_runs(in_splits(predictions, splits)), RUN, signal_lag)
     return store_chart(curves, warehouse.table("fade_chart"))
 
 
@@ -64,7 +64,7 @@ def write_period_chart(
     signal_lag: int = 1,
 ) -> DataFrame:
     """Store as `period_chart` all curves, starting afresh in each of the named periods."""
-    curves = backtest.period_curves(clean_runs(predictions), signal_lag)
+    curves = backtest.period_curves(_chart_runs(predictions), signal_lag)
     points = melt_curves(curves.where(F.col("period").isin(list(periods))), [*RUN, "period", "dt"])
     return warehouse.table("period_chart").replace(points, ["experiment", "period"])
 
@@ -165,3 +165,7 @@ def long_short_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year, trade every ticker with the experiment that forecast it best the year before."""
     return portfolios.walk_forward_selection(stored_runs(spark, data_dir))
+
+
+def _chart_runs(predictions: DataFrame) -> DataFrame:
+    return spread_for_chart(clean_runs(predictions), predictions.count())

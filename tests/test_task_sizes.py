@@ -10,7 +10,7 @@ from barcast.forecasting.experiments import experiment_samples
 from barcast.forecasting.presets import PRESETS
 from barcast.operators import skew
 from barcast.operators.runs import with_stance
-from barcast.plans import grids
+from barcast.plans import backtests, grids
 from tests.building import RUN_SCHEMA, column, day, download, quote, returns, table
 
 
@@ -68,3 +68,23 @@ def test_a_grid_over_many_series_is_fitted_without_moving_its_samples(spark, mon
     monkeypatch.setattr(dealing, "SERIES_PER_TASK", 1000)
     assert len(in_place) == 300
     assert in_place == models()
+
+
+@pytest.mark.parametrize(
+    "write, curves",
+    [
+        (backtests.write_follow_chart, 3),
+        (backtests.write_fade_chart, 4),
+        (backtests.write_period_chart, 5),
+    ],
+)
+def test_a_larger_chart_is_written_by_more_tasks(spark, warehouse, monkeypatch, write, curves):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    rows = [
+        ("e", f"T{run}", n, day(n), 0.01, 0.02, "train" if n < 7 else "test")
+        for run in range(200)
+        for n in range(10)
+    ]
+    chart = write(table(spark, "stored_predictions", rows), warehouse)
+    assert chart.count() == curves * len(rows)
+    assert most_rows_from_one_task(chart) <= 2000
