@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from barcast.forecasting import dealing, fit
 from barcast.forecasting.experiments import experiment_samples
 from barcast.forecasting.presets import PRESETS
+from barcast.forecasting.settings import Settings
 from barcast.operators import skew
 from barcast.operators.runs import with_stance
 from barcast.plans import backtests, grids
+from barcast.schemas import RUN
 from tests.building import RUN_SCHEMA, column, day, download, quote, returns, table
 
 
@@ -19,6 +21,15 @@ def most_rows_from_one_task(stored: DataFrame) -> int:
     return stored.select(task).groupBy("task").count().agg(F.max("count")).first()[0]
 
 
+def fits_by_task(spark, grid: list[Settings], funds: int) -> list[int]:
+    """How many fits of the first experiment each task gets, when all funds have 3000 samples."""
+    rows = [(each.experiment, f"T{n}", False, 3000, 1) for each in grid for n in range(funds)]
+    schema = "experiment string, ticker string, held_back boolean, samples long, features int"
+    placed = fit._dealt(table(spark, schema, rows), None, grid, list(RUN), 1)
+    tasks = placed.select("experiment", F.spark_partition_id().alias("task")).toPandas()
+    return list(tasks[tasks.experiment == grid[0].experiment].task.value_counts())
+
+
 def test_a_larger_study_is_written_by_more_tasks(spark, warehouse, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
     # Made-up quotes of 60 tickers.
@@ -70,6 +81,23 @@ def test_a_grid_over_many_series_is_fitted_without_moving_its_samples(spark, mon
     assert in_place == models()
 
 
+@pytest.mark.parametrize("funds", [25, 100])
+def test_long_fits_do_not_wait_for_each_other_in_a_task(spark, funds):
+    assert fits_by_task(spark, [PRESETS["five_day_stacked"]], funds) == [1] * funds
+
+
+def test_brief_fits_share_a_few_tasks(spark):
+    tasks = skew.task_count(spark)
+    brief = PRESETS["five_day_stacked"].but(epochs=1)
+    assert fits_by_task(spark, [brief], 5 * tasks) == [5] * tasks
+
+
+def test_small_networks_stay_stacked_beside_large_ones(spark):
+    small = fits_by_task(spark, [PRESETS["five_day"], PRESETS["stacked"]], 100)
+    assert sum(small) == 100
+    assert len(small) <= 2
+
+
 @pytest.mark.parametrize(
     "write, curves",
     [
