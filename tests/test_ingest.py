@@ -3,7 +3,9 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from barcast.operators import quotes
 from barcast.plans import ingest, scoring
 from barcast.sources import bar_csv, quote_files
 from barcast.sources.tables import Table
@@ -61,6 +63,67 @@ def test_buffer_is_replaced_unless_a_strict_run_fails(spark, landed, tmp_path):
     assert Table(spark, f"{buffer_path}_quarantine").read().first().line == "oops"
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_buffering_reads_each_line_once(spark, landed, tmp_path, monkeypatch, strict):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def count_line() -> bool:
+        lines_read.add(1)
+        return True
+
+    counted = F.udf(count_line, "boolean").asNondeterministic()
+    lines = quote_files.read_quote_files(spark, str(landed)).where(counted())
+    monkeypatch.setattr(ingest, "read_quote_files", lambda *_: lines)
+    paths = str(landed), str(tmp_path / "buffer")
+    assert ingest.buffer_quote_files(spark, ["AA-B", "^X Y+%41.U"], *paths, strict).count() == 3
+    assert lines_read.value == 6
+
+
+def test_misshapen_lines_reach_only_the_quarantine_and_unchanged(spark, landed, tmp_path):
+    # Corrupted text, made up for this test.
+    odd = [b"", b"", b" ", b"Date,", b"caf\xe9\xff", b'\xef\xbb\xbf"a\\",\x00', b"a\nb\rc"]
+    good = quote(day(1), 1)
+    (landed / "BAD.csv").write_bytes(b"\r\n".join([good.encode(), *odd, good.encode()]))
+    symbols = table(spark, "ticker string", [("BAD",), ("BAD",), (None,)])
+    buffer_path = str(tmp_path / "buffer")
+    buffered = ingest.buffer_quote_files(spark, symbols, str(landed), buffer_path, False, "\r\n")
+    assert column(buffered, "buffer_line", "ticker") == [f"BAD,{good}"] * 2
+    assert all(entry.is_file() for entry in (tmp_path / "buffer" / "edition-000001").iterdir())
+    assert spark.conf.get(bar_csv.OPEN_FILES_SETTING) == "0"
+
+    quarantine = Table(spark, f"{buffer_path}_quarantine").read()
+    assert quarantine.dtypes == [("ticker", "string"), ("file", "string"), ("line", "string")]
+    found = quarantine.withColumn("line", F.col("line").cast("binary")).collect()
+    file = f"file:{landed}/BAD.csv"
+    assert sorted(map(tuple, found)) == [("BAD", file, line) for line in sorted(odd)]
+
+
+@pytest.mark.parametrize("text, misshapen", [("", 0), (HEADER, 0), ("oops", 1)])
+def test_files_without_quotes_empty_the_buffer(spark, landed, tmp_path, text, misshapen):
+    (landed / "NONE.csv").write_text(text)
+    buffer_path = str(tmp_path / "buffer")
+    assert ingest.buffer_quote_files(spark, ["AA-B"], str(landed), buffer_path).count() == 2
+    assert ingest.buffer_quote_files(spark, ["NONE"], str(landed), buffer_path).count() == 0
+    assert Table(spark, f"{buffer_path}_quarantine").read().count() == misshapen
+
+
+def test_a_failed_first_run_leaves_no_buffer_to_load(spark, landed, tmp_path):
+    (landed / "BAD.csv").write_text(f"oops\n{quote(day(1), 1)}\n")
+    buffer = tmp_path / "buffer"
+    with pytest.raises(ValueError, match="seven fields"):
+        ingest.buffer_quote_files(spark, ["BAD"], str(landed), str(buffer), strict=True)
+    assert not list(buffer.rglob("part-*"))
+    with pytest.raises(FileNotFoundError):
+        bar_csv.read_bars_csv(spark, str(buffer))
+
+
+def test_tagging_drops_headers_and_by_default_misshapen_lines(spark):
+    good = quote(day(1), 1)
+    rows = [("A", good), (None, good), ("A", HEADER), ("A", "oops"), ("A", None)]
+    tagged = quotes.tag_lines(table(spark, "ticker string, line string", rows))
+    assert sorted(map(tuple, tagged.collect())) == [(good,), (f"A,{good}",)]
+
+
 def test_a_much_fetched_ticker_is_restored_to_several_files(spark, tmp_path):
     lines = table(spark, "quote_lines", download(1, "HOT", 0, *map(str, range(60))))
     quote_files.write_quote_files(lines, str(tmp_path / "files"), lines_per_file=10)
