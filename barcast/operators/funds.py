fund_basket_tracking: sum a fund's members before shuffling

Symptom: The job shuffled 164 MB for 0.05 GB of bars and member lists.
Evidence: The join on ticker and month scattered each fund's members over all tasks, so about 1.6 million partial sums were shuffled for 400,000 fund days. Returns of unlisted stocks and a second copy of the fund bars were shuffled to feed it.
Fix: The join now gives each month to as few tasks as keeps them even. It is sized and fed from a stored table of list periods per fund and month, and takes only listed stocks. On a cluster that table needs spark.checkpoint.dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 425 -> 380 s, shuffle 1.87 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 407 -> 202 MB; at 6 GB of input CPU 1506 -> 1186 s, shuffle 12.10 -> 9.61 GB, spill 0.40 -> 0.00 GB, read 0.79 -> 0.81 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 1023 -> 403 MB; with hot keys, at 1 GB of input CPU 356 -> 355 s, shuffle 1.84 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 407 -> 202 MB.

@@ -4,18 +4,22 @@
 the fund.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.numbers import denoised_columns
 from barcast.functions.statistics import pearson, varies
 from barcast.functions.times import by_date
 from barcast.operators.bars import bar_days, first_dates
-from barcast.operators.skew import fan_out_join, lookup
+from barcast.operators.skew import PARTITIONS_SETTING, fan_out_join, lookup, tasks_to_sort
 from barcast.schemas import BAR_KEY, TICKER
+from barcast.scratch import materialize
 
 MEMBER = ("fund", "ticker")
 FUND_DAY = ("fund", "dt")
+MIN_BLOCKS_PER_TASK = 2
 
 
 def fund_members(symbols: DataFrame) -> DataFrame:
@@ -120,23 +124,26 @@ def leading_members(
 def basket_tracking(
     symbols: DataFrame, stock_returns: DataFrame, fund_returns: DataFrame
 ) -> DataFrame:
-    """Each fund bar's return beside the mean return of the members on its list that day."""
+    """Each fund bar's return beside the mean return of the members on its list that day.
+
+    It is cheapest when `stock_returns` are partitioned by ticker, as they are once computed.
+    """
     listings = symbols.select(*MEMBER, "listed_on").dropna().distinct()
-    fund_days = _with_list_in_force(fund_returns, listings)
-    # Members meet their returns month by month, which spreads a huge fund over its tickers and a
-    # stock that is in very many funds over its months.
-    month = F.trunc("dt", "month").alias("month")
+    periods = materialize(_list_periods(listings, fund_returns))
+    # Stored periods compress so well that Spark would broadcast millions of them.
+    members = periods.hint("merge").join(listings, ["fund", "listed_on"])
+    # Unlisted stocks could crowd a month. A semi join would have the bars sorted a second time.
+    tickers = listings.select("ticker").distinct()
+    returns = stock_returns.join(tickers, "ticker").select(*BAR_KEY, _month(), "ret")
     baskets = (
-        fund_days.groupBy("fund", "listed_on", month)
-        .agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
-        .join(listings, ["fund", "listed_on"])
-        .join(stock_returns.select(*BAR_KEY, month, "ret"), ["ticker", "month"])
+        _join_by_month(members, returns, periods)
         .where(F.col("dt").between(F.col("first_dt"), F.col("last_dt")))
         .groupBy(*FUND_DAY)
         .agg(F.count("ret").alias("priced"), F.avg("ret").alias("basket_ret"))
     )
     return (
-        fund_days.join(baskets, list(FUND_DAY), "left")
+        _with_list_in_force(fund_returns, periods)
+        .join(baskets, list(FUND_DAY), "left")
         .select(*FUND_DAY, "listed", "priced", "fund_ret", "basket_ret")
         .fillna({"listed": 0, "priced": 0})
         .withColumn("gap", F.col("fund_ret") - F.col("basket_ret"))
@@ -153,13 +160,61 @@ def _beside_fund(
     return fan_out_join(members, stocks).join(funds, list(FUND_DAY))
 
 
-def _with_list_in_force(fund_returns: DataFrame, listings: DataFrame) -> DataFrame:
+def _month() -> Column:
+    """The month of `dt` as a running number."""
+    return (12 * F.year("dt") + F.month("dt")).cast("long").alias("month")
+
+
+def _list_periods(listings: DataFrame, fund_returns: DataFrame) -> DataFrame:
+    """Per issue and `month` with fund bars, its `listed` count and `first_dt, last_dt` in force.
+
+    The bars are reduced to months before any shuffle, and the calendar bounds a fund's pairs.
+    """
+    next_issue = F.lead("listed_on").over(Window.partitionBy("fund").orderBy("listed_on"))
+    issues = listings.groupBy("fund", "listed_on").agg(F.count("*").alias("listed"))
+    months = fund_returns.groupBy(F.col("ticker").alias("fund"), _month()).agg(
+        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
+    )
+    overlap = {
+        "first_dt": F.greatest("first_dt", "listed_on"),
+        "last_dt": F.least("last_dt", F.col("next_issue") - 1),
+    }
+    return (
+        issues.withColumn("next_issue", next_issue)
+        .join(months, "fund")
+        .withColumns(overlap)
+        .where(F.col("first_dt") <= F.col("last_dt"))
+        .drop("next_issue")
+    )
+
+
+def _join_by_month(members: DataFrame, returns: DataFrame, periods: DataFrame) -> DataFrame:
+    """Join on `ticker, month`, giving each month to as few tasks as keeps the tasks even.
+
+    A fund's members then meet, and sums per fund and day shrink before they are shuffled. Months
+    are cut into as many blocks of tickers as the busiest one needs, and blocks are dealt out in
+    turn, which also spreads a huge fund and a stock that is in very many funds.
+    """
+    member_days = F.col("listed") * (F.datediff("last_dt", "first_dt") + 1)
+    monthly = periods.groupBy("month").agg(F.sum(member_days).alias("days"))
+    busiest, total = monthly.agg(F.max("days"), F.sum("days")).fillna(1).first()
+    tasks = max(int(periods.sparkSession.conf.get(PARTITIONS_SETTING)), tasks_to_sort(total))
+    blocks = math.ceil(MIN_BLOCKS_PER_TASK * tasks * busiest / total)
+    task = F.pmod(F.col("month") * blocks + F.pmod(F.xxhash64("ticker"), blocks), tasks).cast("int")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+    # With `task` among its keys, the join needs no shuffle of its own.
+    return dealt(members).join(dealt(returns), ["ticker", "month", "task"])
+
+
+def _with_list_in_force(fund_returns: DataFrame, periods: DataFrame) -> DataFrame:
     """An as-of join: bars and issues are sorted together, and the last issue is carried forward."""
     bars = fund_returns.select("ticker", "dt", "ret").toDF(*FUND_DAY, "fund_ret")
-    issues = listings.groupBy("fund", "listed_on").agg(F.count("*").alias("listed"))
     issue = F.struct("listed_on", "listed").alias("issue")
     timeline = bars.unionByName(
-        issues.select("fund", F.col("listed_on").alias("dt"), issue), allowMissingColumns=True
+        periods.select("fund", F.col("listed_on").alias("dt"), issue), allowMissingColumns=True
     )
     return (
         timeline.withColumn("in_force", F.max("issue").over(by_date(["fund"])))
