point_in_time_backtest: shuffle an on-time bar only once

Symptom: The job shuffled 200 MB for 0.04 GB of bars.
Evidence: Both shuffles carried each bar version up to three times: as the restated one, as the known one and as the next day's previous bar. So 1,922,809 loads became 2,308,874 wide rows, and the shuffles wrote 102 and 97 MB.
Fix: A version that was loaded on time goes into each shuffle once, and later days look back at it after the sort. Only a late version gets a second entry, on the day it arrived. Reloads are still reduced before the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 339 -> 368 s, shuffle 2.10 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 1779 -> 1243 s, shuffle 12.97 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 373 -> 347 s, shuffle 2.10 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.numbers import finite
@@ -53,27 +53,30 @@ def returns_as_known(loads: DataFrame) -> DataFrame:
     """`current_returns` with `known_ret`, the return by the versions loaded up to that UTC day.
 
     A version can stand in as a later day's previous bar once it is both loaded and past. Each day's
-    best such version is found by an aggregate, so the calendar bounds a ticker's sorted rows.
+    best versions are found by an aggregate, so the calendar bounds a ticker's sorted rows. Only a
+    late version is kept twice: under its own day, and under the day on which it `arrived`.
     """
-    loaded, version = utc_date("loaded_at"), F.struct("dt", "bar_id", "close")
-    uses = F.array(
-        F.struct(F.col("dt").alias("day"), F.lit(True).alias("own")),
-        F.struct(F.greatest(loaded, F.col("dt") + 1).alias("day"), F.lit(False).alias("own")),
-    )
-    own = F.col("own")
+    dt, loaded = F.col("dt"), utc_date("loaded_at")
+    on_time = F.coalesce(loaded <= dt, F.lit(False))
+    uses = F.when(on_time, F.array(dt)).otherwise(F.array(dt, F.greatest(loaded, dt + 1)))
+    own, version = F.col("day") == dt, ("bar_id", "close")
     days = (
         keyed_loads(loads)
-        .select("*", F.inline(uses))
+        .withColumn("day", F.explode(uses))
         .groupBy("ticker", "day")
         .agg(
-            F.max(F.when(own, version)).alias("restated"),
-            F.max(F.when(own & (loaded <= F.col("dt")), version)).alias("known"),
-            F.max(F.when(~own, version)).alias("earlier"),
+            F.max(F.when(on_time, F.struct(*version))).alias("known"),
+            F.max(F.when(own & ~on_time, F.struct(*version))).alias("late"),
+            F.max(F.when(~own, F.struct("dt", *version))).alias("arrived"),
         )
         .withColumnRenamed("day", "dt")
     )
+    before_today = by_date(TICKER).rowsBetween(Window.unboundedPreceding, -1)
+    dated_known = F.when(F.col("known").isNotNull(), F.struct("dt", "known.*"))
     bars = (
-        days.withColumn("earlier", F.max("earlier").over(so_far(TICKER)))
+        days.withColumn("arrived", F.max("arrived").over(so_far(TICKER)))
+        .withColumn("earlier", F.greatest("arrived", F.max(dated_known).over(before_today)))
+        .withColumn("restated", F.greatest("known", "late"))
         .dropna(subset="restated")
         .withColumn("close", F.col("restated.close"))
     )
